@@ -11,7 +11,7 @@ from aftercast.functions.text import clean_key
 from aftercast.operators.coverage import in_months, months_of
 from aftercast.operators.fact import Inputs, look_up, scored, with_product_key
 from aftercast.operators.mapping import roll_up_marketing
-from aftercast.operators.relational import first_per_key
+from aftercast.operators.relational import first_per_key, join_null_safe
 from aftercast.operators.rollups import (
     PRODUCT_KEY,
     ROLLUP_KEY,
@@ -62,11 +62,11 @@ def accuracy_by_horizon(inputs: Inputs, runs: DataFrame, rules: Rules = DEFAULT_
     planned = with_product_key(scored(roll_up_marketing(inputs.marketing, inputs.catalog, rules)))
     closed = in_months(planned, months_of(inputs.actuals, "month_start"))
     outcomes = look_up(closed, roll_up_actuals(inputs.actuals, rules), "actuals")
+    outcomes = outcomes.select(*ROLLUP_KEY, "units", "actuals").distinct()
     horizon = month_index("month_start") - month_index("run_dtm")
     return (
-        _model_forecasts(inputs.stats, rules)
+        join_null_safe(_model_forecasts(inputs.stats, rules), outcomes, ROLLUP_KEY)
         .join(runs, "run_id")
-        .join(outcomes.select(*ROLLUP_KEY, "units", "actuals").distinct(), list(ROLLUP_KEY))
         .groupBy("units", "model", horizon.alias("horizon"))
         .agg(
             F.count("*").alias("forecasts"),

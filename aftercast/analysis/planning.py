@@ -47,7 +47,9 @@ def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
     change = F.greatest(*(abs_error(f"{kind}_after", f"{kind}_before") for kind in kinds))
     return (
         snapshots.groupBy(
-            *(F.upper(name).alias(name) for name in PLANNING_KEY), "forecast_month", "snapshot_month"
+            *(
+                F.upper(name).alias(name) for name in PLANNING_KEY
+            ), "forecast_month", "snapshot_month"
         )
         .agg(*(F.sum(amount(f"forecast_{kind}")).alias(f"{kind}_after") for kind in kinds))
         .withColumns({"previous_snapshot": F.lag("snapshot_month").over(sent), **earlier})

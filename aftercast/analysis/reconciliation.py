@@ -24,10 +24,8 @@ MARGINS = ("product_family", "marketing_manager")
 def _fit_in_tasks(rows: DataFrame, sweeps: int) -> DataFrame:
     def fit(block: pa.Table) -> pa.Table:
         fitted, plan = block["stats_fcast"].to_numpy(), block["marketing_fcast"].to_numpy()
-        margins = [
-            block[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-            for name in MARGINS
-        ]
+        names = (block[margin].combine_chunks() for margin in MARGINS)
+        margins = [n.dictionary_encode(null_encoding="encode").indices.to_numpy() for n in names]
         for group in margins * sweeps:
             fitted = fitted * (np.bincount(group, plan) / np.bincount(group, fitted))[group]
         return block.append_column("reconciled_fcast", pa.array(fitted))

@@ -21,7 +21,9 @@ _SKETCH_BITS = 14
 
 def error_quantiles(history: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """The median and tail of percentage errors per month, units and side."""
-    errors = errors_by_side(history.where("actuals > 0"), ["month_start", "units", "actuals"], "error")
+    errors = errors_by_side(
+        history.where("actuals > 0"), ["month_start", "units", "actuals"], "error"
+    )
     estimates = F.percentile_approx(
         F.expr("error / actuals"), list(QUANTILES.values()), int(1 / rank_error)
     )

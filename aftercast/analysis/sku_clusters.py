@@ -113,8 +113,8 @@ def shared_sku_clusters(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         .where(f"{named} AND sku_key != ''")
         .select(node.alias("member"), F.struct("bu_key", "sku_key").alias("tie"))
     )
-    products = catalog_groups(catalog, rules).where(named).select("bu_key", "product_key").distinct()
-    labelled = _relabel(products.withColumn("label", node), connected_components(ties))
+    products = catalog_groups(catalog, rules).where(named).select("bu_key", "product_key")
+    labelled = _relabel(products.distinct().withColumn("label", node), connected_components(ties))
     clusters = labelled.groupBy("label").agg(
         F.min("product_key").alias("cluster_key"), F.count("*").alias("cluster_size")
     )

@@ -103,7 +103,9 @@ def near_matches(codes: DataFrame, skus: DataFrame, crowd: int = 100) -> DataFra
     return union_all(found).select("bu_key", "code", "sku", distance).where("distance >= 0")
 
 
-def suggest_skus(marketing: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def suggest_skus(
+    marketing: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each unmapped code with its row count and the nearest SKU of its BU, if one is near."""
     skus = sku_map(catalog, rules).where("sku_key != ''").select(*SKU_KEY).distinct()
     unmapped = materialize(

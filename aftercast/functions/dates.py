@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aftercast.functions.text import ColumnLike, clean_key, strip
+from aftercast.functions.text import ColumnLike, strip
 from aftercast.periods import MONTH_NAMES
 
 UNDATED = "undated"
@@ -35,19 +35,18 @@ def month_label(day: ColumnLike) -> Column:
     return F.date_format(day, "MMM")
 
 
-def parse_date(text: ColumnLike) -> Column:
+def parse_date(text: str) -> Column:
     """The real date in ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``; anything else is null."""
     day = F.regexp_extract(strip(text), rf"\A({_ISO_DATE})(?: {_TIME_OF_DAY})?\z", 1)
     return day.try_cast("date")
 
 
-def parse_month_name(text: ColumnLike) -> Column:
-    """1 to 12 for ``Jan`` to ``Dec`` in any case and padding; anything else is null."""
-    numbers = ", ".join(f"'{name.upper()}', {n}" for n, name in enumerate(MONTH_NAMES, start=1))
-    return F.try_element_at(F.expr(f"map({numbers})"), clean_key(text))
+def parse_month_name(text: str) -> Column:
+    """1 to 12 for ``Jan`` to ``Dec`` in any case and padding; 0 for any other text."""
+    return F.find_in_set(F.upper(strip(text)), F.lit(",".join(MONTH_NAMES).upper()))
 
 
-def parse_fiscal_year(text: ColumnLike, default: int) -> Column:
+def parse_fiscal_year(text: str, default: int) -> Column:
     """The year of the first fiscal year tag anywhere in the text, else ``default``."""
-    digits = F.regexp_extract(F.upper(text), _FISCAL_TAG, 1)
-    return F.coalesce(digits.try_cast("int") + 2000, F.lit(default))
+    digits = F.regexp_extract(F.upper(F.expr(text)), _FISCAL_TAG, 1)
+    return F.coalesce(digits.try_cast("int"), F.lit(default - 2000)) + 2000

@@ -86,6 +86,12 @@ def winner(stats: ColumnLike, marketing: ColumnLike, goal: str = "nearest_one")
     )
 
 
+def metric_winner(stats: str, marketing: str) -> Column:
+    """The winner of a dashboard row, by the goal that suits its ``metric``."""
+    is_error = F.col("metric") == WAPE
+    return F.when(is_error, winner(stats, marketing, "lowest")).otherwise(winner(stats, marketing))
+
+
 def rank_in(value: ColumnLike, leaders: tuple[str, ...]) -> Column:
     """A sort key that puts ``leaders`` first, in their order, and all other values after."""
     column, rank = as_column(value), F.lit(len(leaders))

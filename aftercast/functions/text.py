@@ -1,4 +1,7 @@
-"""Cleaning and parsing of hand-typed text."""
+"""Cleaning and parsing of hand-typed text.
+
+Where a function takes ``text`` as a string, that is a column name or any SQL expression.
+"""
 
 from __future__ import annotations
 
@@ -9,58 +12,74 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-# The characters with the Unicode White_Space property. Spark's trim() knows only the space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# What lies within outer Unicode white space. Spark's trim() knows only the plain space.
+_WITHOUT_PADDING = r"(?Us)\A\s*+(.*\S)"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def strip(text: ColumnLike) -> Column:
+def _stripped(text: str) -> str:
+    return f"regexp_extract({text}, r'{_WITHOUT_PADDING}', 1)"
+
+
+def _upper_stripped(text: str) -> str:
+    """Nearly all codes are ASCII without padding, and those skip the regular expression."""
+    is_ascii = f"octet_length({text}) = length({text})"
+    bare = f"{text} >= '!' AND substring({text}, -1) >= '!' AND {is_ascii}"
+    return f"upper(if({bare}, {text}, {_stripped(text)}))"
+
+
+def _unless_null(text: str, cleaned: str) -> Column:
+    """Spell out that a cleaned value is null only if the text is.
+
+    Spark adds a not-null filter for every join key. In this form it reduces that filter to one
+    on the stored column and hands it to the scan, instead of cleaning each row a second time.
+    """
+    return F.expr(f"CASE WHEN {text} IS NOT NULL THEN coalesce({cleaned}, '') END")
+
+
+def strip(text: str) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(_stripped(text))
 
 
-def clean_key(text: ColumnLike) -> Column:
+def clean_key(text: str) -> Column:
     """The form in which codes are matched: stripped and upper-case. Null stays null."""
-    return F.upper(strip(text))
+    return _unless_null(text, _upper_stripped(text))
 
 
-def clean_units(text: ColumnLike) -> Column:
+def clean_units(text: str) -> Column:
     """The form in which units are named: stripped and lower-case."""
-    return F.lower(strip(text))
+    return _unless_null(text, f"lower({_stripped(text)})")
 
 
-def clean_bu_key(code: ColumnLike, aliases: Mapping[str, str]) -> Column:
+def clean_bu_key(text: str, aliases: Mapping[str, str]) -> Column:
     """A cleaned BU code, with old names in any spelling replaced by their current code."""
     cleaned = {old.strip().upper(): new.strip().upper() for old, new in aliases.items()}
-    return recode(clean_key(code), cleaned)
+    key = F.expr(f"coalesce({_upper_stripped(text)}, '')")
+    return F.when(F.expr(f"{text} IS NOT NULL"), recode(key, cleaned))
 
 
-def recode(text: ColumnLike, replacements: Mapping[str, str]) -> Column:
+def recode(value: ColumnLike, replacements: Mapping[str, str]) -> Column:
     """Replace exact values and leave all others alone."""
-    value = recoded = as_column(text)
+    original = recoded = as_column(value)
     for old, new in replacements.items():
-        recoded = F.when(value == old, new).otherwise(recoded)
+        recoded = F.when(original == old, new).otherwise(recoded)
     return recoded
 
 
-def is_blank(text: ColumnLike) -> Column:
+def is_blank(text: str) -> Column:
     """True for null and for text that is only white space."""
-    return F.coalesce(strip(text), F.lit("")) == ""
+    return F.expr(f"coalesce({_stripped(text)}, '') = ''")
 
 
-def parse_number(text: ColumnLike) -> Column:
+def parse_number(text: str) -> Column:
     """A plain decimal number as a double; anything else (``1,200``, ``$5``, ``NaN``) is null."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_DECIMAL_NUMBER), stripped.try_cast("double"))
+    digits = F.regexp_extract(F.expr(text), rf"(?U)\A\s*+({_DECIMAL_NUMBER})\s*+\z", 1)
+    return digits.try_cast("double")
 
 
 def comma_list(values: ColumnLike) -> Column:

@@ -32,7 +32,9 @@ def fit_weights(training: DataFrame) -> DataFrame:
 def blend_weights(history: DataFrame, test_from: date) -> DataFrame:
     """Fit the mix on the months before ``test_from``; give its WAPE and each side's on the rest."""
     both_forecast = history.where("stats_fcast != 0 AND marketing_fcast != 0")
-    rows = materialize(both_forecast.select(*_GROUP, "month_start", "actuals", *FORECASTS), "history")
+    rows = materialize(
+        both_forecast.select(*_GROUP, "month_start", "actuals", *FORECASTS), "history"
+    )
     trains = F.col("month_start") < F.lit(test_from)
     weights = fit_weights(rows.where(trains))
 

@@ -21,7 +21,7 @@ _SEED = 1
 
 
 def error_profiles(history: DataFrame) -> DataFrame:
-    """Both sides' WAPE and bias, clipped, for each series with enough months and positive actuals."""
+    """Both sides' WAPE and bias, clipped, per series with enough months and positive actuals."""
     low, high = F.lit(-FEATURE_LIMIT), F.lit(FEATURE_LIMIT)
     return (
         history.groupBy(*SERIES)
@@ -34,17 +34,17 @@ def error_profiles(history: DataFrame) -> DataFrame:
 
 def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
     """The k-means centres, in rising order so that segments keep their numbers between runs."""
-    count = profiles.count()
-    if count == 0:
-        return [[0.0] * len(FEATURES)]
+    few = profiles.select(*FEATURES).distinct().take(segments + 1)
+    if len(few) <= segments:
+        return sorted(map(list, few)) or [[0.0] * len(FEATURES)]
     # The seeded start depends on how rows are laid out, so the layout is made to depend on the
     # rows alone.
     points = (
-        profiles.repartition(count // _POINTS_PER_TASK + 1, *SERIES)
+        profiles.repartition(profiles.count() // _POINTS_PER_TASK + 1, *SERIES)
         .sortWithinPartitions(*SERIES)
         .select(array_to_vector(F.array(*FEATURES)).alias("features"))
     )
-    model = KMeans(k=segments, seed=_SEED, tol=1e-3).fit(points)
+    model = KMeans(k=segments, seed=_SEED, tol=1e-3, solver="row").fit(points)
     return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
 
 
@@ -59,6 +59,6 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 
 def error_segments(history: DataFrame, segments: int = 5) -> DataFrame:
-    """Each series' error profile and its ``segment``, numbered from the model's best to its worst."""
+    """Each series' error profile and its ``segment``, numbered by rising model error."""
     profiles = materialize(error_profiles(history), "profiles")
     return profiles.withColumn("segment", _nearest(_fit_centres(profiles, segments)))

@@ -39,7 +39,8 @@ def winner_features(history: DataFrame) -> DataFrame:
         name, miss = side.prefix, F.expr(_log_ratio(side.forecast, "actuals"))
         months = F.count(miss).over(earlier) + _PRIOR_MONTHS
         squares = F.zeroifnull(F.sum(miss * miss).over(earlier)) + _PRIOR_MONTHS * _PRIOR_VARIANCE
-        record[f"{name}_wins"] = F.count_if(F.col("winner") == side.label).over(earlier)
+        wins = F.count_if(F.col("winner") == side.label).over(earlier)
+        record[f"{name}_wins"] = wins + _PRIOR_MONTHS
         record[f"{name}_bias"] = F.zeroifnull(F.sum(miss).over(earlier)) / months
         record[f"{name}_mse"] = squares / months
         spread[f"{name}_noise"] = F.expr(f"{name}_mse - pow({name}_bias, 2)")
@@ -56,7 +57,7 @@ def winner_features(history: DataFrame) -> DataFrame:
         .selectExpr(
             *HISTORY_KEY,
             f"winner = '{STATS.label}' AS stats_won",
-            f"ln((stats_wins + {_PRIOR_MONTHS}) / (marketing_wins + {_PRIOR_MONTHS})) AS win_record",
+            "ln(stats_wins / marketing_wins) AS win_record",
             "ln(marketing_mse / stats_mse) AS error_record",
             f"tanh({lean} / 2) AS outlook",
         )

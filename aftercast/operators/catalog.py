@@ -52,8 +52,9 @@ def listed_skus(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def sku_map(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The listed SKUs, plus alias rows that lead a combined product to each of its groups."""
-    listed = listed_skus(catalog, rules)
-    aliased = catalog_groups(catalog, rules).drop("sku_list") if rules.one_alias_per_group else listed
+    listed = aliased = listed_skus(catalog, rules)
+    if rules.one_alias_per_group:
+        aliased = catalog_groups(catalog, rules).drop("sku_list")
     aliases = [
         aliased.where((F.col("bu_key") == split.bu) & F.col("product_key").isin(split.groups))
         .withColumns({"sku_key": F.lit(split.product), "is_alias": F.lit(True)})

@@ -80,7 +80,9 @@ def multi_bu_products(master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return keyed_rows(master, rules).groupBy("product_code").agg(counted).where("bu_count > 1")
 
 
-def missing_keys(master: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def missing_keys(
+    master: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The entries whose product the dimension lacks, or holds under another BU."""
     held = dimension.select(clean_key("product_code"), clean_key(BU.column)).toDF(*ENTRY_KEY)
     entries = latest_entries(master, rules)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.functions.metrics import ACCURACY, SIDES, WAPE, rank_in, winner
+from aftercast.functions.metrics import ACCURACY, SIDES, WAPE, metric_winner, rank_in
 from aftercast.functions.text import is_blank, strip
 from aftercast.operators.catalog import SCORED_UNITS
 from aftercast.operators.dashboards import (
@@ -94,9 +94,8 @@ def lay_out(
     board = F.col("dashboard")
     lines = union_all(_LINES[each](named.where(board == each.name)) for each in dashboards)
 
-    best = F.when(F.col("metric") == WAPE, winner(*VALUES, "lowest")).otherwise(winner(*VALUES))
     winner_rank = rank_in("winner", tuple(side.label for side in SIDES))
-    described = lines.withColumn("winner", best).withColumns(
+    described = lines.withColumn("winner", metric_winner(*VALUES)).withColumns(
         {
             "highlight": F.when(~F.col("hidden"), F.get(F.lit(list(VALUES)), winner_rank)),
             "bu_label": F.concat("bu_name", F.lit(" ("), "bu_code", F.lit(")")),

@@ -1,7 +1,7 @@
 """Placing marketing rows in catalog groups.
 
 The catalog grows with the business, so no join here forces a broadcast; Spark picks one when
-it finds the catalog small. Totals are summed per SKU before they meet the catalog, which
+it finds the catalog small. For totals, both sides are summed per SKU before they meet, which
 flattens any hot key. The two listings have to keep every row: they salt the combined
 products, which are hot by design, and leave other hot keys to Spark's skew join.
 """
@@ -121,12 +121,14 @@ def roll_up_marketing(
         .groupBy("month_start", *SKU_KEY, "split_group")
         .agg(*(F.sum(amount(name)).alias(name) for name in inputs), F.count("*").alias("rows"))
     )
+    listings = sku_map(catalog, rules).groupBy(*SKU_KEY, "product_key", *GROUP).count()
+    copies = F.col("count")
     return (
-        per_sku.join(sku_map(catalog, rules), list(SKU_KEY))
+        per_sku.join(listings, list(SKU_KEY))
         .where(_fits_split())
         .groupBy("month_start", *GROUP)
         .agg(
-            *(F.sum(_in_group_units(pair)).alias(name) for name, pair in measures.items()),
-            F.sum("rows").alias("mapped_rows"),
+            *(F.sum(_in_group_units(pair) * copies).alias(name) for name, pair in measures.items()),
+            F.sum(F.col("rows") * copies).alias("mapped_rows"),
         )
     )

@@ -15,17 +15,18 @@ from aftercast.sources.schemas import columns_of
 def newer_actuals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows, one per key, that no stored row of their key is newer than.
 
-    Age goes by load time and then by ``row_id``, which only rows loaded from a feed carry.
-    That makes the outcome independent of how a feed is cut into loads.
+    Age goes by load time and then by ``row_id``, which makes the outcome independent of how a
+    feed is cut into loads. Only rows loaded from a feed carry one, and each is alone in its key.
     """
     row_id = F.col("row_id") if "row_id" in stored.columns else F.lit(None).cast("bigint")
-    versions = stored.select(
-        *(value.alias(name) for name, value in cleaned_actuals_key().items()),
-        F.col("load_dtm").alias("stored_dtm"),
-        row_id.alias("stored_row"),
-    ).distinct()
-    outdated = F.expr("stored_dtm > load_dtm OR (stored_dtm = load_dtm AND stored_row > row_id)")
-    return join_null_safe(incoming, versions, ACTUALS_KEY, "left_anti", outdated)
+    newest = (
+        stored.withColumns(cleaned_actuals_key())
+        .groupBy(*ACTUALS_KEY)
+        .agg(F.max("load_dtm").alias("stored_dtm"), F.max(row_id).alias("stored_row"))
+    )
+    outdated = "stored_dtm > load_dtm OR (stored_dtm = load_dtm AND stored_row > row_id)"
+    joined = incoming.join(newest, list(ACTUALS_KEY), "left")
+    return joined.where(f"({outdated}) IS NOT TRUE").select(*incoming.columns)
 
 
 def replace_actuals(stored: DataFrame, newer: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def rejected_catalog_rows(master: DataFrame) -> DataFrame:
     return master.where("group_key IS NULL OR business_unit_code IS NULL")
 
 
-def upsert_catalog(stored: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def upsert_catalog(
+    stored: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The catalog after loading one entry per product and BU, with each row's ``load_action``."""
     keyed = with_entry_key(stored, rules)
     kept = join_null_safe(keyed, entries.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")

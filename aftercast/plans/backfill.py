@@ -81,8 +81,10 @@ def _publish(tables: Tables, history: Store, months: list[date], rules: Rules) -
 
         def write_skipped() -> None:
             skipped = skipped_marketing(inputs.marketing, inputs.catalog, rules)
-            month = month_part("forecast_month")
-            update.write_parts("marketing_skipped", skipped, month, clear=parts, order=SKIPPED_ORDER)
+            rows = skipped.withColumn("month_start", month_start("forecast_month"))
+            update.write_parts(
+                "marketing_skipped", rows, by_month, clear=parts, order=SKIPPED_ORDER
+            )
 
         run_together(tables.spark, write_scores, write_skipped)
     logger.info("published %d month(s) from %s to %s", len(parts), parts[0], parts[-1])

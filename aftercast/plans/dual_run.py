@@ -50,7 +50,7 @@ def run_comparison(
         return None
 
     def score(route: str) -> DataFrame:
-        inputs = routes.deliver(tables, route, month, rules).inputs
+        inputs = routes.month_inputs(tables, route, month, rules)
         return build_dashboards(build_fact(inputs, rules))
 
     left = score(source) if source_dashboards is None else source_dashboards

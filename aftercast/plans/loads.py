@@ -122,7 +122,9 @@ def load_snapshots(
 def current_forecast(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """The latest stored snapshot of each forecast key, for all months or those of a period."""
     rows = warehouse.store.read(SNAPSHOTS)
-    return sheets.current_forecast(rows.where(period.contains("forecast_month")) if period else rows)
+    return sheets.current_forecast(
+        rows.where(period.contains("forecast_month")) if period else rows
+    )
 
 
 def adopt_plan_year(warehouse: Warehouse, year: int) -> None:

@@ -28,6 +28,7 @@ from aftercast.session import run_together
 from aftercast.sources import Tables
 from aftercast.sources.schemas import columns_of
 from aftercast.sources.sheets import rejected_sheets
+from aftercast.sources.stats_library import StatsLibrary
 from aftercast.storage import Update
 
 logger = logging.getLogger(__name__)
@@ -64,11 +65,20 @@ def run_monthly_report(
 
 
 def run_file_report(
-    tables: Tables, output_dir: str, month: MonthLike = None, rules: Rules = DEFAULT_RULES
+    tables: Tables,
+    output_dir: str,
+    month: MonthLike = None,
+    rules: Rules = DEFAULT_RULES,
+    stats_library: StatsLibrary | None = None,
 ) -> DataFrame:
-    """Score one month straight from the delivered files, without checks or a gate."""
+    """Score one month straight from the delivered files, without checks or a gate.
+
+    Given a ``stats_library``, the model forecasts come from its folder for the month.
+    """
     month = resolve_month(month)
-    inputs = routes.deliver(tables, routes.FILES, month, rules).inputs
+    if stats_library:
+        tables = tables.replacing(stats_forecast=stats_library.read_month(month))
+    inputs = routes.month_inputs(tables, routes.FILES, month, rules)
     routes.require_stats(inputs, month)
     return publish_report(inputs, Outputs(tables.spark, output_dir), month, rules)
 

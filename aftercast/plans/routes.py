@@ -14,7 +14,7 @@ All three take the month's model forecasts from ``stats_forecast``.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ from aftercast.operators.catalog import catalog_from_dimensions
 from aftercast.operators.fact import Inputs
 from aftercast.periods import Period, month_text
 from aftercast.rules import DEFAULT_RULES, Rules
+from aftercast.session import run_together
 from aftercast.sources import Tables, sheets
 from aftercast.sources.exports import latest_actuals, type_actuals_feed, type_marketing_pull
 from aftercast.storage import materialize
@@ -66,37 +67,46 @@ def stored_catalog(tables: Tables) -> DataFrame:
 
 
 def stored_inputs(tables: Tables, period: Period | None = None) -> Inputs:
-    """The stored tables, for a period or for all time."""
+    """The stored tables, for a period or for all time. Their files are listed side by side."""
     return Inputs(
-        marketing=tables.read("marketing_forecast", period),
-        catalog=stored_catalog(tables),
-        stats=tables.read("stats_forecast", period),
-        actuals=tables.read("actuals_monthly", period),
+        *run_together(
+            tables.spark,
+            lambda: tables.read("marketing_forecast", period),
+            lambda: stored_catalog(tables),
+            lambda: tables.read("stats_forecast", period),
+            lambda: tables.read("actuals_monthly", period),
+        )
     )
 
 
+def month_inputs(tables: Tables, route: str, month: date, rules: Rules = DEFAULT_RULES) -> Inputs:
+    """A month's inputs by the named route, for scoring without checks."""
+    if route != SHEET:
+        return deliver(tables, route, month, rules).inputs
+    forecast = sheets.read_forecast(tables.read("marketing_sheet"), rules, Period.month(month))
+    return _beside_files(tables, forecast.rows, month).inputs
+
+
 def deliver(tables: Tables, route: str, month: date, rules: Rules = DEFAULT_RULES) -> Delivery:
-    """Open a month's inputs by the named route."""
+    """A month's inputs by the named route, along with all that the checks need."""
     require_route(route)
-    period = Period.month(month)
     if route == DB:
-        inputs = stored_inputs(tables, period)
+        inputs = stored_inputs(tables, Period.month(month))
         return Delivery(inputs, inputs)
+    if route == FILES:
+        return _beside_files(tables, type_marketing_pull(tables.read("marketing_pull")), month)
+    forecast = sheets.read_forecast(tables.read("marketing_sheet"), rules)
+    delivery = _beside_files(tables, materialize(forecast.rows, "forecast"), month)
+    return replace(delivery, sheet_statuses=forecast.statuses)
 
-    statuses = None
-    if route == SHEET:
-        lines = tables.read("marketing_sheet")
-        statuses = materialize(sheets.validate_sheets(lines, rules), "sheets")
-        accepted = sheets.accepted_rows(sheets.parse_sheets(lines, rules), statuses)
-        marketing = materialize(sheets.current_forecast(accepted), "forecast")
-    else:
-        marketing = type_marketing_pull(tables.read("marketing_pull"))
-    catalog, stats = tables.read("catalog_master"), tables.read("stats_forecast", period)
-    feed = tables.read("actuals_feed")
+
+def _beside_files(tables: Tables, marketing: DataFrame, month: date) -> Delivery:
+    period = Period.month(month)
+    catalog, all_stats, feed = tables.read_each("catalog_master", "stats_forecast", "actuals_feed")
+    stats = all_stats.where(period.contains("forecast_month"))
     return Delivery(
         inputs=Inputs(marketing, catalog, stats, latest_actuals(feed)).dated(period.contains),
         as_received=Inputs(marketing, catalog, stats, type_actuals_feed(feed)),
-        sheet_statuses=statuses,
     )
 
 

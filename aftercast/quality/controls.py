@@ -8,8 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftercast.functions.metrics import ACCURACY, SIDES, WAPE, amount
+from aftercast.functions.metrics import ACCURACY, SIDES, WAPE, amount, metric_winner
+from aftercast.functions.text import clean_key
 from aftercast.operators.catalog import SKU_KEY, catalog_groups, sku_map
+from aftercast.operators.compare import Naming, compare
 from aftercast.operators.coverage import in_months, months_of
 from aftercast.operators.dashboards import (
     BU_SCOPE,
@@ -23,7 +25,7 @@ from aftercast.operators.dashboards import (
     Dashboard,
     build_dashboards,
 )
-from aftercast.operators.fact import Inputs, build_fact, with_product_key
+from aftercast.operators.fact import FACT_KEY, Inputs, build_fact, with_product_key
 from aftercast.operators.mapping import in_region, roll_up_marketing, with_match_keys
 from aftercast.operators.relational import union_all
 from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals
@@ -83,6 +85,53 @@ def control_totals(
     )
 
 
+def alias_overcount(
+    marketing: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Groups whose forecast counts a combined product once per listed SKU, and by how much.
+
+    Only the catalog rows of the split groups are mapped, since no other group can differ.
+    """
+    groups = [group for split in rules.splits for group in split.groups]
+    affected = catalog.where(clean_key("group_key").isin(groups))
+    reported, once = (
+        roll_up_marketing(marketing, affected, replace(rules, one_alias_per_group=single))
+        for single in (False, True)
+    )
+    return (
+        compare(reported, once, FACT_KEY, ["marketing_fcast", "mapped_rows"], Naming("now", "once"))
+        .where("mapped_rows_now > mapped_rows_once")
+        .selectExpr(
+            *FACT_KEY,
+            "marketing_fcast_now AS marketing_fcast",
+            "marketing_fcast_once AS counted_once_fcast",
+            "marketing_fcast_now - marketing_fcast_once AS overcount",
+        )
+    )
+
+
+def material_variances(compared: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The rows of a dashboard comparison that need an explanation, with the first ``reason``.
+
+    A row needs one if a run lacks it, if only one run has a value for a forecast, if the
+    winner differs, or if a value moves by more than ``tolerance``.
+    """
+    source_winner, baseline_winner = (
+        metric_winner(f"stats_{run}", f"marketing_{run}") for run in ("source", "baseline")
+    )
+    lopsided = " OR ".join(
+        f"isnull({side.prefix}_source) != isnull({side.prefix}_baseline)" for side in SIDES
+    )
+    moved = F.greatest(*(F.abs(f"{side.prefix}_delta") for side in SIDES)) > tolerance
+    reason = (
+        F.when(F.col("presence") != "both", "missing_row")
+        .when(F.expr(lopsided), "missing_value")
+        .when(source_winner != baseline_winner, "winner_changed")
+        .when(moved, "beyond_tolerance")
+    )
+    return compared.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
 def unforecast_actuals(
     marketing: DataFrame, catalog: DataFrame, actuals: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -137,7 +186,9 @@ def tie_out(trend: DataFrame, dashboards: DataFrame, tolerance: float = 1e-9) ->
         for name in ("product_family", "marketing_manager", "product")
         if (levels := [level for level, grain in LEVELS.items() if name in grain])
     }
-    from_trend = trend.withColumns(shared).selectExpr(*key, "1 AS trend_row", "metric_value AS trend")
+    from_trend = trend.withColumns(shared).selectExpr(
+        *key, "1 AS trend_row", "metric_value AS trend"
+    )
 
     level = F.coalesce(
         *(
@@ -173,5 +224,7 @@ def tie_out(trend: DataFrame, dashboards: DataFrame, tolerance: float = 1e-9) ->
             F.count_if(both_null | close).alias("agreeing_rows"),
             F.count_if(both_null).alias("null_rows"),
         )
-        .withColumn("tied_out", F.expr("trend_rows = agreeing_rows AND report_rows = agreeing_rows"))
+        .withColumn(
+            "tied_out", F.expr("trend_rows = agreeing_rows AND report_rows = agreeing_rows")
+        )
     )

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.dates import month_start
+from aftercast.functions.metrics import amount
 from aftercast.functions.text import clean_key, comma_list
 from aftercast.operators.catalog import GROUP, SCORED_UNITS, catalog_groups, listed_skus
 from aftercast.operators.fact import Inputs
+from aftercast.operators.mapping import in_region
 from aftercast.operators.relational import union_all
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.sources.sheets import FORECAST_KEY, MONTHS_PER_SHEET, PLANNING_KEY
@@ -86,6 +88,22 @@ def out_of_region_sample(
     )
 
 
+def padded_region_rows(marketing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows and dollars per month and spelling that only their padding keeps out of the report.
+
+    The geography check strips the text while the report does not, so no check shows these.
+    """
+    unnoticed = F.isnotnull("forecast_month") & ~in_region(rules) & ~is_out_of_region(rules)
+    return (
+        marketing.where(unnoticed)
+        .groupBy(month_start("forecast_month").alias("month_start"), "geography")
+        .agg(
+            F.count("*").alias("dropped_rows"),
+            F.sum(amount("forecast_dollars")).alias("dropped_dollars"),
+        )
+    )
+
+
 def incomplete_keys(forecast: DataFrame) -> DataFrame:
     """Planning keys, as spelled, that do not cover all twelve months, and what they lack."""
     covered = F.expr("bit_or(shiftleft(1, month(forecast_month)))")

@@ -17,7 +17,7 @@ from aftercast.operators.fact import build_fact
 from aftercast.operators.rollups import roll_up_actuals
 from aftercast.operators.upsert import upsert_actuals
 from aftercast.periods import Period
-from aftercast.queries.common import TREND_WINDOW, history_of, read, stored
+from aftercast.queries.common import TREND_WINDOW, history_of, read, read_each, stored
 from aftercast.sources import sheets
 from aftercast.sources.exports import latest_actuals
 
@@ -51,7 +51,7 @@ def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product results that would change, and the winners that would flip, on loading the feed."""
+    """The product results that change, and the winners that flip, once the feed is loaded."""
     inputs = stored(spark, data_dir)
     restated = upsert_actuals(inputs.actuals, latest_actuals(read(spark, data_dir, "actuals_feed")))
     return history.restatement_impact(inputs, restated)
@@ -59,9 +59,8 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistical models of each product, ranked by their error."""
-    return models.model_leaderboard(
-        read(spark, data_dir, "stats_forecast"), read(spark, data_dir, "actuals_monthly")
-    )
+    tables = read_each(spark, data_dir, "stats_forecast", "actuals_monthly")
+    return models.model_leaderboard(*tables)
 
 
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +76,10 @@ def stats_rerun_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_forecast_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, current marketing forecast and actuals per family, by month and year to date."""
-    plan = sheets.current_forecast(sheets.valid_rows(read(spark, data_dir, "marketing_sheet")))
-    return planning.budget_forecast_actual(
-        plan, read(spark, data_dir, "product_catalog"), read(spark, data_dir, "actuals_monthly")
+    lines, catalog, actuals = read_each(
+        spark, data_dir, "marketing_sheet", "product_catalog", "actuals_monthly"
     )
+    return planning.budget_forecast_actual(sheets.read_forecast(lines).rows, catalog, actuals)
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +94,8 @@ def shared_sku_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_sku_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unmapped marketing code, the nearest catalog SKU within two edits."""
-    return sku_suggestions.suggest_skus(
-        read(spark, data_dir, "marketing_forecast"), read(spark, data_dir, "product_catalog")
-    )
+    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog")
+    return sku_suggestions.suggest_skus(*tables)
 
 
 def reconcile_stats_to_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from aftercast.queries.common_sql import (
     winner,
 )
 
-_WINNER = winner(*(f"abs({ratio('actuals', f'{side}_fcast')} - 1)" for side in ("stats", "marketing")))
+_WINNER = winner(
+    *(f"abs({ratio('actuals', f'{side}_fcast')} - 1)" for side in ("stats", "marketing"))
+)
 
 PRODUCT_HISTORY = f"""
 SELECT *, abs(actuals - stats_fcast) AS stats_abs_error,
@@ -49,7 +51,8 @@ WITH history AS ({PRODUCT_HISTORY}), marked AS (
         IS DISTINCT FROM lag((winner, month_start::TIMESTAMP)) OVER series AS starts
     FROM history WINDOW series AS (PARTITION BY units, bu_code, product ORDER BY month_start)
 ), runs AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY units, bu_code, product ORDER BY month_start) AS run
+    SELECT *, sum(starts::INT) OVER (PARTITION BY units, bu_code, product ORDER BY month_start)
+        AS run
     FROM marked
 )
 SELECT units, bu_code, product, min(month_start) AS first_month, max(month_start) AS last_month,
@@ -148,7 +151,8 @@ GROUP BY ALL HAVING run_count > 1
 
 def _planned(measure: str) -> str:
     plan = f"""
-    SELECT * REPLACE ({measure}_dollars AS forecast_dollars, {measure}_quantity AS forecast_quantity)
+    SELECT * REPLACE ({measure}_dollars AS forecast_dollars,
+        {measure}_quantity AS forecast_quantity)
     FROM ({loads.MARKETING_SNAPSHOT_LOAD})
     """
     return over(facts.ACCURACY_FACT, marketing_forecast=plan)

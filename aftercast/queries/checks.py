@@ -36,8 +36,8 @@ def dq_gate_log(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def dq_incomplete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning keys whose current sheets lack some of the twelve months."""
-    rows = sheets.valid_rows(read(spark, data_dir, "marketing_sheet"))
-    return findings.incomplete_keys(sheets.current_forecast(rows))
+    forecast = sheets.read_forecast(read(spark, data_dir, "marketing_sheet"))
+    return findings.incomplete_keys(forecast.rows)
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,11 @@ def dq_out_of_region_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.out_of_region_sample(read(spark, data_dir, "marketing_forecast"))
 
 
+def dq_padded_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketing rows that pass the geography check and are still left out of the report."""
+    return findings.padded_region_rows(read(spark, data_dir, "marketing_forecast"))
+
+
 def dq_catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog entries that make the report count an amount twice or lose it."""
     return findings.catalog_conflicts(read(spark, data_dir, "product_catalog"))

@@ -1,6 +1,14 @@
 """DuckDB statements of the source checks and the listings behind them."""
 
-from aftercast.queries.common_sql import CLOSED_MONTH, GROUP, KNOWN_UNITS, key, month, parsed_date
+from aftercast.queries.common_sql import (
+    CLOSED_MONTH,
+    GROUP,
+    KNOWN_UNITS,
+    amount,
+    key,
+    month,
+    parsed_date,
+)
 from aftercast.queries.facts_sql import CATALOG_SKU_MAP
 from aftercast.queries.loads_sql import MARKETING_SNAPSHOT_LOAD
 
@@ -131,6 +139,14 @@ FROM marketing_forecast WHERE forecast_month IS NOT NULL AND {_OUT_OF_REGION}
 QUALIFY sample_no <= 15
 """
 
+DQ_PADDED_REGION_ROWS = f"""
+SELECT {month("forecast_month")} AS month_start, geography, count(*) AS dropped_rows,
+    sum({amount("forecast_dollars")}) AS dropped_dollars
+FROM marketing_forecast
+WHERE forecast_month IS NOT NULL AND upper(geography) != 'AMERICAS' AND NOT ({_OUT_OF_REGION})
+GROUP BY ALL
+"""
+
 DQ_CATALOG_CONFLICTS = f"""
 WITH listed AS (FROM ({CATALOG_SKU_MAP}) WHERE NOT is_alias AND bu_key IS NOT NULL
 ), variants AS (

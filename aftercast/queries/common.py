@@ -26,6 +26,10 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return FolderTables(spark, data_dir).read(table)
 
 
+def read_each(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return FolderTables(spark, data_dir).read_each(*tables)
+
+
 def stored(spark: SparkSession, data_dir: str, period: Period | None = None) -> Inputs:
     return stored_inputs(FolderTables(spark, data_dir), period)
 

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftercast.operators.compare import compare_facts
+from aftercast.operators.compare import compare_dashboards, compare_facts
 from aftercast.operators.coverage import complete_months, in_months
+from aftercast.operators.dashboards import build_dashboards
 from aftercast.operators.fact import Inputs, build_fact
 from aftercast.operators.trend import build_trend
 from aftercast.periods import Period, month_text
@@ -16,27 +17,32 @@ from aftercast.plans.monthly_report import write_dashboards
 from aftercast.plans.outputs import Outputs
 from aftercast.plans.tie_out import run_tie_out
 from aftercast.quality import controls
-from aftercast.queries.common import CLOSED_MONTH, TREND_WINDOW, output_folder, read, stored
+from aftercast.queries.common import CLOSED_MONTH, TREND_WINDOW, output_folder, read_each
 from aftercast.session import run_together
 from aftercast.sources import FolderTables
 
 
 def _db_and_files(spark: SparkSession, data_dir: str, month: date) -> list[Inputs]:
     tables = FolderTables(spark, data_dir)
-    return [routes.deliver(tables, route, month).inputs for route in (routes.DB, routes.FILES)]
+    return [routes.month_inputs(tables, route, month) for route in (routes.DB, routes.FILES)]
 
 
 def marketing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every marketing row and dollar, per month."""
-    return controls.control_totals(
-        read(spark, data_dir, "marketing_forecast"), read(spark, data_dir, "product_catalog")
-    )
+    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog")
+    return controls.control_totals(*tables)
+
+
+def marketing_alias_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a combined product inflates the groups that list several SKUs, per month."""
+    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog")
+    return controls.alias_overcount(*tables)
 
 
 def unforecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actuals that are never scored because no marketing forecast reaches them."""
-    tables = ("marketing_forecast", "product_catalog", "actuals_monthly")
-    return controls.unforecast_actuals(*(read(spark, data_dir, table) for table in tables))
+    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog", "actuals_monthly")
+    return controls.unforecast_actuals(*tables)
 
 
 def compare_fact_db_vs_files(
@@ -46,6 +52,12 @@ def compare_fact_db_vs_files(
     return compare_facts(*map(build_fact, _db_and_files(spark, data_dir, month)))
 
 
+def material_variances(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
+    """The dashboard rows on which the stored tables and the files disagree enough to matter."""
+    runs = (build_dashboards(build_fact(run)) for run in _db_and_files(spark, data_dir, month))
+    return controls.material_variances(compare_dashboards(*runs)).drop("month_start")
+
+
 def variance_bridge(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
     """How much of the gap between the files and the stored tables each source explains."""
     source, baseline = _db_and_files(spark, data_dir, month)

@@ -1,9 +1,14 @@
 """DuckDB statements of the sign-off controls."""
 
 from aftercast.queries import facts_sql as facts
-from aftercast.queries.common_sql import CLOSED_MONTH, GROUP, amount, key, month, over, same
+from aftercast.queries.common_sql import CLOSED_MONTH, GROUP, amount, key, month, over, same, winner
 from aftercast.queries.dashboards_sql import GRAND_TOTALS
-from aftercast.queries.reports_sql import FILE_INPUTS, MONTHLY_REPORT_DB, outer_join
+from aftercast.queries.reports_sql import (
+    DUAL_RUN_DB_VS_FILES,
+    FILE_INPUTS,
+    MONTHLY_REPORT_DB,
+    outer_join,
+)
 from aftercast.queries.trends_sql import TREND_REPORT
 
 MARKETING_CONTROL_TOTALS = f"""
@@ -26,6 +31,35 @@ SELECT {month("forecast_month")} AS month_start, outcome, count(*) AS source_row
 FROM judged GROUP BY ALL
 """
 
+MARKETING_ALIAS_OVERCOUNT = f"""
+WITH surplus_catalog AS (
+    SELECT * REPLACE (repeat('|', len(string_split(sku_list, '|')) - 2) AS sku_list)
+    FROM product_catalog WHERE contains(sku_list, '|')
+), surplus AS (
+    SELECT month_start, {GROUP}, sum(marketing_fcast) AS overcount
+    FROM ({over(facts.MARKETING_MAPPED, product_catalog="FROM surplus_catalog")})
+    WHERE {key("source_product")} = 'TOTAL CASEWORK' GROUP BY ALL
+)
+SELECT r.* EXCLUDE (mapped_rows), marketing_fcast - overcount AS counted_once_fcast, overcount
+FROM ({facts.MARKETING_ROLLUP}) r JOIN surplus s ON {same("r", "s", f"month_start, {GROUP}")}
+"""
+
+
+def _winner_in(run: str) -> str:
+    values = (f"{side}_{run}" for side in ("stats", "marketing"))
+    return winner(*(f"if(metric = 'wape', {value}, abs({value} - 1))" for value in values))
+
+
+MATERIAL_VARIANCES = f"""
+SELECT *, CASE WHEN presence != 'both' THEN 'missing_row'
+    WHEN (stats_source IS NULL) != (stats_baseline IS NULL)
+        OR (marketing_source IS NULL) != (marketing_baseline IS NULL) THEN 'missing_value'
+    WHEN {_winner_in("source")} != {_winner_in("baseline")} THEN 'winner_changed'
+    WHEN abs(stats_delta) > 0.01 OR abs(marketing_delta) > 0.01 THEN 'beyond_tolerance'
+    END AS reason
+FROM ({DUAL_RUN_DB_VS_FILES}) WHERE reason IS NOT NULL
+"""
+
 _SAME_PRODUCT = f"a.product_key = {key('g.product')} AND a.bu_key = {key('g.bu_code')}"
 
 UNFORECAST_ACTUALS = f"""
@@ -73,7 +107,12 @@ SELECT s.*, s.stats_model - p.stats_model AS stats_change,
 FROM steps s LEFT JOIN steps p ON p.step_no = s.step_no - 1 AND {same("s", "p", "units, metric")}
 """
 
-_PAIRED_ON = "view_level, model_side, units, bu_code, bu_name, detail"
+_PAIRS = outer_join(
+    "FROM trend",
+    "FROM report",
+    "view_level, model_side, units, bu_code, bu_name, detail",
+    "l.metric_value AS a, r.metric_value AS b",
+)
 
 TREND_MONTHLY_TIE_OUT = f"""
 WITH trend AS (
@@ -88,8 +127,7 @@ WITH trend AS (
         CASE dashboard WHEN 'family' THEN [product_family]
             WHEN 'product' THEN [product, marketing_manager] END AS detail
     FROM ({MONTHLY_REPORT_DB}) WHERE metric = 'accuracy' AND dashboard != 'manager'
-), pairs AS (
-    {outer_join("FROM trend", "FROM report", _PAIRED_ON, "l.metric_value AS a, r.metric_value AS b")}
+), pairs AS ({_PAIRS}
 ), lines AS (
     SELECT *, unnest(['stats_model', 'marketing']) AS model_side
     FROM (SELECT unnest(['total', 'bu', 'prod_fam', 'product']) AS view_level)

@@ -24,8 +24,7 @@ from aftercast.storage import Store
 
 def _read(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
     """The catalog file, followed by other tables."""
-    tables = FolderTables(spark, data_dir)
-    return [tables.read(table) for table in ("catalog_master", *others)]
+    return FolderTables(spark, data_dir).read_each("catalog_master", *others)
 
 
 def _synced(tables: Tables) -> DataFrame:

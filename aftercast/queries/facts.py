@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercast.functions.dates import month_part
 from aftercast.operators import catalog, mapping, rollups
 from aftercast.operators.fact import build_fact
-from aftercast.queries.common import output_folder, read, stored
+from aftercast.queries.common import output_folder, read, read_each, stored
 from aftercast.storage import Store
 
 
-def _marketing_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read(spark, data_dir, "marketing_forecast"), read(spark, data_dir, "product_catalog")
+def _marketing_and_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_each(spark, data_dir, "marketing_forecast", "product_catalog")
 
 
 def catalog_sku_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,8 @@ def catalog_sku_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_from_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-by catalog that the product and BU dimensions give."""
-    return catalog.catalog_from_dimensions(
-        read(spark, data_dir, "dim_product"), read(spark, data_dir, "dim_business_unit")
-    )
+    dimensions = read_each(spark, data_dir, "dim_product", "dim_business_unit")
+    return catalog.catalog_from_dimensions(*dimensions)
 
 
 def marketing_mapped(spark: SparkSession, data_dir: str) -> DataFrame:

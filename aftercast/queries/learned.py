@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercast.learning import blend, seasonal, segments, winner_choice
 from aftercast.operators.rollups import roll_up_actuals
 from aftercast.periods import Period
-from aftercast.queries.common import HELD_OUT, history_of, read
+from aftercast.queries.common import HELD_OUT, history_of, read, read_each
 from aftercast.sources.exports import latest_actuals
 
 
@@ -42,5 +42,5 @@ def learned_challenger_forecast(
 
 def learned_actuals_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered actuals, scored against each product's level and season and flagged."""
-    delivered = latest_actuals(read(spark, data_dir, "actuals_feed"))
-    return seasonal.flag_anomalies(delivered, read(spark, data_dir, "actuals_monthly"))
+    feed, stored = read_each(spark, data_dir, "actuals_feed", "actuals_monthly")
+    return seasonal.flag_anomalies(latest_actuals(feed), stored)

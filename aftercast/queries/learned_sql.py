@@ -37,14 +37,16 @@ WITH rolled AS ({ACTUALS_ROLLUP}), lines AS (
 SELECT product_key, bu_key, month_start, series_scale, actuals, coalesce(naive, 0) AS naive_fcast
 FROM lines LEFT JOIN rolled USING (product_key, bu_key, month_start)
 LEFT JOIN (
-    SELECT product_key, bu_key, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, actuals AS naive
+    SELECT product_key, bu_key, (month_start + INTERVAL 1 YEAR)::DATE AS month_start,
+        actuals AS naive
     FROM rolled
 ) USING (product_key, bu_key, month_start)
 """
 
 DECIDED_TEST_ROWS = f"""
 SELECT units, bu_code, product, month_start, winner = 'Stats Model' AS stats_won
-FROM ({PRODUCT_HISTORY}) WHERE winner IN ('Stats Model', 'Marketing') AND month_start >= {_TEST_FROM}
+FROM ({PRODUCT_HISTORY})
+WHERE winner IN ('Stats Model', 'Marketing') AND month_start >= {_TEST_FROM}
 """
 
 ERROR_PROFILES = f"""

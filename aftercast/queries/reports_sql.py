@@ -7,7 +7,9 @@ from aftercast.queries.common_sql import CLOSED_MONTH, month, over, same
 from aftercast.queries.facts_sql import ACCURACY_FACT, CATALOG_FROM_DIMENSIONS, MARKETING_SKIPPED
 from aftercast.queries.trends_sql import TREND_REPORT
 
-_KEY = "dashboard, scope, units, bu_code, bu_name, product_family, marketing_manager, product, metric"
+_KEY = (
+    "dashboard, scope, units, bu_code, bu_name, product_family, marketing_manager, product, metric"
+)
 
 FILE_INPUTS = {
     "marketing_forecast": loads.MARKETING_PULL_READ,
@@ -73,7 +75,8 @@ MONTHLY_CLOSE_RUN = over(
 
 REPORT_BACKFILL = f"""
 WITH months AS (
-    SELECT month_start, count(*) FILTER (severity = 'critical' AND NOT passed)::INT AS critical_failed
+    SELECT month_start,
+        count(*) FILTER (severity = 'critical' AND NOT passed)::INT AS critical_failed
     FROM ({DQ_MONTHLY_CHECKS}) GROUP BY ALL
 ), published AS (
     SELECT month_start, 'fact' AS kind FROM ({ACCURACY_FACT})
@@ -81,7 +84,8 @@ WITH months AS (
     UNION ALL SELECT month_start, 'dashboard' FROM ({ALL_DASHBOARDS})
 )
 SELECT m.month_start, if(critical_failed = 0, 'published', 'blocked') AS status, critical_failed,
-    count(*) FILTER (kind = 'fact') AS fact_rows, count(*) FILTER (kind = 'skipped') AS skipped_rows,
+    count(*) FILTER (kind = 'fact') AS fact_rows,
+    count(*) FILTER (kind = 'skipped') AS skipped_rows,
     count(*) FILTER (kind = 'dashboard') AS dashboard_rows
 FROM months m LEFT JOIN published p ON p.month_start = m.month_start AND critical_failed = 0
 GROUP BY ALL

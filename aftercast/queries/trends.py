@@ -73,6 +73,8 @@ def dq_trend_checks(
         lambda: materialize(coverage.source_coverage(inputs, window), "coverage"),
         lambda: materialize(build_fact(inputs), "fact"),
     )
-    rows = materialize(trend.build_trend(coverage.in_months(fact, counts.where("covered"))), "trend")
+    rows = materialize(
+        trend.build_trend(coverage.in_months(fact, counts.where("covered"))), "trend"
+    )
     top = trend.top_products(rows, window.last, top_n)
     return check_trend(rows, counts, top, window, top_n).select(*gate.VERDICT, "details")

@@ -76,7 +76,8 @@ WITH trend AS ({TREND_REPORT}), found(check_name, severity, observed) AS (
     UNION ALL SELECT 'source_coverage_by_month', 'critical', count(*)
     FROM ({SOURCE_COVERAGE}) WHERE NOT covered
     UNION ALL SELECT 'trend_grain_uniqueness', 'critical', count(*) - count(DISTINCT (month_start,
-        units, view_level, bu_code, bu_name, product_family, product, marketing_manager, model_side))
+        units, view_level, bu_code, bu_name, product_family, product, marketing_manager,
+        model_side))
     FROM trend
     UNION ALL SELECT 'denominator_validity', 'critical', count(metric_value)
     FROM trend WHERE forecast_sum <= 0

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.functions.dates import parse_fiscal_year, parse_month_name
 from aftercast.functions.text import clean_key, comma_list, parse_number, strip
 from aftercast.operators.relational import join_null_safe
+from aftercast.periods import Period
 from aftercast.rules import DEFAULT_RULES, Rules
+from aftercast.session import run_together
+from aftercast.storage import materialize
 
 # What the cells of a data line hold, from left to right.
 CELLS = (
@@ -35,20 +40,20 @@ OK = "ok"
 _PROFILE_LISTS = ("months", "bu_codes", "location_codes")
 
 
-def _cell(name: str) -> Column:
-    return F.get("cells", CELLS.index(name))
+def _cell(name: str) -> str:
+    return f"get(cells, {CELLS.index(name)})"
 
 
-def _month_number(rules: Rules) -> Column:
-    """The month of a data line; null for titles, subtotals and junk."""
-    return F.when(F.col("line_no") >= rules.sheet_start_line, parse_month_name(_cell("period")))
+def _is_month_line(month: Column, rules: Rules) -> Column:
+    """Not true for titles, subtotals and junk."""
+    return (F.col("line_no") >= rules.sheet_start_line) & (month > 0)
 
 
 def parse_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One typed forecast row per month line. Short lines and bad cells give nulls."""
     month = parse_month_name(_cell("period"))
     year = parse_fiscal_year(_cell("fiscal_year"), rules.default_fiscal_year)
-    return lines.where((F.col("line_no") >= rules.sheet_start_line) & month.isNotNull()).select(
+    return lines.where(_is_month_line(month, rules)).select(
         "sheet_id",
         "line_no",
         "snapshot_month",
@@ -60,17 +65,19 @@ def parse_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def profile_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each sheet is judged on: its extent, and the months and codes of its month lines."""
-    parsed = F.isnotnull("month")
+    parsed = _is_month_line(F.col("month"), rules)
+    listed = (F.col("month"), clean_key(_cell("bu_code")), clean_key(_cell("location_code")))
     return (
-        lines.withColumn("month", _month_number(rules))
+        lines.withColumn("month", parse_month_name(_cell("period")))
         .groupBy(*SHEET)
         .agg(
             F.max("line_no").alias("last_line"),
             F.max(F.size("cells")).alias("width"),
-            F.count("month").alias("parsed_rows"),
-            F.collect_set("month").alias("months"),
-            F.collect_set(F.when(parsed, clean_key(_cell("bu_code")))).alias("bu_codes"),
-            F.collect_set(F.when(parsed, clean_key(_cell("location_code")))).alias("location_codes"),
+            F.count_if(parsed).alias("parsed_rows"),
+            *(
+                F.collect_set(F.when(parsed, value)).alias(name)
+                for name, value in zip(_PROFILE_LISTS, listed)
+            ),
         )
     )
 
@@ -134,3 +141,27 @@ def current_forecast(rows: DataFrame) -> DataFrame:
     )
     superseded = F.col("snapshot_month") < F.col("_latest")
     return join_null_safe(keyed, revised, key, "left_anti", superseded).drop(*folded)
+
+
+class SheetForecast(NamedTuple):
+    """The current forecast from the valid sheets, and the verdict on every sheet."""
+
+    rows: DataFrame
+    statuses: DataFrame
+
+
+def read_forecast(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, period: Period | None = None
+) -> SheetForecast:
+    """Go from delivered lines to the current forecast, of all months or those of a period.
+
+    Finding the latest snapshots takes two passes, so the lines are parsed into scratch space.
+    """
+    parsed = parse_sheets(lines, rules)
+    wanted = parsed.where(period.contains("forecast_month")) if period else parsed
+    rows, statuses = run_together(
+        lines.sparkSession,
+        lambda: materialize(wanted, "sheet_rows"),
+        lambda: materialize(validate_sheets(lines, rules), "sheets"),
+    )
+    return SheetForecast(current_forecast(accepted_rows(rows, statuses)), statuses)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from aftercast.errors import TableUnavailable
 from aftercast.periods import Period, shift_month
+from aftercast.session import run_together
 from aftercast.sources.delimited import read_csv
 from aftercast.sources.schemas import DATE_COLUMNS, conform
 from aftercast.storage.folder import Folder
@@ -29,6 +31,10 @@ class Tables(ABC):
         rows = conform(self._open(table, period), table)
         return rows.where(period.contains(DATE_COLUMNS[table])) if period else rows
 
+    def read_each(self, *tables: str) -> list[DataFrame]:
+        """Several whole tables. Listing a large table takes a while, so they are opened at once."""
+        return run_together(self.spark, *(partial(self.read, table) for table in tables))
+
     def replacing(self, **frames: DataFrame | None) -> Tables:
         """The same tables with some swapped for DataFrames, or withheld by passing None."""
         return FrameTables(self.spark, frames, others=self)
@@ -39,7 +45,7 @@ class Tables(ABC):
 
 
 class FolderTables(Tables):
-    """Tables kept as ``<folder>/<table>.parquet``, ``.orc`` or ``.csv``: a file or a folder each."""
+    """Tables kept as ``<folder>/<table>.parquet``, ``.orc`` or ``.csv``, files or folders."""
 
     _FORMATS = ("parquet", "orc", "csv")
 

@@ -191,7 +191,8 @@ def _commit_name(version: int) -> str:
 
 def _sorted(rows: DataFrame, order: Order) -> DataFrame:
     """Sort across tasks. Ties go by the partition a row came from, so a hot key can be split."""
-    return rows.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.sort(*order, "_origin").drop("_origin")
 
 
 def _scan(store: Store, entry: dict[str, Any], parts: Iterable[str] | None) -> DataFrame:

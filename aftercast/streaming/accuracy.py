@@ -57,7 +57,7 @@ def _score(ledger: DataFrame, rules: Rules) -> DataFrame:
 def start_accuracy_totals(
     inputs: Inputs, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the totals dashboard current. The feeds of ``inputs`` are streams, its catalog is not."""
+    """Keep the totals dashboard current. All ``inputs`` but the catalog are streams."""
     key = ["feed", *ROLLUP_KEY, *GROUP, *run_columns(rules)]
 
     def apply(update: Update, batch: DataFrame) -> None:

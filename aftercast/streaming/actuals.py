@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aftercast.operators.relational import sums, union_all
+from aftercast.operators.relational import sums
 from aftercast.plans.loads import REJECTED_ACTUALS, merge_actuals
 from aftercast.plans.warehouse import Warehouse
 from aftercast.session import run_together
@@ -16,7 +16,7 @@ from aftercast.streaming.batches import start_updates
 
 DELIVERY_COUNTERS = "delivery_counters"
 
-_COUNTERS = ("received_rows", "resent_rows", "null_key_rows", "duplicate_key_rows")
+_TALLIES = ("distinct_rows", "null_key_rows", "distinct_keys")
 
 
 def start_actuals_upsert(
@@ -34,36 +34,55 @@ def start_actuals_upsert(
     return start_updates(feed, warehouse.store, "actuals_upsert", apply, every)
 
 
-def _counter_changes(feed: DataFrame) -> DataFrame:
-    """What each arrival does to its delivery's counters.
+def _sightings(feed: DataFrame) -> DataFrame:
+    """Per batch: each delivery's row count so far, and its row ids and keys that are new.
 
-    Every row first counts as resent, and every new row as a duplicate. The first sighting of
-    a row id or of a key, which Spark's state store recognises, takes that back.
+    Spark's state store remembers what has been seen. A streaming ``dropDuplicates`` would send
+    all copies of a hot key to one task, whereas an aggregation combines them beforehand. All
+    rows of a batch share one timestamp, so a group is new if that is the only one it has seen.
     """
-    rows = type_actuals_feed(feed).select("load_batch_id", "row_id", *ACTUALS_KEY)
     has_null = " OR ".join(f"{name} IS NULL" for name in ACTUALS_KEY)
-    arrivals = rows.selectExpr("load_batch_id", "1 AS received_rows", "1 AS resent_rows")
-    new_rows = rows.dropDuplicates(["row_id"]).selectExpr(
-        "load_batch_id",
-        "-1 AS resent_rows",
-        f"int({has_null}) AS null_key_rows",
-        "1 AS duplicate_key_rows",
-    )
-    new_keys = rows.dropDuplicates(["load_batch_id", *ACTUALS_KEY]).selectExpr(
-        "load_batch_id", "-1 AS duplicate_key_rows"
+    delivery, row = ["load_batch_id"], ["row_id", "has_null"]
+    is_new = F.min("arrived") == F.max("arrived")
+    new_row = is_new & (F.grouping("row_id") == 0)
+    new_key = is_new & (F.grouping("bu_code") == 0)
+    sets = [delivery, [*delivery, *row], [*delivery, *ACTUALS_KEY]]
+    return (
+        type_actuals_feed(feed)
+        .withColumns({"has_null": F.expr(has_null), "arrived": F.current_timestamp()})
+        .groupingSets(sets, *delivery, *row, *ACTUALS_KEY)
+        .agg(
+            F.count("*").alias("received_rows"),
+            new_row.cast("bigint").alias("distinct_rows"),
+            (new_row & F.col("has_null")).cast("bigint").alias("null_key_rows"),
+            new_key.cast("bigint").alias("distinct_keys"),
+        )
+        .select(*delivery, "received_rows", *_TALLIES)
     )
-    return union_all([arrivals, new_rows, new_keys]).fillna(0)
 
 
 def start_delivery_counters(
     feed: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep per-delivery counts of received, resent, keyless and duplicate rows."""
+    """Keep per-delivery counts of the rows received; ``delivery_counters`` reads them."""
 
-    def apply(update: Update, changes: DataFrame) -> None:
+    def apply(update: Update, sightings: DataFrame) -> None:
         if update.has(DELIVERY_COUNTERS):
-            changes = changes.unionByName(update.read(DELIVERY_COUNTERS).drop("passed"))
-        counters = changes.groupBy("load_batch_id").agg(*sums(*_COUNTERS))
-        update.write(DELIVERY_COUNTERS, counters.withColumn("passed", F.expr("null_key_rows = 0")))
+            sightings = sightings.unionByName(update.read(DELIVERY_COUNTERS))
+        received = F.max("received_rows").alias("received_rows")
+        counters = sightings.groupBy("load_batch_id").agg(received, *sums(*_TALLIES))
+        update.write(DELIVERY_COUNTERS, counters)
+
+    return start_updates(_sightings(feed), store, "delivery_counters", apply, every)
 
-    return start_updates(_counter_changes(feed), store, "delivery_counters", apply, every)
+
+def delivery_counters(store: Store) -> DataFrame:
+    """Each delivery's received, resent, keyless and duplicate rows. Keyless ones fail it."""
+    return store.read(DELIVERY_COUNTERS).selectExpr(
+        "load_batch_id",
+        "received_rows",
+        "received_rows - distinct_rows AS resent_rows",
+        "null_key_rows",
+        "distinct_rows - distinct_keys AS duplicate_key_rows",
+        "null_key_rows = 0 AS passed",
+    )

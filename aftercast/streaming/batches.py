@@ -41,6 +41,8 @@ def start_updates(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch(name):
+            # Stateful operators upstream save their state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
             return
         with store.update() as update:
             apply(update, batch)
@@ -49,6 +51,7 @@ def start_updates(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(commit)
+        .outputMode("update")
         .option("checkpointLocation", store.folder.path(f"_streams/{name}"))
         .trigger(**trigger)
         .start()
