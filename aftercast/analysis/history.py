@@ -11,17 +11,9 @@ from pyspark.sql import functions as F
 from aftercast.functions.dates import month_index
 from aftercast.functions.metrics import SIDES, Side, abs_error, accuracy, bias, ratio, wape, winner
 from aftercast.operators.coverage import complete_months, in_months
-from aftercast.operators.fact import (
-    FACT_AMOUNTS,
-    Inputs,
-    build_fact,
-    look_up,
-    scored,
-    with_errors,
-    with_product_key,
-)
+from aftercast.operators.fact import FACT_AMOUNTS, Inputs, look_up, roll_up, scored, with_errors
 from aftercast.operators.relational import number_rows, sums
-from aftercast.operators.rollups import ROLLUP_KEY, roll_up_actuals
+from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.storage import materialize
 
@@ -39,15 +31,22 @@ def _winner_against(actuals: str) -> Column:
     return winner(*(accuracy(side, actuals) for side in SIDES))
 
 
-def _sum_by_series(fact: DataFrame, inputs: Inputs, *amounts: str) -> DataFrame:
-    summed = scored(fact).where(F.isnotnull("product")).groupBy(*HISTORY_KEY).agg(*sums(*amounts))
+def _sum_by_series(groups: DataFrame, inputs: Inputs, *amounts: str) -> DataFrame:
+    """The cleaned keys follow from the series; grouping by them too keeps the partitioning."""
+    named = scored(groups).where(F.isnotnull("product"))
+    summed = named.groupBy(*HISTORY_KEY, *PRODUCT_KEY).agg(*sums(*amounts))
     return in_months(summed, complete_months(inputs))
 
 
+def _keyed_history(inputs: Inputs, rules: Rules) -> DataFrame:
+    groups = roll_up(inputs, rules).side_by_side()
+    return with_errors(_sum_by_series(groups, inputs, "actuals", *FORECASTS))
+
+
 def product_history(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Actuals, forecasts, errors and the winner per series, in the months that all feeds reach."""
-    summed = _sum_by_series(build_fact(inputs, rules), inputs, "actuals", *FORECASTS)
-    return with_errors(summed).withColumn("winner", _winner_against("actuals"))
+    history = _keyed_history(inputs, rules).drop(*PRODUCT_KEY)
+    return history.withColumn("winner", _winner_against("actuals"))
 
 
 def restatement_impact(
@@ -55,8 +54,8 @@ def restatement_impact(
 ) -> DataFrame:
     """History rows whose actuals change under a restated actuals table, and if the winner flips."""
     after = roll_up_actuals(restated, rules).withColumnRenamed("actuals", "actuals_after")
-    fact = build_fact(inputs, rules).withColumnRenamed("actuals", "actuals_before")
-    both = look_up(with_product_key(fact), after, "actuals_after")
+    before = roll_up(inputs, rules).side_by_side().withColumnRenamed("actuals", "actuals_before")
+    both = look_up(before, after, "actuals_after")
     winners = (_winner_against(f"actuals_{at}").alias(f"winner_{at}") for at in ("before", "after"))
     return (
         _sum_by_series(both, inputs, "actuals_before", "actuals_after", *FORECASTS)
@@ -143,19 +142,19 @@ def error_pareto(history: DataFrame) -> DataFrame:
     )
 
 
-def year_earlier(actuals_rollup: DataFrame) -> DataFrame:
+def _year_earlier(actuals_rollup: DataFrame) -> DataFrame:
     """The naive forecast: each month's actuals as the ``naive_fcast`` of that month next year."""
     shifted = actuals_rollup.withColumn("month_start", F.add_months("month_start", 12))
     return shifted.withColumnRenamed("actuals", _NAIVE.forecast)
 
 
-def forecast_value_added(history: DataFrame, actuals_rollup: DataFrame) -> DataFrame:
+def forecast_value_added(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """By how much each side's WAPE beats the naive forecast's, on the rows that have one."""
     contenders = (_NAIVE, *SIDES)
     group = ("month_start", "units", "bu_code")
     return (
-        with_product_key(history)
-        .join(year_earlier(actuals_rollup), list(ROLLUP_KEY))
+        _keyed_history(inputs, rules)
+        .join(_year_earlier(roll_up_actuals(inputs.actuals, rules)), list(ROLLUP_KEY))
         .withColumn(_NAIVE.abs_error, abs_error(_NAIVE.forecast))
         .groupBy(*group)
         .agg(F.count("*").alias("products"), *sums("actuals", *(s.abs_error for s in contenders)))

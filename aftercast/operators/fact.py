@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,26 +61,47 @@ def with_errors(rows: DataFrame) -> DataFrame:
 
 
 def with_actuals(forecasts: DataFrame, actuals_rollup: DataFrame) -> DataFrame:
-    """Score rows that hold both forecasts against actuals, replacing any they already have."""
-    keyed = forecasts if "product_key" in forecasts.columns else with_product_key(forecasts)
-    scored = with_errors(look_up(keyed.drop("actuals"), actuals_rollup, "actuals"))
-    return scored.select(*FACT_KEY, *FACT_AMOUNTS)
+    """Score fact rows against other actuals."""
+    keyed = with_product_key(forecasts.drop("actuals"))
+    return _as_fact(look_up(keyed, actuals_rollup, "actuals"))
 
 
-def join_rollups(marketing: DataFrame, stats: DataFrame, actuals: DataFrame) -> DataFrame:
-    """The fact from the three roll-ups. Only groups with a marketing forecast appear."""
-    return with_actuals(look_up(with_product_key(marketing), stats, "stats_fcast"), actuals)
+def _as_fact(amounts: DataFrame) -> DataFrame:
+    return with_errors(amounts).select(*FACT_KEY, *FACT_AMOUNTS)
 
 
-def build_fact(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The fact for all months of the inputs, in one pass over each."""
-    return join_rollups(
+class Rollups(NamedTuple):
+    """The three feeds, each summed per month."""
+
+    marketing: DataFrame
+    stats: DataFrame
+    actuals: DataFrame
+
+    def side_by_side(self) -> DataFrame:
+        """The amounts of every group that has a marketing forecast, with its cleaned keys.
+
+        A later join or grouping that includes those keys and the month needs no new shuffle.
+        """
+        forecasts = look_up(with_product_key(self.marketing), self.stats, "stats_fcast")
+        return look_up(forecasts, self.actuals, "actuals")
+
+    def fact(self) -> DataFrame:
+        return _as_fact(self.side_by_side())
+
+
+def roll_up(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> Rollups:
+    return Rollups(
         roll_up_marketing(inputs.marketing, inputs.catalog, rules),
         roll_up_stats(inputs.stats, rules),
         roll_up_actuals(inputs.actuals, rules),
     )
 
 
+def build_fact(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The fact for all months of the inputs, in one pass over each."""
+    return roll_up(inputs, rules).fact()
+
+
 def scored(fact: DataFrame) -> DataFrame:
     """The rows in known units. The others stay in the fact, but cannot be added to anything."""
     return fact.where(F.col("units").isin(*SCORED_UNITS))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.functions.metrics import ACCURACY, SIDES, WAPE, metric_winner, rank_in
-from aftercast.functions.text import is_blank, strip
+from aftercast.functions.text import as_column, is_blank, strip
 from aftercast.operators.catalog import SCORED_UNITS
 from aftercast.operators.dashboards import (
     BY_BU,
@@ -29,11 +30,15 @@ LAYOUT_COLUMNS = ("winner", "highlight", "hidden", "bu_label", "units_label", "r
 
 # The name under which a blank product or manager is sorted.
 _BLANK_SORTS_AS = "ZZZZZZ"
+_SORT_NAMES = ("_name_1", "_name_2", "_name_3")
 
 
-def _lines(rows: DataFrame, sort_names: Sequence[Column | str], hidden: Column | None = None):
-    hidden = F.lit(False) if hidden is None else hidden
-    return rows.withColumns({"hidden": hidden, "_names": F.array(*sort_names)})
+def _lines(
+    rows: DataFrame, sort_names: Sequence[Column | str], hidden: Column | bool = False
+) -> DataFrame:
+    """Add what differs between the layouts: which lines hide, and the names they sort by."""
+    names = zip_longest(_SORT_NAMES, map(as_column, sort_names), fillvalue=F.lit(""))
+    return rows.withColumns({"hidden": F.lit(hidden), **dict(names)})
 
 
 def _totals_lines(rows: DataFrame) -> DataFrame:
@@ -95,17 +100,21 @@ def lay_out(
     lines = union_all(_LINES[each](named.where(board == each.name)) for each in dashboards)
 
     winner_rank = rank_in("winner", tuple(side.label for side in SIDES))
-    described = lines.withColumn("winner", metric_winner(*VALUES)).withColumns(
-        {
-            "highlight": F.when(~F.col("hidden"), F.get(F.lit(list(VALUES)), winner_rank)),
-            "bu_label": F.concat("bu_name", F.lit(" ("), "bu_code", F.lit(")")),
-            "units_label": F.initcap("units"),
-            "_scope": rank_in("scope", (TOTAL_SCOPE,)),
-            "_bu": rank_in("bu_code", rules.bu_order),
-            "_units": rank_in("units", SCORED_UNITS),
-            "_winner": F.when(board != TOTALS.name, winner_rank),
-        }
+    ranks = {
+        "_scope": rank_in("scope", (TOTAL_SCOPE,)),
+        "_bu": rank_in("bu_code", rules.bu_order),
+        "_units": rank_in("units", SCORED_UNITS),
+        "_winner": F.when(board != TOTALS.name, winner_rank),
+    }
+    numbered = number_rows(
+        lines.withColumn("winner", metric_winner(*VALUES)).withColumns(ranks),
+        within=["month_start", "dashboard"],
+        order=["_scope", "_bu", *BY_BU, "_units", "_winner", *_SORT_NAMES],
+        drop=[*ranks, *_SORT_NAMES],
     )
-    order = ["_scope", "_bu", *BY_BU, "_units", "_winner", "_names"]
-    numbered = number_rows(described, ["month_start", "dashboard"], order)
-    return numbered.select(*rows.columns, *LAYOUT_COLUMNS)
+    labels = {
+        "highlight": F.when(~F.col("hidden"), F.get(F.lit(list(VALUES)), winner_rank)),
+        "bu_label": F.concat("bu_name", F.lit(" ("), "bu_code", F.lit(")")),
+        "units_label": F.initcap("units"),
+    }
+    return numbered.withColumns(labels).select(*rows.columns, *LAYOUT_COLUMNS)

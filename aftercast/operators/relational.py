@@ -53,13 +53,14 @@ def number_rows(
     within: Sequence[str],
     order: Sequence[Column | str],
     accumulate: str | None = None,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``row_no`` from 1 within groups of any size, and a ``running_total`` of ``accumulate``.
 
     A plain window sorts each group in a single task. Here the rows are cut into ranges, each
     range counts its own rows, and then adds what the ranges before it counted. The ranges come
     from a sample, so they are written down before anything is derived from them. ``order`` has
-    to tell all rows of a group apart.
+    to tell all rows of a group apart; ``drop`` names the columns that serve only that purpose.
     """
     ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     piece = [*within, "_range"]
@@ -67,7 +68,7 @@ def number_rows(
     counters = {"row_no": F.row_number().over(in_piece).cast("bigint")}
     if accumulate:
         counters["running_total"] = F.sum(accumulate).over(in_piece)
-    counted = materialize(ranged.withColumns(counters), "numbered")
+    counted = materialize(ranged.withColumns(counters).drop(*drop), "numbered")
 
     earlier = Window.partitionBy(*within).orderBy("_range")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -80,4 +81,4 @@ def number_rows(
     # At most one group runs on into each range, so this holds a row per partition at most.
     joined = join_null_safe(counted, F.broadcast(carried), piece, "left")
     totals = {name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in counters}
-    return joined.withColumns(totals).select(*rows.columns, *counters)
+    return joined.withColumns(totals).select(*counted.drop("_range").columns)

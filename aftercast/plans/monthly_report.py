@@ -4,20 +4,15 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from aftercast.operators.catalog import rename_old_bus
 from aftercast.operators.dashboards import DASHBOARDS, build_dashboards
-from aftercast.operators.fact import Inputs, join_rollups
+from aftercast.operators.fact import Inputs, Rollups, roll_up
 from aftercast.operators.layouts import LAYOUT_COLUMNS, lay_out
-from aftercast.operators.mapping import (
-    SKIPPED_ORDER,
-    map_marketing,
-    roll_up_marketing,
-    skipped_marketing,
-)
-from aftercast.operators.rollups import roll_up_actuals, roll_up_stats
+from aftercast.operators.mapping import SKIPPED_ORDER, map_marketing, skipped_marketing
 from aftercast.periods import MonthLike, month_text, resolve_month
 from aftercast.plans import routes
 from aftercast.plans.outputs import Outputs
@@ -111,14 +106,12 @@ def write_dashboards(update: Update, fact: DataFrame, part: str) -> DataFrame:
 
 def _write_scores(update: Update, inputs: Inputs, part: str, rules: Rules) -> DataFrame:
     """Each step reads the tables of the one before, so nothing is computed twice."""
-    marketing = roll_up_marketing(inputs.marketing, inputs.catalog, rules)
-    rollups = run_together(
-        marketing.sparkSession,
-        lambda: update.write("marketing_rollup", marketing, part),
-        lambda: update.write("stats_rollup", roll_up_stats(inputs.stats, rules), part),
-        lambda: update.write("actuals_rollup", roll_up_actuals(inputs.actuals, rules), part),
-    )
-    fact = update.write("fact", join_rollups(*rollups), part)
+    writes = [
+        partial(update.write, f"{feed}_rollup", rows, part)
+        for feed, rows in roll_up(inputs, rules)._asdict().items()
+    ]
+    rollups = Rollups(*run_together(inputs.catalog.sparkSession, *writes))
+    fact = update.write("fact", rollups.fact(), part)
     dashboards = write_dashboards(update, fact, part)
     columns = {board.name: (*board.columns, *LAYOUT_COLUMNS) for board in DASHBOARDS}
     update.write_tables("layout", lay_out(dashboards, rules=rules), "dashboard", columns, part)

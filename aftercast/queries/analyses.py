@@ -14,7 +14,6 @@ from aftercast.analysis import (
     sku_suggestions,
 )
 from aftercast.operators.fact import build_fact
-from aftercast.operators.rollups import roll_up_actuals
 from aftercast.operators.upsert import upsert_actuals
 from aftercast.periods import Period
 from aftercast.queries.common import TREND_WINDOW, history_of, read, read_each, stored
@@ -44,10 +43,7 @@ def error_pareto(spark: SparkSession, data_dir: str, window: Period = TREND_WIND
 
 def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each forecast beats repeating last year's actuals, per month and BU."""
-    inputs = stored(spark, data_dir)
-    return history.forecast_value_added(
-        history.product_history(inputs), roll_up_actuals(inputs.actuals)
-    )
+    return history.forecast_value_added(stored(spark, data_dir))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:

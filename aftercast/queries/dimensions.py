@@ -77,7 +77,10 @@ def dim_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = SYNC_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = SYNC_TIME,
 ) -> DataFrame:
     """Sync a copy of the dimension, keeping the evidence, and return it as read back."""
     return run_dimension_sync(open_warehouse(spark, data_dir, output_dir), run_time)

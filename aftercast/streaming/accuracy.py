@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aftercast.functions.dates import month_part
 from aftercast.operators.catalog import GROUP
 from aftercast.operators.dashboards import TOTALS, build_dashboards
-from aftercast.operators.fact import FACT_KEY, FEED_DATES, Inputs, join_rollups
+from aftercast.operators.fact import FACT_KEY, FEED_DATES, Inputs, Rollups
 from aftercast.operators.mapping import roll_up_marketing
 from aftercast.operators.relational import union_all
 from aftercast.operators.rollups import (
@@ -46,12 +46,12 @@ def _score(ledger: DataFrame, rules: Rules) -> DataFrame:
     def entries(feed: str, *columns: str) -> DataFrame:
         return ledger.where(F.col("feed") == feed).select(*columns)
 
-    fact = join_rollups(
+    rollups = Rollups(
         entries("marketing", *FACT_KEY, "marketing_fcast"),
         choose_forecast(entries("stats", *ROLLUP_KEY, *run_columns(rules), *CANDIDATES), rules),
         entries("actuals", *ROLLUP_KEY, "actuals"),
     )
-    return build_dashboards(fact, [TOTALS]).select(*TOTALS.columns)
+    return build_dashboards(rollups.fact(), [TOTALS]).select(*TOTALS.columns)
 
 
 def start_accuracy_totals(
