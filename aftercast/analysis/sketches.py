@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.analysis.history import errors_by_side
 from aftercast.functions.dates import month_start
 from aftercast.functions.text import clean_key
-from aftercast.operators.fact import Inputs
 from aftercast.operators.relational import union_all
 from aftercast.quality.findings import FEED_KEYS
 
@@ -33,13 +34,13 @@ def error_quantiles(history: DataFrame, rank_error: float = 0.0005) -> DataFrame
     )
 
 
-def feed_cardinality(inputs: Inputs) -> DataFrame:
+def feed_cardinality(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, and about how many products and product-BU pairs, per feed and month and overall.
 
     The overall rows, whose ``month_start`` is null, merge the monthly sketches.
     """
     keys = union_all(
-        inputs.feed(key.feed)
+        feeds[key.feed]
         .where(F.isnotnull(key.day))
         .select(
             F.lit(key.feed).alias("feed"),

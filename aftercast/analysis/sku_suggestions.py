@@ -98,6 +98,8 @@ def near_matches(codes: DataFrame, skus: DataFrame, crowd: int = 100) -> DataFra
             materialize(side.join(crowded, "bucket", "left_semi").drop("bucket").distinct())
             for side in (filed, sought)
         )
+        if codes.isEmpty():
+            break
         segments *= _REFINEMENT
     distance = F.levenshtein("code", "sku", MAX_DISTANCE).alias("distance")
     return union_all(found).select("bu_key", "code", "sku", distance).where("distance >= 0")

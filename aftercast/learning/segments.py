@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from aftercast.analysis.history import SERIES, error_measures
 from aftercast.operators.fact import FACT_AMOUNTS
 from aftercast.operators.relational import sums
+from aftercast.session import run_together
 from aftercast.storage import materialize
 
 FEATURES = ("stats_wape", "marketing_wape", "stats_bias", "marketing_bias")
@@ -17,7 +20,8 @@ MIN_MONTHS = 6
 FEATURE_LIMIT = 2.0
 
 _POINTS_PER_TASK = 250_000
-_SEED = 1
+# One start can end in a poor local optimum, so the best of a few is taken.
+_SEEDS = (1, 2, 3)
 
 
 def error_profiles(history: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
         .sortWithinPartitions(*SERIES)
         .select(array_to_vector(F.array(*FEATURES)).alias("features"))
     )
-    model = KMeans(k=segments, seed=_SEED, tol=1e-3, solver="row").fit(points)
+    starts = (KMeans(k=segments, seed=seed, tol=1e-3, solver="row") for seed in _SEEDS)
+    models = run_together(profiles.sparkSession, *(partial(each.fit, points) for each in starts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aftercast.functions.metrics import SIDES
 from aftercast.operators.dashboards import DASHBOARD_KEY
 from aftercast.operators.fact import FACT_AMOUNTS, FACT_KEY
-from aftercast.operators.relational import union_all
+from aftercast.operators.relational import maxima, union_all
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,7 @@ def compare(
         .otherwise("both")
     )
     paired = [f"{name}_{run}" for run in runs for name in values]
-    return stacked.groupBy(*key).agg(
-        presence.alias("presence"), *(F.max(name).alias(name) for name in paired)
-    )
+    return stacked.groupBy(*key).agg(presence.alias("presence"), *maxima(*paired))
 
 
 def compare_dashboards(

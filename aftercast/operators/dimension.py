@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.functions.text import clean_key, clean_units, comma_list, strip
 from aftercast.operators.catalog import ENTRY_KEY, keyed_rows, latest_entries
-from aftercast.operators.relational import join_null_safe, union_all
+from aftercast.operators.relational import join_null_safe, maxima, union_all
 from aftercast.rules import DEFAULT_RULES, Rules
 
 
@@ -80,6 +81,11 @@ def multi_bu_products(master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return keyed_rows(master, rules).groupBy("product_code").agg(counted).where("bu_count > 1")
 
 
+def most_bus_first() -> list[Column]:
+    """The order in which ``multi_bu_products`` is published."""
+    return [F.desc("bu_count"), F.asc("product_code")]
+
+
 def missing_keys(
     master: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -174,8 +180,7 @@ def changed_values(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class SyncProposal:
+class SyncProposal(NamedTuple):
     """Everything a sync would do, or leave to a person."""
 
     review_queue: DataFrame
@@ -224,4 +229,4 @@ def summarise_sync(master: DataFrame, dimension: DataFrame, proposal: SyncPropos
     stacked = union_all(counts)
     verdict = ["approved_rows", "excluded_products"]
     shown = [name for name in stacked.columns if name not in verdict] + verdict
-    return stacked.agg(*(F.max(name).alias(name) for name in shown))
+    return stacked.agg(*maxima(*shown))

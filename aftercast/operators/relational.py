@@ -22,6 +22,11 @@ def sums(*columns: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in columns]
 
 
+def maxima(*columns: str) -> list[Column]:
+    """The greatest value of each column; after ``union_all``, the one value that is not null."""
+    return [F.expr(f"max({name}) AS {name}") for name in columns]
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark keeps one row per key in each task before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

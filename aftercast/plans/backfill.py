@@ -12,7 +12,7 @@ from aftercast.functions.dates import month_part, month_start
 from aftercast.operators.dashboards import build_dashboards
 from aftercast.operators.fact import build_fact
 from aftercast.operators.mapping import SKIPPED_ORDER, skipped_marketing
-from aftercast.operators.relational import union_all
+from aftercast.operators.relational import maxima, union_all
 from aftercast.periods import Period, month_text
 from aftercast.plans import routes
 from aftercast.plans.outputs import Outputs
@@ -98,5 +98,4 @@ def _statement(verdicts: DataFrame, history: Store) -> DataFrame:
         history.read(table).groupBy("month_start").agg(F.count("*").alias(_COUNTED_AS[table]))
         for table in history.tables()
     ]
-    values = (F.max(name).alias(name) for name in rows[0].columns[1:])
-    return union_all(rows).groupBy("month_start").agg(*values)
+    return union_all(rows).groupBy("month_start").agg(*maxima(*rows[0].columns[1:]))

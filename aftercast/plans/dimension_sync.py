@@ -8,9 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from aftercast.operators.dimension import SyncProposal, apply_updates, propose_sync, summarise_sync
-from aftercast.plans.routes import stored_catalog
-from aftercast.plans.warehouse import DIMENSION, Warehouse
+from aftercast.errors import TableUnavailable
+from aftercast.operators.dimension import (
+    SyncProposal,
+    apply_updates,
+    most_bus_first,
+    propose_sync,
+    summarise_sync,
+)
+from aftercast.plans.warehouse import CATALOG, DIMENSION, Warehouse
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.session import run_together
 
@@ -51,16 +57,26 @@ def run_dimension_sync(
     return synced
 
 
+def _known_pairs(warehouse: Warehouse, dimension: DataFrame) -> DataFrame:
+    """The catalog by BU or, while there is none, the one pair per product of the dimension."""
+    try:
+        return warehouse.read(CATALOG)
+    except TableUnavailable:
+        return dimension.withColumnRenamed("product_code", "group_key")
+
+
 def _write_proposal(
     warehouse: Warehouse, dimension: DataFrame, part: str, rules: Rules
 ) -> DataFrame:
     """Commit the proposal's tables and summary; return the preview of the approved updates."""
-    master, exclusions = warehouse.read("catalog_master"), warehouse.read("sync_exclusions")
-    proposal = propose_sync(master, dimension, stored_catalog(warehouse), exclusions, rules)
+    master, exclusions = warehouse.read_each("catalog_master", "sync_exclusions")
+    catalog = _known_pairs(warehouse, dimension)
+    proposal = propose_sync(master, dimension, catalog, exclusions, rules)
+    orders = {"multi_bu_products": most_bus_first()}
     with warehouse.store.update() as update:
         writes = [
-            partial(update.write, f"sync_{name}", rows, part)
-            for name, rows in vars(proposal).items()
+            partial(update.write, f"sync_{name}", rows, part, orders.get(name, ()))
+            for name, rows in proposal._asdict().items()
         ]
         written = SyncProposal(*run_together(warehouse.spark, *writes))
         approved, _ = run_together(

@@ -23,7 +23,7 @@ from aftercast.session import run_together
 from aftercast.sources import Tables, sheets
 from aftercast.sources.exports import latest_actuals, rejected_actuals
 from aftercast.sources.schemas import columns_of
-from aftercast.storage import Update, materialize
+from aftercast.storage import Update, materialize, materialized
 
 logger = logging.getLogger(__name__)
 
@@ -51,10 +51,11 @@ def merge_actuals(update: Update, origin: Tables, feed: DataFrame) -> list[str]:
 
     The first load copies the origin's table. Later ones read and rewrite only those months.
     """
-    incoming = materialize(latest_actuals(feed), "actuals")
-    months = month_parts(incoming, "month_start")
-    stored = update.read(ACTUALS, months) if update.has(ACTUALS) else origin.read(ACTUALS)
-    update.write_parts(ACTUALS, upsert.upsert_actuals(stored, incoming), month_part("month_start"))
+    with materialized(latest_actuals(feed)) as incoming:
+        months = month_parts(incoming, "month_start")
+        stored = update.read(ACTUALS, months) if update.has(ACTUALS) else origin.read(ACTUALS)
+        merged = upsert.upsert_actuals(stored, incoming)
+        update.write_parts(ACTUALS, merged, month_part("month_start"))
     return months
 
 

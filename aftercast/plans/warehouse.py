@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.functions.dates import month_start
 from aftercast.periods import Period, month_text, resolve_month
 from aftercast.sources import Tables
 from aftercast.storage import Store
@@ -22,7 +22,7 @@ class Warehouse(Tables):
     """Serves a table from the store under ``root`` once it is loaded, until then from ``origin``.
 
     The marketing forecast, by far the largest table, is not copied as a whole. The store holds
-    the months that were loaded from sheets, and all others still come from the origin.
+    the years that were loaded from sheets, and all others still come from the origin.
     """
 
     def __init__(self, origin: Tables, root: str) -> None:
@@ -35,14 +35,12 @@ class Warehouse(Tables):
             return self.origin.read(table, period)
         wanted = [month_text(month) for month in period.months] if period else None
         loaded = self.store.read(table, wanted)
-        return self._with_other_months(loaded, wanted, period) if table == MARKETING else loaded
+        return self._with_other_years(loaded, period) if table == MARKETING else loaded
 
-    def _with_other_months(
-        self, loaded: DataFrame, wanted: Iterable[str] | None, period: Period | None
-    ) -> DataFrame:
-        held = self.store.parts(MARKETING)
-        if wanted and set(wanted) <= set(held):
+    def _with_other_years(self, loaded: DataFrame, period: Period | None) -> DataFrame:
+        years = {resolve_month(part).year for part in self.store.parts(MARKETING)}
+        if period and all(month.year in years for month in period.months):
             return loaded
-        replaced = month_start("forecast_month").isin([resolve_month(part) for part in held])
+        replaced = reduce(or_, (Period.year(year).contains("forecast_month") for year in years))
         others = self.origin.read(MARKETING, period).where(~replaced | F.isnull("forecast_month"))
         return loaded.unionByName(others)

@@ -27,7 +27,7 @@ from aftercast.operators.dashboards import (
 )
 from aftercast.operators.fact import FACT_KEY, Inputs, build_fact, with_product_key
 from aftercast.operators.mapping import in_region, roll_up_marketing, with_match_keys
-from aftercast.operators.relational import union_all
+from aftercast.operators.relational import maxima, union_all
 from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals
 from aftercast.operators.trend import LEVELS
 from aftercast.rules import DEFAULT_RULES, Rules
@@ -211,7 +211,7 @@ def tie_out(trend: DataFrame, dashboards: DataFrame, tolerance: float = 1e-9) ->
         .groupBy(*key)
         .agg(
             *(F.count(f"{output}_row").alias(f"{output}_rows") for output in ("trend", "report")),
-            *(F.max(output).alias(output) for output in ("trend", "report")),
+            *maxima("trend", "report"),
         )
     )
     both_null = F.expr("trend_rows > 0 AND report_rows > 0 AND trend IS NULL AND report IS NULL")

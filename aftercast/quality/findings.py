@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,6 @@ from aftercast.functions.dates import month_start
 from aftercast.functions.metrics import amount
 from aftercast.functions.text import clean_key, comma_list
 from aftercast.operators.catalog import GROUP, SCORED_UNITS, catalog_groups, listed_skus
-from aftercast.operators.fact import Inputs
 from aftercast.operators.mapping import in_region
 from aftercast.operators.relational import union_all
 from aftercast.rules import DEFAULT_RULES, Rules
@@ -65,18 +65,10 @@ def is_out_of_region(rules: Rules) -> Column:
     return ~clean_key("geography").eqNullSafe(rules.region)
 
 
-def out_of_region_sample(
-    marketing: DataFrame, rules: Rules = DEFAULT_RULES, month: Column | None = None
-) -> DataFrame:
-    """The first few out-of-region rows of each month in key order, and how many there are.
-
-    ``month`` says which month a row is reported under; by default it is the row's own.
-    """
-    offending = (
-        marketing.where(is_out_of_region(rules))
-        .withColumn("month_start", month_start("forecast_month") if month is None else month)
-        .where(F.isnotnull("month_start"))
-    )
+def out_of_region_sample(marketing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The first few out-of-region rows of each month in key order, and how many there are."""
+    dated = marketing.where(F.isnotnull("forecast_month") & is_out_of_region(rules))
+    offending = dated.withColumn("month_start", month_start("forecast_month"))
     totals = offending.groupBy("month_start").agg(F.count("*").alias("offending_rows"))
     # Spark applies the limit in every task first, so a month's window sees only a few rows of each.
     place = F.row_number().over(Window.partitionBy("month_start").orderBy(*FORECAST_KEY))
@@ -132,9 +124,9 @@ def _repeated_keys(rows: DataFrame, key: FeedKey) -> DataFrame:
     )
 
 
-def duplicate_keys(inputs: Inputs) -> DataFrame:
+def duplicate_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Keys, exactly as stored, that several rows hold; ``conflicting`` if their amounts differ."""
-    repeated = union_all(_repeated_keys(inputs.feed(key.feed), key) for key in FEED_KEYS)
+    repeated = union_all(_repeated_keys(feeds[key.feed], key) for key in FEED_KEYS)
     further = [name for key in FEED_KEYS for name in (*key.further, *key.optional)]
     return repeated.select(
         "feed", "bu_code", "product", "key_date", *further, "copies", "conflicting"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aftercast.functions.dates import month_start
 from aftercast.operators.fact import Inputs
-from aftercast.operators.relational import union_all
+from aftercast.operators.relational import maxima, sums, union_all
 from aftercast.periods import Period
 from aftercast.quality.findings import (
     FEED_KEYS,
@@ -26,7 +26,7 @@ from aftercast.quality.findings import (
 )
 from aftercast.quality.gate import CRITICAL, WARNING
 from aftercast.rules import DEFAULT_RULES, Rules
-from aftercast.sources.sheets import FORECAST_KEY, PLANNING_KEY
+from aftercast.sources.sheets import FORECAST_KEY
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,12 @@ class Check:
     count: str
     always: bool = False
 
+    @property
+    def column(self) -> str:
+        return f"{self.source}_{self.count}"
+
     def result(self, position: int) -> Column:
-        observed = f"coalesce({self.source}_{self.count}, 0)"
+        observed = f"coalesce({self.column}, 0)"
         presence = self.count == "rows"
         return F.expr(f"""
             struct(
@@ -102,7 +106,7 @@ def _feed_counts(rows: DataFrame, key: FeedKey, month: Column, rules: Rules) ->
 def _judge(counts: list[DataFrame], catalog: DataFrame, checks: tuple[Check, ...]) -> DataFrame:
     """Gather the counts into one row per month, add the catalog's, and apply the checks."""
     stacked = union_all(counts)
-    totals = [F.sum(name).alias(name) for name in stacked.columns if name != "month_start"]
+    totals = sums(*(name for name in stacked.columns if name != "month_start"))
     has_null = F.expr("group_key IS NULL OR business_unit_code IS NULL OR sku_list IS NULL")
     catalog_counts = F.struct(
         F.count("*").alias("catalog_rows"), F.count_if(has_null).alias("catalog_null_key_rows")
@@ -121,24 +125,25 @@ def _judge(counts: list[DataFrame], catalog: DataFrame, checks: tuple[Check, ...
 
 def _with_details(results: DataFrame, samples: dict[Check, DataFrame]) -> DataFrame:
     """Describe each result by its count and, where there are any, a few example rows."""
-    listed = union_all(
-        rows.groupBy("month_start")
-        .agg(F.sort_array(F.collect_list(F.struct(*rows.columns[1:]))).alias("sample"))
-        .select("month_start", F.lit(check.name).alias("check_name"), F.to_json("sample"))
-        .toDF("month_start", "check_name", "sample")
+    key = ["month_start", "check_name"]
+    listed = [
+        rows.groupBy("month_start", F.lit(check.name))
+        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*rows.columns[1:])))))
+        .toDF(*key, "sample")
         for check, rows in samples.items()
-    )
+    ]
+    stacked = union_all([results, *listed])
     examples = F.coalesce(F.concat(F.lit(',"sample":'), "sample"), F.lit(""))
-    details = F.format_string('{"%s":%s%s}', "counted", "observed", examples)
     return (
-        results.join(listed, ["month_start", "check_name"], "left")
-        .withColumn("details", details)
+        stacked.groupBy(*key)
+        .agg(*maxima(*(name for name in stacked.columns if name not in key)))
+        .withColumn("details", F.format_string('{"%s":%s%s}', "counted", "observed", examples))
         .drop("counted", "sample")
     )
 
 
-def _region_examples(marketing: DataFrame, rules: Rules, month: Column | None = None) -> DataFrame:
-    return out_of_region_sample(marketing, rules, month).select("month_start", *FORECAST_KEY)
+def _first_few(rows: DataFrame, month: Column) -> DataFrame:
+    return rows.sort(*rows.columns).limit(SAMPLE_SIZE).select(month.alias("month_start"), "*")
 
 
 def verdicts_by_month(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -152,8 +157,8 @@ def verdicts_by_month(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def check_by_month(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Check results for each month in which any feed has a dated row."""
-    samples = {REGION_CHECK: _region_examples(inputs.marketing, rules)}
-    return _with_details(verdicts_by_month(inputs, rules), samples)
+    examples = out_of_region_sample(inputs.marketing, rules).select("month_start", *FORECAST_KEY)
+    return _with_details(verdicts_by_month(inputs, rules), {REGION_CHECK: examples})
 
 
 def check_inputs(
@@ -167,10 +172,11 @@ def check_inputs(
     checks = SOURCE_CHECKS
     counts = [_feed_counts(inputs.feed(key.feed), key, filed, rules) for key in FEED_KEYS]
     counts.append(Period.month(month).calendar(inputs.catalog.sparkSession))
-    samples = {REGION_CHECK: _region_examples(inputs.marketing, rules, filed)}
+    outside = inputs.marketing.where(is_out_of_region(rules)).select(*FORECAST_KEY)
+    samples = {REGION_CHECK: _first_few(outside, filed)}
     if full_year:
-        gaps = incomplete_keys(inputs.marketing).select(filed.alias("month_start"), "*")
+        gaps = incomplete_keys(inputs.marketing)
         checks = (*checks, FULL_YEAR_CHECK)
-        counts.append(gaps.select("month_start", F.lit(1).alias("marketing_incomplete_keys")))
-        samples[FULL_YEAR_CHECK] = gaps.sort(*PLANNING_KEY).limit(SAMPLE_SIZE)
+        counts.append(gaps.agg(filed, F.count("*")).toDF("month_start", FULL_YEAR_CHECK.column))
+        samples[FULL_YEAR_CHECK] = _first_few(gaps, filed)
     return _with_details(_judge(counts, inputs.catalog, checks), samples)

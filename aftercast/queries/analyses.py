@@ -16,7 +16,7 @@ from aftercast.analysis import (
 from aftercast.operators.fact import build_fact
 from aftercast.operators.upsert import upsert_actuals
 from aftercast.periods import Period
-from aftercast.queries.common import TREND_WINDOW, history_of, read, read_each, stored
+from aftercast.queries.common import TREND_WINDOW, history_of, read, read_each, read_feeds, stored
 from aftercast.sources import sheets
 from aftercast.sources.exports import latest_actuals
 
@@ -106,7 +106,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many products each feed covers, per month and overall."""
-    return sketches.feed_cardinality(stored(spark, data_dir))
+    return sketches.feed_cardinality(read_feeds(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercast.plans import routes
 from aftercast.plans.outputs import Outputs
 from aftercast.quality import findings, gate, source_checks
-from aftercast.queries.common import CLOSED_MONTH, output_folder, read, stored
+from aftercast.queries.common import CLOSED_MONTH, output_folder, read, read_feeds, stored
 from aftercast.sources import FolderTables, sheets
 
 
@@ -42,7 +42,7 @@ def dq_incomplete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of the three feeds, as plain copies or with conflicting amounts."""
-    return findings.duplicate_keys(stored(spark, data_dir))
+    return findings.duplicate_keys(read_feeds(spark, data_dir))
 
 
 def dq_out_of_region_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from aftercast.plans.routes import stored_inputs
 from aftercast.plans.trend_report import WINDOW_MONTHS
 from aftercast.plans.warehouse import Warehouse
 from aftercast.sources import FolderTables
+from aftercast.sources.schemas import FEED_TABLES
 from aftercast.storage import scratch_folder
 
 CLOSED_MONTH = date(2026, 6, 1)
@@ -30,6 +31,10 @@ def read_each(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFram
     return FolderTables(spark, data_dir).read_each(*tables)
 
 
+def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return dict(zip(FEED_TABLES, read_each(spark, data_dir, *FEED_TABLES.values())))
+
+
 def stored(spark: SparkSession, data_dir: str, period: Period | None = None) -> Inputs:
     return stored_inputs(FolderTables(spark, data_dir), period)
 

@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aftercast.functions.metrics import SIDES
 from aftercast.operators import dimension
@@ -66,8 +65,7 @@ def multi_bu_products(
     """Publish and return the products with several BUs, those with the most first."""
     products = dimension.multi_bu_products(*_read(spark, data_dir))
     with Store(spark, output_folder(spark, output_dir)).update() as update:
-        order = [F.desc("bu_count"), "product_code"]
-        return update.write("multi_bu_products", products, order=order)
+        return update.write("multi_bu_products", products, order=dimension.most_bus_first())
 
 
 def dim_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercast.plans import loads
 from aftercast.plans.warehouse import ACTUALS
 from aftercast.queries.common import open_warehouse, output_folder, read
+from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.sources import exports, sheets
 from aftercast.sources.stats_library import StatsLibrary
 
 
-def marketing_sheet_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_sheet_parse(
+    spark: SparkSession, data_dir: str, start_line: int = DEFAULT_RULES.sheet_start_line
+) -> DataFrame:
     """The month lines of the planners' sheets as typed forecast rows."""
-    return sheets.parse_sheets(read(spark, data_dir, "marketing_sheet"))
+    lines = read(spark, data_dir, "marketing_sheet")
+    return sheets.parse_sheets(lines, Rules(sheet_start_line=start_line))
 
 
-def marketing_load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_load_dry_run(
+    spark: SparkSession, data_dir: str, start_line: int = DEFAULT_RULES.sheet_start_line
+) -> DataFrame:
     """Each sheet's status, months and codes. Nothing is written."""
-    return sheets.validate_sheets(read(spark, data_dir, "marketing_sheet"))
+    lines = read(spark, data_dir, "marketing_sheet")
+    return sheets.validate_sheets(lines, Rules(sheet_start_line=start_line))
 
 
 def marketing_pull_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,11 +49,14 @@ def land_sheets(spark: SparkSession, path: str, snapshot_month: date) -> DataFra
     """Turn header-less sheet exports, one file per sheet, into ``marketing_sheet`` lines.
 
     Spark's CSV reader does not number lines, so each file, which cannot be larger than a
-    spreadsheet, is split where it is read. A sheet's id is a hash of its file's path.
+    spreadsheet, is split where it is read. A line ends with its last filled cell, and a
+    sheet's id is a hash of its file's path.
     """
     text = F.regexp_replace("value", r"\A\x{FEFF}", "")
     records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD)))
     fields = ", ".join(f"{name} string" for name in CELLS)
+    filled = (f"if(line.{name} IS NULL, 0, {place})" for place, name in enumerate(CELLS, start=1))
+    width = F.greatest(*map(F.expr, filled))
     return (
         spark.read.text(path, wholetext=True)
         .select(F.xxhash64("_metadata.file_path").alias("sheet_id"), records.alias("index", "text"))
@@ -62,6 +65,6 @@ def land_sheets(spark: SparkSession, path: str, snapshot_month: date) -> DataFra
             "sheet_id",
             (F.col("index") + 1).cast("bigint").alias("line_no"),
             F.lit(snapshot_month).alias("snapshot_month"),
-            F.array("line.*").alias("cells"),
+            F.slice(F.array("line.*"), 1, width).alias("cells"),
         )
     )

@@ -88,6 +88,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "sync_exclusions": {"product_code": "string", "note": "string"},
 }
 
+# The three monthly feeds and the stored table of each.
+FEED_TABLES = {
+    "marketing": "marketing_forecast",
+    "stats": "stats_forecast",
+    "actuals": "actuals_monthly",
+}
 # The column by which each of the monthly tables is cut to a period.
 DATE_COLUMNS = {
     "marketing_forecast": "forecast_month",

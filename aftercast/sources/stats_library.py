@@ -43,7 +43,7 @@ class StatsLibrary:
 
     def inventory(self) -> DataFrame:
         """Rows, runs and forecast total per folder, going by the folder each row is read from."""
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
+        folder = F.substring_index(F.substring_index(F.input_file_name(), "=", -1), "/", 1)
         return (
             self._store.read(_TABLE)
             .withColumn("folder_name", folder)

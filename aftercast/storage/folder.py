@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,5 +53,15 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self.path(name)
 
+    @contextmanager
+    def borrow(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder under a fresh name, which is removed when the block ends."""
+        path = self.create_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+            self._files.cancelDeleteOnExit(self._hadoop_path(path))
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,17 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     Unlike a cache, the table outlives lost executors, holds no memory, and tells the
     optimizer how large it really is.
     """
+    return _through(scratch_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for one block, so that a stream does not pile up tables."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    with Folder(spark, shared_folder(spark)).borrow("aftercast") as folder:
+        yield _through(f"{folder}/rows", rows)
+
+
+def _through(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -69,6 +69,17 @@ class Store:
             raise TableUnavailable(f"{self.folder.root} holds no table {table}")
         return _scan(self, entry, parts)
 
+    def replaced_folders(self) -> list[str]:
+        """The folders that only earlier versions use, for a retention policy to act on."""
+
+        def folders(version: int) -> set[str]:
+            tables = self._state(version)["tables"].values()
+            return {name for table in tables for part in table["parts"].values() for name in part}
+
+        latest = self.version()
+        replaced = set().union(*map(folders, range(1, latest))) - folders(latest)
+        return [self.folder.path(name) for name in sorted(replaced)]
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect writes, and commit them together if the block ends without an error."""
@@ -100,21 +111,17 @@ class Update:
         """A table as it stands with the writes made so far."""
         return _scan(self._store, self.state["tables"][table], parts)
 
-    def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        part: str = WHOLE,
-        order: Order = (),
-        append: bool = False,
-    ) -> DataFrame:
-        """Replace, or append to, one part of a table, and return that part as it now stands."""
-        folder = self._fresh_folder(table)
-        (_sorted(rows, order) if order else rows).write.parquet(self._store.folder.path(folder))
-        parts = self._entry(table, rows.schema)["parts"]
-        parts[part] = [*parts.get(part, ()), folder] if append else [folder]
+    def write(self, table: str, rows: DataFrame, part: str = WHOLE, order: Order = ()) -> DataFrame:
+        """Replace one part of a table, by default its only one, and return it as written."""
+        folder = self._write_whole(table, _sorted(rows, order) if order else rows)
+        self._entry(table, rows.schema)["parts"][part] = [folder]
         return self.read(table, [part])
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table that has only one part."""
+        folder = self._write_whole(table, rows)
+        self._entry(table, rows.schema)["parts"].setdefault(WHOLE, []).append(folder)
+
     def write_parts(
         self,
         table: str,
@@ -162,6 +169,11 @@ class Update:
         """Record a micro-batch in the same commit as its effects."""
         self.state["batches"][stream] = batch_id
 
+    def _write_whole(self, table: str, rows: DataFrame) -> str:
+        folder = self._fresh_folder(table)
+        rows.write.parquet(self._store.folder.path(folder))
+        return folder
+
     def _write_split(
         self, table: str, rows: DataFrame, by: Column, order: Order, file_format: str
     ) -> dict[str, str]:

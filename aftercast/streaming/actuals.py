@@ -28,7 +28,7 @@ def start_actuals_upsert(
         run_together(
             warehouse.spark,
             lambda: merge_actuals(update, warehouse.origin, batch),
-            lambda: update.write(REJECTED_ACTUALS, rejected_actuals(batch), append=True),
+            lambda: update.append(REJECTED_ACTUALS, rejected_actuals(batch)),
         )
 
     return start_updates(feed, warehouse.store, "actuals_upsert", apply, every)

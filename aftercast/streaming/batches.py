@@ -11,7 +11,7 @@ from aftercast.functions.dates import month_part
 from aftercast.operators.coverage import month_parts
 from aftercast.operators.relational import sums
 from aftercast.sources.schemas import ddl_of
-from aftercast.storage import Store, Update, materialize
+from aftercast.storage import Store, Update, materialized
 
 
 def read_landing(
@@ -60,10 +60,10 @@ def start_updates(
 
 def add_to_totals(update: Update, table: str, addition: DataFrame, key: Sequence[str]) -> list[str]:
     """Add a batch's sums to a table of totals, rewriting only their months; return those."""
-    addition = materialize(addition, table)
-    months = month_parts(addition, "month_start")
-    if update.has(table):
-        amounts = sums(*(name for name in addition.columns if name not in key))
-        addition = update.read(table, months).unionByName(addition).groupBy(*key).agg(*amounts)
-    update.write_parts(table, addition, month_part("month_start"))
+    with materialized(addition) as totals:
+        months = month_parts(totals, "month_start")
+        if update.has(table):
+            amounts = sums(*(name for name in totals.columns if name not in key))
+            totals = update.read(table, months).unionByName(totals).groupBy(*key).agg(*amounts)
+        update.write_parts(table, totals, month_part("month_start"))
     return months

@@ -69,7 +69,7 @@ def start_marketing_rollup(
         run_together(
             store.spark,
             lambda: add_to_totals(update, MARKETING_ROLLUP, totals, FACT_KEY),
-            lambda: update.write(MARKETING_SKIPPED, skipped, append=True),
+            lambda: update.append(MARKETING_SKIPPED, skipped),
         )
 
     return start_updates(marketing, store, "marketing_rollup", apply, every)

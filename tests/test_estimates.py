@@ -13,7 +13,7 @@ from aftercast.learning import seasonal, segments, winner_choice
 from aftercast.operators.rollups import roll_up_actuals
 from aftercast.periods import shift_month
 from aftercast.quality.findings import FEED_KEYS
-from aftercast.queries.common import HELD_OUT, history_of, read, stored
+from aftercast.queries.common import HELD_OUT, history_of, read, read_feeds
 from aftercast.storage import materialize
 from tests.support import JUNE, NAN, actual, assert_same_rows, marketing, rows_of
 
@@ -49,13 +49,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark):
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_cardinalities_are_within_five_percent(spark, request, folder):
-    inputs, seen = stored(spark, request.getfixturevalue(folder)), {}
+    feeds, seen = read_feeds(spark, request.getfixturevalue(folder)), {}
     for key in FEED_KEYS:
-        for day, *codes in inputs.feed(key.feed).select(key.day, key.product, "bu_code").collect():
+        for day, *codes in feeds[key.feed].select(key.day, key.product, "bu_code").collect():
             cleaned = tuple(code and code.strip().upper() for code in codes)
             for month in (day.replace(day=1), None) if day else ():
                 seen.setdefault((key.feed, month), []).append(cleaned)
-    estimates = sketches.feed_cardinality(inputs).collect()
+    estimates = sketches.feed_cardinality(feeds).collect()
     assert len(estimates) == len(seen)
     for row in estimates:
         pairs = seen[row.feed, row.month_start]

@@ -10,7 +10,7 @@ from aftercast.operators import mapping, upsert
 from aftercast.operators.fact import build_fact
 from aftercast.queries import checks, facts, loads, trends
 from aftercast.queries.common import stored
-from aftercast.sources import sheets
+from aftercast.sources import FolderTables, sheets
 from aftercast.sources.exports import latest_actuals
 from aftercast.storage import materialize
 from tests.support import JUNE, MAY, actual, fed, group, marketing, settings
@@ -59,6 +59,13 @@ def test_a_period_and_the_needed_columns_reach_the_scans(spark, data_dir, plan_o
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_table_partitioned_by_its_date_is_pruned(spark, build, tmp_path, plan_of):
+    rows = build.table("actuals_monthly", [actual(), actual(month=MAY)])
+    rows.write.partitionBy("month_start").parquet(str(tmp_path / "actuals_monthly.parquet"))
+    june = FolderTables(spark, tmp_path).read("actuals_monthly", Period.month(JUNE))
+    assert re.search(r"PartitionFilters: .*>= 2026-06-01.*< 2026-07-01", plan_of(june))
+
+
 @pytest.mark.parametrize(
     "query", [loads.actuals_feed_latest, checks.dq_out_of_region_sample, trends.trend_top_products]
 )

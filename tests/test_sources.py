@@ -1,6 +1,9 @@
 from datetime import date
+from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameReader
 
 from aftercast import Period, Rules
 from aftercast.errors import InputError, TableUnavailable
@@ -61,6 +64,17 @@ class TestTables:
             "numPartitions": "3",
         }
 
+    @pytest.mark.parametrize(
+        ("sql_state", "expected"), [("42S02", TableUnavailable), ("08S01", Py4JJavaError)]
+    )
+    def test_a_lost_connection_is_not_taken_for_a_missing_table(self, spark, sql_state, expected):
+        java = spark._jvm.java
+        cause = java.lang.RuntimeException("failed", java.sql.SQLException("made up", sql_state))
+        failure = Py4JJavaError("load failed", cause)
+        with mock.patch.object(DataFrameReader, "load", side_effect=failure):
+            with pytest.raises(expected):
+                JdbcTables(spark, {"url": "jdbc:example"}).read("product_catalog")
+
     def test_the_dimensions_stand_in_only_for_a_catalog_that_does_not_exist(self, build):
         tables = build.tables(product_catalog=[group("Preferred")])
         assert rows_of(stored_catalog(tables), "group_key") == [("Preferred",)]
@@ -92,8 +106,8 @@ class TestDelimitedFiles:
         for name in ("a.csv", "b.csv"):
             (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
         lines = land_sheets(spark, str(tmp_path), JUNE)
-        first_cells = rows_of(lines.selectExpr("line_no", "cells[0]").distinct())
-        assert first_cells == [(1, "Plan"), (2, None), (3, "two\nlines"), (4, "FY25")]
+        shapes = rows_of(lines.selectExpr("line_no", "get(cells, 0)", "size(cells)").distinct())
+        assert shapes == [(1, "Plan", 1), (2, None, 0), (3, "two\nlines", 2), (4, "FY25", 11)]
         parsed = sheets.parse_sheets(lines, Rules(sheet_start_line=4))
         assert len({row.sheet_id for row in parsed.collect()}) == 2
         assert set(rows_of(parsed, "product_code_raw", "forecast_month", *sheets.AMOUNTS)) == {

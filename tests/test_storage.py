@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aftercast.errors import AftercastError, ConcurrentUpdateError, TableUnavailable
 from aftercast.session import run_together
-from aftercast.storage import Store, materialize
+from aftercast.storage import Store, materialize, materialized
 from aftercast.storage.scratch import shared_folder
 from tests.support import rows_of
 
@@ -37,9 +38,11 @@ def test_parts_are_replaced_appended_and_cleared_one_by_one(store, put):
 
 
 def test_earlier_versions_stay_readable(store, put):
-    put([("a", 1)])
+    put([("a", 1), ("b", 1)])
     put([("a", 2)])
-    assert rows_of(store.read("t", version=1)) == [("a", 1)]
+    assert rows_of(store.read("t", version=1)) == [("a", 1), ("b", 1)]
+    (replaced,) = store.replaced_folders()
+    assert Path(replaced).match("t/v1-*/part=a")
 
 
 def test_a_failed_update_changes_no_table(build, store, put):
@@ -87,6 +90,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_result_kept_for_one_block_is_given_back(spark):
+    with materialized(spark.range(3)) as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert rows.count() == 3 and file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
