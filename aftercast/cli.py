@@ -70,10 +70,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "snapshot-month": {"type": _month, "help": "YYYY-MM to load all sheets under"},
     "stats-library": {"help": "monthly folders to take the model forecasts from"},
     "dry-run": {**_FLAG, "help": "change no stored table"},
-    "skip-actuals-load": _FLAG,
-    "skip-marketing-load": _FLAG,
-    "skip-catalog-load": _FLAG,
-    "skip-trend": _FLAG,
+    "republish": {**_FLAG, "help": "also redo the months that are already published"},
+    "skip-actuals-load": {**_FLAG, "help": "keep the actuals as they are"},
+    "skip-marketing-load": {**_FLAG, "help": "keep the marketing forecast as it is"},
+    "skip-catalog-load": {**_FLAG, "help": "keep the catalog as it is"},
+    "skip-trend": {**_FLAG, "help": "end after the comparison"},
 }
 
 
@@ -123,7 +124,8 @@ def _trend(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish all months that pass their critical checks."""
-    months = run_backfill(_tables(spark, args), args.output, rules=_rules(args))
+    tables, rules = _tables(spark, args), _rules(args)
+    months = run_backfill(tables, args.output, republish=args.republish, rules=rules)
     months.sort("month_start").show(months.count())
 
 
@@ -203,7 +205,7 @@ def build_parser() -> ArgumentParser:
     add(_report, f"output month source baseline quality-mode {sheets}")
     add(_file_report, "output month stats-library")
     add(_trend, f"output month {trend}")
-    add(_backfill, "output")
+    add(_backfill, "output republish")
     add(_load_actuals, inputs="loaded")
     add(_load_marketing, f"month {sheets} snapshot-month dry-run", "loaded")
     add(_load_catalog, inputs="loaded")

@@ -6,7 +6,9 @@ solved from grouped covariances in Spark SQL, so any number of series costs one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercast.operators.relational import union_all
@@ -14,13 +16,20 @@ from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals
 from aftercast.periods import Period
 from aftercast.rules import DEFAULT_RULES, Rules
 
+
+class _Term(NamedTuple):
+    """A function of the month, and the ridge penalty that holds its weight back."""
+
+    formula: str
+    penalty: int
+
+
 MIN_MONTHS = 12
 
-# Each term as a function of the month, and the ridge penalty that holds its weight back.
 _TERMS = {
-    "sine": ("sin(month(month_start) * pi() / 6)", 1),
-    "cosine": ("cos(month(month_start) * pi() / 6)", 1),
-    "drift": ("year(month_start) - 2000 + month(month_start) / 12", 10),
+    "sine": _Term("sin(month(month_start) * pi() / 6)", penalty=1),
+    "cosine": _Term("cos(month(month_start) * pi() / 6)", penalty=1),
+    "drift": _Term("year(month_start) - 2000 + month(month_start) / 12", penalty=10),
 }
 # Actuals further from their median than this many mean deviations are pulled in before the fit.
 _CLIP = 2
@@ -30,58 +39,63 @@ _MAD_TO_SIGMA = 1.4826
 _MIN_SPREAD = 0.05
 
 
-def _whole_series() -> WindowSpec:
-    """Sorted, so that floating-point sums are taken in the same order on every run."""
-    ordered = Window.partitionBy(*PRODUCT_KEY).orderBy("month_start")
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _training_rows(actuals_rollup: DataFrame) -> DataFrame:
+    """Each month's terms, and as ``target`` its actuals with outliers pulled in."""
+    # Sorted, so that floating-point sums are taken in the same order on every run.
+    series = Window.partitionBy(*PRODUCT_KEY).orderBy("month_start")
+    series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    median = F.col("median")
+    reach = _CLIP * F.avg(F.abs(F.col("actuals") - median)).over(series)
+    return (
+        actuals_rollup.dropna(subset=PRODUCT_KEY)
+        .withColumn("median", F.percentile("actuals", 0.5).over(series))
+        .withColumn("reach", reach)
+        .withColumn("target", F.expr("least(greatest(actuals, median - reach), median + reach)"))
+        .withColumns({name: F.expr(term.formula) for name, term in _TERMS.items()})
+    )
+
+
+def _scatter(left: str, right: str) -> str:
+    """The sum of products about the means, plus the ridge penalty on the diagonal."""
+    penalty = _TERMS[left].penalty if left == right else 0
+    return f"(count(*) * covar_pop({min(left, right)}, {max(left, right)}) + {penalty})"
 
 
-def _determinant(columns: list[list[str]]) -> str:
-    (a, b, c), (d, e, f), (g, h, i) = columns
+def _determinant(columns: list[str]) -> str:
+    """Of the three by three matrix of the terms' scatter against ``columns``."""
+    (a, b, c), (d, e, f), (g, h, i) = ([_scatter(row, each) for each in columns] for row in _TERMS)
     return f"({a}*({e}*{i} - {f}*{h}) - {b}*({d}*{i} - {f}*{g}) + {c}*({d}*{h} - {e}*{g}))"
 
 
+def _weight(term: str) -> Column:
+    """A term's regression weight by Cramer's rule. The penalties keep the divisor positive."""
+    swapped = ["target" if name == term else name for name in _TERMS]
+    return F.expr(f"{_determinant(swapped)} / {_determinant(list(_TERMS))}").alias(term)
+
+
 def fit_seasonal(actuals_rollup: DataFrame) -> DataFrame:
     """A model for each series with enough months and any volume; ``expected()`` applies it.
 
     ``series_scale`` is the series' mean absolute actuals.
     """
-    series, middle = _whole_series(), F.col("middle")
-    reach = _CLIP * F.avg(F.abs(F.col("actuals") - middle)).over(series)
-    rows = (
-        actuals_rollup.dropna(subset=PRODUCT_KEY)
-        .withColumn("middle", F.median("actuals").over(Window.partitionBy(*PRODUCT_KEY)))
-        .withColumn("y", F.least(F.greatest("actuals", middle - reach), middle + reach))
-        .withColumns({name: F.expr(formula) for name, (formula, _) in _TERMS.items()})
-    )
-    products = [
-        f"count(*) * covar_pop({a}, {b}) + {_TERMS[a][1] if a == b else 0} AS {a}_{b}"
-        for a in _TERMS
-        for b in (*_TERMS, "y")
-    ]
-    means = [f"avg({name}) AS mean_{name}" for name in (*_TERMS, "y")]
-    sizes = ["count(*) AS months", "avg(abs(actuals)) AS series_scale"]
-    moments = rows.groupBy(*PRODUCT_KEY).agg(*map(F.expr, sizes + means + products))
-
-    def normal_matrix(solved_for: str | None = None) -> list[list[str]]:
-        return [[f"{a}_{'y' if b == solved_for else b}" for a in _TERMS] for b in _TERMS]
-
-    # Cramer's rule. The penalties keep the divisor positive.
-    weights = [
-        f"{_determinant(normal_matrix(name))} / {_determinant(normal_matrix())} AS {name}"
-        for name in _TERMS
-    ]
-    level = "mean_y - " + " - ".join(f"{name} * mean_{name}" for name in _TERMS)
+    level = "mean_target - " + " - ".join(f"{name} * mean_{name}" for name in _TERMS)
     return (
-        moments.where(f"months >= {MIN_MONTHS} AND series_scale > 0")
-        .selectExpr("*", *weights)
+        _training_rows(actuals_rollup)
+        .groupBy(*PRODUCT_KEY)
+        .agg(
+            F.count("*").alias("months"),
+            F.avg(F.abs("actuals")).alias("series_scale"),
+            *(F.avg(name).alias(f"mean_{name}") for name in (*_TERMS, "target")),
+            *map(_weight, _TERMS),
+        )
+        .where(f"months >= {MIN_MONTHS} AND series_scale > 0")
         .selectExpr(*PRODUCT_KEY, "series_scale", f"{level} AS level", *_TERMS)
     )
 
 
 def expected() -> Column:
     """What a row's model expects in the row's ``month_start``."""
-    terms = " + ".join(f"{name} * ({formula})" for name, (formula, _) in _TERMS.items())
+    terms = " + ".join(f"{name} * ({term.formula})" for name, term in _TERMS.items())
     return F.expr(f"level + {terms}")
 
 

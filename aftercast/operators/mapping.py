@@ -97,7 +97,7 @@ def skipped_marketing(
     marketing: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The reportable rows whose SKU the catalog does not list under their BU."""
-    skus = sku_map(catalog, rules).select(*SKU_KEY)
+    skus = sku_map(catalog, rules).select(*SKU_KEY).distinct()
     return _salted_join(reportable(marketing, rules), skus, rules, "left_anti").select(
         "bu_code", "product_code_raw", "forecast_month", F.lit(SKIP_REASON).alias("reason")
     )

@@ -15,8 +15,8 @@ from aftercast.operators.relational import sums, union_all
 
 LEVELS = {"total": OVERALL, "bu": BY_BU, "prod_fam": BY_FAMILY, "product": BY_PRODUCT}
 
-_DETAILS = ("product_family", "product", "marketing_manager")
-TREND_GROUP = ("month_start", "units", "view_level", *BY_BU, *_DETAILS)
+DETAILS = ("product_family", "product", "marketing_manager")
+TREND_GROUP = ("month_start", "units", "view_level", *BY_BU, *DETAILS)
 TREND_KEY = (*TREND_GROUP, "model_side")
 SIDE_BY_SIDE = ("stats_model_acc", "marketing_acc", "delta_stats_minus_marketing")
 

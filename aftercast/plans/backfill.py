@@ -37,12 +37,14 @@ def run_backfill(
     tables: Tables,
     output_dir: str,
     months_per_commit: int = 36,
+    republish: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish every month that passes its critical checks and is not published yet.
 
     Months are scored together and committed in groups, so a restart takes up the groups that
-    are missing. A published month that now fails is withdrawn. Returns each month's status and
+    are missing. After a change to the sources or rules, ``republish`` redoes the published
+    months too. A published month that now fails is withdrawn. Returns each month's status and
     the number of rows stored for it.
     """
     if months_per_commit < 1:
@@ -61,7 +63,8 @@ def run_backfill(
             for table in _COUNTED_AS:
                 update.drop_parts(table, withdrawn)
 
-    pending = sorted(m for m, ok in proceeds.items() if ok and month_text(m) not in published)
+    done = set() if republish else published
+    pending = sorted(m for m, ok in proceeds.items() if ok and month_text(m) not in done)
     for first in range(0, len(pending), months_per_commit):
         _publish(tables, history, pending[first : first + months_per_commit], rules)
     return _statement(verdicts, history)

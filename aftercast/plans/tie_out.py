@@ -10,7 +10,7 @@ from aftercast.operators.dashboards import BU_SCOPE, DASHBOARDS
 from aftercast.operators.relational import union_all
 from aftercast.periods import MonthLike, month_text, resolve_month
 from aftercast.plans.outputs import Outputs
-from aftercast.quality.controls import tie_out
+from aftercast.quality.sign_off import tie_out
 
 
 def run_tie_out(spark: SparkSession, output_dir: str, month: MonthLike = None) -> DataFrame:

@@ -1,45 +1,22 @@
-"""Sign-off controls: proof that nothing was lost on the way, and that outputs agree."""
+"""Controls that account for what the report leaves out or counts more than once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.functions.metrics import ACCURACY, SIDES, WAPE, amount, metric_winner
+from aftercast.functions.metrics import amount
 from aftercast.functions.text import clean_key
 from aftercast.operators.catalog import SKU_KEY, catalog_groups, sku_map
 from aftercast.operators.compare import Naming, compare
 from aftercast.operators.coverage import in_months, months_of
-from aftercast.operators.dashboards import (
-    BU_SCOPE,
-    DIMENSIONS,
-    FAMILY,
-    OVERALL,
-    PRODUCT,
-    TOTAL_SCOPE,
-    TOTALS,
-    VALUES,
-    Dashboard,
-    build_dashboards,
-)
-from aftercast.operators.fact import FACT_KEY, Inputs, build_fact, with_product_key
+from aftercast.operators.fact import FACT_KEY, with_product_key
 from aftercast.operators.mapping import in_region, roll_up_marketing, with_match_keys
-from aftercast.operators.relational import maxima, union_all
 from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals
-from aftercast.operators.trend import LEVELS
 from aftercast.rules import DEFAULT_RULES, Rules
 
-# The dashboard and scope that each trend level has to agree with.
-_COUNTERPARTS = {
-    "total": (TOTALS, TOTAL_SCOPE),
-    "bu": (TOTALS, BU_SCOPE),
-    "prod_fam": (FAMILY, BU_SCOPE),
-    "product": (PRODUCT, BU_SCOPE),
-}
-
 
 def control_totals(
     marketing: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
@@ -110,28 +87,6 @@ def alias_overcount(
     )
 
 
-def material_variances(compared: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """The rows of a dashboard comparison that need an explanation, with the first ``reason``.
-
-    A row needs one if a run lacks it, if only one run has a value for a forecast, if the
-    winner differs, or if a value moves by more than ``tolerance``.
-    """
-    source_winner, baseline_winner = (
-        metric_winner(f"stats_{run}", f"marketing_{run}") for run in ("source", "baseline")
-    )
-    lopsided = " OR ".join(
-        f"isnull({side.prefix}_source) != isnull({side.prefix}_baseline)" for side in SIDES
-    )
-    moved = F.greatest(*(F.abs(f"{side.prefix}_delta") for side in SIDES)) > tolerance
-    reason = (
-        F.when(F.col("presence") != "both", "missing_row")
-        .when(F.expr(lopsided), "missing_value")
-        .when(source_winner != baseline_winner, "winner_changed")
-        .when(moved, "beyond_tolerance")
-    )
-    return compared.withColumn("reason", reason).where(F.isnotnull("reason"))
-
-
 def unforecast_actuals(
     marketing: DataFrame, catalog: DataFrame, actuals: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -149,82 +104,3 @@ def unforecast_actuals(
         .join(listed.withColumn("listed", F.lit(True)), list(PRODUCT_KEY), "left")
         .select(*ROLLUP_KEY, "actuals", reason.alias("reason"))
     )
-
-
-def variance_bridge(
-    baseline: Inputs,
-    source: Inputs,
-    switches: Sequence[str] = ("marketing", "catalog", "actuals"),
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Walk from one run to another, one input at a time, and show what each switch moves."""
-    steps = {"baseline": baseline}
-    current = baseline
-    for name in switches:
-        current = steps[name] = replace(current, **{name: getattr(source, name)})
-    overall = [Dashboard("overall", OVERALL, (ACCURACY, WAPE))]
-    totals = union_all(
-        build_dashboards(build_fact(inputs, rules), overall).withColumns(
-            {"step_no": F.lit(number), "step_name": F.lit(name)}
-        )
-        for number, (name, inputs) in enumerate(steps.items())
-    )
-    line = ("month_start", "units", "metric")
-    step_before = Window.partitionBy(*line).orderBy("step_no").rangeBetween(-1, -1)
-    changes = (
-        (F.col(side.name) - F.max(side.name).over(step_before)).alias(f"{side.prefix}_change")
-        for side in SIDES
-    )
-    return totals.select("step_no", *line, "step_name", *VALUES, *changes)
-
-
-def tie_out(trend: DataFrame, dashboards: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Compare one month's trend rows with its dashboards, per level and forecast side."""
-    key = ["view_level", "model_side", "units", *DIMENSIONS]
-    shared = {
-        name: F.when(F.col("view_level").isin(*levels), F.col(name))
-        for name in ("product_family", "marketing_manager", "product")
-        if (levels := [level for level, grain in LEVELS.items() if name in grain])
-    }
-    from_trend = trend.withColumns(shared).selectExpr(
-        *key, "1 AS trend_row", "metric_value AS trend"
-    )
-
-    level = F.coalesce(
-        *(
-            F.when((F.col("dashboard") == board.name) & (F.col("scope") == scope), name)
-            for name, (board, scope) in _COUNTERPARTS.items()
-        )
-    )
-    from_report = (
-        dashboards.withColumns({"view_level": level, "report_row": F.lit(1)})
-        .where((F.col("metric") == ACCURACY) & F.isnotnull("view_level"))
-        .unpivot(["view_level", "units", *DIMENSIONS, "report_row"], VALUES, "model_side", "report")
-    )
-    every_line = (
-        trend.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(LEVELS))).alias("view_level"))
-        .withColumn("model_side", F.explode(F.lit(list(VALUES))))
-    )
-    pairs = (
-        union_all([from_trend, from_report, every_line])
-        .groupBy(*key)
-        .agg(
-            *(F.count(f"{output}_row").alias(f"{output}_rows") for output in ("trend", "report")),
-            *maxima("trend", "report"),
-        )
-    )
-    both_null = F.expr("trend_rows > 0 AND report_rows > 0 AND trend IS NULL AND report IS NULL")
-    close = F.expr(f"abs(trend - report) <= {tolerance} * greatest(abs(trend), abs(report))")
-    return (
-        pairs.groupBy("view_level", "model_side")
-        .agg(
-            F.sum("trend_rows").alias("trend_rows"),
-            F.sum("report_rows").alias("report_rows"),
-            F.count_if(both_null | close).alias("agreeing_rows"),
-            F.count_if(both_null).alias("null_rows"),
-        )
-        .withColumn(
-            "tied_out", F.expr("trend_rows = agreeing_rows AND report_rows = agreeing_rows")
-        )
-    )

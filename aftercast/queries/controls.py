@@ -16,7 +16,7 @@ from aftercast.plans import routes
 from aftercast.plans.monthly_report import write_dashboards
 from aftercast.plans.outputs import Outputs
 from aftercast.plans.tie_out import run_tie_out
-from aftercast.quality import controls
+from aftercast.quality import controls, sign_off
 from aftercast.queries.common import CLOSED_MONTH, TREND_WINDOW, output_folder, read_each
 from aftercast.session import run_together
 from aftercast.sources import FolderTables
@@ -55,13 +55,13 @@ def compare_fact_db_vs_files(
 def material_variances(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
     """The dashboard rows on which the stored tables and the files disagree enough to matter."""
     runs = (build_dashboards(build_fact(run)) for run in _db_and_files(spark, data_dir, month))
-    return controls.material_variances(compare_dashboards(*runs)).drop("month_start")
+    return sign_off.material_variances(compare_dashboards(*runs)).drop("month_start")
 
 
 def variance_bridge(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
     """How much of the gap between the files and the stored tables each source explains."""
     source, baseline = _db_and_files(spark, data_dir, month)
-    return controls.variance_bridge(baseline, source).drop("month_start")
+    return sign_off.variance_bridge(baseline, source).drop("month_start")
 
 
 def trend_monthly_tie_out(

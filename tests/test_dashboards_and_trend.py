@@ -8,7 +8,7 @@ from aftercast.operators.compare import compare_dashboards
 from aftercast.operators.dashboards import VALUES, build_dashboards
 from aftercast.operators.fact import with_errors
 from aftercast.operators.layouts import lay_out
-from aftercast.quality.controls import material_variances, tie_out
+from aftercast.quality.sign_off import material_variances, tie_out
 from tests.support import JUNE, MAY, assert_same_rows, rows_of
 
 

@@ -18,6 +18,7 @@ from tests.support import JUNE, MAY, actual, fed, group, marketing, settings
 # No broadcasts, and partitions so small that a few thousand rows count as a hot key.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

@@ -164,7 +164,8 @@ def test_a_backfill_resumes_and_holds_back_failing_months(build, tmp_path, outpu
     assert history.read("fact", ["2026-04"]).inputFiles() == april
     assert len(outputs.quality().parts("history_checks")) == 3
 
-    changed = run_backfill(tables(broken=JUNE), tmp_path)
+    changed = run_backfill(tables(broken=JUNE), tmp_path, republish=True)
+    assert history.read("fact", ["2026-04"]).inputFiles() != april
     assert rows_of(changed) == [(APRIL, *published), (MAY, *published), (JUNE, *blocked)]
 
 

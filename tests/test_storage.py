@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftercast.errors import AftercastError, ConcurrentUpdateError, TableUnavailable
-from aftercast.session import run_together
 from aftercast.storage import Store, materialize, materialized
 from aftercast.storage.scratch import shared_folder
 from tests.support import rows_of
@@ -105,9 +104,3 @@ def test_a_cluster_has_to_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(AftercastError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
-
-
-def test_actions_run_together_report_results_and_errors(spark):
-    assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
-    with pytest.raises(ZeroDivisionError):
-        run_together(spark, spark.range(2).count, lambda: 1 / 0)
