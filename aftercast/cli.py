@@ -32,6 +32,7 @@ from aftercast.sources import CatalogTables, FolderTables, JdbcTables, Tables
 from aftercast.sources.delimited import land_sheets, write_csv
 from aftercast.sources.stats_library import StatsLibrary
 from aftercast.storage import Store
+from aftercast.storage.folder import Folder
 
 logger = logging.getLogger("aftercast")
 
@@ -170,6 +171,8 @@ def _tie_out(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy a published table to CSV files, for a spreadsheet."""
+    if Folder(spark, args.output).exists(""):
+        raise AftercastError(f"{args.output} already exists; export to a new folder")
     parts = [month_text(args.part)] if args.part else None
     rows = Store(spark, args.store).read(args.table, parts)
     write_csv(rows.sort("month_start", "row_no") if "row_no" in rows.columns else rows, args.output)

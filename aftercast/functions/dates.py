@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aftercast.functions.text import ColumnLike, strip
+from aftercast.functions.text import ColumnLike, comma_list, strip
 from aftercast.periods import MONTH_NAMES
 
 UNDATED = "undated"
@@ -35,6 +35,17 @@ def month_label(day: ColumnLike) -> Column:
     return F.date_format(day, "MMM")
 
 
+def month_bit(month_number: str) -> Column:
+    """A month number, 1 to 12, as one bit. ``bit_or`` gathers these into a set of months."""
+    return F.expr(f"shiftleft(1, {month_number})")
+
+
+def month_numbers(month_bits: Column) -> Column:
+    """The members of a set of month bits as text, such as ``1,2,10``."""
+    all_months = F.sequence(F.lit(1), F.lit(len(MONTH_NAMES)))
+    return comma_list(F.filter(all_months, lambda month: F.bit_get(month_bits, month) == 1))
+
+
 def parse_date(text: str) -> Column:
     """The real date in ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``; anything else is null."""
     day = F.regexp_extract(strip(text), rf"\A({_ISO_DATE})(?: {_TIME_OF_DAY})?\z", 1)

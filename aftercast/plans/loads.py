@@ -23,7 +23,7 @@ from aftercast.session import run_together
 from aftercast.sources import Tables, sheets
 from aftercast.sources.exports import latest_actuals, rejected_actuals
 from aftercast.sources.schemas import columns_of
-from aftercast.storage import Update, materialize, materialized
+from aftercast.storage import Update, materialized
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,8 @@ def merge_actuals(update: Update, origin: Tables, feed: DataFrame) -> list[str]:
     """
     with materialized(latest_actuals(feed)) as incoming:
         months = month_parts(incoming, "month_start")
-        stored = update.read(ACTUALS, months) if update.has(ACTUALS) else origin.read(ACTUALS)
+        copied = update.has(ACTUALS)
+        stored = update.read(ACTUALS, months) if copied else origin.read_or_empty(ACTUALS)
         merged = upsert.upsert_actuals(stored, incoming)
         update.write_parts(ACTUALS, merged, month_part("month_start"))
     return months
@@ -61,7 +62,7 @@ def merge_actuals(update: Update, origin: Tables, feed: DataFrame) -> list[str]:
 
 def load_catalog(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Upsert ``catalog_master`` by product and BU; return the catalog with each ``load_action``."""
-    master, stored = warehouse.read("catalog_master"), warehouse.read(CATALOG)
+    master, stored = warehouse.read("catalog_master"), warehouse.read_or_empty(CATALOG)
     merged = upsert.upsert_catalog(stored, latest_entries(master, rules), rules)
     with warehouse.store.update() as update:
         catalog, _ = run_together(
@@ -83,7 +84,7 @@ def sheet_lines(tables: Tables, snapshot_month: MonthLike = None) -> DataFrame:
 
 def dry_run_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Judge every sheet without loading anything. Raises if not a single one could be loaded."""
-    statuses = materialize(sheets.validate_sheets(lines, rules), "sheets")
+    statuses = sheets.sheet_statuses(lines, rules)
     tally = dict(statuses.groupBy("status").count().collect())
     logger.info("marketing sheets by status: %s", tally)
     if sheets.OK not in tally:
@@ -103,7 +104,7 @@ def load_snapshots(
     dry run.
     """
     if statuses is None:
-        statuses = materialize(sheets.validate_sheets(lines, rules), "sheets")
+        statuses = sheets.sheet_statuses(lines, rules)
     accepted = sheets.accepted_rows(sheets.parse_sheets(lines, rules), statuses)
     snapshot = month_part("snapshot_month")
     with warehouse.store.update() as update:

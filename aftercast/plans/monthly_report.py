@@ -75,7 +75,8 @@ def run_file_report(
         tables = tables.replacing(stats_forecast=stats_library.read_month(month))
     inputs = routes.month_inputs(tables, routes.FILES, month, rules)
     routes.require_stats(inputs, month)
-    return publish_report(inputs, Outputs(tables.spark, output_dir), month, rules)
+    outputs = Outputs(tables.spark, output_dir)
+    return publish_report(routes.with_marketing_extracted(inputs), outputs, month, rules)
 
 
 def publish_report(

@@ -80,24 +80,37 @@ def stored_inputs(tables: Tables, period: Period | None = None) -> Inputs:
 
 
 def month_inputs(tables: Tables, route: str, month: date, rules: Rules = DEFAULT_RULES) -> Inputs:
-    """A month's inputs by the named route, for scoring without checks."""
-    if route != SHEET:
-        return deliver(tables, route, month, rules).inputs
-    forecast = sheets.read_forecast(tables.read("marketing_sheet"), rules, Period.month(month))
-    return _beside_files(tables, forecast.rows, month).inputs
+    """A month's inputs by the named route, for one pass of scoring without checks."""
+    require_route(route)
+    period = Period.month(month)
+    if route == DB:
+        return stored_inputs(tables, period)
+    if route == FILES:
+        marketing = type_marketing_pull(tables.read("marketing_pull"))
+    else:
+        marketing = sheets.read_forecast(tables.read("marketing_sheet"), rules, period).rows
+    return _beside_files(tables, marketing, month).inputs
 
 
 def deliver(tables: Tables, route: str, month: date, rules: Rules = DEFAULT_RULES) -> Delivery:
-    """A month's inputs by the named route, along with all that the checks need."""
+    """A month's inputs by the named route, along with all that the checks need.
+
+    Checks and report go over the marketing rows six times, so these are extracted only once.
+    """
     require_route(route)
     if route == DB:
-        inputs = stored_inputs(tables, Period.month(month))
+        inputs = with_marketing_extracted(stored_inputs(tables, Period.month(month)))
         return Delivery(inputs, inputs)
     if route == FILES:
-        return _beside_files(tables, type_marketing_pull(tables.read("marketing_pull")), month)
-    forecast = sheets.read_forecast(tables.read("marketing_sheet"), rules)
-    delivery = _beside_files(tables, materialize(forecast.rows, "forecast"), month)
-    return replace(delivery, sheet_statuses=forecast.statuses)
+        marketing, statuses = type_marketing_pull(tables.read("marketing_pull")), None
+    else:
+        marketing, statuses = sheets.read_forecast(tables.read("marketing_sheet"), rules)
+    delivery = _beside_files(tables, materialize(marketing, "marketing"), month)
+    return replace(delivery, sheet_statuses=statuses)
+
+
+def with_marketing_extracted(inputs: Inputs) -> Inputs:
+    return replace(inputs, marketing=materialize(inputs.marketing, "marketing"))
 
 
 def _beside_files(tables: Tables, marketing: DataFrame, month: date) -> Delivery:

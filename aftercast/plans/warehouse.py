@@ -42,5 +42,5 @@ class Warehouse(Tables):
         if period and all(month.year in years for month in period.months):
             return loaded
         replaced = reduce(or_, (Period.year(year).contains("forecast_month") for year in years))
-        others = self.origin.read(MARKETING, period).where(~replaced | F.isnull("forecast_month"))
-        return loaded.unionByName(others)
+        others = self.origin.read_or_empty(MARKETING, period)
+        return loaded.unionByName(others.where(~replaced | F.isnull("forecast_month")))

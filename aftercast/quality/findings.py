@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftercast.functions.dates import month_start
+from aftercast.functions.dates import month_bit, month_numbers, month_start
 from aftercast.functions.metrics import amount
-from aftercast.functions.text import clean_key, comma_list
+from aftercast.functions.text import clean_key
 from aftercast.operators.catalog import GROUP, SCORED_UNITS, catalog_groups, listed_skus
 from aftercast.operators.mapping import in_region
 from aftercast.operators.relational import union_all
@@ -65,17 +65,27 @@ def is_out_of_region(rules: Rules) -> Column:
     return ~clean_key("geography").eqNullSafe(rules.region)
 
 
-def out_of_region_sample(marketing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The first few out-of-region rows of each month in key order, and how many there are."""
+def _out_of_region_rows(marketing: DataFrame, rules: Rules) -> DataFrame:
     dated = marketing.where(F.isnotnull("forecast_month") & is_out_of_region(rules))
-    offending = dated.withColumn("month_start", month_start("forecast_month"))
-    totals = offending.groupBy("month_start").agg(F.count("*").alias("offending_rows"))
-    # Spark applies the limit in every task first, so a month's window sees only a few rows of each.
+    return dated.select(month_start("forecast_month").alias("month_start"), *FORECAST_KEY)
+
+
+def out_of_region_examples(marketing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The first few out-of-region rows of each month in key order, each with a ``sample_no``.
+
+    Spark applies the limit in every task first, so a month's window sees only a few rows of each.
+    """
     place = F.row_number().over(Window.partitionBy("month_start").orderBy(*FORECAST_KEY))
+    numbered = _out_of_region_rows(marketing, rules).withColumn("sample_no", place)
+    return numbered.where(F.col("sample_no") <= SAMPLE_SIZE)
+
+
+def out_of_region_sample(marketing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each month's examples, beside the number of all its ``offending_rows``."""
+    months = _out_of_region_rows(marketing, rules).groupBy("month_start")
     return (
-        offending.withColumn("sample_no", place)
-        .where(F.col("sample_no") <= SAMPLE_SIZE)
-        .join(totals, "month_start")
+        out_of_region_examples(marketing, rules)
+        .join(months.agg(F.count("*").alias("offending_rows")), "month_start")
         .select("month_start", "sample_no", "offending_rows", *FORECAST_KEY)
     )
 
@@ -98,15 +108,13 @@ def padded_region_rows(marketing: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def incomplete_keys(forecast: DataFrame) -> DataFrame:
     """Planning keys, as spelled, that do not cover all twelve months, and what they lack."""
-    covered = F.expr("bit_or(shiftleft(1, month(forecast_month)))")
-    all_months = F.sequence(F.lit(1), F.lit(MONTHS_PER_SHEET))
-    missing = F.filter(all_months, lambda month: F.bit_get("covered", month) == 0)
+    missing = month_numbers(F.bitwise_not("covered"))
     return (
         forecast.groupBy(*PLANNING_KEY)
-        .agg(covered.alias("covered"))
+        .agg(F.bit_or(month_bit("month(forecast_month)")).alias("covered"))
         .withColumn("month_count", F.bit_count("covered"))
         .where(F.col("month_count") != MONTHS_PER_SHEET)
-        .select(*PLANNING_KEY, "month_count", comma_list(missing).alias("missing_months"))
+        .select(*PLANNING_KEY, "month_count", missing.alias("missing_months"))
     )
 
 

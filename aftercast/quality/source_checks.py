@@ -22,7 +22,7 @@ from aftercast.quality.findings import (
     FeedKey,
     incomplete_keys,
     is_out_of_region,
-    out_of_region_sample,
+    out_of_region_examples,
 )
 from aftercast.quality.gate import CRITICAL, WARNING
 from aftercast.rules import DEFAULT_RULES, Rules
@@ -157,7 +157,7 @@ def verdicts_by_month(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def check_by_month(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Check results for each month in which any feed has a dated row."""
-    examples = out_of_region_sample(inputs.marketing, rules).select("month_start", *FORECAST_KEY)
+    examples = out_of_region_examples(inputs.marketing, rules).drop("sample_no")
     return _with_details(verdicts_by_month(inputs, rules), {REGION_CHECK: examples})
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.functions.dates import parse_fiscal_year, parse_month_name
+from aftercast.functions.dates import month_bit, month_numbers, parse_fiscal_year, parse_month_name
 from aftercast.functions.text import clean_key, comma_list, parse_number, strip
 from aftercast.operators.relational import join_null_safe
 from aftercast.periods import Period
@@ -37,7 +37,7 @@ AMOUNTS = ("forecast_dollars", "forecast_quantity", "budget_dollars", "budget_qu
 MONTHS_PER_SHEET = 12
 OK = "ok"
 
-_PROFILE_LISTS = ("months", "bu_codes", "location_codes")
+_CODE_LISTS = {"bu_codes": "bu_code", "location_codes": "location_code"}
 
 
 def _cell(name: str) -> str:
@@ -66,7 +66,6 @@ def parse_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def profile_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each sheet is judged on: its extent, and the months and codes of its month lines."""
     parsed = _is_month_line(F.col("month"), rules)
-    listed = (F.col("month"), clean_key(_cell("bu_code")), clean_key(_cell("location_code")))
     return (
         lines.withColumn("month", parse_month_name(_cell("period")))
         .groupBy(*SHEET)
@@ -74,9 +73,10 @@ def profile_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.max("line_no").alias("last_line"),
             F.max(F.size("cells")).alias("width"),
             F.count_if(parsed).alias("parsed_rows"),
+            F.bit_or(F.when(parsed, month_bit("month")).otherwise(0)).alias("months"),
             *(
-                F.collect_set(F.when(parsed, value)).alias(name)
-                for name, value in zip(_PROFILE_LISTS, listed)
+                F.collect_set(F.when(parsed, clean_key(_cell(cell)))).alias(name)
+                for name, cell in _CODE_LISTS.items()
             ),
         )
     )
@@ -88,7 +88,8 @@ def merge_profiles(profiles: DataFrame) -> DataFrame:
         F.max("last_line").alias("last_line"),
         F.max("width").alias("width"),
         F.sum("parsed_rows").alias("parsed_rows"),
-        *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _PROFILE_LISTS),
+        F.bit_or("months").alias("months"),
+        *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _CODE_LISTS),
     )
 
 
@@ -98,11 +99,16 @@ def judge_sheets(profiles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.when(F.col("last_line") < rules.sheet_start_line, "no_data")
         .when(F.col("width") < len(CELLS), "too_narrow")
         .when(F.col("parsed_rows") == 0, "no_month_rows")
-        .when(F.size("months") < MONTHS_PER_SHEET, "missing_months")
+        .when(F.bit_count("months") < MONTHS_PER_SHEET, "missing_months")
         .otherwise(OK)
     )
-    lists = (comma_list(name).alias(name) for name in _PROFILE_LISTS)
-    return profiles.select(*SHEET, status.alias("status"), "parsed_rows", *lists)
+    return profiles.select(
+        *SHEET,
+        status.alias("status"),
+        "parsed_rows",
+        month_numbers(F.col("months")).alias("months"),
+        *(comma_list(name).alias(name) for name in _CODE_LISTS),
+    )
 
 
 def validate_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -110,6 +116,11 @@ def validate_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return judge_sheets(profile_sheets(lines, rules), rules)
 
 
+def sheet_statuses(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The statuses for a load, computed once and without the costly lists of codes."""
+    return materialize(validate_sheets(lines, rules).drop(*_CODE_LISTS), "sheets")
+
+
 def rejected_sheets(statuses: DataFrame) -> DataFrame:
     return statuses.where(F.col("status") != OK)
 
@@ -162,6 +173,6 @@ def read_forecast(
     rows, statuses = run_together(
         lines.sparkSession,
         lambda: materialize(wanted, "sheet_rows"),
-        lambda: materialize(validate_sheets(lines, rules), "sheets"),
+        lambda: sheet_statuses(lines, rules),
     )
     return SheetForecast(current_forecast(accepted_rows(rows, statuses)), statuses)

@@ -107,6 +107,10 @@ class Update:
     def has(self, table: str) -> bool:
         return table in self.state["tables"]
 
+    def pieces(self, table: str, part: str) -> int:
+        """The number of writes that a part consists of."""
+        return len(self.state["tables"][table]["parts"][part])
+
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table as it stands with the writes made so far."""
         return _scan(self._store, self.state["tables"][table], parts)

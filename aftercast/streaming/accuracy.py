@@ -1,7 +1,7 @@
 """The totals dashboard, kept live while the three feeds arrive in any order.
 
-An absolute error cannot be updated by adding to it, but the sums behind it can. One ledger
-holds those sums for all three feeds, and each batch scores the months that it touched anew.
+An absolute error cannot be updated by adding to it, but the sums behind it can. Each batch
+appends its sums for all three feeds to a ledger and scores the months that it touched anew.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aftercast.functions.dates import month_part
-from aftercast.operators.catalog import GROUP
 from aftercast.operators.dashboards import TOTALS, build_dashboards
 from aftercast.operators.fact import FACT_KEY, FEED_DATES, Inputs, Rollups
 from aftercast.operators.mapping import roll_up_marketing
-from aftercast.operators.relational import union_all
+from aftercast.operators.relational import sums, union_all
 from aftercast.operators.rollups import (
     CANDIDATES,
     ROLLUP_KEY,
@@ -26,11 +25,13 @@ from aftercast.operators.rollups import (
 )
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.storage import Store, Update
-from aftercast.streaming.batches import add_to_totals, start_updates
+from aftercast.streaming.batches import start_updates
 
 LEDGER = "feed_totals"
 LIVE_TOTALS = "dashboard_totals"
 
+_AMOUNTS = ("marketing_fcast", *CANDIDATES, "actuals")
+
 
 def _ledger_entries(batch: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
     rows = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_DATES}
@@ -42,9 +43,14 @@ def _ledger_entries(batch: DataFrame, catalog: DataFrame, rules: Rules) -> DataF
     return union_all(summed.withColumn("feed", F.lit(feed)) for feed, summed in entries.items())
 
 
+def _summed(entries: DataFrame) -> DataFrame:
+    amounts = [name for name in entries.columns if name in _AMOUNTS]
+    return entries.groupBy(*entries.drop(*amounts).columns).agg(*sums(*amounts))
+
+
 def _score(ledger: DataFrame, rules: Rules) -> DataFrame:
     def entries(feed: str, *columns: str) -> DataFrame:
-        return ledger.where(F.col("feed") == feed).select(*columns)
+        return _summed(ledger.where(F.col("feed") == feed).select(*columns))
 
     rollups = Rollups(
         entries("marketing", *FACT_KEY, "marketing_fcast"),
@@ -55,13 +61,23 @@ def _score(ledger: DataFrame, rules: Rules) -> DataFrame:
 
 
 def start_accuracy_totals(
-    inputs: Inputs, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
+    inputs: Inputs,
+    store: Store,
+    rules: Rules = DEFAULT_RULES,
+    every: str | None = None,
+    merge_after: int = 8,
 ) -> StreamingQuery:
-    """Keep the totals dashboard current. All ``inputs`` but the catalog are streams."""
-    key = ["feed", *ROLLUP_KEY, *GROUP, *run_columns(rules)]
+    """Keep the totals dashboard current. All ``inputs`` but the catalog are streams.
+
+    A month's ledger entries are merged once ``merge_after`` batches have added to them.
+    """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        months = add_to_totals(update, LEDGER, _ledger_entries(batch, inputs.catalog, rules), key)
+        by_month, entries = month_part("month_start"), _ledger_entries(batch, inputs.catalog, rules)
+        months = update.write_parts(LEDGER, entries, by_month, append=True)
+        scattered = [month for month in months if update.pieces(LEDGER, month) >= merge_after]
+        if scattered:
+            update.write_parts(LEDGER, _summed(update.read(LEDGER, scattered)), by_month)
         totals = _score(update.read(LEDGER, months), rules)
         if update.has(LIVE_TOTALS):
             untouched = update.read(LIVE_TOTALS).where(~month_part("month_start").isin(months))

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aftercast.functions.dates import month_part
+from aftercast.operators.coverage import month_parts
 from aftercast.operators.fact import FACT_KEY
 from aftercast.operators.mapping import roll_up_marketing, skipped_marketing
+from aftercast.operators.relational import sums
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.session import run_together
 from aftercast.sources import sheets
-from aftercast.storage import Store, Update
-from aftercast.streaming.batches import add_to_totals, start_updates
+from aftercast.storage import Store, Update, materialized
+from aftercast.streaming.batches import start_updates
 
 SHEET_ROWS = "sheet_rows"
 SHEET_PROFILES = "sheet_profiles"
@@ -54,6 +56,16 @@ def ingested_forecast(store: Store) -> DataFrame:
     return sheets.current_forecast(sheets.accepted_rows(rows, statuses))
 
 
+def _add_to_rollup(update: Update, addition: DataFrame) -> None:
+    """Add a batch's sums to the stored totals, rewriting only their months."""
+    with materialized(addition) as totals:
+        if update.has(MARKETING_ROLLUP):
+            stored = update.read(MARKETING_ROLLUP, month_parts(totals, "month_start"))
+            amounts = sums("marketing_fcast", "mapped_rows")
+            totals = stored.unionByName(totals).groupBy(*FACT_KEY).agg(*amounts)
+        update.write_parts(MARKETING_ROLLUP, totals, month_part("month_start"))
+
+
 def start_marketing_rollup(
     marketing: DataFrame,
     catalog: DataFrame,
@@ -68,7 +80,7 @@ def start_marketing_rollup(
         skipped = skipped_marketing(batch, catalog, rules)
         run_together(
             store.spark,
-            lambda: add_to_totals(update, MARKETING_ROLLUP, totals, FACT_KEY),
+            lambda: _add_to_rollup(update, totals),
             lambda: update.append(MARKETING_SKIPPED, skipped),
         )
 

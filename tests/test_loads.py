@@ -64,6 +64,15 @@ def test_a_later_load_rewrites_only_its_months_and_a_stopped_one_nothing(warehou
     assert later.store.read(ACTUALS, ["2026-05"]).inputFiles() == may
 
 
+def test_first_loads_need_no_stored_tables(build, tmp_path):
+    loaded = Warehouse(
+        build.tables().replacing(actuals_monthly=None, product_catalog=None), tmp_path
+    )
+    loads.load_actuals(loaded)
+    assert rows_of(loaded.read(ACTUALS), "product_code", "actuals") == [("G1", 12.0)]
+    assert rows_of(loads.load_catalog(loaded), "group_key", "load_action") == [("G1", "inserted")]
+
+
 def test_the_catalog_is_upserted_by_product_and_bu(warehouse):
     master = [
         group("g1", "Early", "D200"),

@@ -143,7 +143,7 @@ def test_the_live_dashboard_follows_feeds_in_any_order(build, landing, store):
     )
 
     def start():
-        return accuracy.start_accuracy_totals(inputs, store)
+        return accuracy.start_accuracy_totals(inputs, store, merge_after=2)
 
     def overall():
         totals = store.read(accuracy.LIVE_TOTALS).where("scope = 'Total' AND metric = 'accuracy'")
