@@ -32,6 +32,8 @@ VALUES = tuple(side.name for side in SIDES)
 
 @dataclass(frozen=True)
 class Dashboard:
+    """What a dashboard groups by, which metrics it shows, and whether it has a grand total."""
+
     name: str
     grain: Grain
     metrics: tuple[str, ...]

@@ -196,6 +196,7 @@ def propose_sync(
     exclusions: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> SyncProposal:
+    """Set the catalog file against the dimension and the stored catalog, changing neither."""
     return SyncProposal(
         review_queue(master, dimension, exclusions, rules),
         safe_additions(master, dimension, rules),

@@ -57,6 +57,7 @@ def look_up(keyed_groups: DataFrame, rollup: DataFrame, column: str) -> DataFram
 
 
 def with_errors(rows: DataFrame) -> DataFrame:
+    """Add each forecast's absolute error."""
     return rows.withColumns({side.abs_error: abs_error(side.forecast) for side in SIDES})
 
 
@@ -90,6 +91,7 @@ class Rollups(NamedTuple):
 
 
 def roll_up(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> Rollups:
+    """Sum each feed per month, marketing by way of the catalog."""
     return Rollups(
         roll_up_marketing(inputs.marketing, inputs.catalog, rules),
         roll_up_stats(inputs.stats, rules),

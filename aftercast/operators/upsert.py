@@ -43,6 +43,7 @@ def upsert_actuals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def rejected_catalog_rows(master: DataFrame) -> DataFrame:
+    """The rows of the catalog file that name no product or no BU."""
     return master.where("group_key IS NULL OR business_unit_code IS NULL")
 
 

@@ -110,6 +110,7 @@ def deliver(tables: Tables, route: str, month: date, rules: Rules = DEFAULT_RULE
 
 
 def with_marketing_extracted(inputs: Inputs) -> Inputs:
+    """The same inputs with the largest one written to scratch space, for repeated reading."""
     return replace(inputs, marketing=materialize(inputs.marketing, "marketing"))
 
 

@@ -32,10 +32,12 @@ def read_each(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFram
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three stored feeds by name, for queries that need no catalog."""
     return dict(zip(FEED_TABLES, read_each(spark, data_dir, *FEED_TABLES.values())))
 
 
 def stored(spark: SparkSession, data_dir: str, period: Period | None = None) -> Inputs:
+    """The three stored feeds and the catalog."""
     return stored_inputs(FolderTables(spark, data_dir), period)
 
 
@@ -44,6 +46,7 @@ def history_of(spark: SparkSession, data_dir: str, period: Period | None = None)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The given folder, or else a fresh one in scratch space."""
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
 

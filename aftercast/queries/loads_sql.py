@@ -90,19 +90,6 @@ SELECT * FROM actuals_monthly s ANTI JOIN winners i ON {_SAME_ACTUALS_KEY}
 UNION ALL SELECT * FROM winners
 """
 
-DELIVERY_COUNTERS = f"""
-WITH once AS (
-    SELECT load_batch_id, row_id, product, division, {parsed_date("month_text")} AS day,
-        count(*) AS copies
-    FROM actuals_feed GROUP BY ALL
-)
-SELECT load_batch_id, sum(copies)::BIGINT AS received_rows, sum(copies - 1)::BIGINT AS resent_rows,
-    count(*) FILTER (product IS NULL OR division IS NULL OR day IS NULL) AS null_key_rows,
-    count(*) - count(DISTINCT (product, division, day)) AS duplicate_key_rows,
-    null_key_rows = 0 AS passed
-FROM once GROUP BY load_batch_id
-"""
-
 STATS_MONTH_FOLDERS = f"""
 SELECT coalesce('stats_model_forecasts_' || strftime(forecast_month, '%Y-%b'), 'undated')
         AS folder_name,

@@ -1,14 +1,16 @@
-"""The publishing jobs, run with failed checks announced but not enforced."""
+"""The publishing jobs. Except in the backfill, failed checks are announced but stop nothing."""
 
 from __future__ import annotations
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercast.functions.dates import month_part
 from aftercast.operators.dashboards import BY_BU
+from aftercast.periods import MonthLike
 from aftercast.plans import routes
 from aftercast.plans.backfill import run_backfill
 from aftercast.plans.dual_run import run_comparison
@@ -17,12 +19,13 @@ from aftercast.plans.monthly_close import CloseOptions, run_monthly_close
 from aftercast.plans.monthly_report import run_file_report, run_monthly_report
 from aftercast.quality import gate
 from aftercast.queries.common import CLOSED_MONTH, open_warehouse, output_folder
+from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.sources import FolderTables, Tables
 
 
-def _gated_report(tables: Tables, source: str, output_dir: str | None, month: date) -> DataFrame:
+def _gated_report(tables: Tables, output_dir: str | None, **settings: Any) -> DataFrame:
     folder = output_folder(tables.spark, output_dir)
-    return run_monthly_report(tables, folder, month, source, gate.WARN).drop("month_start")
+    return run_monthly_report(tables, folder, **settings).drop("month_start")
 
 
 def _against_files(tables: Tables, source: str, output_dir: str | None, month: date) -> DataFrame:
@@ -31,25 +34,42 @@ def _against_files(tables: Tables, source: str, output_dir: str | None, month: d
 
 
 def monthly_report_db(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = CLOSED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: MonthLike = CLOSED_MONTH,
+    quality_mode: str = gate.WARN,
 ) -> DataFrame:
     """Publish a month's report from the stored tables, and return its five dashboards."""
-    return _gated_report(FolderTables(spark, data_dir), routes.DB, output_dir, month)
+    tables = FolderTables(spark, data_dir)
+    return _gated_report(tables, output_dir, month=month, quality_mode=quality_mode)
 
 
 def monthly_report_sheet(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = CLOSED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: MonthLike = CLOSED_MONTH,
+    quality_mode: str = gate.WARN,
+    start_line: int = DEFAULT_RULES.sheet_start_line,
 ) -> DataFrame:
     """Publish a month's report from the planners' sheets and the delivered files."""
-    return _gated_report(FolderTables(spark, data_dir), routes.SHEET, output_dir, month)
+    tables, rules = FolderTables(spark, data_dir), Rules(sheet_start_line=start_line)
+    return _gated_report(
+        tables, output_dir, month=month, source=routes.SHEET, quality_mode=quality_mode, rules=rules
+    )
 
 
 def monthly_report_dim_fallback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = CLOSED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: MonthLike = CLOSED_MONTH,
+    quality_mode: str = gate.WARN,
 ) -> DataFrame:
     """Publish a month's report as it comes out while the catalog by BU is unavailable."""
     tables = FolderTables(spark, data_dir).replacing(product_catalog=None)
-    return _gated_report(tables, routes.DB, output_dir, month)
+    return _gated_report(tables, output_dir, month=month, quality_mode=quality_mode)
 
 
 def monthly_report_files(

@@ -112,6 +112,7 @@ def ddl_of(table: str) -> str:
 
 
 def require_columns(table: str, found: Iterable[str]) -> None:
+    """Raise ``InputError`` naming the declared columns that were not found."""
     present = {name.lower() for name in found}
     missing = [name for name in SCHEMAS[table] if name not in present]
     if missing:

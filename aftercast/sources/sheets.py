@@ -58,7 +58,7 @@ def parse_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "line_no",
         "snapshot_month",
         *(strip(_cell(name)).alias(name) for name in PLANNING_KEY),
-        F.make_date(year, month, F.lit(1)).alias("forecast_month"),
+        F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1).alias("forecast_month"),
         *(parse_number(_cell(name)).alias(name) for name in AMOUNTS),
     )
 
@@ -122,6 +122,7 @@ def sheet_statuses(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def rejected_sheets(statuses: DataFrame) -> DataFrame:
+    """The sheets that load nothing; their ``status`` is the reason."""
     return statuses.where(F.col("status") != OK)
 
 

@@ -16,6 +16,7 @@ Nothing is ever deleted, and earlier versions stay readable. A store takes one w
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -46,8 +47,15 @@ class Store:
 
     def version(self) -> int:
         """The number of the latest commit; 0 for an empty store."""
-        commits = [name for name in self.folder.children(_COMMITS) if name.endswith(".json")]
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+
+        def is_free(version: int) -> bool:
+            return not self.folder.exists(_commit_name(version))
+
+        # Commits are numbered without gaps, so a stream's thousands of them need not be listed.
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
 
     def tables(self) -> list[str]:
         return sorted(self._state()["tables"])

@@ -44,6 +44,13 @@ def test_earlier_versions_stay_readable(store, put):
     assert Path(replaced).match("t/v1-*/part=a")
 
 
+def test_every_commit_is_the_next_version(store):
+    for expected in range(19):
+        assert (store.version(), store.last_batch("s")) == (expected, expected - 1)
+        with store.update() as update:
+            update.mark_batch("s", expected)
+
+
 def test_a_failed_update_changes_no_table(build, store, put):
     put([("a", 1)])
     with pytest.raises(RuntimeError), store.update() as update:
