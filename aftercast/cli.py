@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
@@ -26,7 +26,8 @@ from aftercast.plans.tie_out import run_tie_out
 from aftercast.plans.trend_report import TOP_N, WINDOW_MONTHS, run_trend_report
 from aftercast.plans.warehouse import Warehouse
 from aftercast.quality import gate
-from aftercast.rules import Rules
+from aftercast.queries.listing import ready_made
+from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.session import build_session
 from aftercast.sources import CatalogTables, FolderTables, JdbcTables, Tables
 from aftercast.sources.delimited import land_sheets, write_csv
@@ -57,6 +58,13 @@ def _json_file(path: str) -> dict[str, Any]:
         raise ArgumentTypeError(f"cannot read {path}: {error}") from None
 
 
+def _rules_file(path: str) -> Rules:
+    try:
+        return Rules.from_dict(_json_file(path))
+    except (TypeError, ValueError) as error:
+        raise ArgumentTypeError(f"bad rules in {path}: {error}") from None
+
+
 _FLAG = {"action": "store_true"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "output": {"required": True, "help": "folder that results are written to"},
@@ -80,9 +88,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def _rules(args: Namespace) -> Rules:
-    rules = Rules.from_dict(args.rules or {})
     start_line = getattr(args, "start_line", None)
-    return replace(rules, sheet_start_line=start_line) if start_line else rules
+    return replace(args.rules, sheet_start_line=start_line) if start_line else args.rules
 
 
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
@@ -169,10 +176,20 @@ def _tie_out(spark: SparkSession, args: Namespace) -> None:
     logger.info("trend and report agree at every level")
 
 
+def _require_new(spark: SparkSession, path: str) -> None:
+    if Folder(spark, path).exists(""):
+        raise AftercastError(f"{path} already exists; name a new folder")
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a ready-made query as Parquet."""
+    _require_new(spark, args.output)
+    ready_made()[args.name](spark, args.data).write.parquet(args.output)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy a published table to CSV files, for a spreadsheet."""
-    if Folder(spark, args.output).exists(""):
-        raise AftercastError(f"{args.output} already exists; export to a new folder")
+    _require_new(spark, args.output)
     parts = [month_text(args.part)] if args.part else None
     rows = Store(spark, args.store).read(args.table, parts)
     write_csv(rows.sort("month_start", "row_no") if "row_no" in rows.columns else rows, args.output)
@@ -184,7 +201,9 @@ def _add_inputs(command: ArgumentParser, loads_tables: bool) -> None:
     origin.add_argument("--database", help="database of the Spark catalog that holds the tables")
     origin.add_argument("--jdbc", type=_json_file, help="JSON file of JDBC options")
     command.add_argument("--warehouse", required=loads_tables, help="folder of the loaded tables")
-    command.add_argument("--rules", type=_json_file, help="JSON file of reporting rules")
+    command.add_argument(
+        "--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of reporting rules"
+    )
 
 
 def build_parser() -> ArgumentParser:
@@ -219,6 +238,13 @@ def build_parser() -> ArgumentParser:
     export.add_argument("store", help="folder of a store, such as OUTPUT/reports")
     export.add_argument("table", help="one of its tables, such as layout_product")
     export.add_argument("--part", type=_month, help="YYYY-MM; by default all months")
+    query = add(_query, "output", inputs=None)
+    query.add_argument("name", choices=ready_made(), metavar="name", help="one of those below")
+    query.add_argument("--data", required=True, help="folder of the tables")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in ready_made().items()
+    )
     return parser
 
 

@@ -36,10 +36,13 @@ class StatsLibrary:
             return update.write_parts(_TABLE, conform(stats, _TABLE), folder)
 
     def read_month(self, month: date) -> DataFrame:
-        folder = folder_name(month)
-        if folder not in self._store.parts(_TABLE):
-            raise InputError(f"{self._store.folder.root} has no model forecasts in {folder}")
-        return self._store.read(_TABLE, [folder])
+        """One month's rows, as filed here or in a Parquet folder that the models dropped off."""
+        name, files = folder_name(month), self._store.folder
+        if name in self._store.parts(_TABLE):
+            return self._store.read(_TABLE, [name])
+        if files.exists(name):
+            return conform(self._store.spark.read.parquet(files.path(name)), _TABLE)
+        raise InputError(f"{files.root} has no model forecasts in {name}")
 
     def inventory(self) -> DataFrame:
         """Rows, runs and forecast total per folder, going by the folder each row is read from."""

@@ -58,6 +58,12 @@ def test_a_stopped_job_exits_with_one_and_rules_come_from_a_file(spark, data, tm
     assert rows_of(rejected, "status") == [("missing_months",)]
 
 
+def test_a_query_is_written_only_to_a_new_folder(data, tmp_path):
+    words = ("query", "actuals_rollup", "--data", data, "--output", tmp_path / "result")
+    assert (run(*words), run(*words)) == (0, 1)
+    assert pq.read_table(tmp_path / "result")["actuals"].to_pylist() == [12.0]
+
+
 def test_a_dry_run_loads_nothing(data, tmp_path):
     assert run("load-marketing", "--data", data, "--warehouse", tmp_path, "--dry-run") == 0
     assert not any(tmp_path.iterdir())

@@ -1,14 +1,14 @@
 """Every ready-made query with an exact result, against its DuckDB statement on odd tables."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
 from aftercast.queries import analyses_sql, learned_sql, trends_sql
+from aftercast.queries.listing import ready_made
 from tests.support import assert_matches_sql, run_sql
 
-TOPICS = "facts dashboards trends loads reports checks controls dimensions analyses learned".split()
+QUERIES = ready_made()
 
 OTHER_NAMES = {
     "approx_frequent_keys": analyses_sql.FREQUENT_KEYS,
@@ -28,26 +28,18 @@ TESTED_BY_ACCURACY = {
 }
 
 
-def _queries():
-    for topic in TOPICS:
-        module = import_module(f"aftercast.queries.{topic}")
-        statements = vars(import_module(f"aftercast.queries.{topic}_sql"))
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                yield name, (query, statements.get(name.upper(), OTHER_NAMES.get(name)))
-
-
-QUERIES = dict(_queries())
+def statement_of(name):
+    beside_the_query = import_module(f"{QUERIES[name].__module__}_sql")
+    return OTHER_NAMES.get(name) or getattr(beside_the_query, name.upper())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SOME_COLUMNS.keys() - TESTED_BY_ACCURACY))
 def test_query_matches_its_statement(spark, odd_dir, name):
-    query, statement = QUERIES[name]
-    assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
 
 
 @pytest.mark.parametrize("name", SOME_COLUMNS)
 def test_exact_columns_match_their_statement(spark, odd_dir, name):
-    query, _ = QUERIES[name]
+    query = QUERIES[name]
     columns, _ = run_sql(SOME_COLUMNS[name], odd_dir)
     assert_matches_sql(query(spark, odd_dir).select(*columns), SOME_COLUMNS[name], odd_dir)

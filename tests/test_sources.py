@@ -176,3 +176,6 @@ def test_model_forecasts_are_filed_and_read_by_month(spark, build, tmp_path):
     assert ["2026-May" in file for file in library.read_month(MAY).inputFiles()] == [True]
     with pytest.raises(InputError, match="2026-Apr"):
         library.read_month(APRIL)
+    dropped_off = build.table("stats_forecast", [stat(month=APRIL)])
+    dropped_off.write.parquet(str(tmp_path / "stats_model_forecasts_2026-Apr"))
+    assert rows_of(library.read_month(APRIL)) == rows_of(dropped_off)
