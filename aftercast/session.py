@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -45,12 +46,29 @@ def build_session(
         map={**_AT_START, **(settings or {})}
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    prefer_settings(spark, TUNING)
     return spark
 
 
+def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that nobody has chosen a value for yet, and return their names."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    return open_names
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``prefer_settings``, but only for one block."""
+    applied = prefer_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster.
 

@@ -21,6 +21,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The folder with its scheme spelled out, for libraries other than Spark."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
