@@ -10,7 +10,8 @@ No machine can index a whole corpus, and most of it repeats nothing. So the work
 
 An anchor with very many hits would flood its home. It gets a route of its own, on which
 identical pieces are merged before they travel. If even the distinct ones overflow a shard, they
-go through the steps again with the whole window as anchor, which leaves one piece per route.
+are split over several. The windows that come first in theirs then go through the steps again
+with the whole window as anchor, which leaves one piece per route.
 Hashes only decide what meets; every mark rests on equal bytes.
 """
 
@@ -28,10 +29,12 @@ from pyspark.sql import functions as F
 from aftercast.llm.anchors import choose_anchors
 from aftercast.llm.frames import Rows, bind, chunked, map_rows, settle, texts_of
 from aftercast.llm.run_index import window_classes
-from aftercast.operators.relational import join_null_safe, union_all
+from aftercast.operators.relational import union_all
 
 MIN_BYTES = 100
 
+_JUDGED = "doc_id long, start long, stop long, data binary"
+
 
 class Sharding(NamedTuple):
     """How the work is divided. None of this changes the result.
@@ -40,7 +43,7 @@ class Sharding(NamedTuple):
         anchor_bytes: The length of an anchor, 8 at least.
         piece_bytes: Documents are handled in overlapping pieces of this many windows.
         common_hits: An anchor with more hits than this gets a route of its own.
-        route_bytes: Such a route is divided further if its distinct pieces are larger than this.
+        route_bytes: Such a route is split if its distinct pieces are larger than this.
         shard_bytes: Small routes share an index until it has this size.
     """
 
@@ -66,21 +69,19 @@ def repeated_spans(
     pending, marks = _cut_documents(docs, min_bytes, sharding.piece_bytes), []
     for anchor_bytes in sorted({min(sharding.anchor_bytes, min_bytes), min_bytes}):
         routed = _route(pending, min_bytes, anchor_bytes, sharding.common_hits)
-        common, indexed = routed.where("common"), routed.where("NOT common")
+        common = routed.where("common")
         distinct = _merge_identical(common)
         later_copies = common.join(distinct, ["doc_id", "base"], "left_anti")
         marks.append(later_copies.selectExpr("doc_id", "base AS start", "base + size AS stop"))
 
-        crowded = distinct.groupBy("route").agg(F.sum("size").alias("size"))
-        can_divide = F.lit(anchor_bytes < min_bytes)
-        crowded = crowded.where(can_divide & (F.col("size") > sharding.route_bytes))
-        crowded = settle(crowded.select("route"), "crowded")
-        roomy = join_null_safe(distinct, crowded, ["route"], "left_anti")
-        marks.append(_mark_shards(union_all([indexed, roomy]), min_bytes, sharding.shard_bytes))
-        if crowded.isEmpty():
+        if anchor_bytes < min_bytes:
+            distinct = _split_crowded(distinct, sharding.route_bytes)
+        pieces = union_all([routed.where("NOT common").withColumn("split", F.lit(False)), distinct])
+        judged = _index_shards(pieces, min_bytes, sharding.shard_bytes)
+        marks.append(judged.where("data IS NULL").drop("data"))
+        pending = judged.where("data IS NOT NULL").withColumnRenamed("start", "base")
+        if pending.isEmpty():
             break
-        pending = join_null_safe(distinct, crowded, ["route"], "left_semi")
-        pending = settle(pending.repartition("doc_id", "base"), "pending")
 
     spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
     maximal = _fuse(spans, lambda span, following: following["start"] <= span["stop"])
@@ -156,7 +157,8 @@ def _route(pieces: DataFrame, min_bytes: int, anchor_bytes: int, common_hits: in
         return (one["stop"] == following["start"]) & (one["route"] == following["route"])
 
     stretches = F.sort_array(F.collect_set(F.struct("start", "stop", "route", "common")))
-    by_piece = anchors.join(routes, "anchor").groupBy("doc_id", "base")
+    # Written down, the routes get a shuffle of their own, so Spark can split a hot anchor.
+    by_piece = anchors.join(settle(routes, "routes"), "anchor").groupBy("doc_id", "base")
     cuts = settle(by_piece.agg(_fuse(stretches, travel_together).alias("cuts")), "cuts")
 
     size = F.col("stop") - F.col("start") + min_bytes - 1
@@ -179,38 +181,57 @@ def _merge_identical(pieces: DataFrame) -> DataFrame:
     return settle(merged.select("route", "earliest.*", "size", "data"), "distinct")
 
 
-def _mark_shards(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """Index whole routes, a shard at a time, and return the spans that are later copies."""
+def _split_crowded(pieces: DataFrame, route_bytes: int) -> DataFrame:
+    """Deal the pieces of each route above ``route_bytes`` to enough routes, marked ``split``."""
+    shares = F.ceil(F.sum("size") / route_bytes).alias("shares")
+    crowded = settle(pieces.groupBy("route").agg(shares).where("shares > 1"), "crowded")
+    share = F.coalesce(F.pmod(F.xxhash64("doc_id", "base"), "shares"), F.lit(0))
+    dealt = {"route": F.col("route").bitwiseXOR(share), "split": F.isnotnull("shares")}
+    return pieces.join(crowded, "route", "left").withColumns(dealt)
+
+
+def _index_shards(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """Index whole routes, a shard at a time, and return the spans that are later copies.
 
-    def mark(rows: Rows) -> Rows:
+    What is left of a ``split`` piece may still have a copy elsewhere; it comes with its ``data``.
+    """
+
+    def judge(rows: Rows) -> Rows:
         routes = (list(route) for _, route in groupby(rows, itemgetter(0)))
-        for shard in chunked(routes, lambda route: sum(len(row[3]) for row in route), shard_bytes):
-            _, doc_ids, bases, texts = zip(*chain.from_iterable(shard))
-            yield from _later_copies(np.array(doc_ids), np.array(bases), texts, min_bytes)
+        for shard in chunked(routes, lambda route: sum(len(row[-1]) for row in route), shard_bytes):
+            _, *columns, texts = zip(*chain.from_iterable(shard))
+            yield from _judge_shard(*map(np.array, columns), texts, min_bytes)
 
-    dealt = pieces.select("route", "doc_id", "base", "data").repartition("route")
-    return map_rows(dealt.sortWithinPartitions("route"), mark, "doc_id long, start long, stop long")
+    dealt = pieces.selectExpr("route", "doc_id", "base", "split IS TRUE AS split", "data")
+    dealt = dealt.repartition("route").sortWithinPartitions("route")
+    return settle(map_rows(dealt, judge, _JUDGED), "judged")
 
 
-def _later_copies(
-    doc_ids: np.ndarray, bases: np.ndarray, texts: Sequence[bytes], width: int
+def _judge_shard(
+    doc_ids: np.ndarray, bases: np.ndarray, split: np.ndarray, texts: Sequence[bytes], width: int
 ) -> Rows:
-    edges = np.cumsum([0, *map(len, texts)])
-    sizes, positions, shifts = np.diff(edges), np.arange(edges[-1]), bases - edges[:-1]
+    text, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    sizes, positions, shifts = np.diff(edges), np.arange(len(text)), bases - edges[:-1]
     is_window = positions + width <= np.repeat(edges[1:], sizes)
     # Places order windows as the corpus does. One that runs into the next piece has none.
     doc_ranks, nowhere = np.unique(doc_ids, return_inverse=True)[1], np.iinfo(np.int64).max
     places = np.where(is_window, positions + np.repeat((doc_ranks << 32) + shifts, sizes), nowhere)
 
-    classes = window_classes(b"".join(texts), width)
-    earliest = np.full(len(places), nowhere)
+    classes = window_classes(text, width)
+    earliest = np.full(len(text), nowhere)
     np.minimum.at(earliest, classes, places)
-    is_copy = is_window & (places > earliest[classes])
-
-    starts, stops = np.flatnonzero(np.diff(is_copy, prepend=False, append=False)).reshape(-1, 2).T
-    piece = np.searchsorted(edges, starts, "right") - 1
-    starts, stops = starts + shifts[piece], stops + shifts[piece] + width - 1
-    return zip(doc_ids[piece].tolist(), starts.tolist(), stops.tolist())
+    is_first = places == earliest[classes]
+
+    def spans(chosen: np.ndarray, with_data: bool) -> Rows:
+        runs = np.flatnonzero(np.diff(is_window & chosen, prepend=False, append=False))
+        starts, stops = runs[::2], runs[1::2] + width - 1
+        piece = np.searchsorted(edges, starts, "right") - 1
+        found = np.column_stack([doc_ids[piece], shifts[piece], starts, stops])
+        for doc_id, shift, start, stop in found.tolist():
+            yield doc_id, start + shift, stop + shift, text[start:stop] if with_data else None
+
+    yield from spans(~is_first, with_data=False)
+    yield from spans(is_first & np.repeat(split, sizes), with_data=True)
 
 
 def _fuse(spans: Column, adjoin: Callable[[Column, Column], Column]) -> Column:
