@@ -152,7 +152,7 @@ def format_conversations(
             flat.visit_turn(role, parts)
         formatted = "".join(flat.written)
         texts, controls = template.split_controls(formatted)
-        plain_tokens = len(controls) + sum(len(encoder.encode(text)) for text in texts if text)
+        plain_tokens = len(controls) + sum(map(len, encoder.encode(list(filter(None, texts)))))
         n_tokens = plain_tokens + sum(tokens - 1 for *_, tokens in flat.attachments)
         return len(rows), formatted, flat.loss_spans, flat.attachments, n_tokens
 

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.llm.differencing import fit_windows
-from aftercast.llm.frames import Rows, map_rows, texts_of
+from aftercast.llm.frames import Rows, chunked, map_rows, texts_of
 from aftercast.llm.tokens import TOKEN_ID, TextEncoder
 
+_CHARS_AT_ONCE = 12 << 20
 _SEQUENCES = (
     "sequence_id long, n_tokens long, token_ids binary, "
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
@@ -30,6 +31,7 @@ _SEQUENCES = (
 
 
 class _Piece(NamedTuple):
+    group: int
     doc_id: int
     start: int
     doc_tokens: int
@@ -57,15 +59,16 @@ def pack_documents(
     """
 
     def cut(rows: Rows) -> Iterator[_Piece]:
-        for _, doc_id, text in rows:
-            ids = np.append(encoder.encode(text), TOKEN_ID.type(end_id))
-            for start, stop in pairwise(_cuts(len(ids), capacity, filler_tokens)):
-                yield _Piece(doc_id, start, len(ids), ids[start:stop].copy())
+        for chunk in chunked(rows, lambda row: len(row[2]) + 100, _CHARS_AT_ONCE):
+            groups, doc_ids, texts = zip(*chunk)
+            for group, doc_id, text_ids in zip(groups, doc_ids, encoder.encode(texts)):
+                ids = np.append(text_ids, TOKEN_ID.type(end_id))
+                for start, stop in pairwise(_cuts(len(ids), capacity, filler_tokens)):
+                    yield _Piece(group, doc_id, start, len(ids), ids[start:stop].copy())
 
     def pack(rows: Rows) -> Rows:
-        for group, members in groupby(rows, itemgetter(0)):
-            sequences = _fill_sequences(cut(members), capacity, 8 * group_docs)
-            for number, pieces in enumerate(sequences):
+        for group, members in groupby(cut(rows), itemgetter(0)):
+            for number, pieces in enumerate(_fill_sequences(members, capacity, 8 * group_docs)):
                 yield group << 32 | number, *_lay_out(pieces, capacity, pad_id)
 
     texts = texts_of(docs)
@@ -114,7 +117,7 @@ def _fill_sequences(
 
 def _lay_out(pieces: list[_Piece], capacity: int, pad_id: int) -> tuple[int, bytes, list[tuple]]:
     tokens, placed, used = np.full(capacity, pad_id, TOKEN_ID), [], 0
-    for doc_id, start, doc_tokens, ids in pieces:
+    for _, doc_id, start, doc_tokens, ids in pieces:
         tokens[used : used + len(ids)] = ids
         placed.append((doc_id, start, len(ids), doc_tokens, used))
         used += len(ids)

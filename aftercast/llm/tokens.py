@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import os
-from itertools import batched, compress, count, pairwise
-from operator import not_
+from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
-_SEPARATOR = b" ^ "
+_SEPARATOR = " ^ "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,22 +29,23 @@ class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, sent to the executors once.
 
     Set ``word_by_word`` only for one that drops white space and never looks across it. Each
-    distinct word is then encoded once and looked up afterwards, which is several times faster.
+    distinct word is then encoded once and looked up afterwards, which is several times faster
+    when a call brings some megabytes of text.
     """
 
     def __init__(self, spark: SparkSession, path: str, word_by_word: bool = False) -> None:
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
         self._word_by_word = word_by_word
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text, without any added special tokens."""
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each whole text, without any added special tokens."""
         # A worker keeps a broadcast between its tasks, and with it the words that it has met.
         kept = self._shared.value
         if "encoder" not in kept:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kind = _WordEncoder if self._word_by_word else _PlainEncoder
             kept["encoder"] = kind(Tokenizer.from_str(kept["definition"]))
-        return kept["encoder"].encode(text)
+        return kept["encoder"].encode(texts)
 
 
 class _PlainEncoder:
@@ -51,36 +54,50 @@ class _PlainEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
 
-    def encode(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text])[0].ids, TOKEN_ID) for text in texts]
 
 
 class _WordEncoder:
-    """Remembers a bounded number of words. The newest go first, as common ones turn up early."""
+    """Keeps the words that it meets most often, and their ids, in Arrow arrays."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._plain = _PlainEncoder(tokenizer)
-        (self._separator_id,) = self._plain.encode(_SEPARATOR.decode())
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        words, known = text.encode().split(), self._known
-        spellings = list(map(known.get, words))
-        for places in batched(compress(count(), map(not_, spellings)), _WORDS_PER_CALL):
-            new_words = [words[at] for at in places]
-            for at, word, spelling in zip(places, new_words, self._spell(new_words)):
-                spellings[at] = known[word] = spelling
-        if len(known) > _REMEMBERED_WORDS:
-            for _ in range(len(known) - _REMEMBERED_WORDS * 7 // 8):
-                known.popitem()
-        return np.frombuffer(b"".join(spellings), TOKEN_ID)
-
-    def _spell(self, words: list[bytes]) -> list[bytes]:
-        """Encode the words in one call, unless one of them could be mistaken for the separator."""
-        ids = self._plain.encode(_SEPARATOR.join([b"", *words, b""]).decode())
-        separators = (np.flatnonzero(ids == self._separator_id) * ids.itemsize).tolist()
-        if len(separators) != len(words) + 1:
-            return [self._plain.encode(word.decode()).tobytes() for word in words]
-        data, skip = ids.tobytes(), ids.itemsize
-        return [data[before + skip : after] for before, after in pairwise(separators)]
+        [[self._separator_id]] = self._plain.encode([_SEPARATOR])
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.zeros(0, np.int64)
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        known = len(self._words)
+        # Codes are given in order of appearance, so the known words keep theirs.
+        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        self._words, codes = coded.dictionary, coded.indices[known:]
+        starts = range(known, len(self._words), _WORDS_PER_CALL)
+        learned = (self._spell(self._words.slice(start, _WORDS_PER_CALL)) for start in starts)
+        self._ids = pa.concat_arrays([self._ids, *learned])
+
+        spelled = self._ids.take(codes)
+        text_ends = spelled.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
+        self._forget_rare_words(codes.to_numpy())
+        return np.split(spelled.flatten().to_numpy(), text_ends)[:-1]
+
+    def _spell(self, unknown: pa.Array) -> pa.Array:
+        """Encode words in one call, unless one of them could be mistaken for the separator."""
+        words = unknown.to_numpy(zero_copy_only=False).tolist()
+        (ids,) = self._plain.encode([_SEPARATOR.join([*words, ""])])
+        ends = np.flatnonzero(ids == self._separator_id)
+        if len(ends) != len(words):
+            return pa.array(self._plain.encode(words), self._ids.type)
+        offsets = np.concatenate([[0], ends - np.arange(len(words))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _forget_rare_words(self, used: np.ndarray) -> None:
+        uses = np.bincount(used, minlength=len(self._words))
+        uses[: len(self._uses)] += self._uses
+        if len(uses) > _REMEMBERED_WORDS:
+            kept = np.argsort(-uses)[:_REMEMBERED_WORDS]
+            self._words, self._ids, uses = self._words.take(kept), self._ids.take(kept), uses[kept]
+        self._uses = uses

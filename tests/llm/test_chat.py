@@ -67,7 +67,7 @@ def test_parts_become_ordered_placeholders_with_expanded_counts(build, encoder):
         ("image", None, 62, 2 * 256),
     ]
     assert [row.formatted[start:stop] for start, stop in row.loss_spans] == [r"<\/s>", "ok"]
-    words = sum(len(encoder.encode(text)) for text in ("Compare", r"<\/s>", "ok", "tool"))
+    words = sum(map(len, encoder.encode(["Compare", r"<\/s>", "ok", "tool"])))
     assert row.n_tokens == words + 7 + 768 + 75 + 1536 + 512
     digests = chat.digest_conversations(formatted)
     assert rows_of(digests, "turns_sha256", "loss_sha256", "n_attachments") == [

@@ -35,16 +35,16 @@ tricky = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\0'sSe\u0301ΣİÉ1.!^😀", "'ll", "<|en
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.text() | st.lists(st.sampled_from(tricky)).map("".join))
-def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, text):
-    assert encoder.encode(text).tolist() == plain_ids(text)
+@given(st.lists(st.text() | st.lists(st.sampled_from(tricky)).map("".join), max_size=5))
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts):
+    assert [ids.tolist() for ids in encoder.encode(texts)] == list(map(plain_ids, texts))
 
 
 def test_forgetting_words_changes_no_ids(spark, vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
     forgetful = tokens.TextEncoder(spark, vocabulary, word_by_word=True)
     for text in map(prose, (1, 2, 1, 3)):
-        assert forgetful.encode(text).tolist() == plain_ids(text)
+        assert forgetful.encode([text])[0].tolist() == plain_ids(text)
 
 
 def test_differencing_gives_the_known_partitions():
