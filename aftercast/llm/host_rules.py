@@ -47,21 +47,24 @@ def measure_texts(docs: DataFrame, *carried: Column | str) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.when(
-            F.size("words") > WINDOW_WORDS, bind(_windows(F.col("words")), _repeated_words)
-        ).otherwise(0),
+        "n_repeat_words": _repeated_words(F.col("words")),
     }
     as_long = {name: value.cast("long") for name, value in measures.items()}
     return split.withColumns(as_long).drop("text", "words", "lines")
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS)))
+def _repeated_words(words: Column) -> Column:
+    """Sorting puts equal windows side by side.
 
+    Most texts repeat none, which hashes show at less cost; only the others are spelled out.
+    """
+
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + ahead) for ahead in range(WINDOW_WORDS)))
 
-def _repeated_words(windows: Column) -> Column:
-    """Sorting puts equal windows side by side. Texts without a repeat are spared the sort."""
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def starts_of_twins(ranked: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
@@ -73,11 +76,16 @@ def _repeated_words(windows: Column) -> Column:
         added = F.transform(
             starts, lambda start, at: F.least(F.lit(WINDOW_WORDS), start - F.get(starts, at - 1))
         )
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
-
-    placed = F.transform(windows, lambda one, at: F.struct(one.alias("words"), at.alias("start")))
-    covered = bind(bind(F.sort_array(placed), starts_of_twins), words_covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+
+    windows = F.size(words) - WINDOW_WORDS + 1
+    every_start = F.sequence(F.lit(0), windows - 1)
+    ranked_windows = F.sort_array(F.transform(every_start, spelled))
+    return (
+        F.when(windows < 2, 0)
+        .when(F.size(F.array_distinct(F.transform(every_start, hashed))) == windows, 0)
+        .otherwise(bind(bind(ranked_windows, starts_of_twins), words_covered))
+    )
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
