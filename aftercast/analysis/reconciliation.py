@@ -1,17 +1,15 @@
 """Scaling the model forecasts until they fit marketing's totals per family and per manager.
 
-The method is iterative proportional fitting. Each month, units and BU is a problem of its
-own, a block. A block that is known to be small is solved within one task. A larger one is
-solved across the cluster, with a join and an aggregation for every scaling.
+The method is iterative proportional fitting. Each month, units and BU is a problem of its own,
+a block, and all blocks are solved together with a join and an aggregation for every scaling.
+A fitted value is its start value times a factor for its family and one for its manager, so the
+scalings work on sums per family and manager, and only factors change hands.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from aftercast.operators.fact import FACT_KEY, scored
 from aftercast.operators.relational import join_null_safe, sums
@@ -20,53 +18,41 @@ from aftercast.storage import materialize
 BLOCK = ("month_start", "units", "bu_code")
 MARGINS = ("product_family", "marketing_manager")
 
+_SCALINGS_PER_TABLE = 6
 
-def _fit_in_tasks(rows: DataFrame, sweeps: int) -> DataFrame:
-    def fit(block: pa.Table) -> pa.Table:
-        fitted, plan = block["stats_fcast"].to_numpy(), block["marketing_fcast"].to_numpy()
-        names = (block[margin].combine_chunks() for margin in MARGINS)
-        margins = [n.dictionary_encode(null_encoding="encode").indices.to_numpy() for n in names]
-        for group in margins * sweeps:
-            fitted = fitted * (np.bincount(group, plan) / np.bincount(group, fitted))[group]
-        return block.append_column("reconciled_fcast", pa.array(fitted))
 
-    schema = StructType([*rows.schema, StructField("reconciled_fcast", DoubleType())])
-    return rows.groupBy(*BLOCK).applyInArrow(fit, schema)
+def _fit_factors(cells: DataFrame, sweeps: int) -> dict[str, DataFrame]:
+    """Each margin's factors, worked out from the other's in turn.
 
-
-def _fit_by_joins(rows: DataFrame, sweeps: int) -> DataFrame:
-    """A fitted value is the start value times a factor for its family and one for its manager.
-
-    Each scaling works one of the two out from the other, so only factors change hands.
+    The lineage is cut every few scalings, and at the last two, which are the result.
     """
-    cells = rows.groupBy(*BLOCK, *MARGINS).agg(*sums("stats_fcast", "marketing_fcast"))
-    cells = materialize(cells, "cells")
+    scalings = MARGINS * sweeps
     scaled, factors = cells.withColumn("factor", F.lit(1.0)), {}
-    for margin in MARGINS * sweeps:
+    for done, margin in enumerate(scalings, start=1):
         needed = F.expr("sum(marketing_fcast) / sum(stats_fcast * factor) AS factor")
-        factors[margin] = materialize(scaled.groupBy(*BLOCK, margin).agg(needed), "factors")
+        factors[margin] = scaled.groupBy(*BLOCK, margin).agg(needed)
+        if done % _SCALINGS_PER_TABLE == 0 or done > len(scalings) - len(MARGINS):
+            factors[margin] = materialize(factors[margin], "factors")
         scaled = join_null_safe(cells, factors[margin], [*BLOCK, margin])
-
-    fitted = rows.withColumn("reconciled_fcast", F.col("stats_fcast"))
-    for margin, factor in factors.items():
-        fitted = join_null_safe(fitted, factor, [*BLOCK, margin])
-        fitted = fitted.withColumn("reconciled_fcast", F.expr("reconciled_fcast * factor"))
-        fitted = fitted.drop("factor")
-    return fitted
+    return factors
 
 
-def reconcile_stats_to_plan(
-    fact: DataFrame, sweeps: int = 10, rows_per_task: int = 250_000
-) -> DataFrame:
+def reconcile_stats_to_plan(fact: DataFrame, sweeps: int = 10) -> DataFrame:
     """Add ``reconciled_fcast`` to the scored fact rows whose two forecasts are both positive.
 
     A sweep scales to the families and then to the managers, so the managers' totals fit exactly.
     """
     usable = scored(fact).where("stats_fcast > 0 AND marketing_fcast > 0")
     rows = materialize(usable.select(*FACT_KEY, "stats_fcast", "marketing_fcast"), "forecasts")
-    large = rows.groupBy(*BLOCK).count().where(F.col("count") > rows_per_task)
-    if large.isEmpty():
-        return _fit_in_tasks(rows, sweeps)
-    small_blocks = _fit_in_tasks(join_null_safe(rows, large, BLOCK, "left_anti"), sweeps)
-    large_blocks = _fit_by_joins(join_null_safe(rows, large, BLOCK, "left_semi"), sweeps)
-    return small_blocks.unionByName(large_blocks)
+    cells = rows.groupBy(*BLOCK, *MARGINS).agg(*sums("stats_fcast", "marketing_fcast")).persist()
+    try:
+        factors = _fit_factors(cells, sweeps)
+    finally:
+        cells.unpersist()
+
+    fitted = rows.withColumn("reconciled_fcast", F.col("stats_fcast"))
+    for margin, factor in factors.items():
+        fitted = join_null_safe(fitted, factor, [*BLOCK, margin])
+        fitted = fitted.withColumn("reconciled_fcast", F.expr("reconciled_fcast * factor"))
+        fitted = fitted.drop("factor")
+    return fitted

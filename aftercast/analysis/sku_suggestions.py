@@ -5,9 +5,10 @@ two edits touch at most two of them, so whatever lies outside some pair of segme
 unchanged in the mistyped code, shifted by at most one place per edit. Each SKU is filed under
 those remainders, each code looks up the ones it could contain, and only hits are measured.
 
-SKUs that look alike can crowd under one remainder. Such a bucket is not joined. Its SKUs and
-the codes that hit it go through the search again with finer segments, until no bucket is
-crowded or a segment is one character, at which point every hit is a true match.
+Segments are spread over the stretch in which a group's SKUs differ, so a long common beginning
+or end costs nothing. SKUs that look alike can still crowd under one remainder. Such a bucket is
+not joined. It becomes a group of its own, which is searched again on just the segments that were
+cut out. That stretch shrinks to a third each time, and no text takes more than 15 rows a group.
 """
 
 from __future__ import annotations
@@ -23,86 +24,120 @@ from aftercast.storage import materialize
 
 MAX_DISTANCE = 2
 
-_FIRST_SEGMENTS = 6
-_REFINEMENT = 4
+_SEGMENTS = 6
 
 
-def _buckets(texts: DataFrame, segments: int) -> DataFrame:
-    """One ``bucket`` per text and pair of segments that is cut out of it.
+def _shared_start(texts: str) -> str:
+    """How many leading characters a group shares: as many as its least and greatest text do."""
+    same = f"zip_with(split(min({texts}), ''), split(max({texts}), ''), (a, b) -> a = b)"
+    return f"int(greatest(array_position({same}, false) - 1, 0))"
 
-    The segments are those of a SKU of ``size`` characters. In the text at hand the first one
-    cut out is longer by ``first_gain``, and the second by the rest of the difference in length.
+
+def _groups(skus: DataFrame) -> DataFrame:
+    """Where the ``core`` texts of each group and size start to differ, and over what ``width``."""
+    lead, trail = _shared_start("core"), _shared_start("reverse(core)")
+    extent = F.expr(f"{lead} AS lead"), F.expr(f"size - {lead} - {trail} AS width")
+    return materialize(skus.groupBy("bucket", "size").agg(*extent), "groups")
+
+
+def _buckets(texts: DataFrame, groups: DataFrame, distance: int) -> DataFrame:
+    """One ``bucket`` per text and pair of segments, which are cut out to be its next ``core``.
+
+    The segments are those of a SKU's core of ``size`` characters. In the core at hand the first
+    one is longer by ``first_gain``, and the second by the rest of the difference in length. For a
+    single edit, enough neighbouring pairs to cover all segments will do.
     """
+
+    def edge(segment: str) -> str:
+        inner = f"lead + int(bigint(width) * ({segment}) DIV parts)"
+        return f"CASE {segment} WHEN 0 THEN 0 WHEN parts THEN size ELSE {inner} END"
+
+    covering = "second = first + 1 AND (first % 2 = 0 OR second = parts - 1)"
     return (
-        texts.withColumn("parts", F.expr(f"greatest(least(size, {segments}), 2)"))
+        texts.join(groups, ["bucket", "size"])
+        .withColumn("parts", F.expr(f"greatest(least(width, {_SEGMENTS}), 2)"))
         .withColumn("first", F.expr("explode(sequence(0, parts - 2))"))
         .withColumn("second", F.expr("explode(sequence(first + 1, parts - 1))"))
+        .where("true" if distance > 1 else covering)
         .withColumns(
             {
-                "head_end": F.expr("int(bigint(size) * first DIV parts)"),
-                "body_start": F.expr("int(bigint(size) * (first + 1) DIV parts) + first_gain"),
-                "body_end": F.expr("int(bigint(size) * second DIV parts) + first_gain"),
-                "tail_size": F.expr("size - int(bigint(size) * (second + 1) DIV parts)"),
+                "head_end": F.expr(edge("first")),
+                "body_start": F.expr(f"{edge('first + 1')} + first_gain"),
+                "body_end": F.expr(f"{edge('second')} + first_gain"),
+                "tail_start": F.expr(f"{edge('second + 1')} + length(core) - size"),
             }
         )
+        .where("head_end <= body_start AND body_end <= tail_start")
         .selectExpr(
             "bu_key",
             "text",
+            f"width > {_SEGMENTS} AS divisible",
             """xxhash64(
-                bu_key, size, first, second,
-                left(text, head_end),
-                substring(text, body_start + 1, body_end - body_start),
-                right(text, tail_size)
+                bucket, size, first, second,
+                left(core, head_end),
+                substring(core, body_start + 1, body_end - body_start),
+                substring(core, tail_start + 1)
             ) AS bucket""",
+            """substring(core, head_end + 1, body_start - head_end)
+                || substring(core, body_end + 1, tail_start - body_end) AS core""",
         )
     )
 
 
-def _sku_buckets(skus: DataFrame, segments: int) -> DataFrame:
-    exact = skus.selectExpr("bu_key", "text", "length(text) AS size", "0 AS first_gain")
-    return _buckets(exact, segments)
-
-
-def _code_buckets(codes: DataFrame, sizes: DataFrame, segments: int) -> DataFrame:
-    """Try each way that two edits can change a length, for the SKU lengths that the BU has."""
-    guesses = (
-        codes.withColumn("first_gain", F.expr("explode(array(-1, 0, 1))"))
-        .withColumn("second_gain", F.expr("explode(array(-1, 0, 1))"))
-        .withColumn("size", F.expr("length(text) - first_gain - second_gain"))
-        .join(sizes, ["bu_key", "size"], "left_semi")
+def _guess_sizes(codes: DataFrame, distance: int) -> DataFrame:
+    """Try each way in which the edits can have changed a length."""
+    first_gains = [-1, 0, 1] if distance > 1 else [0]
+    return (
+        codes.withColumn("first_gain", F.explode(F.lit(first_gains)))
+        .withColumn("second_gain", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("size", F.expr("length(core) - first_gain - second_gain"))
     )
-    return _buckets(guesses, segments)
 
 
-def near_matches(codes: DataFrame, skus: DataFrame, crowd: int = 100) -> DataFrame:
-    """Every pair of a ``code`` and a ``sku`` of one BU within two edits, possibly more than once.
+def near_matches(
+    codes: DataFrame, skus: DataFrame, crowd: int = 100, distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Every ``code`` and ``sku`` of one BU within one or two edits, possibly more than once.
 
     Both inputs hold distinct rows of ``bu_key`` and a non-empty ``text``.
     """
-    sizes = skus.selectExpr("bu_key", "length(text) AS size").distinct()
-    found, segments = [], _FIRST_SEGMENTS
+    whole = {"bucket": F.xxhash64("bu_key"), "core": F.col("text")}
+    codes, skus, found = codes.withColumns(whole), skus.withColumns(whole), []
     while True:
-        filed, sought = _sku_buckets(skus, segments), _code_buckets(codes, sizes, segments)
-        divisible = filed.where(F.length("text") > segments)
-        crowded = divisible.groupBy("bucket").count().where(F.col("count") > crowd)
-        crowded = materialize(crowded, "buckets")
+        skus = skus.withColumns({"size": F.length("core"), "first_gain": F.lit(0)})
+        groups = _groups(skus)
+        filed = _buckets(skus, groups, distance)
+        sought = materialize(_buckets(_guess_sizes(codes, distance), groups, distance).distinct())
+        filed = materialize(filed.join(sought, "bucket", "left_semi"), "filed")
+        crowded = filed.where("divisible").groupBy("bucket").count().where(F.col("count") > crowd)
+        roomy = filed.join(crowded, "bucket", "left_anti")
         found.append(
-            sought.withColumnRenamed("text", "code").join(
-                filed.join(crowded, "bucket", "left_anti").withColumnRenamed("text", "sku"),
-                ["bucket", "bu_key"],
+            sought.selectExpr("bucket", "bu_key", "text AS code").join(
+                roomy.selectExpr("bucket", "bu_key", "text AS sku"), ["bucket", "bu_key"]
             )
         )
         if crowded.isEmpty():
             break
-        skus, codes = (
-            materialize(side.join(crowded, "bucket", "left_semi").drop("bucket").distinct())
-            for side in (filed, sought)
-        )
-        if codes.isEmpty():
-            break
-        segments *= _REFINEMENT
-    distance = F.levenshtein("code", "sku", MAX_DISTANCE).alias("distance")
-    return union_all(found).select("bu_key", "code", "sku", distance).where("distance >= 0")
+        skus, codes = (side.join(crowded, "bucket", "left_semi") for side in (filed, sought))
+    measured = F.levenshtein("code", "sku", distance).alias("distance")
+    return union_all(found).select("bu_key", "code", "sku", measured).where("distance >= 0")
+
+
+def nearest_skus(codes: DataFrame, skus: DataFrame) -> DataFrame:
+    """The nearest ``sku`` of each ``code`` that has one within two edits; of equals, the least.
+
+    Only the codes without a SKU one edit away go on to the costlier search for two.
+    """
+
+    def nearest(sought: DataFrame, distance: int) -> DataFrame:
+        matches = near_matches(sought, skus, distance=distance).groupBy("bu_key", "code")
+        best = matches.agg(F.min(F.struct("distance", "sku")).alias("best"))
+        return best.select("bu_key", "code", "best.sku", "best.distance")
+
+    one_off = materialize(nearest(codes, 1), "nearest")
+    settled = one_off.selectExpr("bu_key", "code AS text")
+    left = codes.join(settled, ["bu_key", "text"], "left_anti")
+    return one_off.unionByName(nearest(left, MAX_DISTANCE))
 
 
 def suggest_skus(
@@ -110,6 +145,7 @@ def suggest_skus(
 ) -> DataFrame:
     """Each unmapped code with its row count and the nearest SKU of its BU, if one is near."""
     skus = sku_map(catalog, rules).where("sku_key != ''").select(*SKU_KEY).distinct()
+    skus = materialize(skus, "skus")
     unmapped = materialize(
         reportable(marketing, rules)
         .groupBy(*SKU_KEY)
@@ -119,13 +155,8 @@ def suggest_skus(
         .selectExpr("bu_key", "sku_key AS product_key", "skipped_rows"),
         "unmapped",
     )
-    matches = near_matches(
+    nearest = nearest_skus(
         unmapped.selectExpr("bu_key", "product_key AS text"),
         skus.selectExpr("bu_key", "sku_key AS text"),
-    )
-    nearest = matches.groupBy("bu_key", F.col("code").alias("product_key")).agg(
-        F.min(F.struct("distance", "sku")).alias("nearest")
-    )
-    return unmapped.join(nearest, ["bu_key", "product_key"], "left").selectExpr(
-        *unmapped.columns, "nearest.sku AS suggested_sku", "nearest.distance"
-    )
+    ).withColumnsRenamed({"code": "product_key", "sku": "suggested_sku"})
+    return unmapped.join(nearest, ["bu_key", "product_key"], "left")

@@ -6,11 +6,13 @@ from itertools import accumulate, product
 
 import pytest
 
+from aftercast.analysis import sku_suggestions
 from aftercast.analysis.reconciliation import reconcile_stats_to_plan
 from aftercast.analysis.sku_clusters import connected_components, shared_sku_clusters
 from aftercast.analysis.sku_suggestions import near_matches
 from aftercast.operators.fact import build_fact
 from aftercast.operators.relational import number_rows
+from aftercast.storage import materialize
 from tests.support import assert_same_rows, group, marketing, rows_of, settings, stat
 
 
@@ -97,8 +99,45 @@ def test_no_near_match_is_missed(build, crowd):
     }
 
 
-@pytest.mark.parametrize("rows_per_task", [5, 1000])
-def test_proportional_fitting_is_the_same_within_a_task_and_across_many(build, rows_per_task):
+def test_long_codes_with_common_beginnings_take_few_rows(build, monkeypatch):
+    # Made-up codes of 200 characters in two families, and deliberately mistyped ones.
+    chance, written = random.Random(5), []
+    beginnings = ["".join(chance.choices("ABCDEFGH-", k=196)) for _ in range(2)]
+    skus = [f"{beginning}{7 * number:04d}" for beginning in beginnings for number in range(1000)]
+    codes = {mistype(sku, chance, "A1") for sku in skus[::50]}
+    codes |= {sku[:195] + mistype(sku[195:], chance, "A1") for sku in skus[::100]}
+    codes, skus = (
+        build.frame("bu_key string, text string", product(["D1"], texts)) for texts in (codes, skus)
+    )
+
+    def counted(rows, *label):
+        written.append(materialize(rows, *label))
+        return written[-1]
+
+    monkeypatch.setattr(sku_suggestions, "materialize", counted)
+    all_pairs = codes.toDF("bu_key", "code").join(skus.toDF("bu_key", "sku"), "bu_key")
+    near = all_pairs.selectExpr("*", "levenshtein(code, sku, 2) AS distance").where("distance >= 0")
+    assert set(near_matches(codes, skus).collect()) == set(near.collect())
+    assert sum(table.count() for table in written) < 100 * skus.count()
+
+
+def test_a_suggestion_is_the_nearest_then_the_least_sku_of_the_bu(build):
+    catalog = [group(skus="PART-B|PART-A|BOLT-19|BOLT-00"), group("G2", "ELSE", "D300")]
+    codes = [" part-c", "PART-C", "BOLT-1", "BOLT", "OLT-X0", "ELSE", "PART-A"]
+    suggested = sku_suggestions.suggest_skus(
+        build.table("marketing_forecast", list(map(marketing, codes))),
+        build.table("product_catalog", catalog),
+    )
+    assert rows_of(suggested.drop("bu_key")) == [
+        ("BOLT", 1, None, None),
+        ("BOLT-1", 1, "BOLT-19", 1),
+        ("ELSE", 1, None, None),
+        ("OLT-X0", 1, "BOLT-00", 2),
+        ("PART-C", 2, "PART-A", 1),
+    ]
+
+
+def test_all_ten_sweeps_of_proportional_fitting_equal_a_plain_loop(build):
     chance = random.Random(4)
     items = [
         {
@@ -125,12 +164,12 @@ def test_proportional_fitting_is_the_same_within_a_task_and_across_many(build, r
         marketing_forecast=[marketing(i["name"], i["plan"], bu=i["bu"]) for i in items],
         stats_forecast=[stat(i["name"], i["value"], bu=i["bu"]) for i in items],
     )
-    for margin in ("family", "manager") * 2:
+    for margin in ("family", "manager") * 10:
         for key in {(i["bu"], i[margin]) for i in items}:
             peers = [i for i in items if (i["bu"], i[margin]) == key]
             factor = sum(i["plan"] for i in peers) / sum(i["value"] for i in peers)
             for item in peers:
                 item["value"] *= factor
-    fitted = reconcile_stats_to_plan(build_fact(inputs), sweeps=2, rows_per_task=rows_per_task)
+    fitted = reconcile_stats_to_plan(build_fact(inputs))
     expected = [(item["name"], item["value"]) for item in items]
     assert_same_rows(rows_of(fitted, "product", "reconciled_fcast"), expected)
