@@ -21,8 +21,10 @@ _DIALECT = {
 # By default Spark reads both an empty cell and "" as null. Naming a Unicode noncharacter as
 # the null marker leaves the first null and keeps the second as empty text.
 _READING = {**_DIALECT, "nullValue": chr(0xFFFF)}
-# One record: quoted stretches, which may hold line breaks, and other text up to the line's end.
-_RECORD = r'(?!\z)((?:"[^"]*+"|[^\r\n])*+)(?:\r\n|\r|\n|\z)'
+# Only a quote at the start of a field opens a stretch that may hold commas and line breaks.
+_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_FIELD_AND_COMMA = rf"\G{_FIELD},"
+_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\r|\n|\z)"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -49,14 +51,14 @@ def land_sheets(spark: SparkSession, path: str, snapshot_month: date) -> DataFra
     """Turn header-less sheet exports, one file per sheet, into ``marketing_sheet`` lines.
 
     Spark's CSV reader does not number lines, so each file, which cannot be larger than a
-    spreadsheet, is split where it is read. A line ends with its last filled cell, and a
-    sheet's id is a hash of its file's path.
+    spreadsheet, is split where it is read. A line has a cell for each of its fields, empty
+    ones included, up to the last that a sheet uses. A sheet's id is a hash of its file's path.
     """
     text = F.regexp_replace("value", r"\A\x{FEFF}", "")
     records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD)))
     fields = ", ".join(f"{name} string" for name in CELLS)
-    filled = (f"if(line.{name} IS NULL, 0, {place})" for place, name in enumerate(CELLS, start=1))
-    width = F.greatest(*map(F.expr, filled))
+    separators = F.regexp_count("text", F.lit(_FIELD_AND_COMMA))
+    width = F.when(F.col("text") == "", 0).otherwise(separators + 1)
     return (
         spark.read.text(path, wholetext=True)
         .select(F.xxhash64("_metadata.file_path").alias("sheet_id"), records.alias("index", "text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aftercast.errors import InputError
 
@@ -24,6 +24,13 @@ _ACTUALS_VALUES = {
     "load_batch_id": "string",
     "load_dtm": "timestamp_ntz",
 }
+_ACTUALS_FILE = {
+    "row_id": "bigint",
+    "product": "string",
+    "division": "string",
+    "month_text": "string",
+    **_ACTUALS_VALUES,
+}
 
 SCHEMAS: dict[str, dict[str, str]] = {
     "marketing_forecast": {
@@ -66,13 +73,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "month_start": "date",
         **_ACTUALS_VALUES,
     },
-    "actuals_feed": {
-        "row_id": "bigint",
-        "product": "string",
-        "division": "string",
-        "month_text": "string",
-        **_ACTUALS_VALUES,
-    },
+    "actuals_feed": _ACTUALS_FILE,
+    "actuals_keyed": _ACTUALS_FILE,
     "product_catalog": _CATALOG,
     "catalog_master": {"row_id": "bigint", **_CATALOG},
     "dim_product": {
@@ -130,3 +132,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if rows.dtypes == declared:
         return rows
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
+
+
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    nothing = spark.range(0).selectExpr(*(f"NULL AS {name}" for name in columns_of(table)))
+    return conform(nothing, table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from aftercast.errors import InputError
 from aftercast.functions.dates import UNDATED, month_start
 from aftercast.functions.metrics import amount
-from aftercast.periods import MONTH_NAMES
-from aftercast.sources.schemas import conform
+from aftercast.operators.relational import union_all
+from aftercast.periods import MONTH_NAMES, Period
+from aftercast.sources.schemas import conform, empty_table
 from aftercast.storage import Store
 
 _TABLE = "stats_forecast"
@@ -35,15 +37,33 @@ class StatsLibrary:
         with self._store.update() as update:
             return update.write_parts(_TABLE, conform(stats, _TABLE), folder)
 
+    def has_month(self, month: date) -> bool:
+        name = folder_name(month)
+        return name in self._store.parts(_TABLE) or self._store.folder.exists(name)
+
     def read_month(self, month: date) -> DataFrame:
-        """One month's rows, as filed here or in a Parquet folder that the models dropped off."""
+        """One month's rows, as filed here or in a Parquet folder that the models dropped off.
+
+        Raises ``InputError`` if there is neither, or both, since either could be the stale one.
+        """
         name, files = folder_name(month), self._store.folder
-        if name in self._store.parts(_TABLE):
+        filed, dropped_off = name in self._store.parts(_TABLE), files.exists(name)
+        if filed and dropped_off:
+            raise InputError(f"{files.path(name)} is also filed; file it anew and move it away")
+        if filed:
             return self._store.read(_TABLE, [name])
-        if files.exists(name):
+        if dropped_off:
             return conform(self._store.spark.read.parquet(files.path(name)), _TABLE)
         raise InputError(f"{files.root} has no model forecasts in {name}")
 
+    def read_months(self, months: Iterable[date]) -> DataFrame:
+        """The rows of several months, each month's from its own folder alone."""
+        own = (
+            self.read_month(month).where(Period.month(month).contains("forecast_month"))
+            for month in months
+        )
+        return union_all([empty_table(self._store.spark, _TABLE), *own])
+
     def inventory(self) -> DataFrame:
         """Rows, runs and forecast total per folder, going by the folder each row is read from."""
         folder = F.substring_index(F.substring_index(F.input_file_name(), "=", -1), "/", 1)

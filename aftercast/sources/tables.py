@@ -13,7 +13,7 @@ from aftercast.errors import TableUnavailable
 from aftercast.periods import Period, shift_month
 from aftercast.session import run_together
 from aftercast.sources.delimited import read_csv
-from aftercast.sources.schemas import DATE_COLUMNS, columns_of, conform
+from aftercast.sources.schemas import DATE_COLUMNS, conform, empty_table
 from aftercast.storage.folder import Folder
 
 
@@ -31,13 +31,19 @@ class Tables(ABC):
         rows = conform(self._open(table, period), table)
         return rows.where(period.contains(DATE_COLUMNS[table])) if period else rows
 
+    def has(self, table: str) -> bool:
+        try:
+            self._open(table, None)
+        except TableUnavailable:
+            return False
+        return True
+
     def read_or_empty(self, table: str, period: Period | None = None) -> DataFrame:
         """Like ``read``, but a table that does not exist yet has no rows."""
         try:
             return self.read(table, period)
         except TableUnavailable:
-            nothing = self.spark.range(0).selectExpr(*(f"NULL AS {c}" for c in columns_of(table)))
-            return conform(nothing, table)
+            return empty_table(self.spark, table)
 
     def read_each(self, *tables: str) -> list[DataFrame]:
         """Several whole tables. Listing a large table takes a while, so they are opened at once."""

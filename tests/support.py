@@ -133,6 +133,7 @@ class Builder:
             "stats_forecast": [stat()],
             "actuals_monthly": [actual()],
             "actuals_feed": [fed(1)],
+            "actuals_keyed": [fed(1)],
             "product_catalog": [group()],
             "catalog_master": numbered([group()]),
             "dim_product": [dimension_row()],

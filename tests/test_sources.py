@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameReader
 
 from aftercast import Period, Rules
 from aftercast.errors import InputError, TableUnavailable
+from aftercast.periods import MONTH_NAMES
 from aftercast.plans.routes import stored_catalog
 from aftercast.sources import CatalogTables, FolderTables, JdbcTables, exports, sheets
 from aftercast.sources.delimited import land_sheets, read_csv, write_csv
@@ -114,6 +115,16 @@ class TestDelimitedFiles:
             ("S,1", date(2025, 2, 1), 2.0, 4.0, 1.0, 3.0)
         }
 
+    @pytest.mark.parametrize("ending, status", [(",,", "ok"), (",,,x", "ok"), (",", "too_narrow")])
+    def test_empty_cells_at_the_end_count_but_quoted_commas_do_not(
+        self, spark, tmp_path, ending, status
+    ):
+        lines = (f'FY26,D1,6" pipe,,"S"",1",{month},1,2,{ending}' for month in MONTH_NAMES)
+        (tmp_path / "plan.csv").write_text("\n".join(lines))
+        landed = land_sheets(spark, str(tmp_path), JUNE)
+        statuses = sheets.validate_sheets(landed, Rules(sheet_start_line=1))
+        assert rows_of(statuses, "status", "parsed_rows") == [(status, 12)]
+
 
 class TestSheets:
     def test_only_month_lines_from_the_start_line_on_are_parsed(self, build):
@@ -179,3 +190,6 @@ def test_model_forecasts_are_filed_and_read_by_month(spark, build, tmp_path):
     dropped_off = build.table("stats_forecast", [stat(month=APRIL)])
     dropped_off.write.parquet(str(tmp_path / "stats_model_forecasts_2026-Apr"))
     assert rows_of(library.read_month(APRIL)) == rows_of(dropped_off)
+    library.write(dropped_off)
+    with pytest.raises(InputError, match="also filed"):
+        library.read_month(APRIL)
