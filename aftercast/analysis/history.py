@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from aftercast.functions.dates import month_index
 from aftercast.functions.metrics import SIDES, Side, abs_error, accuracy, bias, ratio, wape, winner
 from aftercast.operators.coverage import complete_months, in_months
-from aftercast.operators.fact import FACT_AMOUNTS, Inputs, look_up, roll_up, scored, with_errors
-from aftercast.operators.relational import number_rows, sums
-from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals
+from aftercast.operators.fact import FACT_AMOUNTS, Inputs, roll_up, scored, with_errors
+from aftercast.operators.relational import join_null_safe, number_rows, sums
+from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals, with_rollup_key
+from aftercast.operators.upsert import upsert_actuals
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.storage import materialize
 
@@ -50,12 +51,20 @@ def product_history(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def restatement_impact(
-    inputs: Inputs, restated: DataFrame, rules: Rules = DEFAULT_RULES
+    inputs: Inputs, incoming: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """History rows whose actuals change under a restated actuals table, and if the winner flips."""
-    after = roll_up_actuals(restated, rules).withColumnRenamed("actuals", "actuals_after")
+    """History rows whose actuals change once ``incoming`` is loaded, and if the winner flips.
+
+    Only the stored rows that share a product, BU and month with an incoming one are restated.
+    """
+    incoming = materialize(incoming, "incoming")
+    keys = with_rollup_key(incoming, "month_start", rules).select(*ROLLUP_KEY)
+    stored = with_rollup_key(inputs.actuals, "month_start", rules)
+    affected = materialize(join_null_safe(stored, keys, ROLLUP_KEY, "left_semi"), "affected")
+    after = roll_up_actuals(upsert_actuals(affected, incoming), rules)
     before = roll_up(inputs, rules).side_by_side().withColumnRenamed("actuals", "actuals_before")
-    both = look_up(before, after, "actuals_after")
+    both = before.join(after, list(ROLLUP_KEY), "left")
+    both = both.withColumn("actuals_after", F.coalesce("actuals", "actuals_before"))
     winners = (_winner_against(f"actuals_{at}").alias(f"winner_{at}") for at in ("before", "after"))
     return (
         _sum_by_series(both, inputs, "actuals_before", "actuals_after", *FORECASTS)

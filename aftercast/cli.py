@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import fields, replace
 from datetime import date
 from pathlib import Path
@@ -14,9 +15,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from aftercast.errors import AftercastError
-from aftercast.periods import month_text, resolve_month
+from aftercast.periods import Period, month_text, resolve_month
 from aftercast.plans import loads, routes
 from aftercast.plans.backfill import run_backfill
+from aftercast.plans.close_signoff import BLOCKING, run_close_signoff
+from aftercast.plans.cutover import run_cutover_evidence
 from aftercast.plans.dimension_sync import run_dimension_sync
 from aftercast.plans.dual_run import BASELINES, run_comparison
 from aftercast.plans.fact_refresh import run_fact_refresh
@@ -26,6 +29,7 @@ from aftercast.plans.tie_out import run_tie_out
 from aftercast.plans.trend_report import TOP_N, WINDOW_MONTHS, run_trend_report
 from aftercast.plans.warehouse import Warehouse
 from aftercast.quality import gate
+from aftercast.quality.sign_off import TOLERANCE
 from aftercast.queries.listing import ready_made
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.session import build_session
@@ -76,8 +80,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "top-n": {"type": _positive, "default": TOP_N, "help": "length of the top product list"},
     "start-line": {"type": _positive, "help": "first data line of the sheets"},
     "sheet-files": {"help": "folder of CSV sheets to use in place of table marketing_sheet"},
-    "snapshot-month": {"type": _month, "help": "YYYY-MM to load all sheets under"},
-    "stats-library": {"help": "monthly folders to take the model forecasts from"},
+    "snapshot-month": {"type": _month, "help": "YYYY-MM to load one month's sheets under"},
+    "plan-year": {"type": _positive, "default": loads.PLAN_YEAR, "help": "year of the sheets"},
+    "stats-library": {"help": "monthly folders that hold the file routes' model forecasts"},
+    "tolerance": {"type": float, "default": TOLERANCE, "help": "largest immaterial variance"},
     "dry-run": {**_FLAG, "help": "change no stored table"},
     "republish": {**_FLAG, "help": "also redo the months that are already published"},
     "skip-actuals-load": {**_FLAG, "help": "keep the actuals as they are"},
@@ -92,35 +98,41 @@ def _rules(args: Namespace) -> Rules:
     return replace(args.rules, sheet_start_line=start_line) if start_line else args.rules
 
 
-def _tables(spark: SparkSession, args: Namespace) -> Tables:
+def _origin(spark: SparkSession, args: Namespace) -> Tables:
     if args.jdbc:
-        tables: Tables = JdbcTables(spark, args.jdbc["options"], args.jdbc.get("tables"))
-    elif args.database:
-        tables = CatalogTables(spark, args.database)
-    else:
-        tables = FolderTables(spark, args.data)
+        return JdbcTables(spark, args.jdbc["options"], args.jdbc.get("tables"))
+    return CatalogTables(spark, args.database) if args.database else FolderTables(spark, args.data)
+
+
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    tables = _origin(spark, args)
     if getattr(args, "sheet_files", None):
         sent = resolve_month(date.today())
         tables = tables.replacing(marketing_sheet=land_sheets(spark, args.sheet_files, sent))
     return Warehouse(tables, args.warehouse) if args.warehouse else tables
 
 
+def _library(spark: SparkSession, args: Namespace) -> StatsLibrary | None:
+    return StatsLibrary(spark, args.stats_library) if args.stats_library else None
+
+
 def _close(spark: SparkSession, args: Namespace) -> None:
     """Load the three sources, then publish the report, its comparison and the trend."""
     options = CloseOptions(**{each.name: getattr(args, each.name) for each in fields(CloseOptions)})
-    run_monthly_close(_tables(spark, args), args.output, options, _rules(args))
+    warehouse, library = _tables(spark, args), _library(spark, args)
+    run_monthly_close(warehouse, args.output, options, _rules(args), library)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Check a month's sources, publish its report, and compare it with a baseline."""
     common, rules = (_tables(spark, args), args.output, args.month, args.source), _rules(args)
-    dashboards = run_monthly_report(*common, args.quality_mode, rules)
-    run_comparison(*common, args.baseline, rules, dashboards)
+    dashboards = run_monthly_report(*common, args.quality_mode, rules, _library(spark, args))
+    run_comparison(*common, args.baseline, rules, dashboards, _library(spark, args))
 
 
 def _file_report(spark: SparkSession, args: Namespace) -> None:
     """Publish a month's report straight from the delivered files, without checks."""
-    library = StatsLibrary(spark, args.stats_library) if args.stats_library else None
+    library = _library(spark, args)
     run_file_report(_tables(spark, args), args.output, args.month, _rules(args), library)
 
 
@@ -143,13 +155,13 @@ def _load_actuals(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_marketing(spark: SparkSession, args: Namespace) -> None:
-    """Load the planners' sheets, and make them the forecast for the year of the month."""
+    """Load the planners' sheets, and make them the forecast of the plan year."""
     warehouse, rules = _tables(spark, args), _rules(args)
     lines = loads.sheet_lines(warehouse, args.snapshot_month)
-    statuses = loads.dry_run_sheets(lines, rules)
+    statuses = loads.dry_run_sheets(lines, rules, args.plan_year)
     if not args.dry_run:
         loads.load_snapshots(warehouse, lines, rules, statuses)
-        loads.adopt_plan_year(warehouse, resolve_month(args.month).year)
+        loads.adopt_plan_year(warehouse, args.plan_year)
 
 
 def _load_catalog(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +188,24 @@ def _tie_out(spark: SparkSession, args: Namespace) -> None:
     logger.info("trend and report agree at every level")
 
 
+def _sign_off(spark: SparkSession, args: Namespace) -> None:
+    """Run the controls on a published close, and keep the checklist with its evidence."""
+    folders = (args.close or args.output, args.output)
+    settings = (_library(spark, args), args.month, args.baseline, args.tolerance)
+    checklist = run_close_signoff(_origin(spark, args), *folders, *settings)
+    checklist.sort("status", "control", "item").show(checklist.count(), truncate=False)
+    blocking = sorted(line.item for line in checklist.collect() if line.status == BLOCKING)
+    if blocking:
+        raise AftercastError(f"sign-off is blocked by {', '.join(blocking)}")
+
+
+def _cutover(spark: SparkSession, args: Namespace) -> None:
+    """Compare the stored tables and the sheets with the file route, month by month."""
+    settings = (_library(spark, args), args.months, args.tolerance, _rules(args))
+    evidence = run_cutover_evidence(_tables(spark, args), args.output, *settings)
+    evidence.sort("month_start", "source", "dashboard").show(evidence.count())
+
+
 def _require_new(spark: SparkSession, path: str) -> None:
     if Folder(spark, path).exists(""):
         raise AftercastError(f"{path} already exists; name a new folder")
@@ -183,8 +213,26 @@ def _require_new(spark: SparkSession, path: str) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
+    query = ready_made()[args.name]
+    settings = _query_settings(args, inspect.signature(query).parameters)
     _require_new(spark, args.output)
-    ready_made()[args.name](spark, args.data).write.parquet(args.output)
+    query(spark, _tables(spark, args), **settings).write.parquet(args.output)
+
+
+def _query_settings(args: Namespace, accepted: Container[str]) -> dict[str, Any]:
+    """The options that were given. One that the query cannot honour is refused, not ignored."""
+    given: dict[str, Any] = {}
+    if args.month and "window" in accepted:
+        given["window"] = Period.trailing(args.month, WINDOW_MONTHS)
+    elif args.month:
+        given["month"] = args.month
+    if args.rules != DEFAULT_RULES:
+        given["rules"] = args.rules
+    if refused := [f"--{name}" for name in given if name not in accepted]:
+        raise AftercastError(f"query {args.name} takes no {' or '.join(refused)}")
+    if "output_dir" in accepted:
+        given["output_dir"] = args.publish_to or f"{args.output.rstrip('/')}_published"
+    return given
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -195,11 +243,15 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     write_csv(rows.sort("month_start", "row_no") if "row_no" in rows.columns else rows, args.output)
 
 
-def _add_inputs(command: ArgumentParser, loads_tables: bool) -> None:
+def _add_origin(command: ArgumentParser) -> None:
     origin = command.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help="folder with one Parquet, ORC or CSV entry per table")
     origin.add_argument("--database", help="database of the Spark catalog that holds the tables")
     origin.add_argument("--jdbc", type=_json_file, help="JSON file of JDBC options")
+
+
+def _add_inputs(command: ArgumentParser, loads_tables: bool) -> None:
+    _add_origin(command)
     command.add_argument("--warehouse", required=loads_tables, help="folder of the loaded tables")
     command.add_argument(
         "--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of reporting rules"
@@ -223,24 +275,34 @@ def build_parser() -> ArgumentParser:
 
     sheets, trend = "sheet-files start-line", "window-months top-n quality-mode"
     skips = "skip-actuals-load skip-marketing-load skip-catalog-load skip-trend"
-    add(_close, f"output month baseline {trend} {sheets} snapshot-month {skips}", "loaded")
-    add(_report, f"output month source baseline quality-mode {sheets}")
+    plan = f"{sheets} snapshot-month plan-year"
+    add(_close, f"output month baseline stats-library {trend} {plan} {skips}", "loaded")
+    add(_report, f"output month source baseline stats-library quality-mode {sheets}")
     add(_file_report, "output month stats-library")
     add(_trend, f"output month {trend}")
     add(_backfill, "output republish")
     add(_load_actuals, inputs="loaded")
-    add(_load_marketing, f"month {sheets} snapshot-month dry-run", "loaded")
+    add(_load_marketing, f"{plan} dry-run", "loaded")
     add(_load_catalog, inputs="loaded")
     add(_refresh_fact, inputs="loaded")
     add(_sync_dimension, "dry-run", "loaded")
     add(_tie_out, "output month", inputs=None)
+    sign_off = add(_sign_off, "output month tolerance", inputs=None)
+    _add_origin(sign_off)
+    sign_off.add_argument("--close", help="output folder of the close; by default --output")
+    sign_off.add_argument("--baseline", **_OPTIONS["baseline"] | {"choices": routes.FILE_ROUTES})
+    cutover = add(_cutover, f"output tolerance {sheets}")
+    cutover.add_argument("--months", type=_month, nargs="+", help="by default all delivered ones")
+    for command in (sign_off, cutover):
+        command.add_argument("--stats-library", required=True, **_OPTIONS["stats-library"])
     export = add(_export, "output", inputs=None)
     export.add_argument("store", help="folder of a store, such as OUTPUT/reports")
     export.add_argument("table", help="one of its tables, such as layout_product")
     export.add_argument("--part", type=_month, help="YYYY-MM; by default all months")
-    query = add(_query, "output", inputs=None)
+    query = add(_query, "output")
     query.add_argument("name", choices=ready_made(), metavar="name", help="one of those below")
-    query.add_argument("--data", required=True, help="folder of the tables")
+    query.add_argument("--month", type=_month, help="YYYY-MM to report, or to end the trend with")
+    query.add_argument("--publish-to", help="folder for its tables; by default OUTPUT_published")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(
         f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in ready_made().items()

@@ -45,12 +45,17 @@ def _product_groups(fact: DataFrame) -> DataFrame:
     )
 
 
-def build_trend(fact: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
-    """The long trend table: one row per month, units, level, group and forecast side."""
+def trend_groups(fact: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
+    """The fact's sums per month, units, level and group. All else is a projection of these."""
     summary_levels = [level for level in levels if level != "product"]
     groups = [_summary_groups(fact, summary_levels)] if summary_levels else []
     if "product" in levels:
         groups.append(_product_groups(fact))
+    return union_all(groups)
+
+
+def long_trend(groups: DataFrame) -> DataFrame:
+    """The long trend table: one row per group and forecast side."""
     sides = [
         F.struct(
             F.lit(side.name).alias("model_side"),
@@ -62,48 +67,49 @@ def build_trend(fact: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataF
         )
         for side in SIDES
     ]
-    return union_all(groups).select(*TREND_GROUP, F.inline(F.array(*sides)))
+    return groups.select(*TREND_GROUP, F.inline(F.array(*sides)))
+
 
+def build_trend(fact: DataFrame) -> DataFrame:
+    """The long trend table at all levels."""
+    return long_trend(trend_groups(fact))
 
-def side_by_side(trend: DataFrame, *levels: str) -> DataFrame:
+
+def side_by_side(groups: DataFrame, *levels: str) -> DataFrame:
     """One row per group with both accuracies; groups that have neither are left out."""
-    side, value = F.col("model_side"), F.col("metric_value")
+    accuracies = {f"{side.name}_acc": accuracy(side) for side in SIDES}
     return (
-        trend.where(F.col("view_level").isin(*levels) & value.isNotNull())
-        .groupBy(*TREND_GROUP)
-        .agg(
-            F.max("actuals_sum").alias("actuals_sum"),
-            *(F.max(F.when(side == each.name, value)).alias(f"{each.name}_acc") for each in SIDES),
-        )
+        groups.where(F.col("view_level").isin(*levels))
+        .withColumns(accuracies)
+        .where(F.coalesce(*accuracies).isNotNull())
+        .select(*TREND_GROUP, F.col("actuals").alias("actuals_sum"), *accuracies)
         .withColumn("delta_stats_minus_marketing", F.expr("stats_model_acc - marketing_acc"))
     )
 
 
-def level_view(trend: DataFrame, level: str) -> DataFrame:
+def level_view(groups: DataFrame, level: str) -> DataFrame:
     """The side-by-side view of one level, with only the columns that the level uses."""
-    return side_by_side(trend, level).select("month_start", "units", *LEVELS[level], *SIDE_BY_SIDE)
+    return side_by_side(groups, level).select("month_start", "units", *LEVELS[level], *SIDE_BY_SIDE)
 
 
-def top_products(trend: DataFrame, anchor: date, top_n: int) -> DataFrame:
+def top_products(groups: DataFrame, anchor: date, top_n: int) -> DataFrame:
     """The whole window of the products with the largest actuals in the anchor month.
 
     Places go to distinct pairs of product and actuals, so a product that is large in two BUs
     takes two of them. Each task passes on only its own best pairs, and the chosen products,
     at most ``top_n`` for each of the two units, are broadcast.
     """
-    products = trend.where("view_level = 'product' AND product IS NOT NULL")
-    by_size = Window.partitionBy("units").orderBy(F.desc("actuals_sum"), "product")
+    products = groups.where("view_level = 'product' AND product IS NOT NULL")
+    by_size = Window.partitionBy("units").orderBy(F.desc("actuals"), "product")
     chosen = (
         products.where(F.col("month_start") == F.lit(anchor))
-        .select("units", "product", "actuals_sum")
+        .select("units", "product", "actuals")
         .distinct()
         .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= top_n)
         .groupBy("units", "product")
         .agg(F.min("place").alias("best_rank"))
     )
-    key = ["units", "product"]
-    chosen = F.broadcast(chosen)
-    view = side_by_side(products.join(chosen, key, "left_semi"), "product").join(chosen, key)
+    view = side_by_side(products, "product").join(F.broadcast(chosen), ["units", "product"])
     shown = (*BY_PRODUCT, "product_family", "best_rank", "actuals_sum", *SIDE_BY_SIDE)
     return view.select("month_start", "units", *shown)

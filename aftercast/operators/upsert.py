@@ -13,18 +13,19 @@ from aftercast.sources.schemas import columns_of
 
 
 def newer_actuals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming rows, one per key, that no stored row of their key is newer than.
+    """The incoming rows, one per key, that are not stored yet and not older than what is.
 
     Age goes by load time and then by ``row_id``, which makes the outcome independent of how a
     feed is cut into loads. Only rows loaded from a feed carry one, and each is alone in its key.
     """
     row_id = F.col("row_id") if "row_id" in stored.columns else F.lit(None).cast("bigint")
+    keyed = stored.withColumns(cleaned_actuals_key())
     newest = (
-        stored.withColumns(cleaned_actuals_key())
+        join_null_safe(keyed, incoming.select(*ACTUALS_KEY), ACTUALS_KEY, "left_semi")
         .groupBy(*ACTUALS_KEY)
         .agg(F.max("load_dtm").alias("stored_dtm"), F.max(row_id).alias("stored_row"))
     )
-    outdated = "stored_dtm > load_dtm OR (stored_dtm = load_dtm AND stored_row > row_id)"
+    outdated = "stored_dtm > load_dtm OR (stored_dtm = load_dtm AND stored_row >= row_id)"
     joined = incoming.join(newest, list(ACTUALS_KEY), "left")
     return joined.where(f"({outdated}) IS NOT TRUE").select(*incoming.columns)
 

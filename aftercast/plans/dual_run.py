@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.functions.metrics import SIDES
@@ -17,6 +17,7 @@ from aftercast.plans import routes
 from aftercast.plans.outputs import Outputs
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.sources import Tables
+from aftercast.sources.stats_library import StatsLibrary
 
 logger = logging.getLogger(__name__)
 
@@ -37,11 +38,13 @@ def run_comparison(
     baseline: str = routes.FILES,
     rules: Rules = DEFAULT_RULES,
     source_dashboards: DataFrame | None = None,
+    stats_library: StatsLibrary | None = None,
 ) -> DataFrame | None:
     """Publish one comparison table per dashboard and a summary row; return the compared rows.
 
     Nothing happens, and None is returned, if the baseline is ``none`` or the source itself.
-    A caller that has just published the source's dashboards can pass them in.
+    A caller that has just published the source's dashboards can pass them in. A file route
+    without model forecasts for the month, in ``stats_library`` if given, raises ``InputError``.
     """
     month = resolve_month(month)
     routes.require_route(source)
@@ -50,13 +53,12 @@ def run_comparison(
         return None
 
     def score(route: str) -> DataFrame:
-        inputs = routes.month_inputs(tables, route, month, rules)
+        inputs = routes.month_inputs(tables, route, month, rules, stats_library)
         return build_dashboards(build_fact(inputs, rules))
 
     left = score(source) if source_dashboards is None else source_dashboards
     compared = compare_dashboards(left, score(baseline))
-    findings = compared.columns[compared.columns.index("presence") :]
-    columns = {board.name: (*board.key, *findings) for board in DASHBOARDS}
+    columns = comparison_columns(compared)
     store, part = Outputs(tables.spark, output_dir).comparison(source, baseline), month_text(month)
     with store.update() as update:
         written = update.write_tables("dashboard", compared, "dashboard", columns, part)
@@ -65,12 +67,24 @@ def run_comparison(
     return written
 
 
+def comparison_columns(compared: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The columns that each dashboard's comparison table shows."""
+    findings = compared.columns[compared.columns.index("presence") :]
+    return {board.name: (*board.key, *findings) for board in DASHBOARDS}
+
+
+def summary_measures() -> list[Column]:
+    return [
+        F.count("presence").alias("compared_rows"),
+        F.count_if(F.col("presence") != "both").alias("unmatched_rows"),
+        *(F.max(F.abs(f"{s.prefix}_delta")).alias(f"largest_{s.prefix}_delta") for s in SIDES),
+    ]
+
+
 def _summary(compared: DataFrame, month: date, source: str, baseline: str) -> DataFrame:
     return compared.agg(
         F.lit(month).alias("month_start"),
         F.lit(source).alias("source"),
         F.lit(baseline).alias("baseline"),
-        F.count("*").alias("compared_rows"),
-        F.count_if(F.col("presence") != "both").alias("unmatched_rows"),
-        *(F.max(F.abs(f"{s.prefix}_delta")).alias(f"largest_{s.prefix}_delta") for s in SIDES),
+        *summary_measures(),
     )

@@ -1,43 +1,64 @@
-"""Keeping a stored fact in step with late and restated actuals."""
+"""Keeping a stored fact in step with late and restated actuals.
+
+The fact's commit notes the folders of the loaded tables that it was built from. A month is stale
+if its folders have changed since, whichever job or stream changed them.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from aftercast.functions.dates import month_part
+from aftercast.functions.dates import UNDATED, month_part
 from aftercast.operators.fact import build_fact, with_actuals
 from aftercast.operators.rollups import roll_up_actuals
 from aftercast.plans.loads import load_actuals
 from aftercast.plans.routes import stored_inputs
-from aftercast.plans.warehouse import ACTUALS, Warehouse
+from aftercast.plans.warehouse import ACTUALS, CATALOG, MARKETING, Warehouse
 from aftercast.rules import DEFAULT_RULES, Rules
+from aftercast.storage import Update
 
 logger = logging.getLogger(__name__)
 
 FACT = "fact"
 
+_FORECAST_SOURCES = (MARKETING, CATALOG)
+
 
 def store_fact(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     """Build the fact for all months from the warehouse's tables and store it by month."""
-    fact = build_fact(stored_inputs(warehouse), rules)
-    earlier = warehouse.store.parts(FACT)
-    with warehouse.store.update() as update:
-        update.write_parts(FACT, fact, month_part("month_start"), clear=earlier)
+    store = warehouse.store
+    if ACTUALS not in store.tables():
+        with store.update() as update:
+            update.write_parts(ACTUALS, warehouse.read_or_empty(ACTUALS), month_part("month_start"))
+    with store.update() as update:
+        _rebuild(update, warehouse, rules)
 
 
 def run_fact_refresh(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> list[str]:
-    """Load the actuals feed, score its months anew in the stored fact, and return those months.
+    """Load the actuals feed and bring the stored fact up to date.
 
-    The forecasts in the fact do not depend on actuals, so neither forecast feed is read again.
-    If the job stops after the load, running it again finds the same months and finishes them.
+    Returns the feed's months and all others whose actuals had changed. Only changed months are
+    scored anew, without reading either forecast feed. If a marketing forecast or catalog has
+    been loaded meanwhile, the whole fact is rebuilt. A stopped refresh is finished by the next.
     """
     store = warehouse.store
     if FACT not in store.tables():
         store_fact(warehouse, rules)
-    months = load_actuals(warehouse)
+    delivered = load_actuals(warehouse)
     with store.update() as update:
-        actuals = roll_up_actuals(update.read(ACTUALS, months), rules)
-        rescored = with_actuals(update.read(FACT, months), actuals)
-        update.write_parts(FACT, rescored, month_part("month_start"))
-    logger.info("refreshed the fact for %d month(s)", len(months))
-    return months
+        stale = update.changed_parts(ACTUALS, since=FACT) - {UNDATED}
+        if any(update.changed_parts(source, since=FACT) for source in _FORECAST_SOURCES):
+            _rebuild(update, warehouse, rules)
+        else:
+            actuals = roll_up_actuals(update.read(ACTUALS, stale), rules)
+            rescored = with_actuals(update.read(FACT, stale), actuals)
+            update.write_parts(FACT, rescored, month_part("month_start"))
+            update.note_sources(FACT, ACTUALS, *_FORECAST_SOURCES)
+    logger.info("refreshed the fact for %d month(s) of changed actuals", len(stale))
+    return sorted(stale.union(delivered))
+
+
+def _rebuild(update: Update, warehouse: Warehouse, rules: Rules) -> None:
+    fact = build_fact(stored_inputs(warehouse), rules)
+    update.write_parts(FACT, fact, month_part("month_start"), clear=warehouse.store.parts(FACT))
+    update.note_sources(FACT, ACTUALS, *_FORECAST_SOURCES)

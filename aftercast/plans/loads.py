@@ -32,6 +32,9 @@ REJECTED_CATALOG_ROWS = "rejected_catalog_rows"
 REJECTED_SHEETS = "rejected_sheets"
 SNAPSHOTS = "marketing_snapshots"
 
+# The year that the planners' sheets are for, whichever month is being reported.
+PLAN_YEAR = 2026
+
 
 def load_actuals(warehouse: Warehouse) -> list[str]:
     """Upsert all months of ``actuals_feed`` and return them. Unusable rows are set aside."""
@@ -49,14 +52,19 @@ def load_actuals(warehouse: Warehouse) -> list[str]:
 def merge_actuals(update: Update, origin: Tables, feed: DataFrame) -> list[str]:
     """Write the upsert of feed rows into an open update, and return the feed's months.
 
-    The first load copies the origin's table. Later ones read and rewrite only those months.
+    The first load copies the origin's table. Later ones read only the feed's months, and rewrite
+    only those in which a row is new or newer than the stored one.
     """
     with materialized(latest_actuals(feed)) as incoming:
         months = month_parts(incoming, "month_start")
-        copied = update.has(ACTUALS)
-        stored = update.read(ACTUALS, months) if copied else origin.read_or_empty(ACTUALS)
-        merged = upsert.upsert_actuals(stored, incoming)
-        update.write_parts(ACTUALS, merged, month_part("month_start"))
+        if not update.has(ACTUALS):
+            merged = upsert.upsert_actuals(origin.read_or_empty(ACTUALS), incoming)
+            update.write_parts(ACTUALS, merged, month_part("month_start"))
+            return months
+        with materialized(upsert.newer_actuals(update.read(ACTUALS, months), incoming)) as newer:
+            if changed := month_parts(newer, "month_start"):
+                merged = upsert.replace_actuals(update.read(ACTUALS, changed), newer)
+                update.write_parts(ACTUALS, merged, month_part("month_start"))
     return months
 
 
@@ -75,23 +83,38 @@ def load_catalog(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def sheet_lines(tables: Tables, snapshot_month: MonthLike = None) -> DataFrame:
-    """The delivered sheets, each under the month it was sent or all under ``snapshot_month``."""
+    """The delivered sheets, each under the month it was sent or all under ``snapshot_month``.
+
+    Sheets sent in different months cannot go under one: their revisions would be added up.
+    """
     lines = tables.read("marketing_sheet")
     if snapshot_month is None:
         return lines
+    sent = month_parts(lines, "snapshot_month")
+    if len(sent) > 1:
+        raise InputError(f"one snapshot month cannot stand for sheets sent in {', '.join(sent)}")
     return lines.withColumn("snapshot_month", F.lit(resolve_month(snapshot_month)))
 
 
-def dry_run_sheets(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Judge every sheet without loading anything. Raises if not a single one could be loaded."""
+def dry_run_sheets(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, plan_year: int = PLAN_YEAR
+) -> DataFrame:
+    """Judge every sheet without loading anything. Raises if no valid one is for the plan year."""
     statuses = sheets.sheet_statuses(lines, rules)
     tally = dict(statuses.groupBy("status").count().collect())
     logger.info("marketing sheets by status: %s", tally)
     if sheets.OK not in tally:
         raise InputError(f"no marketing sheet is valid: {tally}")
+    _require_plan_year(sheets.accepted_rows(sheets.parse_sheets(lines, rules), statuses), plan_year)
     return statuses
 
 
+def _require_plan_year(rows: DataFrame, year: int) -> None:
+    """Adopting a year that the sheets' ``rows`` do not reach would leave it without a forecast."""
+    if rows.where(Period.year(year).contains("forecast_month")).isEmpty():
+        raise InputError(f"the valid marketing sheets hold no row of plan year {year}")
+
+
 def load_snapshots(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -129,8 +152,9 @@ def current_forecast(warehouse: Warehouse, period: Period | None = None) -> Data
     )
 
 
-def adopt_plan_year(warehouse: Warehouse, year: int) -> None:
+def adopt_plan_year(warehouse: Warehouse, year: int = PLAN_YEAR) -> None:
     """Make the current snapshot rows the marketing forecast of one year; other years stay."""
+    _require_plan_year(warehouse.store.read(SNAPSHOTS), year)
     period = Period.year(year)
     rows = current_forecast(warehouse, period).select(*columns_of(MARKETING))
     months = [month_text(month) for month in period.months]

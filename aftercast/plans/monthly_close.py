@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aftercast.periods import MonthLike, Period, resolve_month
+from aftercast.errors import InputError
+from aftercast.periods import MonthLike, Period, month_text, resolve_month
 from aftercast.plans import loads, routes
 from aftercast.plans.dual_run import require_baseline, run_comparison
 from aftercast.plans.monthly_report import run_monthly_report
+from aftercast.plans.outputs import Outputs
 from aftercast.plans.trend_report import TOP_N, WINDOW_MONTHS, require_top_n, run_trend_report
 from aftercast.plans.warehouse import Warehouse
 from aftercast.quality import gate
 from aftercast.rules import DEFAULT_RULES, Rules
+from aftercast.sources import Tables
+from aftercast.sources.stats_library import StatsLibrary
+
+_RECORD = "close"
 
 
 @dataclass(frozen=True)
@@ -23,7 +32,8 @@ class CloseOptions:
     Attributes:
         month: The month to close; by default the previous one.
         baseline: The route to compare the report with, or ``none``.
-        snapshot_month: Load all sheets under this month instead of the one each was sent in.
+        plan_year: The year whose marketing forecast the sheets replace, whatever the month.
+        snapshot_month: Load the sheets under this month instead of the one they were sent in.
     """
 
     month: MonthLike = None
@@ -31,6 +41,7 @@ class CloseOptions:
     quality_mode: str = gate.FAIL
     window_months: int = WINDOW_MONTHS
     top_n: int = TOP_N
+    plan_year: int = loads.PLAN_YEAR
     snapshot_month: MonthLike = None
     skip_actuals_load: bool = False
     skip_marketing_load: bool = False
@@ -55,20 +66,24 @@ class CloseResult:
 
 
 def run_monthly_close(
-    warehouse: Warehouse, output_dir: str, options: CloseOptions, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    output_dir: str,
+    options: CloseOptions,
+    rules: Rules = DEFAULT_RULES,
+    stats_library: StatsLibrary | None = None,
 ) -> CloseResult:
     """Run the steps of the close in order; the first that fails ends it with its error.
 
     Every step commits all or nothing and gives the same result when repeated, so a stopped
-    close is simply started again.
+    close is simply started again. ``stats_library`` serves the baseline its model forecasts.
     """
     month = resolve_month(options.month)
-    _load_sources(warehouse, options, month.year, rules)
+    _load_sources(warehouse, options, rules)
     dashboards = run_monthly_report(
         warehouse, output_dir, month, routes.DB, options.quality_mode, rules
     )
     comparison = run_comparison(
-        warehouse, output_dir, month, routes.DB, options.baseline, rules, dashboards
+        warehouse, output_dir, month, routes.DB, options.baseline, rules, dashboards, stats_library
     )
     trend = None
     if not options.skip_trend:
@@ -81,19 +96,41 @@ def run_monthly_close(
             options.quality_mode,
             rules,
         )
+    _record_close(warehouse, output_dir, month, rules)
     return CloseResult(dashboards, comparison, trend)
 
 
-def _load_sources(warehouse: Warehouse, options: CloseOptions, year: int, rules: Rules) -> None:
+def open_close(origin: Tables, output_dir: str, month: date) -> tuple[Warehouse, Rules]:
+    """The loaded tables as they stood when a month's close ended, and the rules that it used."""
+    closes, part = Outputs(origin.spark, output_dir).closes(), month_text(month)
+    if part not in closes.parts(_RECORD):
+        raise InputError(f"{output_dir} holds no finished close of {part}")
+    record = closes.read(_RECORD, [part]).first()
+    loaded = Warehouse(origin, record.warehouse, record.version)
+    return loaded, Rules.from_dict(json.loads(record.rules))
+
+
+def _record_close(warehouse: Warehouse, output_dir: str, month: date, rules: Rules) -> None:
+    basis = {
+        "warehouse": F.lit(warehouse.store.folder.absolute()),
+        "version": F.lit(warehouse.store.version()),
+        "rules": F.lit(json.dumps(asdict(rules))),
+    }
+    record = Period.month(month).calendar(warehouse.spark).withColumns(basis)
+    with Outputs(warehouse.spark, output_dir).closes().update() as update:
+        update.write(_RECORD, record, month_text(month))
+
+
+def _load_sources(warehouse: Warehouse, options: CloseOptions, rules: Rules) -> None:
     """The sheets are tried first, so that a broken export is noticed before any table changes."""
     lines = statuses = None
     if not options.skip_marketing_load:
         lines = loads.sheet_lines(warehouse, options.snapshot_month)
-        statuses = loads.dry_run_sheets(lines, rules)
+        statuses = loads.dry_run_sheets(lines, rules, options.plan_year)
     if not options.skip_actuals_load:
         loads.load_actuals(warehouse)
     if not options.skip_marketing_load:
         loads.load_snapshots(warehouse, lines, rules, statuses)
-        loads.adopt_plan_year(warehouse, year)
+        loads.adopt_plan_year(warehouse, options.plan_year)
     if not options.skip_catalog_load:
         loads.load_catalog(warehouse, rules)

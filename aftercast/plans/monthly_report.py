@@ -36,16 +36,18 @@ def run_monthly_report(
     source: str = routes.DB,
     quality_mode: str = gate.FAIL,
     rules: Rules = DEFAULT_RULES,
+    stats_library: StatsLibrary | None = None,
 ) -> DataFrame:
     """Score one month, by default the previous one, and return the published dashboards.
 
     The quality log is written first. In mode ``fail`` a failed critical check then raises
     ``QualityGateError`` before any report table is written. A rerun replaces only its month.
+    Given a ``stats_library``, the file routes need its folder for the month.
     """
     month = resolve_month(month)
     gate.require_mode(quality_mode)
     outputs = Outputs(tables.spark, output_dir)
-    delivery = routes.deliver(tables, source, month, rules)
+    delivery = routes.deliver(tables, source, month, rules, stats_library)
 
     has_sheets = delivery.sheet_statuses is not None
     if has_sheets:
@@ -53,7 +55,7 @@ def run_monthly_report(
             rejected = rejected_sheets(delivery.sheet_statuses)
             update.write("rejected_sheets", rejected, month_text(month))
     results = check_inputs(delivery.as_received, month, rules, full_year=has_sheets)
-    log = gate.build_log(results, source=source)
+    log = gate.build_log(results, source=source, catalog=delivery.catalog_table)
     gate.enforce(gate.write_log(outputs.quality(), f"{source}_checks", log), quality_mode)
 
     return publish_report(delivery.inputs, outputs, month, rules)
@@ -71,10 +73,7 @@ def run_file_report(
     Given a ``stats_library``, the model forecasts come from its folder for the month.
     """
     month = resolve_month(month)
-    if stats_library:
-        tables = tables.replacing(stats_forecast=stats_library.read_month(month))
-    inputs = routes.month_inputs(tables, routes.FILES, month, rules)
-    routes.require_stats(inputs, month)
+    inputs = routes.month_inputs(tables, routes.FILES, month, rules, stats_library)
     outputs = Outputs(tables.spark, output_dir)
     return publish_report(routes.with_marketing_extracted(inputs), outputs, month, rules)
 

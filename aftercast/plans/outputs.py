@@ -30,6 +30,18 @@ class Outputs:
         """The JSON logs of the quality checks."""
         return self._store("quality")
 
+    def closes(self) -> Store:
+        """For each finished close, the loaded tables and the rules that it rests on."""
+        return self._store("closes")
+
+    def sign_offs(self) -> Store:
+        """The checklist of each close that was put up for sign-off, and its evidence."""
+        return self._store("sign_off")
+
+    def cutover(self) -> Store:
+        """Both newer routes compared with the file route."""
+        return self._store("cutover")
+
     def comparison(self, source: str, baseline: str) -> Store:
         return self._store(f"comparisons/{source}_vs_{baseline}")
 

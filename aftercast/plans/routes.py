@@ -8,7 +8,8 @@ route     marketing                 catalog              actuals
 ``sheet`` ``marketing_sheet``       ``catalog_master``   ``actuals_feed``
 ========= ========================= ==================== ===================
 
-All three take the month's model forecasts from ``stats_forecast``.
+All three take the month's model forecasts from ``stats_forecast``. Given a stats library, the two
+file routes take them from its folder for the month instead.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.session import run_together
 from aftercast.sources import Tables, sheets
 from aftercast.sources.exports import latest_actuals, type_actuals_feed, type_marketing_pull
+from aftercast.sources.stats_library import StatsLibrary
 from aftercast.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -34,7 +36,8 @@ logger = logging.getLogger(__name__)
 DB = "db"
 FILES = "files"
 SHEET = "sheet"
-ROUTES = (DB, FILES, SHEET)
+FILE_ROUTES = (FILES, SHEET)
+ROUTES = (DB, *FILE_ROUTES)
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,13 @@ class Delivery:
     Attributes:
         inputs: The month's rows, ready to be scored.
         as_received: The same sources before any row was dropped; the checks look at these.
+        catalog_table: The table that the catalog came from.
         sheet_statuses: The verdict on each sheet, on the route that has sheets.
     """
 
     inputs: Inputs
     as_received: Inputs
+    catalog_table: str
     sheet_statuses: DataFrame | None = None
 
 
@@ -79,34 +84,67 @@ def stored_inputs(tables: Tables, period: Period | None = None) -> Inputs:
     )
 
 
-def month_inputs(tables: Tables, route: str, month: date, rules: Rules = DEFAULT_RULES) -> Inputs:
-    """A month's inputs by the named route, for one pass of scoring without checks."""
+def period_inputs(
+    tables: Tables,
+    route: str,
+    period: Period,
+    rules: Rules = DEFAULT_RULES,
+    file_stats: DataFrame | None = None,
+) -> Inputs:
+    """A period's inputs by the named route. The file routes use ``file_stats`` if given."""
     require_route(route)
-    period = Period.month(month)
     if route == DB:
         return stored_inputs(tables, period)
     if route == FILES:
         marketing = type_marketing_pull(tables.read("marketing_pull"))
     else:
         marketing = sheets.read_forecast(tables.read("marketing_sheet"), rules, period).rows
-    return _beside_files(tables, marketing, month).inputs
+    return _beside_files(tables, marketing, period, file_stats).inputs
 
 
-def deliver(tables: Tables, route: str, month: date, rules: Rules = DEFAULT_RULES) -> Delivery:
+def month_inputs(
+    tables: Tables,
+    route: str,
+    month: date,
+    rules: Rules = DEFAULT_RULES,
+    stats_library: StatsLibrary | None = None,
+) -> Inputs:
+    """A month's inputs by the named route, for one pass of scoring without checks.
+
+    A file route raises ``InputError`` if it finds no model forecasts for the month.
+    """
+    stats = _filed_stats(route, month, stats_library)
+    inputs = period_inputs(tables, route, Period.month(month), rules, stats)
+    if route in FILE_ROUTES:
+        require_stats(inputs, month)
+    return inputs
+
+
+def deliver(
+    tables: Tables,
+    route: str,
+    month: date,
+    rules: Rules = DEFAULT_RULES,
+    stats_library: StatsLibrary | None = None,
+) -> Delivery:
     """A month's inputs by the named route, along with all that the checks need.
 
     Checks and report go over the marketing rows six times, so these are extracted only once.
     """
     require_route(route)
+    period, stats = Period.month(month), _filed_stats(route, month, stats_library)
     if route == DB:
-        inputs = with_marketing_extracted(stored_inputs(tables, Period.month(month)))
-        return Delivery(inputs, inputs)
+        inputs = with_marketing_extracted(stored_inputs(tables, period))
+        catalog = "product_catalog" if tables.has("product_catalog") else "dim_product"
+        return Delivery(inputs, inputs, catalog)
     if route == FILES:
-        marketing, statuses = type_marketing_pull(tables.read("marketing_pull")), None
-    else:
-        marketing, statuses = sheets.read_forecast(tables.read("marketing_sheet"), rules)
-    delivery = _beside_files(tables, materialize(marketing, "marketing"), month)
-    return replace(delivery, sheet_statuses=statuses)
+        marketing = materialize(type_marketing_pull(tables.read("marketing_pull")), "marketing")
+        return _beside_files(tables, marketing, period, stats)
+    # The parsed sheets are in scratch space already, so only the month's rows are extracted.
+    marketing, statuses = sheets.read_forecast(tables.read("marketing_sheet"), rules)
+    delivery = _beside_files(tables, marketing, period, stats)
+    inputs = with_marketing_extracted(delivery.inputs)
+    return replace(delivery, inputs=inputs, sheet_statuses=statuses)
 
 
 def with_marketing_extracted(inputs: Inputs) -> Inputs:
@@ -114,13 +152,21 @@ def with_marketing_extracted(inputs: Inputs) -> Inputs:
     return replace(inputs, marketing=materialize(inputs.marketing, "marketing"))
 
 
-def _beside_files(tables: Tables, marketing: DataFrame, month: date) -> Delivery:
-    period = Period.month(month)
+def _filed_stats(route: str, month: date, library: StatsLibrary | None) -> DataFrame | None:
+    return library.read_month(month) if library and route in FILE_ROUTES else None
+
+
+def _beside_files(
+    tables: Tables, marketing: DataFrame, period: Period, file_stats: DataFrame | None
+) -> Delivery:
+    if file_stats is not None:
+        tables = tables.replacing(stats_forecast=file_stats)
     catalog, all_stats, feed = tables.read_each("catalog_master", "stats_forecast", "actuals_feed")
     stats = all_stats.where(period.contains("forecast_month"))
     return Delivery(
         inputs=Inputs(marketing, catalog, stats, latest_actuals(feed)).dated(period.contains),
         as_received=Inputs(marketing, catalog, stats, type_actuals_feed(feed)),
+        catalog_table="catalog_master",
     )
 
 

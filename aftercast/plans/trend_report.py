@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.errors import InputError
-from aftercast.operators.coverage import in_months, source_coverage
+from aftercast.operators.coverage import source_coverage
 from aftercast.operators.fact import build_fact
-from aftercast.operators.trend import TREND_KEY, build_trend, level_view, top_products
+from aftercast.operators.trend import TREND_KEY, level_view, long_trend, top_products, trend_groups
 from aftercast.periods import MonthLike, Period, month_text
 from aftercast.plans.outputs import Outputs
 from aftercast.plans.routes import stored_inputs
@@ -58,25 +58,27 @@ def run_trend_report(
     inputs = stored_inputs(tables, window)
 
     with outputs.trend().update() as update:
-        coverage, fact = run_together(
+        coverage, groups = run_together(
             spark,
             lambda: update.write("source_coverage", source_coverage(inputs, window), part),
-            lambda: materialize(build_fact(inputs, rules), "fact"),
+            lambda: materialize(trend_groups(materialize(build_fact(inputs, rules))), "groups"),
         )
-        rows = build_trend(in_months(fact, coverage.where("covered")))
-        trend = update.write("trend", rows, part, order=TREND_KEY)
-        if trend.isEmpty():
+        covered = [month.month_start for month in coverage.collect() if month.covered]
+        groups = groups.where(F.col("month_start").isin(covered))
+        if groups.isEmpty():
             raise InputError(f"no month from {month_text(window.first)} to {part} can be scored")
+        rows = long_trend(groups)
 
         def write_top_and_checks() -> DataFrame:
-            top = update.write("top_products", top_products(trend, window.last, top_n), part)
-            return update.write("checks", check_trend(trend, coverage, top, window, top_n), part)
+            top = update.write("top_products", top_products(groups, window.last, top_n), part)
+            return update.write("checks", check_trend(rows, coverage, top, window, top_n), part)
 
         views = [
-            partial(update.write, name, level_view(trend, level), part)
+            partial(update.write, name, level_view(groups, level), part)
             for name, level in _VIEWS.items()
         ]
-        results, *_ = run_together(spark, write_top_and_checks, *views)
+        write_trend = partial(update.write, "trend", rows, part, order=TREND_KEY)
+        results, trend, *_ = run_together(spark, write_top_and_checks, write_trend, *views)
     logger.info("published the trend up to %s", part)
 
     log = gate.build_log(

@@ -23,22 +23,24 @@ class Warehouse(Tables):
 
     The marketing forecast, by far the largest table, is not copied as a whole. The store holds
     the years that were loaded from sheets, and all others still come from the origin.
+    Given a ``version`` of the store, the loaded tables are read as they stood then.
     """
 
-    def __init__(self, origin: Tables, root: str) -> None:
+    def __init__(self, origin: Tables, root: str, version: int | None = None) -> None:
         super().__init__(origin.spark)
         self.origin = origin
         self.store = Store(origin.spark, root)
+        self._version = version
 
     def _open(self, table: str, period: Period | None) -> DataFrame:
-        if table not in self.store.tables():
+        if table not in self.store.tables(self._version):
             return self.origin.read(table, period)
         wanted = [month_text(month) for month in period.months] if period else None
-        loaded = self.store.read(table, wanted)
+        loaded = self.store.read(table, wanted, self._version)
         return self._with_other_years(loaded, period) if table == MARKETING else loaded
 
     def _with_other_years(self, loaded: DataFrame, period: Period | None) -> DataFrame:
-        years = {resolve_month(part).year for part in self.store.parts(MARKETING)}
+        years = {resolve_month(part).year for part in self.store.parts(MARKETING, self._version)}
         if period and all(month.year in years for month in period.months):
             return loaded
         replaced = reduce(or_, (Period.year(year).contains("forecast_month") for year in years))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aftercast.functions.metrics import ACCURACY, SIDES, WAPE, metric_winner
@@ -26,6 +26,8 @@ from aftercast.operators.relational import maxima, sums, union_all
 from aftercast.operators.trend import DETAILS, LEVELS
 from aftercast.rules import DEFAULT_RULES, Rules
 
+TOLERANCE = 0.01
+
 # The dashboard and scope that each trend level has to agree with.
 _COUNTERPARTS = {
     "total": (TOTALS, TOTAL_SCOPE),
@@ -37,8 +39,8 @@ _LINE = ("view_level", "model_side")
 _ROW_COUNTS = ("trend_rows", "report_rows")
 
 
-def material_variances(compared: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """The rows of a dashboard comparison that need an explanation, with the first ``reason``.
+def variance_reason(tolerance: float = TOLERANCE) -> Column:
+    """The first reason why a row of a dashboard comparison needs an explanation, or null.
 
     A row needs one if a run lacks it, if only one run has a value for a forecast, if the
     winner differs, or if a value moves by more than ``tolerance``.
@@ -50,13 +52,17 @@ def material_variances(compared: DataFrame, tolerance: float = 0.01) -> DataFram
         f"isnull({side.prefix}_source) != isnull({side.prefix}_baseline)" for side in SIDES
     )
     moved = F.greatest(*(F.abs(f"{side.prefix}_delta") for side in SIDES)) > tolerance
-    reason = (
+    return (
         F.when(F.col("presence") != "both", "missing_row")
         .when(F.expr(lopsided), "missing_value")
         .when(source_winner != baseline_winner, "winner_changed")
         .when(moved, "beyond_tolerance")
     )
-    return compared.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
+def material_variances(compared: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The rows of a dashboard comparison that need an explanation, with the ``reason``."""
+    return compared.withColumn("reason", variance_reason(tolerance)).where(F.isnotnull("reason"))
 
 
 def variance_bridge(

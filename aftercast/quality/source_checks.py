@@ -161,10 +161,10 @@ def check_by_month(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return _with_details(verdicts_by_month(inputs, rules), {REGION_CHECK: examples})
 
 
-def check_inputs(
+def verdicts_of(
     inputs: Inputs, month: date, rules: Rules = DEFAULT_RULES, full_year: bool = False
 ) -> DataFrame:
-    """Check results for the inputs as a whole, filed under ``month``.
+    """The verdicts, without details, on the inputs as a whole, filed under ``month``.
 
     With ``full_year``, each planning key is also expected to cover all twelve months.
     """
@@ -172,11 +172,19 @@ def check_inputs(
     checks = SOURCE_CHECKS
     counts = [_feed_counts(inputs.feed(key.feed), key, filed, rules) for key in FEED_KEYS]
     counts.append(Period.month(month).calendar(inputs.catalog.sparkSession))
-    outside = inputs.marketing.where(is_out_of_region(rules)).select(*FORECAST_KEY)
-    samples = {REGION_CHECK: _first_few(outside, filed)}
     if full_year:
         gaps = incomplete_keys(inputs.marketing)
         checks = (*checks, FULL_YEAR_CHECK)
         counts.append(gaps.agg(filed, F.count("*")).toDF("month_start", FULL_YEAR_CHECK.column))
-        samples[FULL_YEAR_CHECK] = _first_few(gaps, filed)
-    return _with_details(_judge(counts, inputs.catalog, checks), samples)
+    return _judge(counts, inputs.catalog, checks)
+
+
+def check_inputs(
+    inputs: Inputs, month: date, rules: Rules = DEFAULT_RULES, full_year: bool = False
+) -> DataFrame:
+    """The results of ``verdicts_of``, with a few example rows in their details."""
+    outside = inputs.marketing.where(is_out_of_region(rules)).select(*FORECAST_KEY)
+    samples = {REGION_CHECK: _first_few(outside, F.lit(month))}
+    if full_year:
+        samples[FULL_YEAR_CHECK] = _first_few(incomplete_keys(inputs.marketing), F.lit(month))
+    return _with_details(verdicts_of(inputs, month, rules, full_year), samples)

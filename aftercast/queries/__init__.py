@@ -1,6 +1,7 @@
 """Ready-made queries: each takes a session and a folder of tables and returns a DataFrame.
 
-They apply the default rules to the last closed month. Those that publish something take an
+Any other set of tables, such as a warehouse, can stand in for the folder. Unless told otherwise,
+they apply the default rules to the last closed month. Those that publish something take an
 ``output_dir``; without one they write to scratch space, which lasts as long as the session.
 Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL for the tests.
 """

@@ -14,101 +14,107 @@ from aftercast.analysis import (
     sku_suggestions,
 )
 from aftercast.operators.fact import build_fact
-from aftercast.operators.upsert import upsert_actuals
 from aftercast.periods import Period
-from aftercast.queries.common import TREND_WINDOW, history_of, read, read_each, read_feeds, stored
+from aftercast.queries.common import (
+    TREND_WINDOW,
+    Data,
+    history_of,
+    read,
+    read_each,
+    read_feeds,
+    stored,
+)
 from aftercast.sources import sheets
 from aftercast.sources.exports import latest_actuals
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's actuals, forecasts, errors and winner for every complete month."""
-    return history_of(spark, data_dir)
+    return history_of(spark, data)
 
 
-def rolling_wape_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_wape_bias(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's error and bias over a trailing twelve months."""
-    return history.rolling_wape_bias(history_of(spark, data_dir))
+    return history.rolling_wape_bias(history_of(spark, data))
 
 
-def winner_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def winner_streaks(spark: SparkSession, data: Data) -> DataFrame:
     """Runs of three or more months in which one forecast wins a product."""
-    return history.winner_streaks(history_of(spark, data_dir))
+    return history.winner_streaks(history_of(spark, data))
 
 
-def error_pareto(spark: SparkSession, data_dir: str, window: Period = TREND_WINDOW) -> DataFrame:
+def error_pareto(spark: SparkSession, data: Data, window: Period = TREND_WINDOW) -> DataFrame:
     """All products ranked by their share of each forecast's error."""
-    return history.error_pareto(history_of(spark, data_dir, window))
+    return history.error_pareto(history_of(spark, data, window))
 
 
-def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_value_added(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each forecast beats repeating last year's actuals, per month and BU."""
-    return history.forecast_value_added(stored(spark, data_dir))
+    return history.forecast_value_added(stored(spark, data))
 
 
-def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_impact(spark: SparkSession, data: Data) -> DataFrame:
     """The product results that change, and the winners that flip, once the feed is loaded."""
-    inputs = stored(spark, data_dir)
-    restated = upsert_actuals(inputs.actuals, latest_actuals(read(spark, data_dir, "actuals_feed")))
-    return history.restatement_impact(inputs, restated)
+    incoming = latest_actuals(read(spark, data, "actuals_feed"))
+    return history.restatement_impact(stored(spark, data), incoming)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data: Data) -> DataFrame:
     """The statistical models of each product, ranked by their error."""
-    tables = read_each(spark, data_dir, "stats_forecast", "actuals_monthly")
+    tables = read_each(spark, data, "stats_forecast", "actuals_monthly")
     return models.model_leaderboard(*tables)
 
 
-def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_horizon(spark: SparkSession, data: Data) -> DataFrame:
     """Each model's accuracy by how many months ahead it forecast."""
-    runs = read(spark, data_dir, "forecast_runs")
-    return models.accuracy_by_horizon(stored(spark, data_dir), runs)
+    runs = read(spark, data, "forecast_runs")
+    return models.accuracy_by_horizon(stored(spark, data), runs)
 
 
-def stats_rerun_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_rerun_overcount(spark: SparkSession, data: Data) -> DataFrame:
     """Where adding up all model runs inflates the statistical forecast, and by how much."""
-    return models.rerun_overcount(read(spark, data_dir, "stats_forecast"))
+    return models.rerun_overcount(read(spark, data, "stats_forecast"))
 
 
-def budget_forecast_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_forecast_actual(spark: SparkSession, data: Data) -> DataFrame:
     """Budget, current marketing forecast and actuals per family, by month and year to date."""
     lines, catalog, actuals = read_each(
-        spark, data_dir, "marketing_sheet", "product_catalog", "actuals_monthly"
+        spark, data, "marketing_sheet", "product_catalog", "actuals_monthly"
     )
     return planning.budget_forecast_actual(sheets.read_forecast(lines).rows, catalog, actuals)
 
 
-def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """Every change that planners made to a forecast between snapshots."""
-    return planning.snapshot_revisions(sheets.valid_rows(read(spark, data_dir, "marketing_sheet")))
+    return planning.snapshot_revisions(sheets.valid_rows(read(spark, data, "marketing_sheet")))
 
 
-def shared_sku_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_sku_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog's products, grouped by the chains of SKUs that they share."""
-    return sku_clusters.shared_sku_clusters(read(spark, data_dir, "product_catalog"))
+    return sku_clusters.shared_sku_clusters(read(spark, data, "product_catalog"))
 
 
-def skipped_sku_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_sku_suggestions(spark: SparkSession, data: Data) -> DataFrame:
     """For each unmapped marketing code, the nearest catalog SKU within two edits."""
-    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog")
+    tables = read_each(spark, data, "marketing_forecast", "product_catalog")
     return sku_suggestions.suggest_skus(*tables)
 
 
-def reconcile_stats_to_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_stats_to_plan(spark: SparkSession, data: Data) -> DataFrame:
     """The model forecasts, scaled to marketing's totals per family and per manager."""
-    return reconciliation.reconcile_stats_to_plan(build_fact(stored(spark, data_dir)))
+    return reconciliation.reconcile_stats_to_plan(build_fact(stored(spark, data)))
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated median and tail of the products' percentage errors, per month and forecast."""
-    return sketches.error_quantiles(history_of(spark, data_dir))
+    return sketches.error_quantiles(history_of(spark, data))
 
 
-def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_cardinality(spark: SparkSession, data: Data) -> DataFrame:
     """About how many products each feed covers, per month and overall."""
-    return sketches.feed_cardinality(read_feeds(spark, data_dir))
+    return sketches.feed_cardinality(read_feeds(spark, data))
 
 
-def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The products and locations that hold at least 1% of the marketing rows."""
-    return sketches.frequent_keys(read(spark, data_dir, "marketing_forecast"))
+    return sketches.frequent_keys(read(spark, data, "marketing_forecast"))

@@ -9,52 +9,60 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercast.plans import routes
 from aftercast.plans.outputs import Outputs
 from aftercast.quality import findings, gate, source_checks
-from aftercast.queries.common import CLOSED_MONTH, output_folder, read, read_feeds, stored
-from aftercast.sources import FolderTables, sheets
-
-
-def dq_monthly_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+from aftercast.queries.common import (
+    CLOSED_MONTH,
+    Data,
+    open_tables,
+    output_folder,
+    read,
+    read_feeds,
+    stored,
+)
+from aftercast.sources import sheets
+
+
+def dq_monthly_checks(spark: SparkSession, data: Data) -> DataFrame:
     """The twelve source checks on the stored tables, for every month."""
-    verdicts = source_checks.verdicts_by_month(stored(spark, data_dir))
+    verdicts = source_checks.verdicts_by_month(stored(spark, data))
     return verdicts.select("month_start", *gate.VERDICT)
 
 
-def dq_sheet_checks(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
+def dq_sheet_checks(spark: SparkSession, data: Data, month: date = CLOSED_MONTH) -> DataFrame:
     """The thirteen source checks of the sheet route, on the files as they were delivered."""
-    delivery = routes.deliver(FolderTables(spark, data_dir), routes.SHEET, month)
-    results = source_checks.check_inputs(delivery.as_received, month, full_year=True)
-    return results.select(*gate.VERDICT)
+    delivery = routes.deliver(open_tables(spark, data), routes.SHEET, month)
+    verdicts = source_checks.verdicts_of(delivery.as_received, month, full_year=True)
+    return verdicts.select(*gate.VERDICT)
 
 
-def dq_gate_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dq_gate_log(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Write each month's JSON quality log, and return what each mode would make of it."""
-    log = gate.build_log(source_checks.check_by_month(stored(spark, data_dir)), source=routes.DB)
+    log = gate.build_log(source_checks.check_by_month(stored(spark, data)), source=routes.DB)
     store = Outputs(spark, output_folder(spark, output_dir)).quality()
     decisions = gate.decide(gate.write_log(store, f"{routes.DB}_checks", log))
     return decisions.select("month_start", "dq_mode", *gate.COUNTERS, "messages", "proceeds")
 
 
-def dq_incomplete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_incomplete_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The planning keys whose current sheets lack some of the twelve months."""
-    forecast = sheets.read_forecast(read(spark, data_dir, "marketing_sheet"))
+    forecast = sheets.read_forecast(read(spark, data, "marketing_sheet"))
     return findings.incomplete_keys(forecast.rows)
 
 
-def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The repeated keys of the three feeds, as plain copies or with conflicting amounts."""
-    return findings.duplicate_keys(read_feeds(spark, data_dir))
+    return findings.duplicate_keys(read_feeds(spark, data))
 
 
-def dq_out_of_region_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_out_of_region_sample(spark: SparkSession, data: Data) -> DataFrame:
     """Up to fifteen marketing rows per month that lie outside the reporting region."""
-    return findings.out_of_region_sample(read(spark, data_dir, "marketing_forecast"))
+    return findings.out_of_region_sample(read(spark, data, "marketing_forecast"))
 
 
-def dq_padded_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_padded_region_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The marketing rows that pass the geography check and are still left out of the report."""
-    return findings.padded_region_rows(read(spark, data_dir, "marketing_forecast"))
+    return findings.padded_region_rows(read(spark, data, "marketing_forecast"))
 
 
-def dq_catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_catalog_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog entries that make the report count an amount twice or lose it."""
-    return findings.catalog_conflicts(read(spark, data_dir, "product_catalog"))
+    return findings.catalog_conflicts(read(spark, data, "product_catalog"))

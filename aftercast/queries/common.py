@@ -12,37 +12,46 @@ from aftercast.periods import Period
 from aftercast.plans.routes import stored_inputs
 from aftercast.plans.trend_report import WINDOW_MONTHS
 from aftercast.plans.warehouse import Warehouse
-from aftercast.sources import FolderTables
+from aftercast.sources import FolderTables, Tables
 from aftercast.sources.schemas import FEED_TABLES
+from aftercast.sources.stats_library import StatsLibrary
 from aftercast.storage import scratch_folder
 
+# A folder of tables, or any other set of them such as a warehouse.
+Data = str | Tables
+
 CLOSED_MONTH = date(2026, 6, 1)
+SIGNED_OFF_MONTH = date(2026, 5, 1)
 TREND_WINDOW = Period.trailing(CLOSED_MONTH, WINDOW_MONTHS)
 # Learned models train on the months before these and are tested from their start on.
 HELD_OUT = Period(date(2026, 1, 1), CLOSED_MONTH)
 SYNC_TIME = datetime(2026, 7, 10)
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return FolderTables(spark, data_dir).read(table)
+def open_tables(spark: SparkSession, data: Data) -> Tables:
+    return data if isinstance(data, Tables) else FolderTables(spark, data)
+
+
+def read(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    return open_tables(spark, data).read(table)
 
 
-def read_each(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return FolderTables(spark, data_dir).read_each(*tables)
+def read_each(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:
+    return open_tables(spark, data).read_each(*tables)
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_feeds(spark: SparkSession, data: Data) -> dict[str, DataFrame]:
     """The three stored feeds by name, for queries that need no catalog."""
-    return dict(zip(FEED_TABLES, read_each(spark, data_dir, *FEED_TABLES.values())))
+    return dict(zip(FEED_TABLES, read_each(spark, data, *FEED_TABLES.values())))
 
 
-def stored(spark: SparkSession, data_dir: str, period: Period | None = None) -> Inputs:
+def stored(spark: SparkSession, data: Data, period: Period | None = None) -> Inputs:
     """The three stored feeds and the catalog."""
-    return stored_inputs(FolderTables(spark, data_dir), period)
+    return stored_inputs(open_tables(spark, data), period)
 
 
-def history_of(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    return product_history(stored(spark, data_dir, period))
+def history_of(spark: SparkSession, data: Data, period: Period | None = None) -> DataFrame:
+    return product_history(stored(spark, data, period))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -50,5 +59,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    return Warehouse(FolderTables(spark, data_dir), f"{output_folder(spark, output_dir)}/warehouse")
+def open_warehouse(spark: SparkSession, data: Data, output_dir: str | None) -> Warehouse:
+    return Warehouse(open_tables(spark, data), f"{output_folder(spark, output_dir)}/warehouse")
+
+
+def file_stats(tables: Tables, output_dir: str) -> StatsLibrary:
+    """The model forecasts, filed by month within an output folder."""
+    library = StatsLibrary(tables.spark, f"{output_dir}/stats_library")
+    library.write(tables.read("stats_forecast"))
+    return library

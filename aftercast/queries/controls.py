@@ -13,65 +13,121 @@ from aftercast.operators.fact import Inputs, build_fact
 from aftercast.operators.trend import build_trend
 from aftercast.periods import Period, month_text
 from aftercast.plans import routes
+from aftercast.plans.close_signoff import run_close_signoff
+from aftercast.plans.cutover import run_cutover_evidence
+from aftercast.plans.monthly_close import CloseOptions, run_monthly_close
 from aftercast.plans.monthly_report import write_dashboards
 from aftercast.plans.outputs import Outputs
 from aftercast.plans.tie_out import run_tie_out
-from aftercast.quality import controls, sign_off
-from aftercast.queries.common import CLOSED_MONTH, TREND_WINDOW, output_folder, read_each
+from aftercast.quality import controls, gate, sign_off
+from aftercast.queries.common import (
+    CLOSED_MONTH,
+    SIGNED_OFF_MONTH,
+    TREND_WINDOW,
+    Data,
+    file_stats,
+    open_tables,
+    open_warehouse,
+    output_folder,
+    read_each,
+)
+from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.session import run_together
-from aftercast.sources import FolderTables
 
 
-def _db_and_files(spark: SparkSession, data_dir: str, month: date) -> list[Inputs]:
-    tables = FolderTables(spark, data_dir)
-    return [routes.month_inputs(tables, route, month) for route in (routes.DB, routes.FILES)]
+def _db_and_files(spark: SparkSession, data: Data, month: date, rules: Rules) -> list[Inputs]:
+    tables = open_tables(spark, data)
+    return [routes.month_inputs(tables, route, month, rules) for route in (routes.DB, routes.FILES)]
 
 
-def marketing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_control_totals(
+    spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What becomes of every marketing row and dollar, per month."""
-    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog")
-    return controls.control_totals(*tables)
+    tables = read_each(spark, data, "marketing_forecast", "product_catalog")
+    return controls.control_totals(*tables, rules)
 
 
-def marketing_alias_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_alias_overcount(
+    spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How much a combined product inflates the groups that list several SKUs, per month."""
-    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog")
-    return controls.alias_overcount(*tables)
+    tables = read_each(spark, data, "marketing_forecast", "product_catalog")
+    return controls.alias_overcount(*tables, rules)
 
 
-def unforecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def unforecast_actuals(
+    spark: SparkSession, data: Data, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The actuals that are never scored because no marketing forecast reaches them."""
-    tables = read_each(spark, data_dir, "marketing_forecast", "product_catalog", "actuals_monthly")
-    return controls.unforecast_actuals(*tables)
+    tables = read_each(spark, data, "marketing_forecast", "product_catalog", "actuals_monthly")
+    return controls.unforecast_actuals(*tables, rules)
 
 
 def compare_fact_db_vs_files(
-    spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH
+    spark: SparkSession, data: Data, month: date = CLOSED_MONTH, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """A month's fact rows from the stored tables beside those from the files."""
-    return compare_facts(*map(build_fact, _db_and_files(spark, data_dir, month)))
+    runs = _db_and_files(spark, data, month, rules)
+    return compare_facts(*(build_fact(run, rules) for run in runs))
 
 
-def material_variances(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
+def material_variances(
+    spark: SparkSession,
+    data: Data,
+    month: date = CLOSED_MONTH,
+    rules: Rules = DEFAULT_RULES,
+    tolerance: float = sign_off.TOLERANCE,
+) -> DataFrame:
     """The dashboard rows on which the stored tables and the files disagree enough to matter."""
-    runs = (build_dashboards(build_fact(run)) for run in _db_and_files(spark, data_dir, month))
-    return sign_off.material_variances(compare_dashboards(*runs)).drop("month_start")
+    facts = (build_fact(run, rules) for run in _db_and_files(spark, data, month, rules))
+    compared = compare_dashboards(*map(build_dashboards, facts))
+    return sign_off.material_variances(compared, tolerance).drop("month_start")
 
 
-def variance_bridge(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
+def variance_bridge(
+    spark: SparkSession, data: Data, month: date = CLOSED_MONTH, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How much of the gap between the files and the stored tables each source explains."""
-    source, baseline = _db_and_files(spark, data_dir, month)
-    return sign_off.variance_bridge(baseline, source).drop("month_start")
+    source, baseline = _db_and_files(spark, data, month, rules)
+    return sign_off.variance_bridge(baseline, source, rules=rules).drop("month_start")
+
+
+def close_signoff(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    month: date = SIGNED_OFF_MONTH,
+    rules: Rules = DEFAULT_RULES,
+    tolerance: float = sign_off.TOLERANCE,
+) -> DataFrame:
+    """Close a month, put the close up for sign-off, and return the checklist."""
+    tables, folder = open_tables(spark, data), output_folder(spark, output_dir)
+    library, options = file_stats(tables, folder), CloseOptions(month, quality_mode=gate.WARN)
+    run_monthly_close(open_warehouse(spark, tables, folder), folder, options, rules, library)
+    return run_close_signoff(tables, folder, folder, library, month, tolerance=tolerance)
+
+
+def cutover_evidence(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    tolerance: float = sign_off.TOLERANCE,
+) -> DataFrame:
+    """How the stored tables and the sheets differ from the files, in every delivered month."""
+    tables, folder = open_tables(spark, data), output_folder(spark, output_dir)
+    return run_cutover_evidence(tables, folder, file_stats(tables, folder), None, tolerance, rules)
 
 
 def trend_monthly_tie_out(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = TREND_WINDOW
+    spark: SparkSession, data: Data, output_dir: str | None = None, window: Period = TREND_WINDOW
 ) -> DataFrame:
     """Write the trend and its last month's dashboards, each on its own, and compare them.
 
     They go to a ``tie_out`` folder, apart from the published reports.
     """
-    tables, part = FolderTables(spark, data_dir), month_text(window.last)
+    tables, part = open_tables(spark, data), month_text(window.last)
     folder = f"{output_folder(spark, output_dir)}/tie_out"
     outputs = Outputs(spark, folder)
 

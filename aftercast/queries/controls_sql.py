@@ -1,15 +1,20 @@
 """DuckDB statements of the sign-off controls."""
 
 from aftercast.queries import facts_sql as facts
+from aftercast.queries.checks_sql import DQ_MONTHLY_CHECKS
 from aftercast.queries.common_sql import CLOSED_MONTH, GROUP, amount, key, month, over, same, winner
 from aftercast.queries.dashboards_sql import GRAND_TOTALS
+from aftercast.queries.loads_sql import MARKETING_PULL_READ
 from aftercast.queries.reports_sql import (
+    DB_VS_FILES_BY_MONTH,
     DUAL_RUN_DB_VS_FILES,
     FILE_INPUTS,
+    LOADED_TABLES,
     MONTHLY_REPORT_DB,
+    SHEET_VS_FILES_BY_MONTH,
     outer_join,
 )
-from aftercast.queries.trends_sql import TREND_REPORT
+from aftercast.queries.trends_sql import TREND_REPORT, TREND_VERDICTS
 
 MARKETING_CONTROL_TOTALS = f"""
 WITH numbered AS (SELECT *, row_number() OVER () AS id FROM marketing_forecast
@@ -50,14 +55,15 @@ def _winner_in(run: str) -> str:
     return winner(*(f"if(metric = 'wape', {value}, abs({value} - 1))" for value in values))
 
 
-MATERIAL_VARIANCES = f"""
-SELECT *, CASE WHEN presence != 'both' THEN 'missing_row'
+_REASON = f"""CASE WHEN presence != 'both' THEN 'missing_row'
     WHEN (stats_source IS NULL) != (stats_baseline IS NULL)
         OR (marketing_source IS NULL) != (marketing_baseline IS NULL) THEN 'missing_value'
     WHEN {_winner_in("source")} != {_winner_in("baseline")} THEN 'winner_changed'
     WHEN abs(stats_delta) > 0.01 OR abs(marketing_delta) > 0.01 THEN 'beyond_tolerance'
-    END AS reason
-FROM ({DUAL_RUN_DB_VS_FILES}) WHERE reason IS NOT NULL
+    END"""
+
+MATERIAL_VARIANCES = f"""
+SELECT *, {_REASON} AS reason FROM ({DUAL_RUN_DB_VS_FILES}) WHERE reason IS NOT NULL
 """
 
 _SAME_PRODUCT = f"a.product_key = {key('g.product')} AND a.bu_key = {key('g.bu_code')}"
@@ -140,3 +146,55 @@ SELECT view_level, model_side, count(*) FILTER (presence != 'right_only') AS tre
     trend_rows = report_rows AND report_rows = agreeing_rows AS tied_out
 FROM lines LEFT JOIN pairs USING (view_level, model_side) GROUP BY view_level, model_side
 """
+
+_DASHBOARD_NAMES = "unnest(['totals', 'family', 'family_wape', 'manager', 'product'])"
+
+_CHECKLIST = f"""
+WITH checks AS (
+    SELECT 'source_check' AS control, check_name, observed, passed, severity
+    FROM ({DQ_MONTHLY_CHECKS}) WHERE month_start = {CLOSED_MONTH}
+    UNION ALL SELECT 'trend_check', check_name, observed, passed, severity FROM ({TREND_VERDICTS})
+), counts AS (
+    SELECT 'tie_out' AS control, view_level AS item, count(*) FILTER (NOT tied_out) AS observed
+    FROM ({TREND_MONTHLY_TIE_OUT}) GROUP BY view_level
+    UNION ALL SELECT 'variance', item, count(dashboard)
+    FROM (SELECT {_DASHBOARD_NAMES} AS item)
+    LEFT JOIN ({MATERIAL_VARIANCES}) ON dashboard = item GROUP BY item
+    UNION ALL SELECT 'fact', item, count(presence)
+    FROM (SELECT unnest(['left_only', 'right_only']) AS item)
+    LEFT JOIN ({COMPARE_FACT_DB_VS_FILES}) ON presence = item GROUP BY item
+)
+SELECT control, check_name AS item, observed::BIGINT AS observed,
+    if(passed, 'passed', if(severity = 'critical', 'blocking', 'review')) AS status
+FROM checks
+UNION ALL SELECT *, if(observed = 0, 'passed', if(control = 'tie_out', 'blocking', 'review'))
+FROM counts
+"""
+
+
+def _a_month_earlier(statement: str) -> str:
+    return statement.replace("2026-06-01", "2026-05-01").replace("2025-07-01", "2025-06-01")
+
+
+CLOSE_SIGNOFF = over(_a_month_earlier(_CHECKLIST), **LOADED_TABLES)
+
+CUTOVER_EVIDENCE = f"""
+WITH months AS (
+    SELECT *, month_start IN (
+        SELECT {month("forecast_month")} FROM stats_forecast WHERE forecast_month IS NOT NULL
+    ) AS filed, unnest(['db', 'sheet']) AS source
+    FROM (SELECT DISTINCT {month("forecast_month")} AS month_start FROM ({MARKETING_PULL_READ}))
+    WHERE month_start IS NOT NULL
+), compared AS (
+    SELECT 'db' AS source, * FROM ({DB_VS_FILES_BY_MONTH})
+    UNION ALL SELECT 'sheet', * FROM ({SHEET_VS_FILES_BY_MONTH})
+)
+SELECT month_start, source, dashboard, if(filed, 'compared', 'no_stats_file') AS status,
+    if(filed, count(*) FILTER (presence = 'both'), NULL) AS both_rows,
+    if(filed, count(*) FILTER (presence = 'left_only'), NULL) AS source_only_rows,
+    if(filed, count(*) FILTER (presence = 'right_only'), NULL) AS baseline_only_rows,
+    if(filed, count({_REASON}), NULL) AS material_rows
+FROM (SELECT *, {_DASHBOARD_NAMES} AS dashboard FROM months)
+LEFT JOIN compared USING (month_start, source, dashboard)
+GROUP BY month_start, source, dashboard, filed
+"""

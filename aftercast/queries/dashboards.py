@@ -15,55 +15,55 @@ from aftercast.operators.dashboards import (
 )
 from aftercast.operators.fact import build_fact
 from aftercast.operators.layouts import lay_out
-from aftercast.queries.common import stored
+from aftercast.queries.common import Data, stored
 
 
-def _rows(spark: SparkSession, data_dir: str, *boards: Dashboard) -> DataFrame:
-    return build_dashboards(build_fact(stored(spark, data_dir)), boards)
+def _rows(spark: SparkSession, data: Data, *boards: Dashboard) -> DataFrame:
+    return build_dashboards(build_fact(stored(spark, data)), boards)
 
 
-def _lines(spark: SparkSession, data_dir: str, *boards: Dashboard) -> DataFrame:
-    return lay_out(_rows(spark, data_dir, *boards), boards)
+def _lines(spark: SparkSession, data: Data, *boards: Dashboard) -> DataFrame:
+    return lay_out(_rows(spark, data, *boards), boards)
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Accuracy and WAPE of both forecasts per BU and overall."""
-    return _rows(spark, data_dir, TOTALS).select(*TOTALS.columns)
+    return _rows(spark, data, TOTALS).select(*TOTALS.columns)
 
 
-def dashboard_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_family(spark: SparkSession, data: Data) -> DataFrame:
     """Accuracy and WAPE of both forecasts per product family."""
-    return _rows(spark, data_dir, FAMILY, FAMILY_WAPE).select(*FAMILY.columns)
+    return _rows(spark, data, FAMILY, FAMILY_WAPE).select(*FAMILY.columns)
 
 
-def dashboard_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_manager(spark: SparkSession, data: Data) -> DataFrame:
     """Accuracy and WAPE of both forecasts per marketing manager."""
-    return _rows(spark, data_dir, MANAGER).select(*MANAGER.columns)
+    return _rows(spark, data, MANAGER).select(*MANAGER.columns)
 
 
-def dashboard_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_product(spark: SparkSession, data: Data) -> DataFrame:
     """Accuracy of both forecasts per product group and manager."""
-    return _rows(spark, data_dir, PRODUCT).select(*PRODUCT.columns)
+    return _rows(spark, data, PRODUCT).select(*PRODUCT.columns)
 
 
-def layout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The totals dashboard in reading order, with winners, labels and hidden lines."""
-    lines = _lines(spark, data_dir, TOTALS)
+    lines = _lines(spark, data, TOTALS)
     return lines.select(*TOTALS.columns, "winner", "hidden", "bu_label", "units_label", "row_no")
 
 
-def layout_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_family(spark: SparkSession, data: Data) -> DataFrame:
     """The two family dashboards, each numbered with the model's wins first."""
-    return _lines(spark, data_dir, FAMILY, FAMILY_WAPE).select(*FAMILY.columns, "winner", "row_no")
+    return _lines(spark, data, FAMILY, FAMILY_WAPE).select(*FAMILY.columns, "winner", "row_no")
 
 
-def layout_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_manager(spark: SparkSession, data: Data) -> DataFrame:
     """The managers' accuracy, numbered with those whom the model beats first."""
-    lines = _lines(spark, data_dir, MANAGER)
+    lines = _lines(spark, data, MANAGER)
     return lines.select(*MANAGER.columns, "winner", "row_no").drop("metric")
 
 
-def layout_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_product(spark: SparkSession, data: Data) -> DataFrame:
     """One numbered line per product, winners first, with uninformative lines hidden."""
-    lines = _lines(spark, data_dir, PRODUCT)
+    lines = _lines(spark, data, PRODUCT)
     return lines.select(*PRODUCT.columns, "winner", "hidden", "row_no").drop("metric")

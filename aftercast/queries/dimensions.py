@@ -16,14 +16,21 @@ from aftercast.operators.fact import build_fact
 from aftercast.periods import Period
 from aftercast.plans.dimension_sync import run_dimension_sync
 from aftercast.plans.routes import stored_inputs
-from aftercast.queries.common import CLOSED_MONTH, SYNC_TIME, open_warehouse, output_folder
-from aftercast.sources import FolderTables, Tables
+from aftercast.queries.common import (
+    CLOSED_MONTH,
+    SYNC_TIME,
+    Data,
+    open_tables,
+    open_warehouse,
+    output_folder,
+)
+from aftercast.sources import Tables
 from aftercast.storage import Store
 
 
-def _read(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
+def _read(spark: SparkSession, data: Data, *others: str) -> list[DataFrame]:
     """The catalog file, followed by other tables."""
-    return FolderTables(spark, data_dir).read_each("catalog_master", *others)
+    return open_tables(spark, data).read_each("catalog_master", *others)
 
 
 def _synced(tables: Tables) -> DataFrame:
@@ -33,66 +40,66 @@ def _synced(tables: Tables) -> DataFrame:
     return dimension.apply_updates(stored, queue, SYNC_TIME)
 
 
-def dim_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_missing_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog file's product and BU pairs that the dimension does not hold."""
-    return dimension.missing_keys(*_read(spark, data_dir, "dim_product"))
+    return dimension.missing_keys(*_read(spark, data, "dim_product"))
 
 
-def dim_attribute_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_attribute_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     """The products that the file and the dimension describe differently under the same BU."""
-    return dimension.attribute_mismatches(*_read(spark, data_dir, "dim_product"))
+    return dimension.attribute_mismatches(*_read(spark, data, "dim_product"))
 
 
-def dim_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_review_queue(spark: SparkSession, data: Data) -> DataFrame:
     """The dimension rows that the file would change, and which of them are approved."""
-    return dimension.review_queue(*_read(spark, data_dir, "dim_product", "sync_exclusions"))
+    return dimension.review_queue(*_read(spark, data, "dim_product", "sync_exclusions"))
 
 
-def dim_safe_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_safe_additions(spark: SparkSession, data: Data) -> DataFrame:
     """The new products that belong to a single BU."""
-    return dimension.safe_additions(*_read(spark, data_dir, "dim_product"))
+    return dimension.safe_additions(*_read(spark, data, "dim_product"))
 
 
-def product_bu_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_bu_additions(spark: SparkSession, data: Data) -> DataFrame:
     """The product and BU pairs to add to the stored catalog, with a primary BU for new products."""
-    tables = _read(spark, data_dir, "product_catalog", "sync_exclusions")
+    tables = _read(spark, data, "product_catalog", "sync_exclusions")
     return dimension.product_bu_additions(*tables)
 
 
 def multi_bu_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Publish and return the products with several BUs, those with the most first."""
-    products = dimension.multi_bu_products(*_read(spark, data_dir))
+    products = dimension.multi_bu_products(*_read(spark, data))
     with Store(spark, output_folder(spark, output_dir)).update() as update:
         return update.write("multi_bu_products", products, order=dimension.most_bus_first())
 
 
-def dim_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_sync_summary(spark: SparkSession, data: Data) -> DataFrame:
     """A proposed sync in one row."""
-    tables = _read(spark, data_dir, "dim_product", "product_catalog", "sync_exclusions")
+    tables = _read(spark, data, "dim_product", "product_catalog", "sync_exclusions")
     return dimension.summarise_sync(*tables[:2], dimension.propose_sync(*tables))
 
 
 def dim_product_sync(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output_dir: str | None = None,
     run_time: datetime = SYNC_TIME,
 ) -> DataFrame:
     """Sync a copy of the dimension, keeping the evidence, and return it as read back."""
-    return run_dimension_sync(open_warehouse(spark, data_dir, output_dir), run_time)
+    return run_dimension_sync(open_warehouse(spark, data, output_dir), run_time)
 
 
-def dim_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_sync_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Every value that a sync changes, before and after."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, data)
     return dimension.changed_values(tables.read("dim_product"), _synced(tables))
 
 
-def dim_sync_impact(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
+def dim_sync_impact(spark: SparkSession, data: Data, month: date = CLOSED_MONTH) -> DataFrame:
     """How a sync moves each family's accuracy in a report that rests on the dimensions."""
-    tables = FolderTables(spark, data_dir).replacing(product_catalog=None)
+    tables = open_tables(spark, data).replacing(product_catalog=None)
     before = stored_inputs(tables, Period.month(month))
     synced = catalog_from_dimensions(_synced(tables), tables.read("dim_business_unit"))
     runs = (replace(before, catalog=synced), before)

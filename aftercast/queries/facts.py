@@ -7,35 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercast.functions.dates import month_part
 from aftercast.operators import catalog, mapping, rollups
 from aftercast.operators.fact import build_fact
-from aftercast.queries.common import output_folder, read, read_each, stored
+from aftercast.queries.common import Data, output_folder, read, read_each, stored
 from aftercast.storage import Store
 
 
-def _marketing_and_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_each(spark, data_dir, "marketing_forecast", "product_catalog")
+def _marketing_and_catalog(spark: SparkSession, data: Data) -> list[DataFrame]:
+    return read_each(spark, data, "marketing_forecast", "product_catalog")
 
 
-def catalog_sku_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_sku_map(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog with one row per SKU, and the aliases of combined products."""
-    return catalog.sku_map(read(spark, data_dir, "product_catalog")).drop("product_key")
+    return catalog.sku_map(read(spark, data, "product_catalog")).drop("product_key")
 
 
-def catalog_from_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_from_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     """The stand-by catalog that the product and BU dimensions give."""
-    dimensions = read_each(spark, data_dir, "dim_product", "dim_business_unit")
+    dimensions = read_each(spark, data, "dim_product", "dim_business_unit")
     return catalog.catalog_from_dimensions(*dimensions)
 
 
-def marketing_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_mapped(spark: SparkSession, data: Data) -> DataFrame:
     """Each marketing row under the catalog groups that it counts in."""
-    return mapping.map_marketing(*_marketing_and_catalog(spark, data_dir))
+    return mapping.map_marketing(*_marketing_and_catalog(spark, data))
 
 
 def marketing_skipped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The marketing rows that the catalog cannot place, published by month in BU order."""
-    skipped = mapping.skipped_marketing(*_marketing_and_catalog(spark, data_dir))
+    skipped = mapping.skipped_marketing(*_marketing_and_catalog(spark, data))
     table, month = "marketing_skipped", month_part("forecast_month")
     store = Store(spark, output_folder(spark, output_dir))
     with store.update() as update:
@@ -45,21 +45,21 @@ def marketing_skipped(
         return update.read(table)
 
 
-def marketing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """The marketing forecast per month and catalog group."""
-    return mapping.roll_up_marketing(*_marketing_and_catalog(spark, data_dir))
+    return mapping.roll_up_marketing(*_marketing_and_catalog(spark, data))
 
 
-def actuals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def actuals_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Actuals per month, product group and BU."""
-    return rollups.roll_up_actuals(read(spark, data_dir, "actuals_monthly"))
+    return rollups.roll_up_actuals(read(spark, data, "actuals_monthly"))
 
 
-def stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """The one statistical forecast of each month, product group and BU."""
-    return rollups.roll_up_stats(read(spark, data_dir, "stats_forecast"))
+    return rollups.roll_up_stats(read(spark, data, "stats_forecast"))
 
 
-def accuracy_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_fact(spark: SparkSession, data: Data) -> DataFrame:
     """Actuals, both forecasts and their absolute errors per month and catalog group."""
-    return build_fact(stored(spark, data_dir))
+    return build_fact(stored(spark, data))

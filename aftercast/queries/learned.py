@@ -9,38 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from aftercast.learning import blend, seasonal, segments, winner_choice
 from aftercast.operators.rollups import roll_up_actuals
 from aftercast.periods import Period
-from aftercast.queries.common import HELD_OUT, history_of, read, read_each
+from aftercast.queries.common import HELD_OUT, Data, history_of, read, read_each
 from aftercast.sources.exports import latest_actuals
 
 
 def learned_blend_weights(
-    spark: SparkSession, data_dir: str, test_from: date = HELD_OUT.first
+    spark: SparkSession, data: Data, test_from: date = HELD_OUT.first
 ) -> DataFrame:
     """The best mix of the two forecasts per BU, and how it does on later months."""
-    return blend.blend_weights(history_of(spark, data_dir), test_from)
+    return blend.blend_weights(history_of(spark, data), test_from)
 
 
 def learned_winner_choice(
-    spark: SparkSession, data_dir: str, test_from: date = HELD_OUT.first
+    spark: SparkSession, data: Data, test_from: date = HELD_OUT.first
 ) -> DataFrame:
     """The chance, known before a month's actuals are, that the model wins a product."""
-    return winner_choice.predict_winners(history_of(spark, data_dir), test_from)
+    return winner_choice.predict_winners(history_of(spark, data), test_from)
 
 
-def learned_error_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_error_segments(spark: SparkSession, data: Data) -> DataFrame:
     """The products in five segments of like error and bias."""
-    return segments.error_segments(history_of(spark, data_dir))
+    return segments.error_segments(history_of(spark, data))
 
 
 def learned_challenger_forecast(
-    spark: SparkSession, data_dir: str, horizon: Period = HELD_OUT
+    spark: SparkSession, data: Data, horizon: Period = HELD_OUT
 ) -> DataFrame:
     """A third forecast from past actuals alone, beside the naive one and what happened."""
-    actuals = roll_up_actuals(read(spark, data_dir, "actuals_monthly"))
+    actuals = roll_up_actuals(read(spark, data, "actuals_monthly"))
     return seasonal.challenger_forecast(actuals, horizon)
 
 
-def learned_actuals_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_actuals_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """The delivered actuals, scored against each product's level and season and flagged."""
-    feed, stored = read_each(spark, data_dir, "actuals_feed", "actuals_monthly")
+    feed, stored = read_each(spark, data, "actuals_feed", "actuals_monthly")
     return seasonal.flag_anomalies(latest_actuals(feed), stored)
+
+
+def keyed_actuals_anomalies(spark: SparkSession, data: Data) -> DataFrame:
+    """The actuals that were typed in by hand, scored and flagged before anyone loads them."""
+    keyed, stored = read_each(spark, data, "actuals_keyed", "actuals_monthly")
+    return seasonal.flag_anomalies(latest_actuals(keyed), stored)

@@ -6,65 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftercast.plans import loads
 from aftercast.plans.warehouse import ACTUALS
-from aftercast.queries.common import open_warehouse, output_folder, read
+from aftercast.queries.common import (
+    Data,
+    file_stats,
+    open_tables,
+    open_warehouse,
+    output_folder,
+    read,
+)
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.sources import exports, sheets
-from aftercast.sources.stats_library import StatsLibrary
 
 
 def marketing_sheet_parse(
-    spark: SparkSession, data_dir: str, start_line: int = DEFAULT_RULES.sheet_start_line
+    spark: SparkSession, data: Data, start_line: int = DEFAULT_RULES.sheet_start_line
 ) -> DataFrame:
     """The month lines of the planners' sheets as typed forecast rows."""
-    lines = read(spark, data_dir, "marketing_sheet")
+    lines = read(spark, data, "marketing_sheet")
     return sheets.parse_sheets(lines, Rules(sheet_start_line=start_line))
 
 
 def marketing_load_dry_run(
-    spark: SparkSession, data_dir: str, start_line: int = DEFAULT_RULES.sheet_start_line
+    spark: SparkSession, data: Data, start_line: int = DEFAULT_RULES.sheet_start_line
 ) -> DataFrame:
     """Each sheet's status, months and codes. Nothing is written."""
-    lines = read(spark, data_dir, "marketing_sheet")
+    lines = read(spark, data, "marketing_sheet")
     return sheets.validate_sheets(lines, Rules(sheet_start_line=start_line))
 
 
-def marketing_pull_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_pull_read(spark: SparkSession, data: Data) -> DataFrame:
     """The older marketing export in the typed marketing columns."""
-    return exports.type_marketing_pull(read(spark, data_dir, "marketing_pull"))
+    return exports.type_marketing_pull(read(spark, data, "marketing_pull"))
 
 
-def actuals_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def actuals_feed_latest(spark: SparkSession, data: Data) -> DataFrame:
     """The latest delivered actuals of each product, BU and month."""
-    return exports.latest_actuals(read(spark, data_dir, "actuals_feed")).drop("row_id")
+    return exports.latest_actuals(read(spark, data, "actuals_feed")).drop("row_id")
 
 
 def stats_month_folders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """File the model forecasts in one folder per month, and take stock of the folders."""
-    library = StatsLibrary(spark, f"{output_folder(spark, output_dir)}/stats_library")
-    library.write(read(spark, data_dir, "stats_forecast"))
-    return library.inventory()
+    return file_stats(open_tables(spark, data), output_folder(spark, output_dir)).inventory()
 
 
 def actuals_upsert_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the delivered actuals, and return the stored table as read back."""
-    warehouse = open_warehouse(spark, data_dir, output_dir)
+    warehouse = open_warehouse(spark, data, output_dir)
     loads.load_actuals(warehouse)
     return warehouse.read(ACTUALS)
 
 
 def marketing_snapshot_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Load the valid sheets by snapshot month, and return the current forecast."""
-    warehouse = open_warehouse(spark, data_dir, output_dir)
+    warehouse = open_warehouse(spark, data, output_dir)
     loads.load_snapshots(warehouse, loads.sheet_lines(warehouse))
     return loads.current_forecast(warehouse)
 
 
-def catalog_bu_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_bu_load(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Upsert the catalog file, and return the stored catalog with what happened to each row."""
-    return loads.load_catalog(open_warehouse(spark, data_dir, output_dir))
+    return loads.load_catalog(open_warehouse(spark, data, output_dir))

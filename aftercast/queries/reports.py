@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -18,9 +19,9 @@ from aftercast.plans.fact_refresh import FACT, run_fact_refresh
 from aftercast.plans.monthly_close import CloseOptions, run_monthly_close
 from aftercast.plans.monthly_report import run_file_report, run_monthly_report
 from aftercast.quality import gate
-from aftercast.queries.common import CLOSED_MONTH, open_warehouse, output_folder
+from aftercast.queries.common import CLOSED_MONTH, Data, open_tables, open_warehouse, output_folder
 from aftercast.rules import DEFAULT_RULES, Rules
-from aftercast.sources import FolderTables, Tables
+from aftercast.sources import Tables
 
 
 def _gated_report(tables: Tables, output_dir: str | None, **settings: Any) -> DataFrame:
@@ -28,33 +29,36 @@ def _gated_report(tables: Tables, output_dir: str | None, **settings: Any) -> Da
     return run_monthly_report(tables, folder, **settings).drop("month_start")
 
 
-def _against_files(tables: Tables, source: str, output_dir: str | None, month: date) -> DataFrame:
+def _against_files(tables: Tables, output_dir: str | None, **settings: Any) -> DataFrame:
     folder = output_folder(tables.spark, output_dir)
-    return run_comparison(tables, folder, month, source, routes.FILES).drop("month_start")
+    return run_comparison(tables, folder, baseline=routes.FILES, **settings).drop("month_start")
 
 
 def monthly_report_db(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output_dir: str | None = None,
     month: MonthLike = CLOSED_MONTH,
     quality_mode: str = gate.WARN,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish a month's report from the stored tables, and return its five dashboards."""
-    tables = FolderTables(spark, data_dir)
-    return _gated_report(tables, output_dir, month=month, quality_mode=quality_mode)
+    tables = open_tables(spark, data)
+    return _gated_report(tables, output_dir, month=month, quality_mode=quality_mode, rules=rules)
 
 
 def monthly_report_sheet(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output_dir: str | None = None,
     month: MonthLike = CLOSED_MONTH,
     quality_mode: str = gate.WARN,
-    start_line: int = DEFAULT_RULES.sheet_start_line,
+    start_line: int | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish a month's report from the planners' sheets and the delivered files."""
-    tables, rules = FolderTables(spark, data_dir), Rules(sheet_start_line=start_line)
+    tables = open_tables(spark, data)
+    rules = rules if start_line is None else replace(rules, sheet_start_line=start_line)
     return _gated_report(
         tables, output_dir, month=month, source=routes.SHEET, quality_mode=quality_mode, rules=rules
     )
@@ -62,60 +66,79 @@ def monthly_report_sheet(
 
 def monthly_report_dim_fallback(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output_dir: str | None = None,
     month: MonthLike = CLOSED_MONTH,
     quality_mode: str = gate.WARN,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish a month's report as it comes out while the catalog by BU is unavailable."""
-    tables = FolderTables(spark, data_dir).replacing(product_catalog=None)
-    return _gated_report(tables, output_dir, month=month, quality_mode=quality_mode)
+    tables = open_tables(spark, data).replacing(product_catalog=None)
+    return _gated_report(tables, output_dir, month=month, quality_mode=quality_mode, rules=rules)
 
 
 def monthly_report_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = CLOSED_MONTH
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    month: date = CLOSED_MONTH,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish a month's report straight from the delivered files, without a gate."""
-    tables, folder = FolderTables(spark, data_dir), output_folder(spark, output_dir)
-    return run_file_report(tables, folder, month).drop("month_start")
+    tables, folder = open_tables(spark, data), output_folder(spark, output_dir)
+    return run_file_report(tables, folder, month, rules).drop("month_start")
 
 
 def dual_run_db_vs_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = CLOSED_MONTH
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    month: date = CLOSED_MONTH,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish and return a month's dashboards from the stored tables beside the files' ones."""
-    return _against_files(FolderTables(spark, data_dir), routes.DB, output_dir, month)
+    tables = open_tables(spark, data)
+    return _against_files(tables, output_dir, month=month, source=routes.DB, rules=rules)
 
 
 def dual_run_sheet_vs_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = CLOSED_MONTH
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    month: date = CLOSED_MONTH,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish and return a month's dashboards from the sheets beside the older export's."""
-    return _against_files(FolderTables(spark, data_dir), routes.SHEET, output_dir, month)
+    tables = open_tables(spark, data)
+    return _against_files(tables, output_dir, month=month, source=routes.SHEET, rules=rules)
 
 
 def monthly_close_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = CLOSED_MONTH
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    month: date = CLOSED_MONTH,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run a whole monthly close, and return the published trend overall and per BU."""
     folder = output_folder(spark, output_dir)
     options = CloseOptions(month, quality_mode=gate.WARN)
-    trend = run_monthly_close(open_warehouse(spark, data_dir, folder), folder, options).trend
+    trend = run_monthly_close(open_warehouse(spark, data, folder), folder, options, rules).trend
     amounts = ("actuals_sum", "forecast_sum", "abs_error_sum", "metric_value")
     return trend.where(F.col("view_level").isin("total", "bu")).select(
         "month_start", "units", "view_level", *BY_BU, "model_side", *amounts
     )
 
 
-def report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_backfill(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Publish every month that passes the gate, and return each month's status."""
-    return run_backfill(FolderTables(spark, data_dir), output_folder(spark, output_dir))
+    return run_backfill(open_tables(spark, data), output_folder(spark, output_dir))
 
 
 def fact_incremental_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered actuals, and return the stored fact with its ``refreshed`` months."""
-    warehouse = open_warehouse(spark, data_dir, output_dir)
+    warehouse = open_warehouse(spark, data, output_dir)
     refreshed = month_part("month_start").isin(run_fact_refresh(warehouse))
     return warehouse.store.read(FACT).withColumn("refreshed", refreshed)

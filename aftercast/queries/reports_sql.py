@@ -16,6 +16,15 @@ FILE_INPUTS = {
     "product_catalog": "FROM catalog_master",
     "actuals_monthly": loads.ACTUALS_FEED_LATEST,
 }
+SHEET_INPUTS = {**FILE_INPUTS, "marketing_forecast": loads.MARKETING_SNAPSHOT_LOAD}
+LOADED_TABLES = {
+    "actuals_monthly": loads.ACTUALS_UPSERT_LOAD,
+    "product_catalog": loads.CATALOG_BU_LOAD,
+    "marketing_forecast": f"""
+    SELECT * FROM ({loads.MARKETING_SNAPSHOT_LOAD}) WHERE year(forecast_month) = 2026
+    UNION ALL BY NAME SELECT * FROM marketing_forecast WHERE year(forecast_month) != 2026
+    """,
+}
 
 ALL_DASHBOARDS = f"""
 SELECT month_start, {_KEY}, stats_model, marketing FROM (
@@ -34,9 +43,7 @@ MONTHLY_REPORT_DB = f"""
 SELECT * EXCLUDE (month_start) FROM ({ALL_DASHBOARDS}) WHERE month_start = {CLOSED_MONTH}
 """
 MONTHLY_REPORT_FILES = over(MONTHLY_REPORT_DB, **FILE_INPUTS)
-MONTHLY_REPORT_SHEET = over(
-    MONTHLY_REPORT_DB, **{**FILE_INPUTS, "marketing_forecast": loads.MARKETING_SNAPSHOT_LOAD}
-)
+MONTHLY_REPORT_SHEET = over(MONTHLY_REPORT_DB, **SHEET_INPUTS)
 MONTHLY_REPORT_DIM_FALLBACK = over(MONTHLY_REPORT_DB, product_catalog=CATALOG_FROM_DIMENSIONS)
 
 
@@ -58,6 +65,10 @@ _COMPARED = """l.stats_model AS stats_source, l.marketing AS marketing_source,
 
 DUAL_RUN_DB_VS_FILES = outer_join(MONTHLY_REPORT_DB, MONTHLY_REPORT_FILES, _KEY, _COMPARED)
 DUAL_RUN_SHEET_VS_FILES = outer_join(MONTHLY_REPORT_SHEET, MONTHLY_REPORT_FILES, _KEY, _COMPARED)
+DB_VS_FILES_BY_MONTH, SHEET_VS_FILES_BY_MONTH = (
+    outer_join(source, over(ALL_DASHBOARDS, **FILE_INPUTS), f"month_start, {_KEY}", _COMPARED)
+    for source in (ALL_DASHBOARDS, over(ALL_DASHBOARDS, **SHEET_INPUTS))
+)
 
 MONTHLY_CLOSE_RUN = over(
     f"""
@@ -65,12 +76,7 @@ MONTHLY_CLOSE_RUN = over(
         actuals_sum, forecast_sum, abs_error_sum, metric_value
     FROM ({TREND_REPORT}) WHERE view_level IN ('total', 'bu')
     """,
-    actuals_monthly=loads.ACTUALS_UPSERT_LOAD,
-    product_catalog=loads.CATALOG_BU_LOAD,
-    marketing_forecast=f"""
-    SELECT * FROM ({loads.MARKETING_SNAPSHOT_LOAD}) WHERE year(forecast_month) = 2026
-    UNION ALL BY NAME SELECT * FROM marketing_forecast WHERE year(forecast_month) != 2026
-    """,
+    **LOADED_TABLES,
 )
 
 REPORT_BACKFILL = f"""

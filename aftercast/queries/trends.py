@@ -11,24 +11,23 @@ from aftercast.periods import Period
 from aftercast.plans.trend_report import TOP_N, run_trend_report
 from aftercast.quality import gate
 from aftercast.quality.trend_checks import check_trend
-from aftercast.queries.common import TREND_WINDOW, output_folder, stored
+from aftercast.queries.common import TREND_WINDOW, Data, open_tables, output_folder, stored
 from aftercast.session import run_together
-from aftercast.sources import FolderTables
 from aftercast.storage import materialize
 
 
-def _trend(spark: SparkSession, data_dir: str, window: Period, *levels: str) -> DataFrame:
-    inputs = stored(spark, data_dir, window)
+def _groups(spark: SparkSession, data: Data, window: Period, *levels: str) -> DataFrame:
+    inputs = stored(spark, data, window)
     fact = coverage.in_months(build_fact(inputs), coverage.complete_months(inputs))
-    return trend.build_trend(fact, levels)
+    return trend.trend_groups(fact, levels)
 
 
 def trend_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = TREND_WINDOW
+    spark: SparkSession, data: Data, output_dir: str | None = None, window: Period = TREND_WINDOW
 ) -> DataFrame:
     """Publish the trend with its views and checks, and return its long table."""
     return run_trend_report(
-        FolderTables(spark, data_dir),
+        open_tables(spark, data),
         output_folder(spark, output_dir),
         window.last,
         len(window.months),
@@ -36,45 +35,44 @@ def trend_report(
     )
 
 
-def source_coverage(spark: SparkSession, data_dir: str, window: Period = TREND_WINDOW) -> DataFrame:
+def source_coverage(spark: SparkSession, data: Data, window: Period = TREND_WINDOW) -> DataFrame:
     """Each source's row count per month of the window, and which months can be scored."""
-    return coverage.source_coverage(stored(spark, data_dir), window)
+    return coverage.source_coverage(stored(spark, data), window)
 
 
-def trend_executive(spark: SparkSession, data_dir: str, window: Period = TREND_WINDOW) -> DataFrame:
+def trend_executive(spark: SparkSession, data: Data, window: Period = TREND_WINDOW) -> DataFrame:
     """The overall accuracy of both forecasts, side by side per month."""
-    return trend.level_view(_trend(spark, data_dir, window, "total"), "total")
+    return trend.level_view(_groups(spark, data, window, "total"), "total")
 
 
 def trend_by_bu_and_family(
-    spark: SparkSession, data_dir: str, window: Period = TREND_WINDOW
+    spark: SparkSession, data: Data, window: Period = TREND_WINDOW
 ) -> DataFrame:
     """The accuracy of both forecasts, side by side per month for each BU and each family."""
     levels = ("bu", "prod_fam")
-    view = trend.side_by_side(_trend(spark, data_dir, window, *levels), *levels)
+    view = trend.side_by_side(_groups(spark, data, window, *levels), *levels)
     return view.select("month_start", "units", "view_level", *BY_FAMILY, *trend.SIDE_BY_SIDE)
 
 
 def trend_top_products(
-    spark: SparkSession, data_dir: str, window: Period = TREND_WINDOW, top_n: int = TOP_N
+    spark: SparkSession, data: Data, window: Period = TREND_WINDOW, top_n: int = TOP_N
 ) -> DataFrame:
     """The window's accuracy for the products with the largest actuals in its last month."""
-    products = materialize(_trend(spark, data_dir, window, "product"), "trend")
+    products = materialize(_groups(spark, data, window, "product"), "trend")
     return trend.top_products(products, window.last, top_n)
 
 
 def dq_trend_checks(
-    spark: SparkSession, data_dir: str, window: Period = TREND_WINDOW, top_n: int = TOP_N
+    spark: SparkSession, data: Data, window: Period = TREND_WINDOW, top_n: int = TOP_N
 ) -> DataFrame:
     """The five checks of the trend, with what they found as JSON text."""
-    inputs = stored(spark, data_dir, window)
+    inputs = stored(spark, data, window)
     counts, fact = run_together(
         spark,
         lambda: materialize(coverage.source_coverage(inputs, window), "coverage"),
         lambda: materialize(build_fact(inputs), "fact"),
     )
-    rows = materialize(
-        trend.build_trend(coverage.in_months(fact, counts.where("covered"))), "trend"
-    )
-    top = trend.top_products(rows, window.last, top_n)
+    covered = coverage.in_months(fact, counts.where("covered"))
+    groups = materialize(trend.trend_groups(covered), "groups")
+    rows, top = trend.long_trend(groups), trend.top_products(groups, window.last, top_n)
     return check_trend(rows, counts, top, window, top_n).select(*gate.VERDICT, "details")

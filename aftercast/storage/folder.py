@@ -21,9 +21,13 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def absolute(self) -> str:
+        """The folder's path as any other job would have to give it."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toString()
+
     def uri(self) -> str:
         """The folder with its scheme spelled out, for libraries other than Spark."""
-        return self._files.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+        return self._hadoop_path(self.absolute()).toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))

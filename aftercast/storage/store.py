@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
+from itertools import pairwise
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -31,6 +33,7 @@ from aftercast.errors import ConcurrentUpdateError, TableUnavailable
 from aftercast.storage.folder import Folder
 
 WHOLE = "all"
+MERGE_AFTER = 8
 
 _COMMITS = "_commits"
 _PART = "part"
@@ -57,12 +60,12 @@ class Store:
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
 
-    def tables(self) -> list[str]:
-        return sorted(self._state()["tables"])
+    def tables(self, version: int | None = None) -> list[str]:
+        return sorted(self._state(version)["tables"])
 
-    def parts(self, table: str) -> list[str]:
+    def parts(self, table: str, version: int | None = None) -> list[str]:
         """The parts that a table holds; none if there is no such table."""
-        return sorted(self._state()["tables"].get(table, {}).get("parts", ()))
+        return sorted(self._state(version)["tables"].get(table, {}).get("parts", ()))
 
     def last_batch(self, stream: str) -> int:
         """The id of the stream's last committed micro-batch; -1 before the first."""
@@ -115,9 +118,15 @@ class Update:
     def has(self, table: str) -> bool:
         return table in self.state["tables"]
 
-    def pieces(self, table: str, part: str) -> int:
-        """The number of writes that a part consists of."""
-        return len(self.state["tables"][table]["parts"][part])
+    def note_sources(self, table: str, *sources: str) -> None:
+        """Record that ``table`` is up to date with the ``sources`` as they now stand."""
+        self.state["tables"][table]["sources"] = {name: self._parts(name) for name in sources}
+
+    def changed_parts(self, source: str, since: str) -> set[str]:
+        """The parts of ``source`` that were written or dropped after table ``since`` noted it."""
+        then = self.state["tables"][since].get("sources", {}).get(source, {})
+        now = self._parts(source)
+        return {part for part in then.keys() | now.keys() if then.get(part) != now.get(part)}
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table as it stands with the writes made so far."""
@@ -172,6 +181,33 @@ class Update:
             entry["parts"][part] = [written[value]] if value in written else []
         return _load(self._store, "parquet", rows.schema, list(written.values()))
 
+    def merge_appends(
+        self,
+        table: str,
+        by: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        after: int = MERGE_AFTER,
+    ) -> None:
+        """Rewrite the newest folders of each part as one, once it has ``after`` of them.
+
+        ``by`` names the parts as in ``write_parts``, and ``combine`` may sum the rows up. A folder
+        that covers more commits than all newer ones together stays. So a part keeps only about as
+        many folders, and a row is rewritten only about as often, as the commits have doubled.
+        """
+        entry, merged = self.state["tables"][table], []
+        for folders in entry["parts"].values():
+            if len(folders) >= after:
+                ends = [0, *map(_version_of, folders)]
+                spans = enumerate(pairwise(ends))
+                young = (at for at, (start, end) in spans if end - start <= ends[-1] - end)
+                first = next(young, len(folders))
+                merged += folders[first:]
+                del folders[first:]
+        if merged:
+            rows = _load(self._store, entry["format"], StructType.fromJson(entry["schema"]), merged)
+            by = F.lit(WHOLE) if by is None else by
+            self.write_parts(table, combine(rows) if combine else rows, by, append=True)
+
     def drop_parts(self, table: str, parts: Iterable[str]) -> None:
         """Take parts out of a table. Their files stay, for readers of earlier versions."""
         for part in parts:
@@ -181,6 +217,9 @@ class Update:
         """Record a micro-batch in the same commit as its effects."""
         self.state["batches"][stream] = batch_id
 
+    def _parts(self, table: str) -> dict[str, list[str]]:
+        return deepcopy(self.state["tables"].get(table, {}).get("parts", {}))
+
     def _write_whole(self, table: str, rows: DataFrame) -> str:
         folder = self._fresh_folder(table)
         rows.write.parquet(self._store.folder.path(folder))
@@ -209,6 +248,10 @@ class Update:
         return f"{table}/v{self._version}-{uuid4().hex[:8]}"
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[1].removeprefix("v").partition("-")[0])
+
+
 def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 

@@ -5,24 +5,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from aftercast.cli import main
+from aftercast.plans.outputs import Outputs
 from aftercast.sources.schemas import SCHEMAS
+from aftercast.sources.stats_library import StatsLibrary
 from aftercast.storage import Store
-from tests.support import full_year, rows_of
+from tests.support import MAY, fed, full_year, marketing, rows_of, stat
 
 
-@pytest.fixture(scope="module")
-def data(build, tmp_path_factory):
-    folder, tables = tmp_path_factory.mktemp("tables"), build.tables(forecast_runs=[])
+def write_tables(tables, folder):
     for table in SCHEMAS:
         pq.write_table(tables.read(table).toArrow(), folder / f"{table}.parquet")
     return folder
 
 
+@pytest.fixture(scope="module")
+def data(build, tmp_path_factory):
+    return write_tables(build.tables(forecast_runs=[]), tmp_path_factory.mktemp("tables"))
+
+
 def run(*words):
     return main([str(word) for word in words])
 
 
-def test_a_close_from_csv_sheets_ties_out_and_exports(data, tmp_path):
+def test_a_close_from_csv_sheets_is_signed_off_and_exported(spark, build, data, tmp_path):
     out, sheet_file = tmp_path / "out", tmp_path / "plan.csv"
     with sheet_file.open("w", newline="") as file:
         csv.writer(file).writerows([["Title"], *full_year(quantity="48")])
@@ -32,6 +37,11 @@ def test_a_close_from_csv_sheets_ties_out_and_exports(data, tmp_path):
 
     assert run("close", "--data", data, *month, *sheets, *options) == 0
     assert run("tie-out", *month) == 0
+    library = ("--data", data, "--stats-library", tmp_path / "library")
+    assert run("sign-off", *library, *month) == 1
+    StatsLibrary(spark, tmp_path / "library").write(build.table("stats_forecast", [stat()]))
+    assert run("sign-off", *library, *month) == 0
+    assert run("cutover", *library, "--output", out) == 0
     assert run("export", out / "reports", "layout_product", "--output", tmp_path / "csv") == 0
     (exported,) = (tmp_path / "csv").glob("*.csv")
     (line,) = csv.DictReader(exported.read_text().splitlines())
@@ -64,6 +74,25 @@ def test_a_query_is_written_only_to_a_new_folder(data, tmp_path):
     assert pq.read_table(tmp_path / "result")["actuals"].to_pylist() == [12.0]
 
 
+def test_a_query_takes_month_rules_and_warehouse_and_keeps_its_tables(spark, build, tmp_path):
+    tables = build.tables(
+        forecast_runs=[],
+        marketing_forecast=[marketing(month=MAY, geography="EMEA")],
+        stats_forecast=[stat(month=MAY)],
+        actuals_feed=[fed(1, value=30.0, text="2026-05-01")],
+    )
+    (tmp_path / "rules.json").write_text(json.dumps({"region": "EMEA"}))
+    inputs = ("--data", write_tables(tables, tmp_path), "--warehouse", tmp_path / "warehouse")
+    settings = ("--month", "2026-05", "--rules", tmp_path / "rules.json")
+    settings += ("--output", tmp_path / "result")
+    assert run("load-actuals", *inputs) == 0
+    assert run("query", "winner_streaks", *inputs, *settings) == 1
+    assert run("query", "dual_run_db_vs_files", *inputs, *settings) == 0
+    published = Outputs(spark, tmp_path / "result_published").comparison("db", "files")
+    compared = published.read("dashboard_product")
+    assert rows_of(compared, "month_start", "marketing_source") == [(MAY, 3.0)]
+
+
 def test_a_dry_run_loads_nothing(data, tmp_path):
     assert run("load-marketing", "--data", data, "--warehouse", tmp_path, "--dry-run") == 0
     assert not any(tmp_path.iterdir())

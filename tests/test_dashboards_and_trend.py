@@ -119,12 +119,12 @@ def test_every_trend_level_adds_up_to_the_total(fact):
 
 
 def test_a_view_drops_groups_without_any_accuracy_and_keeps_both_columns(fact):
-    rows = trend.build_trend(fact(line(stats=0.0), line(stats=0.0, plan=0.0, month_start=MAY)))
+    rows = trend.trend_groups(fact(line(stats=0.0), line(stats=0.0, plan=0.0, month_start=MAY)))
     assert rows_of(trend.level_view(rows, "total")) == [(JUNE, "quantity", None, 0.5, None)]
 
 
 def test_top_products_are_ranked_in_the_anchor_month(fact):
-    rows = trend.build_trend(
+    rows = trend.trend_groups(
         fact(
             line("Twice", 50.0),
             line("Twice", 40.0, bu_code="D300"),

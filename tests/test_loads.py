@@ -4,10 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
+from aftercast.errors import InputError
 from aftercast.operators.dimension import review_queue
+from aftercast.operators.fact import build_fact
 from aftercast.plans import loads
 from aftercast.plans.dimension_sync import run_dimension_sync
 from aftercast.plans.fact_refresh import FACT, run_fact_refresh, store_fact
+from aftercast.plans.routes import stored_inputs
 from aftercast.plans.warehouse import ACTUALS, DIMENSION, MARKETING, Warehouse
 from tests.support import (
     APRIL,
@@ -127,6 +130,38 @@ def test_the_sheets_replace_the_forecast_of_the_plan_year_only(warehouse):
     ]
 
 
+def test_one_snapshot_month_cannot_stand_for_several(warehouse):
+    loaded = warehouse(marketing_sheet=[*sheet(1, full_year(), MAY), *sheet(2, full_year())])
+    with pytest.raises(InputError, match="sent in 2026-05, 2026-06"):
+        loads.sheet_lines(loaded, "2026-08")
+
+
+def test_a_year_that_the_sheets_do_not_reach_is_never_adopted(warehouse):
+    loaded = warehouse()
+    with pytest.raises(InputError, match="no row of plan year 2025"):
+        loads.dry_run_sheets(loads.sheet_lines(loaded), plan_year=2025)
+    loads.load_snapshots(loaded, loads.sheet_lines(loaded))
+    with pytest.raises(InputError, match="no row of plan year 2025"):
+        loads.adopt_plan_year(loaded, 2025)
+
+
+def test_a_refresh_catches_up_with_the_loads_of_other_jobs(warehouse):
+    plan = {"marketing_forecast": [marketing(month=month) for month in (APRIL, MAY, JUNE)]}
+    loaded = warehouse(**plan, catalog_master=numbered([group(units="dollars")]))
+    store_fact(loaded)
+    april = loaded.store.read(FACT, ["2026-04"]).inputFiles()
+    loads.load_actuals(warehouse(actuals_feed=[fed(2, value=77.0, text="2026-05-01")]))
+
+    assert run_fact_refresh(loaded) == ["2026-05", "2026-06"]
+    assert rows_of(loaded.store.read(FACT, ["2026-05"]), "actuals") == [(77.0,)]
+    assert rows_of(loaded.store.read(FACT)) == rows_of(build_fact(stored_inputs(loaded)))
+    assert loaded.store.read(FACT, ["2026-04"]).inputFiles() == april
+
+    loads.load_catalog(loaded)
+    run_fact_refresh(loaded)
+    assert rows_of(loaded.store.read(FACT), "marketing_fcast") == [(1000.0,)] * 3
+
+
 def test_a_refresh_stopped_after_the_load_is_finished_by_the_next(warehouse):
     loaded = warehouse(
         marketing_forecast=[marketing(), marketing(month=MAY)], actuals_feed=[fed(1, value=30.0)]

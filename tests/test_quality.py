@@ -6,7 +6,7 @@ from aftercast import Period
 from aftercast.errors import QualityGateError
 from aftercast.operators.coverage import source_coverage
 from aftercast.operators.fact import build_fact
-from aftercast.operators.trend import build_trend, top_products
+from aftercast.operators.trend import build_trend, top_products, trend_groups
 from aftercast.quality import gate
 from aftercast.quality.findings import out_of_region_sample
 from aftercast.quality.source_checks import check_inputs
@@ -104,7 +104,7 @@ def test_each_trend_check_counts_what_it_finds(build):
     )
     trend = build_trend(build_fact(inputs))
     with_a_repeat = trend.union(trend.where("view_level = 'total' AND forecast_sum > 0"))
-    top = top_products(trend, JUNE, 3)
+    top = top_products(trend_groups(build_fact(inputs)), JUNE, 3)
     results = check_trend(with_a_repeat, source_coverage(inputs, window), top, window, 2).collect()
     assert failed(results) == {
         "rolling_window_completeness": 24,

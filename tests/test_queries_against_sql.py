@@ -24,6 +24,7 @@ SOME_COLUMNS = {
 TESTED_BY_ACCURACY = {
     "approx_error_quantiles",
     "approx_feed_cardinality",
+    "keyed_actuals_anomalies",
     "learned_actuals_anomalies",
 }
 

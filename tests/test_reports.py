@@ -1,6 +1,7 @@
 """The jobs that publish."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -96,8 +97,31 @@ class TestMonthlyReport:
                 build.tables(), tmp_path, JUNE, stats_library=StatsLibrary(spark, tmp_path)
             )
 
+    def test_the_sheet_route_takes_the_months_folder_or_stops(self, spark, build, tmp_path):
+        library = StatsLibrary(spark, tmp_path / "library")
+        library.write(build.table("stats_forecast", [stat(value=48.0, month=MAY)]))
+        tables = build.tables(actuals_feed=[fed(1, text="2026-05-01")])
+        dashboards = run_monthly_report(tables, tmp_path, MAY, "sheet", stats_library=library)
+        assert rows_of(dashboards.where("dashboard = 'product'"), "stats_model") == [(0.25,)]
+        with pytest.raises(InputError, match="2026-Jun"):
+            run_monthly_report(tables, tmp_path, JUNE, "sheet", "off", stats_library=library)
+
+    def test_the_log_tells_that_the_catalog_was_a_stand_by(self, build, tmp_path, outputs):
+        tables = build.tables(stats_forecast=[]).replacing(product_catalog=None)
+        with pytest.raises(QualityGateError):
+            run_monthly_report(tables, tmp_path, JUNE)
+        assert rows_of(outputs.quality().read("db_checks"), "catalog") == [("dim_product",)]
+
 
 class TestComparison:
+    def test_a_baseline_without_model_forecasts_stops_it(self, spark, build, tmp_path):
+        with pytest.raises(InputError, match="no model forecasts for 2026-05"):
+            run_comparison(build.tables(), tmp_path, MAY)
+        empty = StatsLibrary(spark, tmp_path)
+        with pytest.raises(InputError, match="stats_model_forecasts_2026-Jun"):
+            run_comparison(build.tables(), tmp_path, JUNE, stats_library=empty)
+        assert not any(tmp_path.iterdir())
+
     @pytest.mark.parametrize("baseline", ["none", "db"])
     def test_there_is_none_without_another_baseline(self, build, tmp_path, baseline):
         assert run_comparison(build.tables(), tmp_path, JUNE, "db", baseline) is None
@@ -194,6 +218,20 @@ class TestMonthlyClose:
             run_tie_out(spark, tmp_path, JUNE), "agreeing_rows", "tied_out"
         ) == [(1, True)] * 8
 
+    def test_closing_december_keeps_that_years_forecast(self, build, tmp_path):
+        last_year = [date(2025, month, 1) for month in (3, 12)]
+        tables = build.tables(
+            marketing_forecast=[marketing(quantity=4.0, month=month) for month in last_year],
+            marketing_sheet=sheet(1, [*full_year(), cells("Dec", "Stray", year="FY25")]),
+            actuals_monthly=[actual(month=last_year[-1])],
+        )
+        warehouse = Warehouse(tables, tmp_path / "w")
+        options = CloseOptions("2025-12", "none", "off", skip_trend=True)
+        dashboards = run_monthly_close(warehouse, tmp_path, options).dashboards
+        assert rows_of(dashboards.where("dashboard = 'product'"), "marketing") == [(3.0,)]
+        kept = warehouse.read("marketing_forecast").where("year(forecast_month) = 2025")
+        assert rows_of(kept) == rows_of(tables.read("marketing_forecast"))
+
     def test_unusable_sheets_stop_it_before_any_load(self, build, tmp_path):
         warehouse = Warehouse(
             build.tables(marketing_sheet=sheet(1, [cells("Jun")])), tmp_path / "w"
