@@ -93,11 +93,23 @@ def map_marketing(
     )
 
 
+def sku_listings(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``count`` of times that each group lists each SKU, for use with many batches of rows."""
+    return sku_map(catalog, rules).groupBy(*SKU_KEY, "product_key", *GROUP).count()
+
+
 def skipped_marketing(
     marketing: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The reportable rows whose SKU the catalog does not list under their BU."""
-    skus = sku_map(catalog, rules).select(*SKU_KEY).distinct()
+    return unlisted_marketing(marketing, sku_map(catalog, rules), rules)
+
+
+def unlisted_marketing(
+    marketing: DataFrame, listings: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Like ``skipped_marketing``, for a catalog that is already expanded to its SKUs."""
+    skus = listings.select(*SKU_KEY).distinct()
     return _salted_join(reportable(marketing, rules), skus, rules, "left_anti").select(
         "bu_code", "product_code_raw", "forecast_month", F.lit(SKIP_REASON).alias("reason")
     )
@@ -114,6 +126,16 @@ def roll_up_marketing(
     ``measures`` maps each output column to the prefix of a ``_quantity`` and ``_dollars`` pair
     of input columns. By default ``marketing_fcast`` is taken from the ``forecast`` pair.
     """
+    return roll_up_listed(marketing, sku_listings(catalog, rules), rules, measures)
+
+
+def roll_up_listed(
+    marketing: DataFrame,
+    listings: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    measures: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like ``roll_up_marketing``, given the catalog's ``sku_listings``."""
     measures = measures or {"marketing_fcast": "forecast"}
     inputs = [f"{pair}_{units}" for pair in measures.values() for units in ("quantity", "dollars")]
     per_sku = (
@@ -121,7 +143,6 @@ def roll_up_marketing(
         .groupBy("month_start", *SKU_KEY, "split_group")
         .agg(*(F.sum(amount(name)).alias(name) for name in inputs), F.count("*").alias("rows"))
     )
-    listings = sku_map(catalog, rules).groupBy(*SKU_KEY, "product_key", *GROUP).count()
     copies = F.col("count")
     return (
         per_sku.join(listings, list(SKU_KEY))

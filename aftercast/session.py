@@ -10,6 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Streaming state is never evicted, so it is kept on disk rather than in the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Applied only where neither the caller, spark-submit nor the cluster has chosen a value.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,11 +30,7 @@ TUNING = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Join by hashing instead of sorting where every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streaming state is never evicted, so it is kept on disk rather than in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 # These can only be set before the session starts.
 _AT_START = {

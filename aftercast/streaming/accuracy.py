@@ -1,7 +1,9 @@
 """The totals dashboard, kept live while the three feeds arrive in any order.
 
 An absolute error cannot be updated by adding to it, but the sums behind it can. Each batch
-appends its sums for all three feeds to a ledger and scores the months that it touched anew.
+appends its sums for all three feeds to a ledger and scores the products that it touched, once
+without and once with them. The difference is added to a few sums per month and BU, from which
+the dashboard follows.
 """
 
 from __future__ import annotations
@@ -11,10 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aftercast.functions.dates import month_part
-from aftercast.operators.dashboards import TOTALS, build_dashboards
-from aftercast.operators.fact import FACT_KEY, FEED_DATES, Inputs, Rollups
-from aftercast.operators.mapping import roll_up_marketing
-from aftercast.operators.relational import sums, union_all
+from aftercast.operators.dashboards import BY_BU, TOTALS, build_dashboards
+from aftercast.operators.fact import (
+    FACT_AMOUNTS,
+    FACT_KEY,
+    FEED_DATES,
+    Inputs,
+    Rollups,
+    with_product_key,
+)
+from aftercast.operators.mapping import roll_up_listed, sku_listings
+from aftercast.operators.relational import join_null_safe, sums, union_all
 from aftercast.operators.rollups import (
     CANDIDATES,
     ROLLUP_KEY,
@@ -24,19 +33,23 @@ from aftercast.operators.rollups import (
     sum_candidates,
 )
 from aftercast.rules import DEFAULT_RULES, Rules
-from aftercast.storage import Store, Update
+from aftercast.storage import Store, Update, materialize, materialized
+from aftercast.storage.store import MERGE_AFTER
 from aftercast.streaming.batches import start_updates
 
 LEDGER = "feed_totals"
+BU_SUMS = "bu_sums"
 LIVE_TOTALS = "dashboard_totals"
 
 _AMOUNTS = ("marketing_fcast", *CANDIDATES, "actuals")
+_BU_KEY = ("month_start", "units", *BY_BU)
 
 
-def _ledger_entries(batch: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
+def _ledger_entries(batch: DataFrame, listings: DataFrame, rules: Rules) -> DataFrame:
     rows = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_DATES}
+    planned = roll_up_listed(rows["marketing"], listings, rules).drop("mapped_rows")
     entries = {
-        "marketing": roll_up_marketing(rows["marketing"], catalog, rules).drop("mapped_rows"),
+        "marketing": with_product_key(planned),
         "stats": sum_candidates(rows["stats"], rules, *run_columns(rules)),
         "actuals": roll_up_actuals(rows["actuals"], rules),
     }
@@ -57,7 +70,21 @@ def _score(ledger: DataFrame, rules: Rules) -> DataFrame:
         choose_forecast(entries("stats", *ROLLUP_KEY, *run_columns(rules), *CANDIDATES), rules),
         entries("actuals", *ROLLUP_KEY, "actuals"),
     )
-    return build_dashboards(rollups.fact(), [TOTALS]).select(*TOTALS.columns)
+    return rollups.fact()
+
+
+def _signed(fact: DataFrame, sign: int) -> DataFrame:
+    """Fact rows as additions to the BU sums, or with sign -1 as their removal."""
+    amounts = (f"{sign} * {name} AS {name}" for name in FACT_AMOUNTS)
+    terms = (f"{sign} * bigint({name} != 0) AS {name}_terms" for name in FACT_AMOUNTS)
+    return fact.selectExpr(*_BU_KEY, *amounts, *terms)
+
+
+def _bu_sums(changes: DataFrame) -> DataFrame:
+    """A sum whose terms were all removed again is exactly 0, whatever rounding has left of it."""
+    summed = changes.groupBy(*_BU_KEY).agg(*sums(*changes.drop(*_BU_KEY).columns))
+    cleared = {name: F.expr(f"if({name}_terms = 0, 0, {name})") for name in FACT_AMOUNTS}
+    return summed.withColumns(cleared)
 
 
 def start_accuracy_totals(
@@ -65,24 +92,30 @@ def start_accuracy_totals(
     store: Store,
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
-    merge_after: int = 8,
+    merge_after: int = MERGE_AFTER,
 ) -> StreamingQuery:
     """Keep the totals dashboard current. All ``inputs`` but the catalog are streams.
 
     A month's ledger entries are merged once ``merge_after`` batches have added to them.
     """
+    listings, by_month = materialize(sku_listings(inputs.catalog, rules)), month_part("month_start")
 
     def apply(update: Update, batch: DataFrame) -> None:
-        by_month, entries = month_part("month_start"), _ledger_entries(batch, inputs.catalog, rules)
-        months = update.write_parts(LEDGER, entries, by_month, append=True)
-        scattered = [month for month in months if update.pieces(LEDGER, month) >= merge_after]
-        if scattered:
-            update.write_parts(LEDGER, _summed(update.read(LEDGER, scattered)), by_month)
-        totals = _score(update.read(LEDGER, months), rules)
-        if update.has(LIVE_TOTALS):
-            untouched = update.read(LIVE_TOTALS).where(~month_part("month_start").isin(months))
-            totals = totals.unionByName(untouched)
-        update.write(LIVE_TOTALS, totals)
+        with materialized(_ledger_entries(batch, listings, rules)) as arrived:
+            months = update.write_parts(LEDGER, arrived, by_month, append=True)
+            if update.has(BU_SUMS):
+                touched = arrived.select(*ROLLUP_KEY)
+                known = join_null_safe(store.read(LEDGER, months), touched, ROLLUP_KEY, "left_semi")
+                with materialized(known) as earlier:
+                    before = _signed(_score(earlier, rules), -1)
+                    after = _signed(_score(earlier.unionByName(arrived), rules), 1)
+                    changes = union_all([update.read(BU_SUMS), before, after])
+                    by_bu = update.write(BU_SUMS, _bu_sums(changes))
+            else:
+                everything = _score(update.read(LEDGER), rules)
+                by_bu = update.write(BU_SUMS, _bu_sums(_signed(everything, 1)))
+        update.write(LIVE_TOTALS, build_dashboards(by_bu, [TOTALS]).select(*TOTALS.columns))
+        update.merge_appends(LEDGER, by_month, _summed, merge_after)
 
     arrivals = union_all(
         inputs.feed(feed).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed))

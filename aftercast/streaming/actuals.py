@@ -30,6 +30,7 @@ def start_actuals_upsert(
             lambda: merge_actuals(update, warehouse.origin, batch),
             lambda: update.append(REJECTED_ACTUALS, rejected_actuals(batch)),
         )
+        update.merge_appends(REJECTED_ACTUALS)
 
     return start_updates(feed, warehouse.store, "actuals_upsert", apply, every)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aftercast.session import STATE_ON_DISK, preferring
 from aftercast.sources.schemas import ddl_of
 from aftercast.storage import Store, Update
 
@@ -33,7 +34,8 @@ def start_updates(
     The batch's id is committed together with its effects, so a batch that Spark replays after
     a stop is recognised and passed over. The checkpoint lives in the store, since neither
     means anything without the other. The stream ends once it has caught up, unless ``every``
-    gives an interval such as ``"5 minutes"`` at which to keep looking.
+    gives an interval such as ``"5 minutes"`` at which to keep looking. Its state is kept in
+    RocksDB, unless the session has chosen a provider.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -46,10 +48,11 @@ def start_updates(
             update.mark_batch(name, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(commit)
-        .outputMode("update")
-        .option("checkpointLocation", store.folder.path(f"_streams/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
+    with preferring(rows.sparkSession, STATE_ON_DISK):
+        return (
+            rows.writeStream.foreachBatch(commit)
+            .outputMode("update")
+            .option("checkpointLocation", store.folder.path(f"_streams/{name}"))
+            .trigger(**trigger)
+            .start()
+        )

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aftercast.functions.dates import month_part
-from aftercast.operators.coverage import month_parts
 from aftercast.operators.fact import FACT_KEY
-from aftercast.operators.mapping import roll_up_marketing, skipped_marketing
+from aftercast.operators.mapping import roll_up_listed, sku_listings, unlisted_marketing
 from aftercast.operators.relational import sums
 from aftercast.rules import DEFAULT_RULES, Rules
 from aftercast.session import run_together
 from aftercast.sources import sheets
-from aftercast.storage import Store, Update, materialized
+from aftercast.storage import Store, Update, materialize
 from aftercast.streaming.batches import start_updates
 
 SHEET_ROWS = "sheet_rows"
@@ -29,20 +30,22 @@ def start_snapshot_ingest(
     """Store parsed sheet lines by snapshot month, and keep each sheet's status current.
 
     A sheet may arrive in pieces and become valid only with its last one. So all rows are kept,
-    and ``ingested_forecast`` applies the statuses when it is read.
+    and ``ingested_forecast`` applies the statuses when it is read. A batch judges anew only the
+    sheets of the snapshot months that it touches.
     """
+    snapshot = month_part("snapshot_month")
 
     def apply(update: Update, batch: DataFrame) -> None:
         def write_rows() -> None:
-            parsed = sheets.parse_sheets(batch, rules)
-            update.write_parts(SHEET_ROWS, parsed, month_part("snapshot_month"), append=True)
+            update.write_parts(SHEET_ROWS, sheets.parse_sheets(batch, rules), snapshot, append=True)
+            update.merge_appends(SHEET_ROWS, snapshot)
 
         def write_statuses() -> None:
-            profiles = sheets.profile_sheets(batch, rules)
-            if update.has(SHEET_PROFILES):
-                profiles = sheets.merge_profiles(update.read(SHEET_PROFILES).unionByName(profiles))
-            profiles = update.write(SHEET_PROFILES, profiles)
-            update.write(SHEET_STATUSES, sheets.judge_sheets(profiles, rules))
+            arrived = sheets.profile_sheets(batch, rules)
+            touched = update.write_parts(SHEET_PROFILES, arrived, snapshot, append=True)
+            update.merge_appends(SHEET_PROFILES, snapshot, sheets.merge_profiles)
+            profiles = sheets.merge_profiles(update.read(SHEET_PROFILES, touched))
+            update.write_parts(SHEET_STATUSES, sheets.judge_sheets(profiles, rules), snapshot)
 
         run_together(store.spark, write_rows, write_statuses)
 
@@ -56,14 +59,8 @@ def ingested_forecast(store: Store) -> DataFrame:
     return sheets.current_forecast(sheets.accepted_rows(rows, statuses))
 
 
-def _add_to_rollup(update: Update, addition: DataFrame) -> None:
-    """Add a batch's sums to the stored totals, rewriting only their months."""
-    with materialized(addition) as totals:
-        if update.has(MARKETING_ROLLUP):
-            stored = update.read(MARKETING_ROLLUP, month_parts(totals, "month_start"))
-            amounts = sums("marketing_fcast", "mapped_rows")
-            totals = stored.unionByName(totals).groupBy(*FACT_KEY).agg(*amounts)
-        update.write_parts(MARKETING_ROLLUP, totals, month_part("month_start"))
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*FACT_KEY).agg(*sums("marketing_fcast", "mapped_rows"))
 
 
 def start_marketing_rollup(
@@ -73,15 +70,28 @@ def start_marketing_rollup(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep running totals per month and catalog group, and a side table of unmapped rows."""
+    """Keep running totals per month and catalog group, and a side table of unmapped rows.
+
+    The catalog is expanded once, at the start. A batch only appends its own sums, which are
+    merged now and then; ``marketing_totals`` reads them.
+    """
+    listings, by_month = materialize(sku_listings(catalog, rules)), month_part("month_start")
 
     def apply(update: Update, batch: DataFrame) -> None:
-        totals = roll_up_marketing(batch, catalog, rules)
-        skipped = skipped_marketing(batch, catalog, rules)
-        run_together(
-            store.spark,
-            lambda: _add_to_rollup(update, totals),
-            lambda: update.append(MARKETING_SKIPPED, skipped),
-        )
+        def write_totals() -> None:
+            totals = roll_up_listed(batch, listings, rules)
+            update.write_parts(MARKETING_ROLLUP, totals, by_month, append=True)
+            update.merge_appends(MARKETING_ROLLUP, by_month, _added_up)
+
+        def write_skipped() -> None:
+            update.append(MARKETING_SKIPPED, unlisted_marketing(batch, listings, rules))
+            update.merge_appends(MARKETING_SKIPPED)
+
+        run_together(store.spark, write_totals, write_skipped)
 
     return start_updates(marketing, store, "marketing_rollup", apply, every)
+
+
+def marketing_totals(store: Store, months: Iterable[str] | None = None) -> DataFrame:
+    """The running totals as of the latest batch, for all months or some given as ``YYYY-MM``."""
+    return _added_up(store.read(MARKETING_ROLLUP, months))

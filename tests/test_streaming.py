@@ -1,15 +1,20 @@
 """Each stream gets its rows out of order, and is stopped and restarted between deliveries."""
 
-from itertools import count
+from itertools import batched, count
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aftercast.operators.fact import Inputs
+from aftercast.operators import mapping
+from aftercast.operators.fact import Inputs, build_fact
+from aftercast.plans.fact_refresh import FACT, run_fact_refresh, store_fact
 from aftercast.plans.loads import REJECTED_ACTUALS
+from aftercast.plans.routes import stored_inputs
 from aftercast.plans.warehouse import ACTUALS, Warehouse
+from aftercast.session import STATE_ON_DISK
 from aftercast.sources.schemas import ddl_of
 from aftercast.storage import Store
 from aftercast.streaming import accuracy, actuals
@@ -24,6 +29,7 @@ from tests.support import (
     group,
     marketing,
     rows_of,
+    settings,
     sheet,
     stat,
     stop_at_commit,
@@ -128,7 +134,7 @@ def test_marketing_totals_count_repeated_rows_but_not_replayed_batches(build, la
     with stop_at_commit(1), pytest.raises(StreamingQueryException):
         start().awaitTermination()
     start().awaitTermination()
-    totals = store.read(marketing_streams.MARKETING_ROLLUP)
+    totals = marketing_streams.marketing_totals(store)
     assert rows_of(totals, "month_start", "marketing_fcast", "mapped_rows") == [
         (MAY, 10, 1),
         (JUNE, 20, 2),
@@ -159,3 +165,84 @@ def test_the_live_dashboard_follows_feeds_in_any_order(build, landing, store):
     models.deliver(stat())
     start().awaitTermination()
     assert overall() == [(MAY, None, 0.0), (JUNE, 1.5, 1.2)]
+
+
+def test_a_late_row_rescores_only_its_own_product(build, landing, store, monkeypatch):
+    plan, models, sales = map(landing, ("marketing_forecast", "stats_forecast", "actuals_monthly"))
+    names = ["A", "B", "C", "D"]
+    catalog = build.table("product_catalog", [group(name, name) for name in names])
+    inputs = Inputs(plan.stream, catalog, models.stream, sales.stream)
+    score, scored = accuracy._score, []
+
+    def watched(ledger, rules):
+        scored.append({row.product_key for row in ledger.collect()})
+        return score(ledger, rules)
+
+    monkeypatch.setattr(accuracy, "_score", watched)
+    plan.deliver(*map(marketing, names))
+    sales.deliver(*map(actual, names))
+    recommended = {"model": "ETS", "recommended_model": True}
+    models.deliver(stat("A", 0.1, **recommended), stat("B", 0.2, **recommended))
+    accuracy.start_accuracy_totals(inputs, store).awaitTermination()
+    for name in "AB":
+        models.deliver(stat(name, 0.0))
+        accuracy.start_accuracy_totals(inputs, store).awaitTermination()
+
+    assert scored == [set(names), {"A"}, {"A"}, {"B"}, {"B"}]
+    # In floating point, 0.1 + 0.2 - 0.1 - 0.2 is not 0, but a forecast of 0 has no accuracy.
+    overall = store.read(accuracy.LIVE_TOTALS).where("scope = 'Total'")
+    assert rows_of(overall, "metric", "stats_model") == [("accuracy", None), ("wape", 1.0)]
+
+
+def test_streamed_actuals_reach_the_fact_and_outdated_ones_rewrite_none(build, landing, tmp_path):
+    feed, plan = landing("actuals_feed"), [marketing(), marketing(month=MAY)]
+    warehouse = Warehouse(build.tables(marketing_forecast=plan), tmp_path / "w")
+    store_fact(warehouse)
+    restated = fed(5, value=77.0, text="2026-05-01")
+    feed.deliver(restated)
+    actuals.start_actuals_upsert(feed.stream, warehouse).awaitTermination()
+    files = set(warehouse.read(ACTUALS).inputFiles())
+    feed.deliver(restated, fed(6, day=1))
+    actuals.start_actuals_upsert(feed.stream, warehouse).awaitTermination()
+    assert set(warehouse.read(ACTUALS).inputFiles()) == files
+
+    assert run_fact_refresh(warehouse) == ["2026-05", "2026-06"]
+    assert rows_of(warehouse.store.read(FACT)) == rows_of(build_fact(stored_inputs(warehouse)))
+
+
+def test_thirty_batches_expand_the_catalog_once_and_leave_few_folders(build, landing, store):
+    rows, catalog = landing("marketing_forecast"), build.table("product_catalog", [group()])
+    for _ in range(30):
+        rows.deliver(marketing(), marketing("New"))
+    with mock.patch.object(mapping, "sku_map", wraps=mapping.sku_map) as expand:
+        marketing_streams.start_marketing_rollup(rows.stream, catalog, store).awaitTermination()
+
+    assert (store.version(), expand.call_count) == (30, 1)
+    assert rows_of(marketing_streams.marketing_totals(store), "marketing_fcast") == [(300.0,)]
+    assert store.read(marketing_streams.MARKETING_SKIPPED).count() == 30
+    for table in store.tables():
+        assert len({Path(file).parent for file in store.read(table).inputFiles()}) <= 8
+
+
+def test_a_batch_of_sheet_lines_leaves_other_snapshots_alone(landing, store):
+    lines, statuses = landing("marketing_sheet"), marketing_streams.SHEET_STATUSES
+    lines.deliver(*sheet(1, full_year(), MAY))
+    marketing_streams.start_snapshot_ingest(lines.stream, store).awaitTermination()
+    may = store.read(statuses, ["2026-05"]).inputFiles()
+    for two_lines in batched(sheet(2, full_year()), 2):
+        lines.deliver(*two_lines)
+    marketing_streams.start_snapshot_ingest(lines.stream, store).awaitTermination()
+    assert store.read(statuses, ["2026-05"]).inputFiles() == may
+    assert rows_of(store.read(statuses), "status", "parsed_rows") == [("ok", 12)] * 2
+
+
+def test_state_is_kept_on_disk_in_a_session_that_chose_nothing(spark, landing, store):
+    feed = landing("actuals_feed")
+    feed.deliver(fed(1))
+    with settings(spark, STATE_ON_DISK):
+        for name in STATE_ON_DISK:
+            spark.conf.unset(name)
+        stream = actuals.start_delivery_counters(feed.stream, store)
+        stream.awaitTermination()
+        assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+    assert "rocksdbPutCount" in stream.lastProgress["stateOperators"][0]["customMetrics"]
