@@ -6,6 +6,7 @@ solved from grouped covariances in Spark SQL, so any number of series costs one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from aftercast.operators.relational import union_all
 from aftercast.operators.rollups import PRODUCT_KEY, ROLLUP_KEY, roll_up_actuals, with_rollup_key
 from aftercast.periods import Period
 from aftercast.rules import DEFAULT_RULES, Rules
+from aftercast.storage import materialize
 
 
 class _Term(NamedTuple):
@@ -37,12 +39,14 @@ _CLIP = 2
 _MAD_TO_SIGMA = 1.4826
 # No series is taken to be steadier than this share of its size.
 _MIN_SPREAD = 0.05
+# Amounts are compared by ratio, and by difference below this share of their series' size.
+_SMALL_AMOUNT = 0.1
 
 
-def _training_rows(actuals_rollup: DataFrame) -> DataFrame:
+def _training_rows(actuals_rollup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each month's terms, and as ``target`` its actuals with outliers pulled in."""
     # Sorted, so that floating-point sums are taken in the same order on every run.
-    series = Window.partitionBy(*PRODUCT_KEY).orderBy("month_start")
+    series = Window.partitionBy(*key).orderBy("month_start")
     series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     median = F.col("median")
     reach = _CLIP * F.avg(F.abs(F.col("actuals") - median)).over(series)
@@ -73,15 +77,15 @@ def _weight(term: str) -> Column:
     return F.expr(f"{_determinant(swapped)} / {_determinant(list(_TERMS))}").alias(term)
 
 
-def fit_seasonal(actuals_rollup: DataFrame) -> DataFrame:
+def fit_seasonal(actuals_rollup: DataFrame, key: Sequence[str] = PRODUCT_KEY) -> DataFrame:
     """A model for each series with enough months and any volume; ``expected()`` applies it.
 
     ``series_scale`` is the series' mean absolute actuals.
     """
     level = "mean_target - " + " - ".join(f"{name} * mean_{name}" for name in _TERMS)
     return (
-        _training_rows(actuals_rollup)
-        .groupBy(*PRODUCT_KEY)
+        _training_rows(actuals_rollup, key)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("months"),
             F.avg(F.abs("actuals")).alias("series_scale"),
@@ -89,7 +93,7 @@ def fit_seasonal(actuals_rollup: DataFrame) -> DataFrame:
             *map(_weight, _TERMS),
         )
         .where(f"months >= {MIN_MONTHS} AND series_scale > 0")
-        .selectExpr(*PRODUCT_KEY, "series_scale", f"{level} AS level", *_TERMS)
+        .selectExpr(*key, "series_scale", f"{level} AS level", *_TERMS)
     )
 
 
@@ -127,12 +131,19 @@ def challenger_forecast(actuals_rollup: DataFrame, horizon: Period) -> DataFrame
     )
 
 
+def _log_scale(amount: str) -> Column:
+    """Like a logarithm, but defined for zeros and returns as well."""
+    return F.asinh(F.col(amount) / (_SMALL_AMOUNT * F.col("series_scale")))
+
+
 def flag_anomalies(
-    delivered: DataFrame, stored: DataFrame, threshold: float = 4.0, rules: Rules = DEFAULT_RULES
+    delivered: DataFrame, stored: DataFrame, threshold: float = 3.0, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Judge delivered actuals, per product, BU and month, by models of the stored ones.
 
-    ``score`` is the distance from ``expected_actuals`` in units of the series' usual miss.
+    Each month has a model of its own, fitted to the months before it, so no amount can vouch for
+    itself. ``score`` is the log ratio to ``expected_actuals`` in units of the model's usual miss,
+    which makes a collapse count as much as a spike.
     ``verdict`` is ``too_high`` or ``too_low`` beyond ``threshold``, ``missing_amount``,
     ``no_history`` where there is too little to learn from, or ``ok``. The first three set
     ``is_anomaly``.
@@ -142,14 +153,16 @@ def flag_anomalies(
         with_rollup_key(delivered, "month_start", rules)
         .groupBy(*ROLLUP_KEY)
         .agg(F.expr("sum(nanvl(actuals, NULL)) AS actuals"))
-        .withColumn("delivered", F.lit(True))
+        .withColumns({"delivered": F.lit(True), "judged_month": F.col("month_start")})
     )
-    miss = F.col("actuals") - F.col("expected_actuals")
+    arrivals, model_key = materialize(arrivals, "arrivals"), [*PRODUCT_KEY, "judged_month"]
+    # Both sides have one row per series and month, so the calendar bounds the pairs.
+    earlier = history.join(arrivals.select(*model_key), list(PRODUCT_KEY))
+    earlier = earlier.where("month_start < judged_month")
+    miss = _log_scale("actuals") - _log_scale("expected_actuals")
     usual_miss = F.median(F.when(F.isnull("delivered"), F.abs(miss)))
-    spread = F.greatest(
-        _MAD_TO_SIGMA * usual_miss.over(Window.partitionBy(*PRODUCT_KEY)),
-        _MIN_SPREAD * F.col("series_scale"),
-    )
+    usual_miss = usual_miss.over(Window.partitionBy(*model_key))
+    spread = F.greatest(_MAD_TO_SIGMA * usual_miss, F.lit(_MIN_SPREAD))
     verdict = (
         F.when(F.isnull("actuals"), "missing_amount")
         .when(F.isnull("score"), "no_history")
@@ -158,8 +171,8 @@ def flag_anomalies(
         .otherwise("ok")
     )
     return (
-        union_all([history, arrivals])
-        .join(fit_seasonal(history), list(PRODUCT_KEY), "left")
+        union_all([earlier, arrivals])
+        .join(fit_seasonal(earlier, model_key), model_key, "left")
         .withColumn("expected_actuals", expected())
         .withColumn("score", miss / spread)
         .where("delivered")

@@ -13,9 +13,11 @@ from aftercast.learning import seasonal, segments, winner_choice
 from aftercast.operators.rollups import roll_up_actuals
 from aftercast.periods import shift_month
 from aftercast.quality.findings import FEED_KEYS
+from aftercast.queries import learned
 from aftercast.queries.common import HELD_OUT, history_of, read, read_feeds
+from aftercast.sources import FolderTables
 from aftercast.storage import materialize
-from tests.support import JUNE, NAN, actual, assert_same_rows, marketing, rows_of
+from tests.support import APRIL, JUNE, MAY, NAN, actual, assert_same_rows, fed, marketing, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -112,18 +114,39 @@ def test_wrong_actuals_are_flagged_but_a_seasonal_peak_is_not(build):
     ]
 
 
-def test_few_held_out_actuals_are_flagged_until_they_are_corrupted(actuals):
-    rows = actuals.withColumnsRenamed({"product_key": "product_code", "bu_key": "bu_code"})
-
-    def flagged_share(factor):
-        later = rows.where(held_out()).where("actuals > 0").withColumn(
-            "actuals", F.col("actuals") * factor
+@pytest.mark.parametrize(
+    "factor, least, most", [(1, 0, 0.05), (10, 0.95, 1), (0.1, 0.9, 1), (0, 0.9, 1), (-1, 0.9, 1)]
+)
+def test_few_delivered_actuals_are_flagged_until_they_are_corrupted(
+    spark, data_dir, factor, least, most
+):
+    # The delivered amounts are deliberately multiplied by the factor.
+    tables = FolderTables(spark, data_dir)
+    feed = tables.read("actuals_feed").where("actuals > 0")
+    corrupted = tables.replacing(actuals_feed=feed.withColumn("actuals", F.col("actuals") * factor))
+    flags = learned.learned_actuals_anomalies(spark, corrupted).where("verdict != 'no_history'")
+    assert least < flags.selectExpr("avg(int(is_anomaly))").first()[0] <= most
+
+
+def test_a_stored_amount_moves_only_what_later_months_expect(spark, build):
+    def expectations(may):
+        past = [actual(value=10.0 + back % 3, month=shift_month(MAY, -back)) for back in range(20)]
+        months = (APRIL, MAY, JUNE)
+        tables = build.tables(
+            actuals_monthly=[actual(value=may, month=MAY), *past[1:]],
+            actuals_feed=[fed(month.month, text=month.isoformat()) for month in months],
         )
-        flags = seasonal.flag_anomalies(later, rows.where(~held_out()))
-        return flags.where("verdict != 'no_history'").selectExpr("avg(int(is_anomaly))").first()[0]
+        flags = learned.learned_actuals_anomalies(spark, tables)
+        return rows_of(flags, "month_start", "expected_actuals", "score")
+
+    usual, inflated = expectations(10.0), expectations(500.0)
+    assert_same_rows(usual[:2], inflated[:2])
+    assert inflated[2][1] > usual[2][1] + 1
+
 
-    assert flagged_share(1) < 0.05
-    assert flagged_share(10) > 0.95
+def test_about_as_many_typed_amounts_are_flagged_as_are_known_to_be_wrong(spark, data_dir):
+    flags = learned.keyed_actuals_anomalies(spark, data_dir).where("score IS NOT NULL")
+    assert 0.05 < flags.selectExpr("avg(int(is_anomaly))").first()[0] < 0.11
 
 
 def test_winner_probabilities_beat_the_base_rate(history):
