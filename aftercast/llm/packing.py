@@ -2,16 +2,19 @@
 
 Documents are dealt by hash into groups of bounded size, which also mixes their sources. Within a
 group, a long document fills whole sequences, and the remainders are balanced over as few more as
-differencing can fit them in. A document that fits into one sequence is never cut.
+differencing can fit them in.
 
 Differencing needs some small items to even out its windows. They come from the documents that
 have to be cut anyway: such a remainder is halved again and again, down to ``filler_tokens``.
+Shorter documents stay whole unless the remainders would need more than ``max_padding``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -45,6 +48,7 @@ def pack_documents(
     pad_id: int = 0,
     capacity: int = 2048,
     filler_tokens: int = 64,
+    max_padding: float = 0.01,
     group_docs: int = 2048,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``token_ids`` and its ``pieces``.
@@ -63,12 +67,15 @@ def pack_documents(
             groups, doc_ids, texts = zip(*chunk)
             for group, doc_id, text_ids in zip(groups, doc_ids, encoder.encode(texts)):
                 ids = np.append(text_ids, TOKEN_ID.type(end_id))
-                for start, stop in pairwise(_cuts(len(ids), capacity, filler_tokens)):
-                    yield _Piece(group, doc_id, start, len(ids), ids[start:stop].copy())
+                for start in range(0, len(ids), capacity):
+                    yield _Piece(group, doc_id, start, len(ids), ids[start:][:capacity].copy())
+
+    balance = partial(_balance, filler_tokens=filler_tokens, max_padding=max_padding)
 
     def pack(rows: Rows) -> Rows:
         for group, members in groupby(cut(rows), itemgetter(0)):
-            for number, pieces in enumerate(_fill_sequences(members, capacity, 8 * group_docs)):
+            sequences = _fill_sequences(members, capacity, balance, 4 * group_docs)
+            for number, pieces in enumerate(sequences):
                 yield group << 32 | number, *_lay_out(pieces, capacity, pad_id)
 
     texts = texts_of(docs)
@@ -86,33 +93,43 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
-def _cuts(length: int, capacity: int, filler_tokens: int) -> list[int]:
-    """Where a document's pieces begin, followed by its end."""
-    cuts = list(range(0, length, capacity))
-    if length > capacity and length % capacity:
-        while (rest := length - cuts[-1]) > max(filler_tokens, 1):
-            cuts.append(length - rest // 2)
-    return [*cuts, length]
-
-
 def _fill_sequences(
-    pieces: Iterable[_Piece], capacity: int, most_waiting: int
+    pieces: Iterable[_Piece], capacity: int, balance: Callable, most_waiting: int
 ) -> Iterator[list[_Piece]]:
     waiting: list[_Piece] = []
-
-    def balanced() -> Iterator[list[_Piece]]:
-        for window in fit_windows([len(piece.ids) for piece in waiting], capacity):
-            yield [waiting[at] for at in window]
-        waiting.clear()
-
     for piece in pieces:
         if len(piece.ids) == capacity:
             yield [piece]
         else:
             waiting.append(piece)
         if len(waiting) >= most_waiting:
-            yield from balanced()
-    yield from balanced()
+            yield from balance(waiting, capacity)
+            waiting = []
+    yield from balance(waiting, capacity)
+
+
+def _balance(
+    pieces: list[_Piece], capacity: int, filler_tokens: int, max_padding: float
+) -> list[list[_Piece]]:
+    """Halve the remainders of long documents, then ever more of the longest other pieces."""
+    ranked = sorted(pieces, key=lambda piece: (piece.start == 0, -len(piece.ids)))
+    allowed = math.ceil(sum(len(piece.ids) for piece in pieces) * (1 + max_padding) / capacity)
+    halved = sum(piece.start > 0 for piece in pieces)
+    while True:
+        items = [half for piece in ranked[:halved] for half in _halves(piece, filler_tokens)]
+        items += ranked[halved:]
+        windows = fit_windows([len(item.ids) for item in items], capacity)
+        if len(windows) <= allowed or halved >= len(pieces):
+            return [[items[at] for at in window] for window in windows]
+        halved = max(2 * halved, math.ceil(len(pieces) / 32))
+
+
+def _halves(piece: _Piece, filler_tokens: int) -> Iterator[_Piece]:
+    while len(piece.ids) > max(filler_tokens, 1):
+        half = (len(piece.ids) + 1) // 2
+        yield piece._replace(ids=piece.ids[:half])
+        piece = piece._replace(start=piece.start + half, ids=piece.ids[half:])
+    yield piece
 
 
 def _lay_out(pieces: list[_Piece], capacity: int, pad_id: int) -> tuple[int, bytes, list[tuple]]:

@@ -83,6 +83,13 @@ def test_odd_documents_can_be_read_back_from_the_sequences(build, encoder, plain
     assert sorted(pack_documents(docs.repartition(5), encoder, **options).collect()) == sequences
 
 
+def test_short_documents_are_cut_only_to_keep_padding_low(build, encoder):
+    just_over_half = documents(build, ["a " * 1099] * 200)
+    assert pack_documents(just_over_half, encoder, end_id=1).count() <= 109
+    roomy = pack_documents(just_over_half, encoder, end_id=1, max_padding=1.0).collect()
+    assert [len(sequence.pieces) for sequence in roomy] == [1] * 200
+
+
 def test_a_power_of_two_is_not_padded(build, encoder):
     (sequence,) = pack_documents(documents(build, ["a b c"]), encoder, end_id=1).collect()
     assert (sequence.n_tokens, len(sequence.token_ids)) == (4, 16)
