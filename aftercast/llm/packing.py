@@ -81,7 +81,9 @@ def pack_documents(
     texts = texts_of(docs)
     groups = max(1, texts.count() // group_docs)
     dealt = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "*")
-    ordered = dealt.repartition("group").sortWithinPartitions(*dealt.columns)
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    in_turn = (F.col("group") % tasks).cast("int")
+    ordered = dealt.repartitionById(tasks, in_turn).sortWithinPartitions(*dealt.columns)
     return map_rows(ordered, pack, _SEQUENCES)
 
 
