@@ -138,13 +138,14 @@ def deliver(
         catalog = "product_catalog" if tables.has("product_catalog") else "dim_product"
         return Delivery(inputs, inputs, catalog)
     if route == FILES:
-        marketing = materialize(type_marketing_pull(tables.read("marketing_pull")), "marketing")
-        return _beside_files(tables, marketing, period, stats)
-    # The parsed sheets are in scratch space already, so only the month's rows are extracted.
-    marketing, statuses = sheets.read_forecast(tables.read("marketing_sheet"), rules)
-    delivery = _beside_files(tables, marketing, period, stats)
-    inputs = with_marketing_extracted(delivery.inputs)
-    return replace(delivery, inputs=inputs, sheet_statuses=statuses)
+        marketing, statuses = type_marketing_pull(tables.read("marketing_pull")), None
+    else:
+        lines = tables.read("marketing_sheet")
+        statuses = sheets.sheet_statuses(lines, rules)
+        accepted = sheets.accepted_rows(sheets.parse_sheets(lines, rules), statuses)
+        marketing = sheets.current_forecast(accepted)
+    delivery = _beside_files(tables, materialize(marketing, "marketing"), period, stats)
+    return replace(delivery, sheet_statuses=statuses)
 
 
 def with_marketing_extracted(inputs: Inputs) -> Inputs:
