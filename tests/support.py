@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from aftercast.periods import MONTH_NAMES
 from aftercast.plans.routes import stored_inputs
 from aftercast.sources import FrameTables
-from aftercast.sources.schemas import SCHEMAS, ddl_of
+from aftercast.sources.schemas import ddl_of
 from aftercast.storage.folder import Folder
 
 APRIL, MAY, JUNE = (date(2026, month, 1) for month in (4, 5, 6))
@@ -205,8 +206,8 @@ def assert_same_rows(found, expected):
 def run_sql(statement, folder):
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
