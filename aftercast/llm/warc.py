@@ -53,7 +53,7 @@ def write_archive(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id
     is a response and the others are revisits of it. ``captured`` defaults to the present time.
 
-    Null html is an empty payload, a null URL is written as ``about:blank``, and control
+    Null html is an empty payload, a null or empty URL is written as ``about:blank``, and control
     characters in a URL are percent-encoded. Rows equal in id and html make one record, under the
     least URL. A payload above ``frame_bytes`` stays in one frame. No pages give an empty index.
     """

@@ -2,15 +2,13 @@
 
 import random
 
-import duckdb
 import pyarrow.parquet as pq
 import xxhash
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PAGES = "page_id long, url string, html string"
-TABLES = ("documents", "pages", "labels", "benchmark", "conversations")
 
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -46,11 +44,7 @@ def stored(folder, table, key, value):
 
 def assert_agrees_with_sql(frame, statement, folder):
     """Compare the columns that the statement returns."""
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        result = connection.sql(statement)
-        columns, expected = result.columns, result.fetchall()
+    columns, expected = run_sql(statement, folder)
     assert expected and frame.columns[: len(columns)] == columns
     assert_same_rows(frame.select(*columns).collect(), expected)
 
