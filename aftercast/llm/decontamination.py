@@ -112,8 +112,8 @@ def find_leaks(
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
 
     def search_block(number: int) -> DataFrame:
-        members = set(map(tuple, items.where(block_of == number).collect()))
-        block = docs.sparkSession.sparkContext.broadcast(sorted(members))
+        members = items.where(block_of == number).distinct().collect()
+        block = docs.sparkSession.sparkContext.broadcast(sorted(map(tuple, members)))
 
         def search(rows: Rows) -> Rows:
             matcher = _Matcher(block.value, error_rate)
