@@ -6,7 +6,7 @@ import re
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-CONTENT, UNMARKED, BOILERPLATE = 1, 0, -1
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Elements by how they take part in a page's text.
 _BLOCK_TAGS = frozenset(
@@ -28,35 +28,35 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Tags, and words in class, id and role attributes, that say what an element holds.
-_CONTENT_TAGS = frozenset(("article", "main"))
-_CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words that name an advert, which may sit even within a line of text.
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split()
 )
+# A class like "has-sidebar" or "tag-social" describes an element without saying what it is.
+_MODIFIER = re.compile("(?:^|[-_])(?:category|has|no|tag|with|without)[-_].*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# An id of more words than this, or that of a heading, is an anchor made from the text.
+_ID_WORDS = 3
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # As in browsers, elements nested deeper than this become siblings.
 _MAX_DEPTH = 256
 
 
 class Element:
-    """A node of the page. ``mark`` is what its markup and that of its ancestors say it holds."""
+    """A node of the page. ``words`` are those of its class, id and role."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.block = parent.block if parent and tag not in _BLOCK_TAGS else self
+        self.words = _name_words(tag, attributes)
+        self.is_advert = not _ADVERT_WORDS.isdisjoint(self.words)
         self.linked = "href" in attributes or bool(parent and parent.linked)
-        self.unseen = _is_unseen(tag, attributes) or bool(parent and parent.unseen)
-        self.mark = _own_mark(tag, attributes)
+        skipped = _is_unseen(tag, attributes) or (self.is_advert and self.block is not self)
+        self.unseen = skipped or bool(parent and parent.unseen)
         self.plain_chars = 0
         self.holds_title = tag in ("h1", "main")
+        self.holds_blocks = False
 
 
 class Block(NamedTuple):
@@ -65,15 +65,25 @@ class Block(NamedTuple):
     element: Element
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to one space."""
+class Page(NamedTuple):
+    """Blocks and elements, each in page order. The first element is the root."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def parse_page(html: str) -> Page:
+    """References are decoded, white space becomes one space, and two line breaks end a block."""
     parser = _BlockParser()
     # Outside of foreign content, browsers take marked sections for comments.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
     parser.end_block()
-    _inherit_marks(parser.elements)
-    return parser.blocks
+    for element in reversed(parser.elements[1:]):
+        element.parent.plain_chars += element.plain_chars
+        element.parent.holds_title |= element.holds_title
+        element.parent.holds_blocks |= element.block is element
+    return Page(parser.blocks, parser.elements)
 
 
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -82,34 +92,15 @@ def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
     return bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _own_mark(tag: str, attributes: dict[str, str | None]) -> int:
-    words: list[str] = []
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
-    if tag in _BOILERPLATE_TAGS or not _BOILERPLATE_WORDS.isdisjoint(words):
-        return BOILERPLATE
-    return CONTENT if tag in _CONTENT_TAGS or not _CONTENT_WORDS.isdisjoint(words) else UNMARKED
-
-
-def _inherit_marks(elements: list[Element]) -> None:
-    """All within boilerplate is boilerplate, such as an article that is a reader's comment.
-
-    Two kinds of element only seem to be boilerplate: the one around an article's own title,
-    and a wrapper that holds the title along with most of the page's text.
-    """
-    root, *inner = elements
-    for element in reversed(inner):
-        element.parent.plain_chars += element.plain_chars
-        element.parent.holds_title |= element.holds_title
-    for element in inner:
-        around = element.parent.mark
-        wraps_page = 2 * element.plain_chars > root.plain_chars
-        exempt = element.holds_title and (around == CONTENT or wraps_page)
-        if around == BOILERPLATE or element.mark == UNMARKED:
-            element.mark = around
-        elif element.mark == BOILERPLATE and exempt:
-            element.mark = CONTENT if element.tag in _CONTENT_TAGS else around
+def _name_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    if not attributes or tag in ("html", "body"):
+        return []
+    classes = (_MODIFIER.sub("", name) for name in (attributes.get("class") or "").split())
+    words = _NAME_WORD.findall(" ".join([*classes, attributes.get("role") or ""]))
+    of_id = _NAME_WORD.findall(attributes.get("id") or "")
+    if tag not in HEADINGS and len(of_id) <= _ID_WORDS:
+        words += of_id
+    return [word.lower() for word in words]
 
 
 class _BlockParser(HTMLParser):
@@ -122,6 +113,7 @@ class _BlockParser(HTMLParser):
         self._open = self.elements[0]
         self._texts: list[str] = []
         self._link_chars = 0
+        self._line_is_empty = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS and self._open.unseen == self._open.block.unseen:
@@ -129,7 +121,7 @@ class _BlockParser(HTMLParser):
             while self._open.block.tag in ("p", *_ENDED_BY.get(tag, ())):
                 self._open = self._open.block.parent
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         elif tag not in _VOID_TAGS:
             parent = self._open if self._open.depth < _MAX_DEPTH else self._open.parent
             self._open = Element(tag, dict(attrs), parent)
@@ -149,6 +141,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open.unseen:
             self._texts.append(data)
+            self._line_is_empty &= data.isspace()
             if self._open.linked:
                 self._link_chars += len(data.strip())
 
@@ -158,3 +151,10 @@ class _BlockParser(HTMLParser):
             self._open.block.plain_chars += len(text) - linked
             self.blocks.append(Block(text, linked / len(text), self._open.block))
         self._texts, self._link_chars = [], 0
+
+    def _break_line(self) -> None:
+        if not self._open.unseen:
+            if self._line_is_empty:
+                self.end_block()
+            self._texts.append(" ")
+            self._line_is_empty = True

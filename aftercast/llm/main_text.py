@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from operator import mul
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.llm.frames import Rows, map_rows, pages_of
-from aftercast.llm.html_blocks import BOILERPLATE, CONTENT, UNMARKED, Block, Element, split_blocks
+from aftercast.llm.html_blocks import HEADINGS, Block, Element, parse_page
+from aftercast.llm.html_marks import ARTICLE, BOILERPLATE, CONTENT, UNMARKED, mark_blocks
 from aftercast.llm.logistic import fit_logistic
 from aftercast.llm.min_cut import source_side
 
@@ -32,17 +34,20 @@ STARTING_WEIGHTS = {
     "ends_sentence": 0.5,
     "is_prose_element": 1.0,
     "in_densest_element": 2.0,
+    "is_title": 2.0,
 }
 # How firmly training holds on to the starting weights, against its average loss per block.
 _RIDGE = 0.05
 # What markup adds to the log-odds; unmarked blocks lose some where a page marks its content.
-_MARK_ODDS = {CONTENT: 8.0, BOILERPLATE: -16.0}
+_MARK_ODDS = {ARTICLE: 8.0, CONTENT: 3.5, BOILERPLATE: -16.0}
 _OUTSIDE_CONTENT_ODDS = -5.0
-# The cost, in log-odds, of labelling adjacent blocks or like siblings differently.
-_ADJACENT_COST, _SIBLING_COST = 2.0, 1.0
+# The cost, in log-odds, of labelling adjacent blocks or like siblings differently, and of parting
+# a heading from what it introduces.
+_ADJACENT_COST, _SIBLING_COST, _HEADING_COST = 2.0, 1.0, 6.0
 _CAPACITY_PER_ODDS = 100
+_DEEPER_SHARE = 0.6
 
-_PROSE_TAGS = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"))
+_PROSE_TAGS = frozenset(("p", *HEADINGS, "blockquote", "pre"))
 _SENTENCE_ENDS = tuple('.!?…。！？"”»')
 
 
@@ -56,8 +61,9 @@ def train_block_classifier(pages: DataFrame, sample_pages: int = 5000) -> list[f
     def count_blocks(rows: Rows) -> Rows:
         seen: Counter = Counter()
         for (html,) in rows:
-            blocks = split_blocks(html)
-            seen.update(zip(_features(blocks), (block.element.mark for block in blocks)))
+            page = parse_page(html)
+            marks = mark_blocks(page)
+            seen.update(zip(_features(page.blocks, marks), marks))
         return ((list(cell), mark, count) for (cell, mark), count in seen.items() if mark)
 
     pages = pages_of(pages)
@@ -67,7 +73,8 @@ def train_block_classifier(pages: DataFrame, sample_pages: int = 5000) -> list[f
     weights = np.array(list(STARTING_WEIGHTS.values()))
     if table:
         cells, marks, counts = map(np.array, zip(*table))
-        weights = fit_logistic(cells * marks[:, None], _RIDGE, weights, counts / counts.sum())
+        signed = cells * np.sign(marks)[:, None]
+        weights = fit_logistic(signed, _RIDGE, weights, counts / counts.sum())
     return weights.tolist()
 
 
@@ -78,6 +85,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
     no content has an empty text; a URL passes through even if null. Broken markup is read as far
     as it goes, and pages of any length are read whole. A block that fits both labels equally is
     boilerplate. Repeated rows each come back; no pages give no rows. No page is shuffled.
+    A list of links within the article stays, as its sources would, unless markup disowns it.
     """
     weights = train_block_classifier(pages) if weights is None else list(weights)
 
@@ -88,32 +96,43 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 
 
 def main_text(html: str, weights: Sequence[float]) -> str:
-    blocks = split_blocks(html)
-    markup = _MARK_ODDS | {UNMARKED: _OUTSIDE_CONTENT_ODDS * _marked_share(blocks)}
+    page = parse_page(html)
+    blocks, marks = page.blocks, mark_blocks(page)
+    markup = _MARK_ODDS | {UNMARKED: _OUTSIDE_CONTENT_ODDS * _marked_share(blocks, marks)}
     terminals = [
-        int(_CAPACITY_PER_ODDS * (sum(map(mul, weights, features)) + markup[block.element.mark]))
-        for block, features in zip(blocks, _features(blocks))
+        int(_CAPACITY_PER_ODDS * (sum(map(mul, weights, features)) + markup[mark]))
+        for mark, features in zip(marks, _features(blocks, marks))
     ]
-    content = source_side(terminals, _smoothness_edges(blocks))
+    content = source_side(terminals, _smoothness_edges(blocks, marks))
     return "\n\n".join(blocks[at].text for at in sorted(content))
 
 
-def _plain_chars(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share) * (block.element.mark != BOILERPLATE)
+def _plain_chars(block: Block, mark: int) -> float:
+    return len(block.text) * (1 - block.link_share) * (mark != BOILERPLATE)
 
 
-def _marked_share(blocks: list[Block]) -> float:
-    """How much of the text that could be content is marked as such."""
-    marked = sum(_plain_chars(block) for block in blocks if block.element.mark == CONTENT)
-    return marked and marked / sum(map(_plain_chars, blocks))
+def _marked_share(blocks: list[Block], marks: list[int]) -> float:
+    """How much of the text that could be content is marked as such; all, given an article."""
+    if ARTICLE in marks:
+        return 1.0
+    marked = sum(_plain_chars(block, mark) for block, mark in zip(blocks, marks) if mark == CONTENT)
+    return marked and marked / sum(map(_plain_chars, blocks, marks))
 
 
-def _features(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
-    """The values for ``STARTING_WEIGHTS``. The densest element has most text right below it."""
+def _densest_element(blocks: list[Block], marks: list[int]) -> Element | None:
+    """The one with most text right below it. Text a level deeper counts less, as in sections."""
     held: Counter = Counter()
-    for block in blocks:
-        held[block.element.parent] += _plain_chars(block)
-    densest = max(held, key=held.get, default=None)
+    for block, mark in zip(blocks, marks):
+        parent, chars = block.element.parent, _plain_chars(block, mark)
+        held[parent] += chars
+        if parent:
+            held[parent.parent] += _DEEPER_SHARE * chars
+    return max(held, key=held.get, default=None)
+
+
+def _features(blocks: list[Block], marks: list[int]) -> Iterator[tuple[float, ...]]:
+    """The values for ``STARTING_WEIGHTS``."""
+    densest = _densest_element(blocks, marks)
     for text, link_share, element in blocks:
         yield (
             1.0,
@@ -122,6 +141,7 @@ def _features(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
             float(text.endswith(_SENTENCE_ENDS)),
             float(element.tag in _PROSE_TAGS),
             float(densest is None or _ancestor(element, densest.depth) is densest),
+            float(element.tag == "h1"),
         )
 
 
@@ -139,13 +159,20 @@ def _tree_distance(one: Element, other: Element) -> int:
     return steps
 
 
-def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    """Tie each block to the one before, the weaker the farther apart, and to its like sibling."""
+def _smoothness_edges(blocks: list[Block], marks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Tie each block to the one before, the weaker the farther apart, and to its like sibling.
+
+    Marked boilerplate is stepped over, so that an advert takes no neighbour with it.
+    """
+    open_blocks = [(at, blocks[at].element) for at, mark in enumerate(marks) if mark != BOILERPLATE]
+    for (before, earlier), (at, element) in pairwise(open_blocks):
+        cost = _ADJACENT_COST / max(_tree_distance(earlier, element) - 1, 1)
+        if at == before + 1 and earlier.tag in HEADINGS and element.tag not in HEADINGS:
+            cost = _HEADING_COST
+        yield before, at, int(_CAPACITY_PER_ODDS * cost)
+
     last_sibling: dict[tuple, int] = {}
-    for at, (_, _, element) in enumerate(blocks):
-        if at:
-            detour = max(_tree_distance(blocks[at - 1].element, element) - 2, 0)
-            yield at - 1, at, int(_CAPACITY_PER_ODDS * _ADJACENT_COST / (1 + detour))
+    for at, element in open_blocks:
         kind = element.parent, element.tag
         if kind in last_sibling:
             yield last_sibling[kind], at, int(_CAPACITY_PER_ODDS * _SIBLING_COST)
