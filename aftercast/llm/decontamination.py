@@ -3,22 +3,26 @@
 An item that may have k errors is cut into k + 1 pieces, one of which must then occur exactly.
 One pass of an Aho-Corasick automaton finds all pieces, and Myers's bit-parallel edit distance
 checks the text around them. Case and the kind and amount of white space are ignored.
+
+A piece may be a stock phrase or a prompt that thousands of items share. So the pigeonhole argument
+is used once more before the costly check: of twice as many pieces, still only k may be missing.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercast.llm.frames import Rows, map_rows, settle, texts_of
+from aftercast.llm.frames import Rows, bind, map_rows, settle, texts_of
 from aftercast.operators.relational import union_all
 
 ERROR_RATE = 0.05
+PASSAGE_CHARS = 100
 
 
 def normalize(text: str) -> str:
@@ -54,11 +58,12 @@ class _Matcher:
     def __init__(self, items: Sequence[tuple[int, str]], error_rate: float) -> None:
         cleaned = ((item_id, normalize(text)) for item_id, text in items)
         self._items = [(key, text, int(error_rate * len(text))) for key, text in cleaned if text]
+        self._halves = [_split(text, 2 * budget + 2) for _, text, budget in self._items]
         uses = defaultdict(list)
         for number, (_, text, budget) in enumerate(self._items):
-            edges = (len(text) * piece // (budget + 1) for piece in range(budget + 2))
-            for start, stop in pairwise(edges):
-                uses[text[start:stop]].append((number, stop))
+            pieces = _split(text, budget + 1)
+            for piece, stop in zip(pieces, accumulate(map(len, pieces))):
+                uses[piece].append((number, stop))
         self._pieces = ahocorasick.Automaton()
         for piece, places in uses.items():
             self._pieces.add_word(piece, places)
@@ -74,11 +79,20 @@ class _Matcher:
         for number, candidates in starts.items():
             item_id, item, budget = self._items[number]
             regions = _regions(sorted(candidates), budget, len(item) + budget)
-            distance = min(least_edit_distance(item, text[start:stop]) for start, stop in regions)
-            if distance <= budget:
+            distances = (
+                least_edit_distance(item, stretch)
+                for stretch in (text[start:stop] for start, stop in regions)
+                if sum(half not in stretch for half in self._halves[number]) <= budget
+            )
+            if (distance := min(distances, default=budget + 1)) <= budget:
                 yield item_id, distance
 
 
+def _split(text: str, count: int) -> list[str]:
+    edges = (len(text) * piece // count for piece in range(count + 1))
+    return [text[start:stop] for start, stop in pairwise(edges)]
+
+
 def _regions(starts: list[int], before: int, after: int) -> list[list[int]]:
     """The stretches around sorted ``starts``, merged so that no text is checked twice."""
     regions: list[list[int]] = []
@@ -90,6 +104,25 @@ def _regions(starts: list[int], before: int, after: int) -> list[list[int]]:
     return regions
 
 
+def with_passages(benchmark: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+    """The items, and under the same ids their passages, which overlap by half.
+
+    Searching for these also finds an item of which only a part is left: its first or last
+    ``passage_chars`` characters, or any stretch half as long again. Shorter items stay alone.
+    """
+    if passage_chars < 2:
+        raise ValueError(f"a passage needs at least 2 characters, got {passage_chars}")
+
+    def passages(text: Column) -> Column:
+        last = F.length(text) - passage_chars + 1
+        starts = F.array_append(F.sequence(F.lit(1), last - 1, F.lit(passage_chars // 2)), last)
+        parts = F.transform(starts, lambda start: F.substring(text, start, passage_chars))
+        return F.when(last > 1, F.array_append(parts, text)).otherwise(F.array(text))
+
+    evenly_spaced = F.trim(F.regexp_replace(F.col("text").cast("string"), r"(?U)\s+", " "))
+    return benchmark.select("item_id", F.explode(bind(evenly_spaced, passages)).alias("text"))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from aftercast.llm import queries
+from aftercast.llm import decontamination, queries
 from aftercast.llm.decontamination import find_leaks, flag_contaminated, least_edit_distance
 from tests.llm.support import documents, prose, stored, with_clashing_columns
 from tests.support import rows_of
@@ -69,6 +69,33 @@ def test_odd_documents_and_items(build):
     assert flag_contaminated(documents(build, []), items).count() == 0
 
 
+def test_a_shared_prompt_alone_is_not_worth_an_edit_distance(monkeypatch):
+    # A made-up benchmark whose items all begin alike.
+    items = [f"which of the following is true of {prose(seed, 40)}" for seed in range(500)]
+    checked = []
+
+    def counted(pattern, text):
+        checked.append(pattern)
+        return least_edit_distance(pattern, text)
+
+    monkeypatch.setattr(decontamination, "least_edit_distance", counted)
+    matcher = decontamination._Matcher(list(enumerate(items)), 0.05)
+    text = items[7][:-2]
+    assert list(matcher.search(text)) == [(7, plain_distance(items[7], folded(text)))]
+    assert checked == [items[7]]
+
+
+def test_passages_find_what_is_left_of_an_item(build):
+    item, short = prose(1, 80), prose(2, 8)
+    items = build.frame(ITEMS, [(1, item), (2, short), (3, None), (4, ""), (None, item)])
+    passages = decontamination.with_passages(with_clashing_columns(items))
+    parts = [item[:100], item[-100:], *(item[start:][:150] for start in range(1, 300, 7))]
+    docs = documents(build, [*parts, short, item[120:200], prose(3), None])
+    found = rows_of(find_leaks(docs, passages), "doc_id", "item_id")
+    assert sorted(found) == [*((at, 1) for at in range(len(parts))), (len(parts), 2)]
+    assert rows_of(find_leaks(docs, items), "doc_id", "item_id") == [(len(parts), 2)]
+
+
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, data_dir):
     items = list(map(folded, stored(data_dir, "benchmark", "item_id", "text").values()))
     texts = stored(data_dir, "documents", "doc_id", "text")
