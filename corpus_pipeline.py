@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftercast.llm.decontamination import find_leaks
+from aftercast.llm.decontamination import find_leaks, with_passages
 from aftercast.llm.frames import settle
 from aftercast.llm.queries import pack_for_training, read_table, training_labels
 from aftercast.llm.ranking import classify_quality
@@ -45,8 +45,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item. Repeated rows share their fate."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop every document that holds a benchmark item. Repeated rows share their fate.
+
+    A long passage of an item counts too, since the stage before may have cut out the rest, such
+    as a prompt that many items share.
+    """
+    benchmark = with_passages(read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, find_leaks(docs, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
