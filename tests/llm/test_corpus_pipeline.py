@@ -53,6 +53,16 @@ def test_each_stage_takes_out_its_own_cases(spark, build, folder):
     assert {row.doc_id for row in outputs[4].collect()} == {*clean, 50, 53, 54}
 
 
+def test_an_item_is_caught_after_its_prompt_was_cut_as_a_repeat(spark, build, tmp_path):
+    item, folder = f"{PASSAGE} {prose(103, 30)}", str(tmp_path)
+    benchmark = build.frame("item_id long, text string", [(1, item)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    docs = documents(build, [PASSAGE, f"{prose(1)} {item}", prose(2)])
+    cut = materialize(corpus_pipeline.cut_repeated_passages(spark, docs, folder))
+    assert item not in dict(rows_of(cut, "doc_id", "text"))[1]
+    assert rows_of(corpus_pipeline.drop_contaminated(spark, cut, folder), "doc_id") == [(2,)]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_nulls_and_an_empty_table(spark, build, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]
