@@ -45,12 +45,9 @@ def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
     sent = Window.partitionBy(*FORECAST_KEY).orderBy("snapshot_month")
     earlier = {f"{kind}_before": F.lag(f"{kind}_after").over(sent) for kind in kinds}
     change = F.greatest(*(abs_error(f"{kind}_after", f"{kind}_before") for kind in kinds))
+    key = [F.upper(name).alias(name) for name in PLANNING_KEY]
     return (
-        snapshots.groupBy(
-            *(
-                F.upper(name).alias(name) for name in PLANNING_KEY
-            ), "forecast_month", "snapshot_month"
-        )
+        snapshots.groupBy(*key, "forecast_month", "snapshot_month")
         .agg(*(F.sum(amount(f"forecast_{kind}")).alias(f"{kind}_after") for kind in kinds))
         .withColumns({"previous_snapshot": F.lag("snapshot_month").over(sent), **earlier})
         .where(change > NOISE)

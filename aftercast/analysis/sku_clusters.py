@@ -1,106 +1,17 @@
 """Catalog products that shared SKUs tie together, directly or along a chain.
 
-Their marketing forecasts overlap, so they have to be cleaned up together. Finding them is a
-connected-components problem, solved by contraction: each task merges what its own links
-connect, and only the merged pieces that still touch go on to the next step. Every step picks
-the names that survive in a new random order, which keeps the number of steps logarithmic in
-the length of a chain (Boegeholz, Brand and Todor, "In-database connected component analysis").
+Their marketing forecasts overlap, so they have to be cleaned up together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercast.operators.catalog import catalog_groups, listed_skus
+from aftercast.operators.components import connected_components, relabel
 from aftercast.operators.relational import join_null_safe
 from aftercast.rules import DEFAULT_RULES, Rules
-from aftercast.storage import materialize
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def _links(ties: DataFrame) -> DataFrame:
-    """Link the members of each tie to one hub among them, rather than to each other."""
-    hubs = (
-        ties.groupBy("tie")
-        .agg(F.min("member").alias("hub"), F.max("member").alias("last"))
-        .where("hub != last")
-    )
-    linked = join_null_safe(ties, hubs, ["tie"]).where("member != hub")
-    return linked.select("hub", "member").distinct()
-
-
-def _merge_in_task(links_per_chunk: int) -> Callable[[Batches], Batches]:
-    """A task that labels each node with the lowest-ranked one that its chunk connects it to.
-
-    The functions are nested so that they travel with the job and need no installed package.
-    """
-
-    def label(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        links = pa.Table.from_batches(chunk)
-        ends = pa.chunked_array(links["hub"].chunks + links["member"].chunks)
-        encoded = ends.combine_chunks().dictionary_encode()
-        nodes, codes = encoded.dictionary, encoded.indices.to_numpy()
-        rank = np.empty(len(nodes), np.int64)
-        rank[codes] = np.concatenate([links["hub_rank"], links["member_rank"]])
-        by_rank = np.argsort(rank)
-        left, right = np.argsort(by_rank)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
-            left, right = root[left], root[right]
-        return pa.record_batch([nodes.take(by_rank), nodes.take(by_rank[root])], ["node", "label"])
-
-    def merge(batches: Batches) -> Batches:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= links_per_chunk:
-                yield label(chunk)
-                chunk, size = [], 0
-        if size:
-            yield label(chunk)
-
-    return merge
-
-
-def _relabel(rows: DataFrame, step: DataFrame) -> DataFrame:
-    renamed = step.selectExpr("node AS label", "label AS merged")
-    joined = join_null_safe(rows, renamed, ["label"], "left")
-    return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-
-
-def connected_components(ties: DataFrame, links_per_chunk: int = 500_000) -> DataFrame:
-    """Give each linked ``node`` a ``label`` that it shares with exactly those it is connected to.
-
-    ``ties`` holds a text ``member`` and a ``tie``; members with a tie in common are linked.
-    Members without any link are not returned. ``links_per_chunk`` bounds a task's memory.
-    """
-    steps = []
-    for step in count():
-        links = materialize(_links(ties), "links")
-        if links.isEmpty():
-            break
-        ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in ("hub", "member")}
-        ranked = links.hint("rebalance", "hub").withColumns(ranks)
-        merged = ranked.mapInArrow(_merge_in_task(links_per_chunk), "node string, label string")
-        pieces = materialize(merged, "pieces")
-        steps.append(pieces.groupBy("node").agg(F.min("label").alias("label")))
-        ties = pieces.selectExpr("label AS member", "node AS tie")
-
-    labels = steps.pop() if steps else links.toDF("node", "label")
-    while steps:
-        labels = _relabel(steps.pop(), labels)
-    return labels
 
 
 def shared_sku_clusters(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -114,7 +25,7 @@ def shared_sku_clusters(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         .select(node.alias("member"), F.struct("bu_key", "sku_key").alias("tie"))
     )
     products = catalog_groups(catalog, rules).where(named).select("bu_key", "product_key")
-    labelled = _relabel(products.distinct().withColumn("label", node), connected_components(ties))
+    labelled = relabel(products.distinct().withColumn("label", node), connected_components(ties))
     clusters = labelled.groupBy("label").agg(
         F.min("product_key").alias("cluster_key"), F.count("*").alias("cluster_size")
     )

@@ -8,8 +8,9 @@ import pytest
 
 from aftercast.analysis import sku_suggestions
 from aftercast.analysis.reconciliation import reconcile_stats_to_plan
-from aftercast.analysis.sku_clusters import connected_components, shared_sku_clusters
+from aftercast.analysis.sku_clusters import shared_sku_clusters
 from aftercast.analysis.sku_suggestions import near_matches
+from aftercast.operators.components import connected_components
 from aftercast.operators.fact import build_fact
 from aftercast.operators.relational import number_rows
 from aftercast.storage import materialize
