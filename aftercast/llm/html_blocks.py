@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from aftercast.llm.html_scan import EndTag, StartTag, scan_page
+
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Elements by how they take part in a page's text.
@@ -45,7 +46,7 @@ _MAX_DEPTH = 256
 class Element:
     """A node of the page. ``words`` are those of its class, id and role."""
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None) -> None:
+    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.block = parent.block if parent and tag not in _BLOCK_TAGS else self
@@ -75,9 +76,14 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """References are decoded, white space becomes one space, and two line breaks end a block."""
     parser = _BlockParser()
-    # Outside of foreign content, browsers take marked sections for comments.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
+    for token in scan_page(html):
+        match token:
+            case StartTag(tag, attributes):
+                parser.open_element(tag, attributes)
+            case EndTag(tag):
+                parser.close_element(tag)
+            case text:
+                parser.add_text(text)
     parser.end_block()
     for element in reversed(parser.elements[1:]):
         element.parent.plain_chars += element.plain_chars
@@ -86,28 +92,27 @@ def parse_page(html: str) -> Page:
     return Page(parser.blocks, parser.elements)
 
 
-def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
+def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
     if tag in _UNSEEN_TAGS or "hidden" in attributes:
         return True
-    return bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _name_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
+def _name_words(tag: str, attributes: dict[str, str]) -> list[str]:
     if not attributes or tag in ("html", "body"):
         return []
-    classes = (_MODIFIER.sub("", name) for name in (attributes.get("class") or "").split())
-    words = _NAME_WORD.findall(" ".join([*classes, attributes.get("role") or ""]))
-    of_id = _NAME_WORD.findall(attributes.get("id") or "")
+    classes = (_MODIFIER.sub("", name) for name in attributes.get("class", "").split())
+    words = _NAME_WORD.findall(" ".join([*classes, attributes.get("role", "")]))
+    of_id = _NAME_WORD.findall(attributes.get("id", ""))
     if tag not in HEADINGS and len(of_id) <= _ID_WORDS:
         words += of_id
     return [word.lower() for word in words]
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Follows the tree as far as blocks need it, forgiving missing and stray end tags."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("", {}, None)]
         self.blocks: list[Block] = []
         self._open = self.elements[0]
@@ -115,7 +120,7 @@ class _BlockParser(HTMLParser):
         self._link_chars = 0
         self._line_is_empty = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS and self._open.unseen == self._open.block.unseen:
             self.end_block()
             while self._open.block.tag in ("p", *_ENDED_BY.get(tag, ())):
@@ -124,10 +129,10 @@ class _BlockParser(HTMLParser):
             self._break_line()
         elif tag not in _VOID_TAGS:
             parent = self._open if self._open.depth < _MAX_DEPTH else self._open.parent
-            self._open = Element(tag, dict(attrs), parent)
+            self._open = Element(tag, attributes, parent)
             self.elements.append(self._open)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_element(self, tag: str) -> None:
         element = self._open
         reaches_out = tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS or tag == "a"
         while element.tag != tag:
@@ -138,7 +143,7 @@ class _BlockParser(HTMLParser):
             self.end_block()
         self._open = element.parent
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._open.unseen:
             self._texts.append(data)
             self._line_is_empty &= data.isspace()

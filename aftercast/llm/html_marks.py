@@ -35,7 +35,7 @@ _COMMENTS_HEADING = re.compile(
     r"|leave a (?:comment|reply)|(?:leser)?kommentare|commentaires|comentarios)[\d\W]*",
     re.IGNORECASE,
 )
-# A block of at most so many characters may be a byline, or a button such as the one to reply.
+# A block of at most so many characters may be a byline, a button or the heading of comments.
 _LABEL_CHARS = 40
 
 
@@ -107,7 +107,9 @@ def _under_comment_headings(page: Page) -> Iterator[Element]:
     headings = {
         element
         for text, _, element in page.blocks
-        if element.tag in HEADINGS[1:] and _COMMENTS_HEADING.fullmatch(text)
+        if element.tag in HEADINGS[1:]
+        and len(text) <= _LABEL_CHARS
+        and _COMMENTS_HEADING.fullmatch(text)
     }
     open_rank: dict[Element, str] = {}
     for element in page.elements if headings else ():
