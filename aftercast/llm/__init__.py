@@ -1,7 +1,9 @@
 """Operators that turn crawled pages and raw documents into training data for language models.
 
-They share three conventions. A null text counts as an empty one. A row without an id cannot be
+They share four conventions. A null text counts as an empty one. A row without an id cannot be
 referred to, so it is left out. Only the documented columns are read, so others may have any name.
+Bytes that are not UTF-8 stay as they are in operators that work on bytes, and are read as
+replacement characters by those that work on characters.
 """
 
 import sys

@@ -56,9 +56,12 @@ class Expansion(NamedTuple):
 def content_part(kind: str, **fields: Column) -> Column:
     """A ``text``, ``image``, ``audio`` or ``document`` part with some of ``PART_FIELDS``."""
     given = {"type": F.lit(kind), **fields}
-    return F.struct(
-        *(given.get(name, F.lit(None)).cast(ddl).alias(name) for name, ddl in PART_FIELDS.items())
-    )
+
+    def field(name: str, ddl: str) -> Column:
+        value = given.get(name, F.lit(None)).cast(ddl)
+        return (F.make_valid_utf8(value) if ddl == "string" else value).alias(name)
+
+    return F.struct(*(field(name, ddl) for name, ddl in PART_FIELDS.items()))
 
 
 def with_text_parts(turns: DataFrame) -> DataFrame:

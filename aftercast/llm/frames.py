@@ -76,14 +76,19 @@ def map_batches(frame: DataFrame, task: Callable[[Batches], Batches], schema: st
 
 
 def map_rows(frame: DataFrame, task: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through ``task`` as tuples, over Arrow in both directions."""
+    """Stream each partition through ``task`` as tuples, over Arrow in both directions.
+
+    Spark lets any bytes pass as a string, but Python does not: those that are not UTF-8 arrive as
+    replacement characters.
+    """
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    readable = {name: F.make_valid_utf8(name) for name, kind in frame.dtypes if kind == "string"}
 
     def stream_rows(batches: Batches) -> Batches:
         for rows in chunked(task(rows_in(batches)), _row_bytes, BATCH_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return map_batches(frame, stream_rows, schema)
+    return map_batches(frame.withColumns(readable), stream_rows, schema)
 
 
 def rows_in(batches: Batches) -> Rows:
