@@ -34,6 +34,9 @@ from aftercast.operators.relational import union_all
 MIN_BYTES = 100
 
 _JUDGED = "doc_id long, start long, stop long, data binary"
+# The bytes of a UTF-8 character that has lost its beginning, and of one that has lost its end.
+_HEADLESS = r"\A[\x80-\xBF]+"
+_TAILLESS = r"(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 
 
 class Sharding(NamedTuple):
@@ -111,7 +114,9 @@ def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
 
     def whole_characters(part: Column) -> Column:
-        mended = F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}"))
+        by_byte = F.decode(part.cast("binary"), "ISO-8859-1")
+        trimmed = F.regexp_replace(by_byte, f"{_HEADLESS}|{_TAILLESS}", "")
+        mended = F.encode(trimmed, "ISO-8859-1").cast("string")
         return F.when(F.is_valid_utf8(part), part).otherwise(mended)
 
     wrapped = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("doc"))

@@ -94,6 +94,14 @@ def test_a_cut_within_a_character_keeps_its_bytes_but_not_in_the_text(build):
     assert rows_of(drop_repeats(docs), "doc_id", "text") == expected
 
 
+def test_a_cut_takes_no_whole_character_with_it(build):
+    shared, mark = "".join(f"{number:03d}" for number in range(40)), "\N{REPLACEMENT CHARACTER}"
+    # The two faces differ only in the last of their four bytes.
+    texts = [f"aé{shared}\U0001f600b", f"c{mark}ũ{shared}\U0001f601{mark}d"]
+    kept = rows_of(drop_repeats(documents(build, texts)), "doc_id", "text")
+    assert kept == [(0, texts[0]), (1, f"c{mark}{mark}d")]
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     texts, expected = stored(data_dir, "documents", "doc_id", "text"), []
     for doc_id, spans in plain_repeats(texts).items():
