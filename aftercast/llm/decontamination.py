@@ -109,6 +109,8 @@ def with_passages(benchmark: DataFrame, passage_chars: int = PASSAGE_CHARS) -> D
 
     Searching for these also finds an item of which only a part is left: its first or last
     ``passage_chars`` characters, or any stretch half as long again. Shorter items stay alone.
+    A passage that several items share, such as a prompt, is listed once under their least id, so
+    that a document with it is not paired with each of them.
     """
     if passage_chars < 2:
         raise ValueError(f"a passage needs at least 2 characters, got {passage_chars}")
@@ -117,10 +119,12 @@ def with_passages(benchmark: DataFrame, passage_chars: int = PASSAGE_CHARS) -> D
         last = F.length(text) - passage_chars + 1
         starts = F.array_append(F.sequence(F.lit(1), last - 1, F.lit(passage_chars // 2)), last)
         parts = F.transform(starts, lambda start: F.substring(text, start, passage_chars))
-        return F.when(last > 1, F.array_append(parts, text)).otherwise(F.array(text))
+        return F.when(last > 1, parts)
 
     evenly_spaced = F.trim(F.regexp_replace(F.col("text").cast("string"), r"(?U)\s+", " "))
-    return benchmark.select("item_id", F.explode(bind(evenly_spaced, passages)).alias("text"))
+    items = benchmark.select("item_id", evenly_spaced.alias("text"))
+    cut = items.select("item_id", F.explode(bind(F.col("text"), passages)).alias("text"))
+    return items.unionByName(cut.groupBy("text").agg(F.min("item_id").alias("item_id")))
 
 
 def find_leaks(

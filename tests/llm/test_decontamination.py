@@ -96,6 +96,14 @@ def test_passages_find_what_is_left_of_an_item(build):
     assert rows_of(find_leaks(docs, items), "doc_id", "item_id") == [(len(parts), 2)]
 
 
+def test_a_passage_of_many_items_is_found_once(build):
+    prompt = prose(1, 60)
+    items = build.frame(ITEMS, [(at, f"{prompt} {prose(at + 10, 40)}") for at in range(300)])
+    docs = documents(build, [prompt[:150], prose(17, 40)])
+    found = find_leaks(docs, decontamination.with_passages(items))
+    assert rows_of(found, "doc_id", "item_id") == [(0, 0), (1, 7)]
+
+
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, data_dir):
     items = list(map(folded, stored(data_dir, "benchmark", "item_id", "text").values()))
     texts = stored(data_dir, "documents", "doc_id", "text")
