@@ -7,6 +7,9 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +25,15 @@ WINDOW_WORDS = 5
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
 
 
+class Limits(NamedTuple):
+    """The fewest words of a text, and its greatest shares of repeats, symbols and equal lines."""
+
+    min_words: int = 10
+    repeat_percent: int = 20
+    symbol_percent: int = 10
+    dup_line_percent: int = 30
+
+
 class BetaPrior(NamedTuple):
     """The failures and passes that every host is credited with in advance."""
 
@@ -32,9 +44,9 @@ class BetaPrior(NamedTuple):
 def measure_texts(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """What the rules look at, for each whole text. Nothing is shuffled.
 
-    ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that
-    equal an earlier line, and ``n_repeat_words`` the words in five-word windows that the text
-    holds more than once.
+    ``word_chars`` counts the code points in words, ``n_lines`` the lines with a word,
+    ``n_dup_lines`` those that equal an earlier one, and ``n_repeat_words`` the words in five-word
+    windows that the text holds more than once.
     """
     split = texts_of(docs, *carried).withColumns(
         {
@@ -48,6 +60,7 @@ def measure_texts(docs: DataFrame, *carried: Column | str) -> DataFrame:
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
+        "n_lines": F.size("lines"),
     }
     as_long = {name: value.cast("long") for name, value in measures.items()}
     return split.withColumns(as_long).drop("text", "words", "lines")
@@ -108,9 +121,18 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean * weight, (1 - mean) * weight)
 
 
-def judge_hosts(checked: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
-    """Each ``host`` with its counts of ``base_failed``, its shrunk rate, and ``host_blocked``."""
-    counts = F.count("*").alias("host_docs"), F.count_if("base_failed").alias("host_failures")
+def judge_hosts(
+    checked: DataFrame, rules: Collection[str], max_failure_rate: float = 0.5
+) -> DataFrame:
+    """Each ``host`` with its failures per rule, its shrunk rate, and ``host_blocked``.
+
+    ``rules`` names boolean columns. A document that fails several is one of the ``host_failures``.
+    """
+    counts = [
+        F.count("*").alias("host_docs"),
+        F.count_if(reduce(or_, map(F.col, rules))).alias("host_failures"),
+        *(F.count_if(rule).alias(f"host_{rule}") for rule in rules),
+    ]
     hosts = settle(checked.dropna(subset="host").groupBy("host").agg(*counts), "hosts")
     prior = fit_prior(hosts)
     rate = (F.col("host_failures") + prior.failures) / (F.col("host_docs") + sum(prior))
@@ -118,28 +140,40 @@ def judge_hosts(checked: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
 
 
 def apply_host_rules(
-    docs: DataFrame,
-    host: str = "source",
-    min_words: int = 10,
-    max_repeat_percent: int = 20,
-    max_failure_rate: float = 0.5,
+    docs: DataFrame, host: str = "source", limits: Limits = Limits(), max_failure_rate: float = 0.5
 ) -> DataFrame:
-    """Each document's measures, ``base_failed``, ``kept`` and the verdict on its host.
+    """Each document's measures, ``base_failed``, ``kept``, failed rules and its host's verdict.
+
+    A document that is ``too_short`` or ``repetitive`` fails by itself. Being ``symbol_heavy`` or
+    having ``duplicate_lines`` is normal for the odd table or song, and only counts against the
+    host. A document is kept if it does not fail by itself and its host is not blocked.
 
-    A document is kept if it passes the rules and its host is not blocked. An empty text has no
-    words and fails. A document without a host is judged by itself alone. A value right at a limit
-    passes. Repeated rows each count and each come back; no documents give no rows.
+    An empty text has no words and fails. A document without a host is judged by itself alone. A
+    value right at a limit passes. Repeated rows each count and each come back; no documents give
+    no rows.
     """
-    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    rules = {
+        "too_short": F.col("n_words") < limits.min_words,
+        "repetitive": _above_percent("n_repeat_words", limits.repeat_percent, "n_words"),
+        "symbol_heavy": _above_percent("n_symbols", limits.symbol_percent, "word_chars"),
+        "duplicate_lines": _above_percent("n_dup_lines", limits.dup_line_percent, "n_lines"),
+    }
     measured = measure_texts(docs, F.col(host).cast("string").alias("host"))
-    failed = (F.col("n_words") < min_words) | too_repetitive
-    checked = settle(measured.withColumn("base_failed", failed), "checked")
-    judged = look_up(checked, judge_hosts(checked, max_failure_rate), "host", spread_by="doc_id")
+    checked = settle(measured.withColumns(rules), "checked")
+    verdicts = judge_hosts(checked, rules, max_failure_rate)
+    judged = look_up(checked, verdicts, "host", spread_by="doc_id")
+    failed = F.col("too_short") | F.col("repetitive")
     blocked = F.coalesce("host_blocked", F.lit(False))
     return judged.select(
-        *checked.drop("host").columns,
-        (~F.col("base_failed") & ~blocked).alias("kept"),
+        *measured.drop("host", "n_lines").columns,
+        failed.alias("base_failed"),
+        (~failed & ~blocked).alias("kept"),
+        *rules,
         "host",
         "host_failure_rate",
         blocked.alias("host_blocked"),
     )
+
+
+def _above_percent(part: str, percent: int, whole: str) -> Column:
+    return 100 * F.col(part) > percent * F.col(whole)

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from aftercast.llm import queries, queries_sql
-from aftercast.llm.host_rules import apply_host_rules, fit_prior, measure_texts
+from aftercast.llm.host_rules import apply_host_rules, fit_prior, judge_hosts, measure_texts
 from tests.llm.support import (
     DOCUMENTS,
     assert_agrees_with_sql,
@@ -19,14 +19,14 @@ HOSTS = "host_docs long, host_failures long"
 
 def test_measures_of_odd_texts(build):
     expected = {
-        None: (0, 0, 0, 0, 0),
-        " \n\t\n \n": (0, 0, 0, 0, 0),
-        "a a a a a": (5, 5, 0, 0, 0),
-        "a a a a a a": (6, 6, 0, 0, 6),
-        "a b c d e X a b c d e": (11, 11, 0, 0, 10),
-        "a b c d e A b c d e": (10, 10, 0, 0, 0),
-        "😀<\N{NO-BREAK SPACE}>\x0b#\nx\nx\nx\r\nx": (6, 9, 3, 2, 0),
-        "on and " * 50_000: (100_000, 250_000, 0, 0, 100_000),
+        None: (0, 0, 0, 0, 0, 0),
+        " \n\t\n \n": (0, 0, 0, 0, 0, 0),
+        "a a a a a": (5, 5, 0, 0, 0, 1),
+        "a a a a a a": (6, 6, 0, 0, 6, 1),
+        "a b c d e X a b c d e": (11, 11, 0, 0, 10, 1),
+        "a b c d e A b c d e": (10, 10, 0, 0, 0, 1),
+        "😀<\N{NO-BREAK SPACE}>\x0b#\nx\nx\nx\r\nx": (6, 9, 3, 2, 0, 5),
+        "on and " * 50_000: (100_000, 250_000, 0, 0, 100_000, 1),
     }
     measured = measure_texts(with_clashing_columns(documents(build, list(expected))))
     assert [row[1:] for row in rows_of(measured)] == list(expected.values())
@@ -53,6 +53,28 @@ def test_only_a_host_with_enough_failures_is_blocked(build):
     assert rates[None] is None
 
 
+def test_symbols_and_equal_lines_count_only_against_the_host(build):
+    # Made-up texts, deliberately corrupted with symbols or with a repeated line.
+    starred, refrain = prose(1).replace(" ", "*** "), prose(2) + "\nagain" * 4
+    texts = [("stars", starred), ("chorus", refrain), ("sound", prose(3))] * 30
+    texts += [("sound", starred), ("sound", refrain)]
+    rows = [(at, text, None, host, 0) for at, (host, text) in enumerate(texts)]
+    judged = apply_host_rules(build.frame(DOCUMENTS, rows))
+    assert rows_of(judged.select("host", "symbol_heavy", "duplicate_lines", "kept").distinct()) == [
+        ("chorus", False, True, False),
+        ("sound", False, False, True),
+        ("sound", False, True, True),
+        ("sound", True, False, True),
+        ("stars", True, False, False),
+    ]
+
+
+def test_a_host_has_a_count_per_rule_and_a_document_fails_once(build):
+    rows = [("a", True, True), ("a", False, True), ("a", False, False), (None, True, True)]
+    hosts = judge_hosts(build.frame("host string, one boolean, two boolean", rows), ["one", "two"])
+    assert rows_of(hosts, "host_docs", "host_failures", "host_one", "host_two") == [(3, 2, 1, 2)]
+
+
 def test_the_prior_recovers_the_distribution_that_the_rates_were_drawn_from(build):
     draw = random.Random(5)
     sizes = [draw.randint(1, 60) for _ in range(4000)]
