@@ -12,7 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aftercast.llm.frames import settle
@@ -41,42 +41,31 @@ def sweep_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each ``point`` with the ``stack`` of the prefixes of its ``key``, the shortest first.
 
     ``prefixes`` holds each ``prefix`` once, with the ``entry`` that stands for it on the stack.
-    The sorted events are cut into ranges, even within one hot key, and every range is swept by
-    itself after reopening the intervals that reach into it.
+    Every row pays for the tallest stack; where only its top matters, use ``longest_prefixes``.
     """
-    opens_at = F.col("prefix").cast("binary")
-    opening = {"at": opens_at, "step": F.lit(1)}
-    closing = {"at": F.concat(opens_at, F.lit(_AFTER_ALL_TEXT)), "step": F.lit(-1)}
-    passing = points.selectExpr("binary(key) AS at", "0 AS step", "point")
-    events = union_all([prefixes.withColumns(opening), passing, prefixes.withColumns(closing)])
-    order = F.col("at"), F.desc("step")
-    # The ranges come from a sample, so they are written down before anything is derived from them.
-    ranged = events.repartitionByRange(*order, F.xxhash64("point"))
-    ranged = settle(ranged.withColumn("range", F.spark_partition_id()), "events")
-
-    bounds = ranged.where("step != 0").drop("point")
-    reopened = (
-        bounds.groupBy("prefix", "entry")
-        .agg(F.min("range").alias("first"), F.max("range").alias("last"))
-        .where("first < last")
-        .selectExpr("prefix", "entry", "explode(sequence(first + 1, last)) AS range")
-        .withColumns(opening)
-    )
-    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    def with_height(rows: DataFrame) -> DataFrame:
-        return union_all([rows, reopened]).withColumn("height", F.sum("step").over(so_far))
+    events = _ranged_events(points, prefixes)
 
     def slot(height: int) -> Column:
         pushed = F.when((F.col("step") == 1) & (F.col("height") == height), F.col("entry"))
-        return F.last(pushed, ignorenulls=True).over(so_far)
+        return F.last(pushed, ignorenulls=True).over(_swept_so_far())
 
-    tallest = with_height(bounds).agg(F.max("height")).first()[0] or 1
-    slots = F.array(*map(slot, range(1, tallest + 1)))
-    swept = with_height(ranged).withColumn("stack", F.slice(slots, 1, F.col("height").cast("int")))
+    tallest = _with_height(events.where("step != 0")).agg(F.max("height")).first()[0] or 1
+    stack = F.slice(F.array(*map(slot, range(1, tallest + 1))), 1, F.col("height").cast("int"))
+    swept = _with_height(events).withColumn("stack", stack)
     return swept.where("step = 0").select("point", "stack")
 
 
+def longest_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Like ``sweep_prefixes``, with only the ``top`` of each stack, however deep prefixes nest.
+
+    The top is the entry that was last pushed to the stack's present height; null if it is empty.
+    """
+    pushed = F.when(F.col("step") == 1, F.col("entry"))
+    top = F.last(pushed, ignorenulls=True).over(_swept_so_far("height"))
+    swept = _with_height(_ranged_events(points, prefixes)).withColumn("top", top)
+    return swept.where("step = 0").select("point", "top")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Each page's ``host``, ``path``, the ``rule`` that fits it best, and its ``verdict``.
 
@@ -119,15 +108,49 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         name.alias("rule"),
         "verdict",
     )
-    by_path = sweep_prefixes(
+    by_path = longest_prefixes(
         under.withColumn("key", _path_key("listed_host", "point.path")),
         listed.select(_path_key("host", "path").alias("prefix"), ranked.alias("entry")),
     )
-    best = by_path.groupBy("point").agg(F.max(F.array_max("stack")).alias("best"))
+    best = by_path.groupBy("point").agg(F.max("top").alias("best"))
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return best.select("point.*", "best.rule", verdict)
 
 
+def _ranged_events(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Intervals that open (``step`` 1) and close (-1) and points that pass (0), by ``range``.
+
+    The sorted events are cut into ranges, even within one hot key. Every range reopens the
+    intervals that reach into it, and can thus be swept by itself.
+    """
+    opens_at = F.col("prefix").cast("binary")
+    opening = {"at": opens_at, "step": F.lit(1)}
+    closing = {"at": F.concat(opens_at, F.lit(_AFTER_ALL_TEXT)), "step": F.lit(-1)}
+    passing = points.selectExpr("binary(key) AS at", "0 AS step", "point")
+    events = union_all([prefixes.withColumns(opening), passing, prefixes.withColumns(closing)])
+    # The ranges come from a sample, so they are written down before anything is derived from them.
+    ranged = events.repartitionByRange("at", F.desc("step"), F.xxhash64("point"))
+    ranged = settle(ranged.withColumn("range", F.spark_partition_id()), "events")
+    reopened = (
+        ranged.where("step != 0")
+        .groupBy("prefix", "entry")
+        .agg(F.min("range").alias("first"), F.max("range").alias("last"))
+        .where("first < last")
+        .selectExpr("prefix", "entry", "explode(sequence(first + 1, last)) AS range")
+        .withColumns(opening)
+    )
+    return union_all([ranged, reopened])
+
+
+def _swept_so_far(*within: str) -> WindowSpec:
+    in_order = Window.partitionBy("range", *within).orderBy("at", F.desc("step"))
+    return in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _with_height(events: DataFrame) -> DataFrame:
+    return events.withColumn("height", F.sum("step").over(_swept_so_far()))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -47,6 +47,15 @@ def test_many_nested_rules_equal_brute_force(spark, build):
     assert sorted(judged) == expected
 
 
+def test_paths_may_nest_thousands_deep(spark, build):
+    rules = [(("allow", "block")[depth % 2], "a", "/" + "x" * depth) for depth in range(2000)]
+    depths = [0, 1, 700, 1999]
+    urls = pages(build, (f"http://a/{'x' * depth}y" for depth in depths))
+    with settings(spark, MANY_RANGES):
+        judged = rows_of(judge_urls(urls, build.frame(RULES, rules)), "page_id", "verdict", "rule")
+    assert judged == [(at, rules[depth][0], "a/" + "x" * depth) for at, depth in enumerate(depths)]
+
+
 def test_odd_urls(spark, build):
     long_path = "/en/" + "x" * 100_000
     expected = {
