@@ -128,6 +128,23 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
+    """The records whose ``record_id`` is in ``wanted``, each once and with its full payload.
+
+    A revisit is followed to its response, whether or not that is wanted too. An id that is null
+    or not in the archive gives no row.
+    """
+    index, ids = read_index(wanted.sparkSession, folder), wanted.select("record_id").distinct()
+
+    def read(some_ids: DataFrame) -> DataFrame:
+        return read_records(index.join(some_ids, "record_id", "left_semi"), folder)
+
+    found = settle(read(ids).withColumn("is_wanted", F.lit(True)), "fetched")
+    lacking = found.select(F.col("refers_to_record").alias("record_id")).distinct().subtract(ids)
+    records = found.unionByName(read(lacking), allowMissingColumns=True)
+    return resolve_revisits(records, "payload").where("is_wanted").drop("is_wanted")
+
+
 def _store_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3a:", "s3:", Folder(spark, folder).uri())
 

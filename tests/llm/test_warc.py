@@ -61,6 +61,14 @@ def test_the_index_points_into_bundles_that_plain_zstandard_reads(build, tmp_pat
     assert rows_of(chosen, "page_id", "payload") == [(17, prose(17).encode())]
 
 
+def test_a_revisit_fetched_by_its_id_comes_with_the_payload(build, tmp_path):
+    index = warc.write_archive(build.frame(PAGES, ODD_PAGES[:6]), str(tmp_path), frame_bytes=1)
+    id_of = dict(rows_of(index, "page_id", "record_id"))
+    wanted = build.frame("record_id string", zip([id_of[9], id_of[9], id_of[1], "unknown", None]))
+    fetched = rows_of(warc.fetch_records(wanted, str(tmp_path)), "page_id", "refers_to", "payload")
+    assert fetched == [(1, None, b"x" * 99), (9, 4, "é".encode() * 50)]
+
+
 def test_damage_is_noticed_and_spares_the_other_frames():
     file = io.BytesIO()
     writer = FrameWriter(file, frame_bytes=10)
