@@ -12,6 +12,7 @@ from aftercast.periods import Period
 from aftercast.plans.routes import stored_inputs
 from aftercast.plans.trend_report import WINDOW_MONTHS
 from aftercast.plans.warehouse import Warehouse
+from aftercast.session import JOIN_TUNING, prefer_settings
 from aftercast.sources import FolderTables, Tables
 from aftercast.sources.schemas import FEED_TABLES
 from aftercast.sources.stats_library import StatsLibrary
@@ -29,6 +30,8 @@ SYNC_TIME = datetime(2026, 7, 10)
 
 
 def open_tables(spark: SparkSession, data: Data) -> Tables:
+    """The tables of ``data``. Join settings that the caller's session leaves open are tuned."""
+    prefer_settings(spark, JOIN_TUNING)
     return data if isinstance(data, Tables) else FolderTables(spark, data)
 
 

@@ -17,9 +17,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Applied only where neither the caller, spark-submit nor the cluster has chosen a value.
-TUNING = {
-    "spark.sql.session.timeZone": "UTC",
+JOIN_TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
@@ -30,8 +28,9 @@ TUNING = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Join by hashing instead of sorting where every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    **STATE_ON_DISK,
 }
+# Applied only where neither the caller, spark-submit nor the cluster has chosen a value.
+TUNING = {"spark.sql.session.timeZone": "UTC", **JOIN_TUNING, **STATE_ON_DISK}
 # These can only be set before the session starts.
 _AT_START = {
     # Recording the Python call site of every column expression slows plan building.

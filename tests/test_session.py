@@ -1,6 +1,7 @@
 import pytest
 
-from aftercast.session import TUNING, build_session, run_together
+from aftercast.queries.facts import actuals_rollup
+from aftercast.session import JOIN_TUNING, TUNING, build_session, run_together
 from tests.support import settings
 
 
@@ -11,6 +12,14 @@ def test_tuning_yields_to_a_value_that_was_chosen(spark):
         assert build_session().conf.get(name) == "5m"
 
 
+def test_a_ready_made_query_tunes_the_joins_of_a_plain_session(spark, data_dir):
+    plain, chosen = spark.newSession(), "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    plain.conf.set(chosen, "7m")
+    assert plain.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None
+    actuals_rollup(plain, data_dir)
+    assert {name: plain.conf.get(name) for name in JOIN_TUNING} == JOIN_TUNING | {chosen: "7m"}
+
+
 def test_actions_run_together_report_results_and_errors(spark):
     assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
