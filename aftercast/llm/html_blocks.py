@@ -38,6 +38,7 @@ _MODIFIER = re.compile("(?:^|[-_])(?:category|has|no|tag|with|without)[-_].*", r
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # An id of more words than this, or that of a heading, is an anchor made from the text.
 _ID_WORDS = 3
+_NAMES_HOST = re.compile("(?:https?:)?//", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # As in browsers, elements nested deeper than this become siblings.
 _MAX_DEPTH = 256
@@ -53,6 +54,7 @@ class Element:
         self.words = _name_words(tag, attributes)
         self.is_advert = not _ADVERT_WORDS.isdisjoint(self.words)
         self.linked = "href" in attributes or bool(parent and parent.linked)
+        self.links_out = bool(_NAMES_HOST.match(attributes.get("href", "")))
         skipped = _is_unseen(tag, attributes) or (self.is_advert and self.block is not self)
         self.unseen = skipped or bool(parent and parent.unseen)
         self.plain_chars = 0
@@ -87,6 +89,7 @@ def parse_page(html: str) -> Page:
     parser.end_block()
     for element in reversed(parser.elements[1:]):
         element.parent.plain_chars += element.plain_chars
+        element.parent.links_out |= element.links_out
         element.parent.holds_title |= element.holds_title
         element.parent.holds_blocks |= element.block is element
     return Page(parser.blocks, parser.elements)

@@ -55,7 +55,7 @@ def mark_blocks(page: Page) -> list[int]:
             marks[element] = BOILERPLATE
         elif element is article:
             marks[element] = ARTICLE
-        elif around == ARTICLE and element.tag == "article":
+        elif around == ARTICLE and (element.tag == "article" or _is_menu(element)):
             marks[element] = BOILERPLATE
         elif around == UNMARKED and _is_site_header(element, page):
             marks[element] = BOILERPLATE
@@ -76,6 +76,11 @@ def _claims_boilerplate(element: Element) -> bool:
     return element.tag in _BOILERPLATE_TAGS or element.is_advert or any(named)
 
 
+def _is_menu(element: Element) -> bool:
+    """A list of nothing but links within the site. One that leads elsewhere may name sources."""
+    return element.tag in ("ol", "ul") and not element.plain_chars and not element.links_out
+
+
 def _wraps_page(element: Element, page: Page) -> bool:
     return element.holds_title and 2 * element.plain_chars > page.elements[0].plain_chars
 

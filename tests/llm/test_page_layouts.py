@@ -34,6 +34,7 @@ ARTICLES = (
 )
 WITHIN = (
     "",
+    LINKS,
     f"<div class=ad-slot><p>{NOISE}</p></div>",
     "<ins class=adsbygoogle>Buy now.</ins><a class=advert href=/x>Cheap flights</a>",
     f"<form><p>{NOISE}</p><input></form><div class=share-bar>{LINKS}</div>",
@@ -83,6 +84,11 @@ SINGLE = {
         f"<article><p>{ONE}<h2>2 comments</h2><p>{CHATTER}<h2>Part</h2><p>{TWO}</article>",
         [ONE, "Part", TWO],
     ),
+    "a table of contents, steps and sources": (
+        f"<article><ol><li><a href=#a>First</a><li><a href=#b>Second</a></ol><p>{ONE}"
+        "<ul><li>See <a href=/a>this</a></ul><ul><li><a href=https://example.org>Study</a></ul>",
+        [ONE, "See this", "Study"],
+    ),
     "words that only resemble hints": (
         f"<article class=commentary><h2>Comments on style</h2><p>{ONE}"
         "<pre>x = 1 <span class=comment># one</span></pre></article>",
