@@ -55,7 +55,7 @@ def mark_blocks(page: Page) -> list[int]:
             marks[element] = BOILERPLATE
         elif element is article:
             marks[element] = ARTICLE
-        elif around == ARTICLE and (element.tag == "article" or _is_menu(element)):
+        elif around == ARTICLE and element.tag == "article":
             marks[element] = BOILERPLATE
         elif around == UNMARKED and _is_site_header(element, page):
             marks[element] = BOILERPLATE
@@ -76,11 +76,6 @@ def _claims_boilerplate(element: Element) -> bool:
     return element.tag in _BOILERPLATE_TAGS or element.is_advert or any(named)
 
 
-def _is_menu(element: Element) -> bool:
-    """A list of nothing but links within the site. One that leads elsewhere may name sources."""
-    return element.tag in ("ol", "ul") and not element.plain_chars and not element.links_out
-
-
 def _wraps_page(element: Element, page: Page) -> bool:
     return element.holds_title and 2 * element.plain_chars > page.elements[0].plain_chars
 
@@ -96,7 +91,7 @@ def _boilerplate(page: Page) -> set[Element]:
     Two kinds only seem to be: the one around an article's own title, and a wrapper that holds
     the title along with most of the page's text.
     """
-    found = {*_under_comment_headings(page), *_comment_records(page.blocks)}
+    found = {*_menus(page), *_under_comment_headings(page), *_comment_records(page.blocks)}
     in_content = set()
     for element in page.elements:
         if element.parent in in_content or _claims_content(element):
@@ -107,6 +102,24 @@ def _boilerplate(page: Page) -> set[Element]:
     return found
 
 
+def _menus(page: Page) -> Iterator[Element]:
+    """Lists of nothing but links within the site, and their captions. Others may name sources."""
+    lists = (element for element in page.elements if element.tag in ("ol", "ul"))
+    menus = [each for each in lists if not each.plain_chars and not each.links_out]
+    boxes = {menu.parent for menu in menus}
+    headings = (each for each in page.elements if each.tag in HEADINGS and each.parent in boxes)
+    yield from menus
+    yield from filter(_is_caption, headings)
+
+
+def _is_caption(heading: Element) -> bool:
+    """It is the only text beside a menu. Of titles, only a link outside an article counts."""
+    box = heading.parent
+    if heading.tag == "h1" or "header" in (box.tag, *box.words):
+        return not box.plain_chars and "article" not in (box.tag, (box.parent or box).tag)
+    return heading.plain_chars == box.plain_chars
+
+
 def _under_comment_headings(page: Page) -> Iterator[Element]:
     """Such a heading and its later siblings, up to the next heading of at least its rank."""
     headings = {

@@ -85,7 +85,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
     no content has an empty text; a URL passes through even if null. Broken markup is read as far
     as it goes, and pages of any length are read whole. A block that fits both labels equally is
     boilerplate. Repeated rows each come back; no pages give no rows. No page is shuffled.
-    Within the article, a list of relative links is a menu, but one of full URLs stays as sources.
+    A list of relative links is a menu anywhere; one of full URLs stays in an article, as sources.
     """
     weights = train_block_classifier(pages) if weights is None else list(weights)
 

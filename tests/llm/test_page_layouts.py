@@ -89,6 +89,10 @@ SINGLE = {
         "<ul><li>See <a href=/a>this</a></ul><ul><li><a href=https://example.org>Study</a></ul>",
         [ONE, "See this", "Study"],
     ),
+    "a title with tags, and a menu with a heading": (
+        f"<article><header><h2>Title</h2>{LINKS}</header><p>{ONE}<div><h3>More</h3>{LINKS}</div>",
+        ["Title", ONE],
+    ),
     "words that only resemble hints": (
         f"<article class=commentary><h2>Comments on style</h2><p>{ONE}"
         "<pre>x = 1 <span class=comment># one</span></pre></article>",
