@@ -82,8 +82,11 @@ class Rollups(NamedTuple):
         """The amounts of every group that has a marketing forecast, with its cleaned keys.
 
         A later join or grouping that includes those keys and the month needs no new shuffle.
+        Marketing that comes with those keys keeps them, and with them its partitioning.
         """
-        forecasts = look_up(with_product_key(self.marketing), self.stats, "stats_fcast")
+        is_keyed = set(ROLLUP_KEY) <= set(self.marketing.columns)
+        groups = self.marketing if is_keyed else with_product_key(self.marketing)
+        forecasts = look_up(groups, self.stats, "stats_fcast")
         return look_up(forecasts, self.actuals, "actuals")
 
     def fact(self) -> DataFrame:

@@ -134,8 +134,13 @@ def roll_up_listed(
     listings: DataFrame,
     rules: Rules = DEFAULT_RULES,
     measures: Mapping[str, str] | None = None,
+    keyed: bool = False,
 ) -> DataFrame:
-    """Like ``roll_up_marketing``, given the catalog's ``sku_listings``."""
+    """Like ``roll_up_marketing``, given the catalog's ``sku_listings``.
+
+    With ``keyed``, the groups keep their cleaned keys, and a group's months are shuffled side by
+    side, in the order of a merge join, so that its texts compress to next to nothing.
+    """
     measures = measures or {"marketing_fcast": "forecast"}
     inputs = [f"{pair}_{units}" for pair in measures.values() for units in ("quantity", "dollars")]
     per_sku = (
@@ -144,12 +149,12 @@ def roll_up_listed(
         .agg(*(F.sum(amount(name)).alias(name) for name in inputs), F.count("*").alias("rows"))
     )
     copies = F.col("count")
-    return (
-        per_sku.join(listings, list(SKU_KEY))
-        .where(_fits_split())
-        .groupBy("month_start", *GROUP)
-        .agg(
-            *(F.sum(_in_group_units(pair) * copies).alias(name) for name, pair in measures.items()),
-            F.sum(F.col("rows") * copies).alias("mapped_rows"),
-        )
+    group = (*GROUP, "product_key", "bu_key") if keyed else GROUP
+    placed = per_sku.join(listings.hint("merge") if keyed else listings, list(SKU_KEY))
+    placed = placed.where(_fits_split())
+    if keyed:
+        placed = placed.repartition(*group)
+    return placed.groupBy("month_start", *group).agg(
+        *(F.sum(_in_group_units(pair) * copies).alias(name) for name, pair in measures.items()),
+        F.sum(F.col("rows") * copies).alias("mapped_rows"),
     )

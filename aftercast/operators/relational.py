@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,12 @@ def maxima(*columns: str) -> list[Column]:
     return [F.expr(f"max({name}) AS {name}") for name in columns]
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks the rows need. Adaptive execution does not size a cache's partitions."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(rows.count() / rows_per_task))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark keeps one row per key in each task before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

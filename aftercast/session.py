@@ -29,6 +29,8 @@ JOIN_TUNING = {
     # Join by hashing instead of sorting where every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# Rows that are partitioned by some of a join's keys stay where they are.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # Applied only where neither the caller, spark-submit nor the cluster has chosen a value.
 TUNING = {"spark.sql.session.timeZone": "UTC", **JOIN_TUNING, **STATE_ON_DISK}
 # These can only be set before the session starts.

@@ -1,6 +1,6 @@
 """Where jobs keep things: committed tables for results, and scratch space for the rest."""
 
-from aftercast.storage.scratch import materialize, materialized, scratch_folder
+from aftercast.storage.scratch import cached, materialize, materialized, scratch_folder
 from aftercast.storage.store import Store, Update
 
-__all__ = ["Store", "Update", "materialize", "materialized", "scratch_folder"]
+__all__ = ["Store", "Update", "cached", "materialize", "materialized", "scratch_folder"]

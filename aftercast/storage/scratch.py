@@ -53,6 +53,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through(f"{folder}/rows", rows)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for one block. Unlike a written table, they keep their partitioning.
+
+    The cache is filled first, because only then does Spark plan with that partitioning.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _through(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -118,6 +118,10 @@ class Update:
     def has(self, table: str) -> bool:
         return table in self.state["tables"]
 
+    def snapshot(self) -> Update:
+        """A copy to read from, which does not see later writes and is never committed."""
+        return Update(self._store, deepcopy(self.state), self._version)
+
     def note_sources(self, table: str, *sources: str) -> None:
         """Record that ``table`` is up to date with the ``sources`` as they now stand."""
         self.state["tables"][table]["sources"] = {name: self._parts(name) for name in sources}
@@ -138,10 +142,11 @@ class Update:
         self._entry(table, rows.schema)["parts"][part] = [folder]
         return self.read(table, [part])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table that has only one part."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table's part ``WHOLE``, without a shuffle, and return them as written."""
         folder = self._write_whole(table, rows)
         self._entry(table, rows.schema)["parts"].setdefault(WHOLE, []).append(folder)
+        return _load(self._store, "parquet", rows.schema, [folder])
 
     def write_parts(
         self,

@@ -4,28 +4,25 @@ An absolute error cannot be updated by adding to it, but the sums behind it can.
 appends its sums for all three feeds to a ledger and scores the products that it touched, once
 without and once with them. The difference is added to a few sums per month and BU, from which
 the dashboard follows.
+
+The entries of the touched products are shuffled once, by product. All sums and joins of both
+scores then run within those partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aftercast.functions.dates import month_part
 from aftercast.operators.dashboards import BY_BU, TOTALS, build_dashboards
-from aftercast.operators.fact import (
-    FACT_AMOUNTS,
-    FACT_KEY,
-    FEED_DATES,
-    Inputs,
-    Rollups,
-    with_product_key,
-)
+from aftercast.operators.fact import FACT_AMOUNTS, FACT_KEY, FEED_DATES, Inputs, Rollups
 from aftercast.operators.mapping import roll_up_listed, sku_listings
-from aftercast.operators.relational import join_null_safe, sums, union_all
+from aftercast.operators.relational import sums, task_count, union_all
 from aftercast.operators.rollups import (
     CANDIDATES,
+    PRODUCT_KEY,
     ROLLUP_KEY,
     choose_forecast,
     roll_up_actuals,
@@ -33,8 +30,9 @@ from aftercast.operators.rollups import (
     sum_candidates,
 )
 from aftercast.rules import DEFAULT_RULES, Rules
-from aftercast.storage import Store, Update, materialize, materialized
-from aftercast.storage.store import MERGE_AFTER
+from aftercast.session import JOIN_IN_PLACE, preferring
+from aftercast.storage import Store, Update, cached, materialize
+from aftercast.storage.store import MERGE_AFTER, WHOLE
 from aftercast.streaming.batches import start_updates
 
 LEDGER = "feed_totals"
@@ -43,13 +41,29 @@ LIVE_TOTALS = "dashboard_totals"
 
 _AMOUNTS = ("marketing_fcast", *CANDIDATES, "actuals")
 _BU_KEY = ("month_start", "units", *BY_BU)
+_UNSHOWN = ("product", "product_family", "marketing_manager")
+# A product's months differ in little but the amount, so side by side they compress well.
+_FILE_ORDER = ("bu_key", "product_key", "product", "month_start")
+
+_KEY_BUCKETS = 1 << 16
+_ENTRIES_PER_TASK = 500_000
+
+
+def _without_texts(groups: DataFrame) -> DataFrame:
+    """Replace the texts that the totals do not show by one 64-bit fingerprint, in ``product``.
+
+    It only has to tell apart the few groups that share a product key, BU and units.
+    """
+    # A hash passes over nulls, so their places are hashed too.
+    terms = (term for name in _UNSHOWN for term in (F.isnull(name), name))
+    return groups.withColumns(dict.fromkeys(_UNSHOWN, F.lit("")) | {"product": F.xxhash64(*terms)})
 
 
 def _ledger_entries(batch: DataFrame, listings: DataFrame, rules: Rules) -> DataFrame:
     rows = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in FEED_DATES}
-    planned = roll_up_listed(rows["marketing"], listings, rules).drop("mapped_rows")
+    planned = roll_up_listed(rows["marketing"], listings, rules, keyed=True)
     entries = {
-        "marketing": with_product_key(planned),
+        "marketing": planned.drop("mapped_rows"),
         "stats": sum_candidates(rows["stats"], rules, *run_columns(rules)),
         "actuals": roll_up_actuals(rows["actuals"], rules),
     }
@@ -61,12 +75,35 @@ def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*entries.drop(*amounts).columns).agg(*sums(*amounts))
 
 
+def _touched_entries(so_far: Update, arrived: DataFrame) -> DataFrame:
+    """The arrived entries, marked ``is_new``, and the earlier ones that have the same keys.
+
+    The keys' hash buckets are few enough to broadcast, however large the batch. For a small
+    batch they rule out most of the ledger before the shuffle.
+    """
+    months = dict(arrived.select(month_part("month_start"), "month_start").distinct().collect())
+    in_months = F.col("month_start").isin(list(months.values()))
+    earlier = so_far.read(LEDGER, [*months, WHOLE]).where(in_months)
+    tasks = task_count(earlier.unionByName(arrived), _ENTRIES_PER_TASK)
+
+    bucket = F.pmod(F.xxhash64(*ROLLUP_KEY), F.lit(_KEY_BUCKETS))
+    buckets = arrived.select(bucket.alias("bucket")).distinct()
+    near = earlier.join(F.broadcast(buckets), bucket == F.col("bucket"), "left_semi")
+    return (
+        near.withColumn("is_new", F.lit(False))
+        .unionByName(arrived.withColumn("is_new", F.lit(True)))
+        .repartition(tasks, *PRODUCT_KEY)
+        .withColumn("is_touched", F.max("is_new").over(Window.partitionBy(*ROLLUP_KEY)))
+        .where("is_touched")
+    )
+
+
 def _score(ledger: DataFrame, rules: Rules) -> DataFrame:
     def entries(feed: str, *columns: str) -> DataFrame:
         return _summed(ledger.where(F.col("feed") == feed).select(*columns))
 
     rollups = Rollups(
-        entries("marketing", *FACT_KEY, "marketing_fcast"),
+        entries("marketing", *FACT_KEY, *PRODUCT_KEY, "marketing_fcast"),
         choose_forecast(entries("stats", *ROLLUP_KEY, *run_columns(rules), *CANDIDATES), rules),
         entries("actuals", *ROLLUP_KEY, "actuals"),
     )
@@ -87,6 +124,16 @@ def _bu_sums(changes: DataFrame) -> DataFrame:
     return summed.withColumns(cleared)
 
 
+def _update_bu_sums(update: Update, so_far: Update, arrived: DataFrame, rules: Rules) -> DataFrame:
+    if not so_far.has(BU_SUMS):
+        entries = arrived.repartition(task_count(arrived, _ENTRIES_PER_TASK), *PRODUCT_KEY)
+        return update.write(BU_SUMS, _bu_sums(_signed(_score(entries, rules), 1)))
+    with cached(_touched_entries(so_far, arrived)) as touched:
+        before = _signed(_score(touched.where("NOT is_new"), rules), -1)
+        after = _signed(_score(touched, rules), 1)
+        return update.write(BU_SUMS, _bu_sums(union_all([so_far.read(BU_SUMS), before, after])))
+
+
 def start_accuracy_totals(
     inputs: Inputs,
     store: Store,
@@ -96,24 +143,21 @@ def start_accuracy_totals(
 ) -> StreamingQuery:
     """Keep the totals dashboard current. All ``inputs`` but the catalog are streams.
 
-    A month's ledger entries are merged once ``merge_after`` batches have added to them.
+    Ledger entries are merged, and filed by month, once ``merge_after`` batches have added some.
     """
-    listings, by_month = materialize(sku_listings(inputs.catalog, rules)), month_part("month_start")
+    listings = materialize(_without_texts(sku_listings(inputs.catalog, rules)))
+    by_month = month_part("month_start")
 
     def apply(update: Update, batch: DataFrame) -> None:
-        with materialized(_ledger_entries(batch, listings, rules)) as arrived:
-            months = update.write_parts(LEDGER, arrived, by_month, append=True)
-            if update.has(BU_SUMS):
-                touched = arrived.select(*ROLLUP_KEY)
-                known = join_null_safe(store.read(LEDGER, months), touched, ROLLUP_KEY, "left_semi")
-                with materialized(known) as earlier:
-                    before = _signed(_score(earlier, rules), -1)
-                    after = _signed(_score(earlier.unionByName(arrived), rules), 1)
-                    changes = union_all([update.read(BU_SUMS), before, after])
-                    by_bu = update.write(BU_SUMS, _bu_sums(changes))
-            else:
-                everything = _score(update.read(LEDGER), rules)
-                by_bu = update.write(BU_SUMS, _bu_sums(_signed(everything, 1)))
+        # A ledger that was begun with the texts in full is converted once.
+        if update.has(LEDGER) and ("product", "string") in update.read(LEDGER, ()).dtypes:
+            converted = _without_texts(update.read(LEDGER))
+            update.write_parts(LEDGER, converted, by_month, clear=[WHOLE])
+        entries = _ledger_entries(batch, listings, rules)
+        so_far = update.snapshot()
+        arrived = update.append(LEDGER, entries.sortWithinPartitions(*_FILE_ORDER))
+        with preferring(store.spark, JOIN_IN_PLACE):
+            by_bu = _update_bu_sums(update, so_far, arrived, rules)
         update.write(LIVE_TOTALS, build_dashboards(by_bu, [TOTALS]).select(*TOTALS.columns))
         update.merge_appends(LEDGER, by_month, _summed, merge_after)
 

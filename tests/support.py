@@ -9,6 +9,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,10 @@ from aftercast.storage.folder import Folder
 APRIL, MAY, JUNE = (date(2026, month, 1) for month in (4, 5, 6))
 NBSP = "\N{NO-BREAK SPACE}"
 NAN = float("nan")
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def marketing(sku="S1", quantity=10.0, month=JUNE, bu="D100", **others):
@@ -178,6 +183,22 @@ def settings(spark, changed):
             spark.conf.set(name, value)
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def mark():
+        return spark.sparkContext.range(1, numSlices=1).map(lambda _: TaskContext.get().stageId())
+
+    first = mark().first()
+    action()
+    stages = range(first, mark().first())
+    context.listenerBus().waitUntilEmpty()
+    # Spark forgets skipped stages first, and those have written nothing.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+
+
 def _order(row):
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [(1, 0) if math.isnan(v) else (0, v) for v in row if isinstance(v, float)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aftercast.operators import mapping
+from aftercast.operators.dashboards import TOTALS, build_dashboards
 from aftercast.operators.fact import Inputs, build_fact
 from aftercast.plans.fact_refresh import FACT, run_fact_refresh, store_fact
 from aftercast.plans.loads import REJECTED_ACTUALS
@@ -23,7 +24,9 @@ from aftercast.streaming.batches import read_landing
 from tests.support import (
     JUNE,
     MAY,
+    NO_BROADCASTS,
     actual,
+    assert_same_rows,
     fed,
     full_year,
     group,
@@ -31,6 +34,7 @@ from tests.support import (
     rows_of,
     settings,
     sheet,
+    shuffled_rows,
     stat,
     stop_at_commit,
 )
@@ -194,6 +198,51 @@ def test_a_late_row_rescores_only_its_own_product(build, landing, store, monkeyp
     assert rows_of(overall, "metric", "stats_model") == [("accuracy", None), ("wape", 1.0)]
 
 
+def test_a_batch_shuffles_the_entries_that_it_scores_once(spark, build, landing, store):
+    plan, models, sales = map(landing, ("marketing_forecast", "stats_forecast", "actuals_monthly"))
+    names = [f"G{n}" for n in range(500)]
+    catalog = build.table("product_catalog", [group(name, name) for name in names])
+    inputs = Inputs(plan.stream, catalog, models.stream, sales.stream)
+
+    def catch_up():
+        accuracy.start_accuracy_totals(inputs, store).awaitTermination()
+
+    with settings(spark, NO_BROADCASTS):
+        plan.deliver(*map(marketing, names))
+        models.deliver(*map(stat, names))
+        catch_up()
+        sales.deliver(*map(actual, names))
+        # Per product: its listing twice, the new sum, its bucket, and its three entries.
+        assert 3 * len(names) <= shuffled_rows(spark, catch_up) < 8 * len(names)
+
+
+@pytest.mark.parametrize("begun_with_texts", [False, True])
+def test_groups_that_share_a_product_key_stay_apart(build, landing, store, begun_with_texts):
+    plan, models, sales = map(landing, ("marketing_forecast", "stats_forecast", "actuals_monthly"))
+    planned = [marketing(f"S{n}", 3.0 * n) for n in range(1, 5)]
+    whole = build.inputs(
+        product_catalog=[
+            group("G1", "S1", product_family="X", marketing_manager=None),
+            group("G1", "S2", product_family=None, marketing_manager="X"),
+            group(" g1", "S3", product_family=None, marketing_manager="X"),
+            group(None, "S4"),
+        ],
+        marketing_forecast=planned * 2,
+    )
+    inputs = Inputs(plan.stream, whole.catalog, models.stream, sales.stream)
+    at_first = (lambda groups: groups) if begun_with_texts else accuracy._without_texts
+
+    plan.deliver(*planned)
+    sales.deliver(actual())
+    with mock.patch.object(accuracy, "_without_texts", at_first):
+        accuracy.start_accuracy_totals(inputs, store).awaitTermination()
+    plan.deliver(*planned)
+    models.deliver(stat())
+    accuracy.start_accuracy_totals(inputs, store).awaitTermination()
+    expected = build_dashboards(build_fact(whole), [TOTALS]).select(*TOTALS.columns)
+    assert_same_rows(store.read(accuracy.LIVE_TOTALS).collect(), expected.collect())
+
+
 def test_streamed_actuals_reach_the_fact_and_outdated_ones_rewrite_none(build, landing, tmp_path):
     feed, plan = landing("actuals_feed"), [marketing(), marketing(month=MAY)]
     warehouse = Warehouse(build.tables(marketing_forecast=plan), tmp_path / "w")
