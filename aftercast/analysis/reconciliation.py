@@ -1,40 +1,72 @@
 """Scaling the model forecasts until they fit marketing's totals per family and per manager.
 
 The method is iterative proportional fitting. Each month, units and BU is a problem of its own,
-a block, and all blocks are solved together with a join and an aggregation for every scaling.
-A fitted value is its start value times a factor for its family and one for its manager, so the
-scalings work on sums per family and manager, and only factors change hands.
+a block, and all blocks are solved together. A fitted value is its start value times a factor
+for its family and one for its manager, so the scalings work on cells: sums per family and manager.
+
+A block's managers are dealt to as many tiles as its size calls for, and the cells stay in their
+tiles through all sweeps. Managers are scaled on the spot. For the families, each tile sends one
+sum per family and gets one factor back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercast.operators.fact import FACT_KEY, scored
-from aftercast.operators.relational import join_null_safe, sums
-from aftercast.storage import materialize
+from aftercast.operators.relational import join_null_safe, sums, task_count
+from aftercast.session import JOIN_IN_PLACE, preferring
+from aftercast.storage import cached, materialize
 
 BLOCK = ("month_start", "units", "bu_code")
-MARGINS = ("product_family", "marketing_manager")
+FAMILY, MANAGER = MARGINS = ("product_family", "marketing_manager")
+
+_TILE = ("block", "tile")
+_ROWS_PER_TILE = 200_000
+_SWEEPS_PER_TABLE = 3
+
+
+def _tiled(rows: DataFrame) -> DataFrame:
+    """Add a number for the ``block``, and the manager's ``tile`` within it."""
+    sizes = rows.groupBy(*BLOCK).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("tiles"))
+    blocks = materialize(sizes.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    tile = F.pmod(F.xxhash64(MANAGER), "tiles")
+    return join_null_safe(rows, blocks, BLOCK).withColumn("tile", tile)
 
-_SCALINGS_PER_TABLE = 6
 
+def _family_factors(scaled: DataFrame) -> DataFrame:
+    """Each family's factor, given those of the managers, once for each tile that needs it."""
+    fitted = F.expr("sum(stats_fcast * manager_factor) AS fitted")
+    shares = scaled.groupBy(*_TILE, FAMILY).agg(*sums("marketing_fcast"), fitted)
+    family = Window.partitionBy("block", FAMILY)
+    factor = F.sum("marketing_fcast").over(family) / F.sum("fitted").over(family)
+    return shares.select(*_TILE, FAMILY, factor.alias("family_factor"))
 
-def _fit_factors(cells: DataFrame, sweeps: int) -> dict[str, DataFrame]:
-    """Each margin's factors, worked out from the other's in turn.
 
-    The lineage is cut every few scalings, and at the last two, which are the result.
+def _with_factors(cells: DataFrame, families: DataFrame) -> DataFrame:
+    """Give each cell its family's factor, and the factor that follows for its manager."""
+    sent = families.withColumnsRenamed({"block": "to_block", "tile": "to_tile"})
+    # Only under plain equality does Spark see that the cells are partitioned already.
+    same_tile = F.expr("block = to_block AND tile = to_tile")
+    scaled = join_null_safe(cells, sent, [FAMILY], condition=same_tile).drop("to_block", "to_tile")
+    manager = Window.partitionBy(*_TILE, MANAGER)
+    fitted = F.sum(F.expr("stats_fcast * family_factor")).over(manager)
+    return scaled.withColumn("manager_factor", F.sum("marketing_fcast").over(manager) / fitted)
+
+
+def _fit_factors(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Both factors of each cell, each worked out from the other in turn.
+
+    The lineage is cut every few sweeps.
     """
-    scalings = MARGINS * sweeps
-    scaled, factors = cells.withColumn("factor", F.lit(1.0)), {}
-    for done, margin in enumerate(scalings, start=1):
-        needed = F.expr("sum(marketing_fcast) / sum(stats_fcast * factor) AS factor")
-        factors[margin] = scaled.groupBy(*BLOCK, margin).agg(needed)
-        if done % _SCALINGS_PER_TABLE == 0 or done > len(scalings) - len(MARGINS):
-            factors[margin] = materialize(factors[margin], "factors")
-        scaled = join_null_safe(cells, factors[margin], [*BLOCK, margin])
-    return factors
+    scaled = cells.withColumns({"family_factor": F.lit(1.0), "manager_factor": F.lit(1.0)})
+    for done in range(1, sweeps + 1):
+        families = _family_factors(scaled)
+        if done % _SWEEPS_PER_TABLE == 0:
+            families = materialize(families, "factors")
+        scaled = _with_factors(cells, families)
+    return materialize(scaled.drop("tile", "stats_fcast", "marketing_fcast"), "factors")
 
 
 def reconcile_stats_to_plan(fact: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -44,15 +76,11 @@ def reconcile_stats_to_plan(fact: DataFrame, sweeps: int = 10) -> DataFrame:
     """
     usable = scored(fact).where("stats_fcast > 0 AND marketing_fcast > 0")
     rows = materialize(usable.select(*FACT_KEY, "stats_fcast", "marketing_fcast"), "forecasts")
-    cells = rows.groupBy(*BLOCK, *MARGINS).agg(*sums("stats_fcast", "marketing_fcast")).persist()
-    try:
+    tiled = _tiled(rows)
+    summed = tiled.groupBy(*_TILE, *MARGINS).agg(*sums("stats_fcast", "marketing_fcast"))
+    placed = summed.repartition(task_count(rows, _ROWS_PER_TILE), *_TILE)
+    with cached(placed) as cells, preferring(fact.sparkSession, JOIN_IN_PLACE):
         factors = _fit_factors(cells, sweeps)
-    finally:
-        cells.unpersist()
-
-    fitted = rows.withColumn("reconciled_fcast", F.col("stats_fcast"))
-    for margin, factor in factors.items():
-        fitted = join_null_safe(fitted, factor, [*BLOCK, margin])
-        fitted = fitted.withColumn("reconciled_fcast", F.expr("reconciled_fcast * factor"))
-        fitted = fitted.drop("factor")
-    return fitted
+
+    fitted = F.expr("stats_fcast * family_factor * manager_factor AS reconciled_fcast")
+    return join_null_safe(tiled, factors, ["block", *MARGINS]).select(*rows.columns, fitted)

@@ -6,7 +6,7 @@ from itertools import accumulate, product
 
 import pytest
 
-from aftercast.analysis import sku_suggestions
+from aftercast.analysis import reconciliation, sku_suggestions
 from aftercast.analysis.reconciliation import reconcile_stats_to_plan
 from aftercast.analysis.sku_clusters import shared_sku_clusters
 from aftercast.analysis.sku_suggestions import near_matches
@@ -14,7 +14,17 @@ from aftercast.operators.components import connected_components
 from aftercast.operators.fact import build_fact
 from aftercast.operators.relational import number_rows
 from aftercast.storage import materialize
-from tests.support import assert_same_rows, group, marketing, rows_of, settings, stat
+from tests.support import (
+    JUNE,
+    NO_BROADCASTS,
+    assert_same_rows,
+    group,
+    marketing,
+    rows_of,
+    settings,
+    shuffled_rows,
+    stat,
+)
 
 
 def test_numbers_and_totals_run_on_across_ranges(spark, build):
@@ -174,3 +184,33 @@ def test_all_ten_sweeps_of_proportional_fitting_equal_a_plain_loop(build):
     fitted = reconcile_stats_to_plan(build_fact(inputs))
     expected = [(item["name"], item["value"]) for item in items]
     assert_same_rows(rows_of(fitted, "product", "reconciled_fcast"), expected)
+
+
+def test_a_block_in_several_tiles_is_fitted_without_moving_its_cells(spark, build, monkeypatch):
+    monkeypatch.setattr(reconciliation, "_ROWS_PER_TILE", 500, raising=False)
+    chance = random.Random(5)
+    pairs = list(product([None, *"ABCD"], [None, *map(str, range(299))]))
+    pairs += pairs[::10]
+    values, plans = ([chance.uniform(1, 50) for _ in pairs] for _ in range(2))
+    fact = build.frame(
+        "month_start date, product string, bu_code string, bu_name string, product_family string,"
+        " marketing_manager string, units string, stats_fcast double, marketing_fcast double",
+        [
+            (JUNE, f"G{n}", None, "Unit", *pair, "dollars", values[n], plans[n])
+            for n, pair in enumerate(pairs)
+        ],
+    )
+    for margin in (0, 1) * 10:
+        for key in {pair[margin] for pair in pairs}:
+            peers = [n for n, pair in enumerate(pairs) if pair[margin] == key]
+            factor = sum(plans[n] for n in peers) / sum(values[n] for n in peers)
+            for n in peers:
+                values[n] *= factor
+
+    def fit():
+        fitted = rows_of(reconcile_stats_to_plan(fact), "product", "reconciled_fcast")
+        assert_same_rows(fitted, [(f"G{n}", value) for n, value in enumerate(values)])
+
+    with settings(spark, NO_BROADCASTS):
+        # One shuffle of the cells in each sweep would already exceed this.
+        assert len(pairs) <= shuffled_rows(spark, fit) < 8 * len(pairs)
